@@ -1,0 +1,40 @@
+"""Strong components of the small pieces that a distributed pass leaves over."""
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+
+def strong_components_of_pieces(links: DataFrame) -> DataFrame:
+    """``(id, group)`` for the pages of ``(piece, src, dst)`` rows. The caller has checked each piece's size.
+
+    Each piece is solved by Kosaraju's two searches. The helpers are local so that tasks receive them whole
+    and executors need not have this package installed.
+    """
+
+    def finishing_order(start: int, onward: dict[int, list[int]], seen: set[int]) -> list[int]:
+        finished, trail = [], [(start, iter(onward.get(start, ())))]
+        seen.add(start)
+        while trail:
+            page = next((page for page in trail[-1][1] if page not in seen), None)
+            if page is None:
+                finished.append(trail.pop()[0])
+            else:
+                seen.add(page)
+                trail.append((page, iter(onward.get(page, ()))))
+        return finished
+
+    def solve(piece: pd.DataFrame) -> pd.DataFrame:
+        forward, backward = {}, {}
+        for src, dst in zip(piece["src"].tolist(), piece["dst"].tolist(), strict=True):
+            forward.setdefault(src, []).append(dst)
+            backward.setdefault(dst, []).append(src)
+        visited, assigned, order, members = set(), set(), [], []
+        for page in forward:
+            if page not in visited:
+                order += finishing_order(page, forward, visited)
+        for root in reversed(order):
+            if root not in assigned:
+                members += [(page, root) for page in finishing_order(root, backward, assigned)]
+        return pd.DataFrame(members, columns=["id", "group"])
+
+    return links.select("piece", "src", "dst").groupBy("piece").applyInPandas(solve, "id long, group long")
