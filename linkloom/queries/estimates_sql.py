@@ -2,10 +2,10 @@
 
 from linkloom.queries.inputs_sql import GRAPH
 
-TOP_TARGETS = """SELECT dst AS target, count(*) AS mentions FROM wiki_links WHERE dst IS NOT NULL
+APPROX_TOP_TARGETS = """SELECT dst AS target, count(*) AS mentions FROM wiki_links WHERE dst IS NOT NULL
 GROUP BY dst HAVING 500 * count(*) >= (SELECT count(dst) FROM wiki_links)"""
 
-SIMILAR_LINK_SETS = f"""WITH {GRAPH}, sets AS (
+APPROX_SIMILAR_LINK_SETS = f"""WITH {GRAPH}, sets AS (
     SELECT src, dst, count(*) OVER (PARTITION BY src) AS size FROM edges QUALIFY size >= 5)
 SELECT a.src AS title_a, b.src AS title_b, count(*) AS shared, count(*) / (a.size + b.size - count(*)) AS jaccard
 FROM sets a JOIN sets b ON a.dst = b.dst AND a.src < b.src

@@ -16,7 +16,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
