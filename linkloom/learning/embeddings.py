@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.blocks import LinkBlocks
-from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
+from linkloom.operators.graph import LinkGraph
 from linkloom.sources.scratch import materialize
 
 
@@ -24,7 +23,7 @@ def page_embeddings(graph: LinkGraph, dimensions: int = 32, steps: int = 3, seed
         measured = points.withColumn("length", F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"))
         return measured.selectExpr("id", *(f"{axis} / length AS {axis}" for axis in axes))
 
-    blocks = LinkBlocks.from_links(both_ways(materialize(neighbour_pairs(graph.links))))
+    blocks = graph.neighbour_blocks()
     random_axes = (f"CAST(xxhash64({seed}, '{axis}', title) AS DOUBLE) AS {axis}" for axis in axes)
     previous = points = unit(graph.pages.join(blocks.rows, "id", "left_semi").selectExpr("id", *random_axes))
     for _ in range(steps):

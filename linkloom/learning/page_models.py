@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.learning.training import MODEL, TEST, TRAIN, labelled_pages, link_features, report_quality
-from linkloom.operators.blocks import LinkBlocks
-from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
+from linkloom.operators.graph import LinkGraph
 from linkloom.operators.ordering import with_running_totals
 from linkloom.sources.folders import write_table
-from linkloom.sources.scratch import materialize, materialize_measuring
+from linkloom.sources.scratch import materialize_measuring
 
 PREDICTIONS = "predictions"
 
@@ -69,7 +68,7 @@ def classify_topics(
     commonest = known.groupBy("label").count().orderBy(F.desc("count"), "label").first()
     fallback = F.lit(commonest["label"] if commonest else None).cast("string")
 
-    blocks = LinkBlocks.from_links(both_ways(materialize(neighbour_pairs(graph.links))))
+    blocks = graph.neighbour_blocks()
     weights = known
     for _ in range(steps):
         passed = blocks.send(weights).select("id", "label", fading * F.col("weight") * F.col("share"))

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.sources.scratch import materialize, materialize_counting, materialize_measuring
+from linkloom.operators.placement import Placement, spread_out
+from linkloom.sources.scratch import materialize, materialize_measuring
 
 BLOCK_SIZE = 20_000
 
@@ -29,30 +30,32 @@ class LinkBlocks:
 
     @classmethod
     def from_links(
-        cls, links: DataFrame, weight: str | None = None, block_size: int = BLOCK_SIZE
+        cls, links: DataFrame, weight: str | None = None, longest: int | None = None, block_size: int = BLOCK_SIZE
     ) -> "LinkBlocks":
-        """Pack distinct ``(src, dst)`` rows. Shares are equal, or in proportion to column ``weight``."""
-        links = links.select(
-            F.col("src").alias("id"), "dst", (F.col(weight) if weight else F.lit(1)).alias("weight")
-        )
-        totals = links.groupBy("id").agg(
-            F.sum("weight").alias("total"), F.ceil(F.count("*") / block_size).cast("int").alias("lanes")
-        )
-        wide_pages, wide_count = materialize_counting(totals.where(F.col("lanes") > 1))
-        if weight or wide_count:
-            lane = F.pmod(F.xxhash64("dst"), F.coalesce("lanes", F.lit(1))).cast("int")
-            known = materialize(totals) if weight else wide_pages
-            links = links.join(known, "id", "left").withColumn("lane", lane)
-        else:
-            links = links.withColumns({"lane": F.lit(0), "total": F.lit(None).cast("long")})
-        packed = (
-            links.repartition("id", "lane")
+        """Pack distinct ``(src, dst)`` rows. Shares are equal, or in proportion to column ``weight``.
+
+        ``longest`` bounds the links of any one page, if the caller knows a bound; it can spare their count.
+        """
+        links = links.select(F.col("src").alias("id"), "dst", (F.col(weight) if weight else F.lit(1)).alias("weight"))
+        wide_pages, laned = None, links.withColumns({"lane": F.lit(0), "total": F.lit(None).cast("long")})
+        if weight or longest is None or longest > block_size:
+            totals = links.groupBy("id").agg(
+                F.sum("weight").alias("total"), F.ceil(F.count("*") / block_size).cast("int").alias("lanes")
+            )
+            is_wide = F.col("lanes") > 1
+            totals, measured = materialize_measuring(totals if weight else totals.where(is_wide), wide=F.count_if(is_wide))
+            if measured["wide"]:
+                wide_pages = totals.where(is_wide).select("id", "lanes")
+            if weight or measured["wide"]:
+                laned = links.join(totals, "id", "left").withColumn("lane", _lane(F.xxhash64("dst")))
+        share = F.col("weight") / F.coalesce("total", F.size("targets"))
+        rows = (
+            spread_out(laned, *(["id"] if wide_pages is None else ["id", "lane"]))
             .groupBy("id", "lane", "weight", "total")
-            .agg(F.collect_list("dst").alias("targets"))
+            .agg(F.sort_array(F.collect_list("dst")).alias("targets"))
+            .select("id", "lane", share.alias("share"), "targets")
         )
-        share = F.col("weight") / F.coalesce("total", F.size("targets"))
-        rows = materialize(packed.select("id", "lane", share.alias("share"), "targets"))
-        return cls(rows, wide_pages.select("id", "lanes") if wide_count else None)
+        return cls(materialize(rows), wide_pages)
 
     @classmethod
     def from_lists(cls, adjacency: DataFrame, block_size: int = BLOCK_SIZE) -> "LinkBlocks":
@@ -70,25 +73,34 @@ class LinkBlocks:
         wide_pages = rows.where(F.col("lane") > 0).groupBy("id").agg((F.max("lane") + 1).alias("lanes"))
         return cls(rows, materialize(wide_pages) if measured["last_lane"] else None)
 
-    def attach(self, values: DataFrame, how: str = "inner", hint: str | None = None) -> DataFrame:
-        """Join rows keyed by page ``id`` to each block of their page."""
+    def attach(self, values: DataFrame, how: str = "inner", placed: Placement | None = None) -> DataFrame:
+        """Join rows keyed by page ``id`` to each block of their page. ``placed`` may hint at how."""
         key = ["id"]
         if self.wide_pages is not None:
             lanes = F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)
             values = values.join(self.wide_pages, "id", "left").withColumn("lane", F.explode(lanes))
             values, key = values.drop("lanes"), ["id", "lane"]
-        return self.rows.join(values.hint(hint) if hint else values, key, how)
+        return self.rows.join(placed(values) if placed else values, key, how)
+
+    def attach_to_one(self, values: DataFrame, choice: Column) -> DataFrame:
+        """Join each row to the one lane of its page that the integer ``choice`` picks, out of ``lanes``."""
+        if self.wide_pages is None:
+            return self.rows.join(values, "id").withColumn("lanes", F.lit(1))
+        chosen = values.join(self.wide_pages, "id", "left").withColumn("lane", _lane(choice))
+        return self.rows.join(chosen, ["id", "lane"]).fillna({"lanes": 1})
 
-    def send(self, values: DataFrame, hint: str | None = None) -> DataFrame:
+    def send(self, values: DataFrame, placed: Placement | None = None) -> DataFrame:
         """Deliver each row of ``values`` along every link of its page.
 
         In the result ``id`` is the receiving page, ``src`` the sending one and ``share`` the link's.
         """
         carried = [name for name in values.columns if name != "id"]
-        return self.attach(values, hint=hint).select(
-            F.explode("targets").alias("id"), F.col("id").alias("src"), "share", *carried
-        )
+        return self.attach(values, placed=placed).selectExpr("explode(targets) AS id", "id AS src", "share", *carried)
 
     def with_page_columns(self, pages: DataFrame) -> "LinkBlocks":
         """Store the columns of ``pages`` on the blocks, so that no step has to join them again."""
         return LinkBlocks(materialize(self.attach(pages)), self.wide_pages)
+
+
+def _lane(choice: Column) -> Column:
+    return F.pmod(choice, F.coalesce("lanes", F.lit(1))).cast("int")

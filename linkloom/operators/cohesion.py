@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
-from linkloom.sources.scratch import LoopState, broadcast_if_few, materialize
+from linkloom.operators.placement import broadcast_if_few, shuffled
+from linkloom.sources.scratch import LoopState, materialize
 
 VOTES_PER_PLAN = 5
 
@@ -52,36 +53,28 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
     none changes (Montresor, De Pellegrini and Miorandi, 2013). A page remembers its neighbours as a tally
     per bound, of which there are at most 2 sqrt(E), so a pass sends only the bounds that have changed.
     """
-    pairs = materialize(neighbour_pairs(graph.links).select("src", "dst"))
-    blocks = LinkBlocks.from_links(both_ways(pairs))
-    start = _neighbour_counts(pairs).withColumns(
-        {
-            "bound": F.col("neighbours"),
-            "previous": F.lit(0).cast("long"),
-            "tally": F.create_map().cast("map<bigint, bigint>"),
-        }
+    blocks = graph.neighbour_blocks()
+    degree = F.sum(F.size("targets"))
+    start = blocks.rows.groupBy("id").agg(
+        degree.alias("neighbours"),
+        degree.alias("bound"),
+        F.lit(0).cast("long").alias("previous"),
+        F.create_map().cast("map<bigint, bigint>").alias("tally"),
     )
-    changed = F.col("bound") != F.col("previous")
-    entries = F.array(_tally_entry("bound", 1), _tally_entry("previous", -1))
-    merged = F.map_zip_with("tally", "moves", lambda _, held, moved: F.nvl(held, F.lit(0)) + F.nvl(moved, F.lit(0)))
-    touched = F.col("moves").isNotNull()
-    tally = F.when(touched, F.map_filter(merged, lambda _, pages: pages > 0)).otherwise(F.col("tally"))
-    bound = F.when(touched, _h_index(F.col("tally"))).otherwise(F.col("bound"))
-
-    state = LoopState(start)
-    changes = state.save(start, changes=F.count("*"))["changes"]
-    while changes:
-        moves = (
-            blocks.send(broadcast_if_few(state.rows.where(changed).select("id", "bound", "previous"), changes))
-            .select("id", F.inline(entries))
-            .groupBy("id", "level")
-            .agg(F.sum("pages").alias("pages"))
-            .groupBy("id")
-            .agg(F.map_from_entries(F.collect_list(F.struct("level", "pages"))).alias("moves"))
-        )
-        retallied = state.rows.join(moves, "id", "left").withColumn("tally", tally)
-        lowered = retallied.withColumns({"previous": F.col("bound"), "bound": bound}).drop("moves")
-        changes = state.save(lowered, changes=F.count_if(changed))["changes"]
+    changed, touched = F.col("bound") != F.col("previous"), F.col("moves").isNotNull()
+    entries = F.inline(F.array(_tally_entry("bound", 1), _tally_entry("previous", -1)))
+    as_map = F.map_from_entries(F.collect_list(F.struct("level", "pages"))).alias("moves")
+    merged = F.map_zip_with("tally", "moves", lambda _, held, moved: F.zeroifnull(held) + F.zeroifnull(moved))
+    tally = F.when(touched, F.map_filter(merged, lambda _, pages: pages > 0)).otherwise(F.col("tally")).alias("tally")
+    bound = F.when(touched, _h_index(F.col("tally"))).otherwise(F.col("bound")).alias("bound")
+
+    state = LoopState(start, changes=F.count_if(changed))
+    while changes := state.measured["changes"]:
+        news = state.rows.where(changed).select("id", "bound", "previous")
+        arrived = _by_receiver(blocks.send(news, broadcast_if_few(changes)), blocks).select("id", entries)
+        moves = arrived.groupBy("id", "level").agg(F.sum("pages").alias("pages")).groupBy("id").agg(as_map)
+        retallied = state.rows.join(shuffled(moves), "id", "left").select("id", "neighbours", "bound", "moves", tally)
+        state.advance(retallied.select("id", "neighbours", bound, F.col("bound").alias("previous"), "tally"))
     cores = state.rows.select("id", "neighbours", F.col("bound").cast("int").alias("core_number"))
     return graph.pages.join(cores, "id", "left").fillna(0, ["neighbours", "core_number"])
 
@@ -93,12 +86,12 @@ def link_communities(graph: LinkGraph, votes: int = 10) -> DataFrame:
     themselves; ties go to the first title.
     """
     own_votes = graph.pages.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    pairs = materialize(neighbour_pairs(graph.links).select("src", "dst"))
-    blocks = LinkBlocks.from_links(both_ways(pairs).unionByName(own_votes))
+    blocks = LinkBlocks.from_links(both_ways(neighbour_pairs(graph.links)).union(own_votes), longest=graph.size)
     labels = graph.pages.select("id", F.col("id").alias("label"))
     winner = F.min_by("label", F.struct(-F.col("count"), "label")).alias("label")
     for vote in range(1, votes + 1):
-        labels = blocks.send(labels).groupBy("id", "label").count().groupBy("id").agg(winner)
+        ballots = _by_receiver(blocks.send(labels, shuffled), blocks)
+        labels = ballots.groupBy("id", "label").count().groupBy("id").agg(winner)
         if vote % VOTES_PER_PLAN == 0 or vote == votes:
             labels = materialize(labels)
     sizes = labels.groupBy("label").agg(F.count("*").alias("pages")).withColumn("name", F.col("label"))
@@ -106,6 +99,15 @@ def link_communities(graph: LinkGraph, votes: int = 10) -> DataFrame:
     return graph.pages.join(labels, "id").join(named, "label").select("title", "community", "pages")
 
 
+def _by_receiver(messages: DataFrame, blocks: LinkBlocks) -> DataFrame:
+    """Prepare messages between neighbours for being counted by receiver and value, and then by receiver.
+
+    If no page has more neighbours than fit one block, one shuffle by receiver serves both counts. Otherwise
+    each keeps its own shuffle, and the first splits a hub's messages by value.
+    """
+    return messages.repartition("id") if blocks.wide_pages is None else messages
+
+
 def _neighbour_counts(pairs: DataFrame) -> DataFrame:
     return both_ways(pairs).groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
 

@@ -3,50 +3,49 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
+from linkloom.operators.layers import BACKWARD, EITHER_WAY, FORWARD, directed_layers, in_layer, layer_of, page_of
+from linkloom.operators.placement import broadcast_if_few
 from linkloom.operators.rank import pagerank
 from linkloom.operators.small_pieces import strong_components_of_pieces
-from linkloom.sources.scratch import LoopState, broadcast_if_few, materialize, materialize_measuring
+from linkloom.operators.traversal import breadth_first
+from linkloom.sources.scratch import LoopState, materialize, materialize_measuring
 
 SMALL_PIECE_LINKS = 100_000
 _FIRST_PRIORITY = -(2**63)
-_FORWARD, _BACKWARD, _EITHER_WAY = range(3)
 
 
-def spread_first(links: DataFrame, priorities: DataFrame) -> DataFrame:
+def spread_first(blocks: LinkBlocks, priorities: DataFrame, two_way: bool = False) -> DataFrame:
     """For each ``(id, priority)``, the ``origin`` with the least priority among the ids that reach it.
 
-    Ids whose origin changed tell their out-links, and also the ids that have them as origin. That shortcut
-    lets an origin cross a chain in leaps, so with random priorities a long chain takes few passes.
+    An id whose origin has changed tells its out-links, and also the ids that have it as their origin. If all
+    links are ``two_way`` it tells its former origin as well. Whole regions then merge as soon as they touch,
+    and the number of passes grows only with the logarithm of the longest path.
     """
-    blocks = LinkBlocks.from_links(links)
-    state = LoopState(priorities.select("id", "priority", F.col("id").alias("origin"), F.lit(True).alias("changed")))
-    changes = state.save(state.rows, changes=F.count("*"))["changes"]
-    best = [
-        F.min("priority").alias("priority"),
-        F.min_by("origin", "priority").alias("origin"),
-        (F.min("priority") < F.min("held")).alias("changed"),
-    ]
-    while changes:
-        news = broadcast_if_few(state.rows.where("changed").drop("changed"), changes)
-        held = state.rows.select("id", "priority", "origin", F.col("priority").alias("held"))
-        followers = state.rows.select(F.col("id").alias("follower"), F.col("origin").alias("id"))
-        leaps = followers.join(news, "id").select(F.col("follower").alias("id"), "priority", "origin")
-        offers = blocks.send(news).select("id", "priority", "origin").unionByName(leaps)
-        updated = held.unionByName(offers, allowMissingColumns=True).groupBy("id").agg(*best)
-        changes = state.save(updated, changes=F.count_if("changed"))["changes"]
-    return state.rows.select("id", "priority", "origin")
+    start = priorities.selectExpr("id", "priority", "id AS origin", "CAST(NULL AS BIGINT) AS former")
+    changed = ~F.col("origin").eqNullSafe(F.col("former"))
+    best = [F.min("priority").alias("priority"), F.min_by("origin", "priority").alias("origin"), F.max("former").alias("former")]
+    state = LoopState(start, changes=F.count_if(changed))
+    while changes := state.measured["changes"]:
+        news, placed = state.rows.where(changed), broadcast_if_few(changes)
+        followers = state.rows.selectExpr("id AS follower", "origin AS id").join(placed(news), "id")
+        offers = blocks.send(news, placed).selectExpr("id", "priority", "origin", "NULL")
+        offers = offers.union(followers.selectExpr("follower", "priority", "origin", "NULL"))
+        if two_way:
+            offers = offers.union(news.dropna().selectExpr("former", "priority", "origin", "NULL"))
+        held = state.rows.selectExpr("id", "priority", "origin", "origin AS former")
+        state.advance(held.union(offers).groupBy("id").agg(*best))
+    return state.rows.select("id", "origin")
 
 
 def weak_components(graph: LinkGraph) -> DataFrame:
     """Each page's island, named by its first title, and the island's size."""
     priorities = graph.pages.select("id", F.xxhash64("id").alias("priority"))
-    origins = spread_first(both_ways(neighbour_pairs(graph.links)), priorities)
-    return _named(graph, origins.select("id", F.col("origin").alias("group")))
+    return _named(graph, spread_first(graph.neighbour_blocks(), priorities, two_way=True).toDF("id", "group"))
 
 
 def strong_groups(pages: DataFrame, links: DataFrame, small_piece_links: int = SMALL_PIECE_LINKS) -> DataFrame:
@@ -99,26 +98,15 @@ def links_between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
 def bow_tie_regions(graph: LinkGraph) -> DataFrame:
     """Each page's place relative to the largest strong component: core, in, out, attached or apart."""
     groups = strong_groups(graph.pages, graph.links)
-    largest = _group_sizes(groups).orderBy(F.desc("pages"), "first").first()
-    core = F.lit(largest["group"] if largest else None).cast("long")
+    core = _group_sizes(groups).orderBy(F.desc("pages"), "first").limit(1)
+    starts = core.select(F.explode(F.sequence(in_layer("group", FORWARD), in_layer("group", EITHER_WAY))).alias("id"))
     condensed = materialize(links_between_groups(graph.links, groups))
-    layers = _directed_layers(condensed).unionByName(
-        both_ways(neighbour_pairs(condensed)).select(
-            _in_layer("src", _EITHER_WAY).alias("src"), _in_layer("dst", _EITHER_WAY).alias("dst")
-        )
-    )
-    priorities = groups.where(F.col("id") == F.col("group")).select(
-        F.explode(F.array(*(_in_layer("group", layer) for layer in (_FORWARD, _BACKWARD, _EITHER_WAY)))).alias("id"),
-        F.when(F.col("group") == core, _FIRST_PRIORITY).otherwise(F.xxhash64("group")).alias("priority"),
-    )
-    reached = spread_first(layers, priorities).where(_page_of("origin") == core)
-    region = (
-        F.when(F.bool_or(_layer_of("id") == _FORWARD) & F.bool_or(_layer_of("id") == _BACKWARD), "core")
-        .when(F.bool_or(_layer_of("id") == _BACKWARD), "in")
-        .when(F.bool_or(_layer_of("id") == _FORWARD), "out")
-        .otherwise("attached")
-    )
-    regions = materialize(reached.groupBy(_page_of("id").alias("group")).agg(region.alias("region")))
+    undirected = both_ways(neighbour_pairs(condensed)).select(in_layer("src", EITHER_WAY), in_layer("dst", EITHER_WAY))
+    blocks = LinkBlocks.from_links(directed_layers(condensed).union(undirected), longest=graph.size)
+    from_core, to_core = (F.bool_or(layer_of("id") == layer) for layer in (FORWARD, BACKWARD))
+    region = F.when(from_core & to_core, "core").when(to_core, "in").when(from_core, "out").otherwise("attached")
+    reached = breadth_first(blocks, starts).rows
+    regions = materialize(reached.groupBy(page_of("id").alias("group")).agg(region.alias("region")))
     placed = groups.join(regions, "group", "left").select("id", "region").fillna({"region": "apart"})
     return graph.with_titles(placed, title="id")
 
@@ -149,38 +137,19 @@ def _reach_both_ways(links: DataFrame, attempt: int) -> DataFrame:
         .groupBy("page")
         .agg(F.least(F.count_if(is_source), F.count_if(~is_source)).alias("connections")),
         pivot=F.max_by("page", F.struct("connections", F.xxhash64("page"))),
+        pages=F.count("*"),
     )
     is_pivot = F.col("page") == F.lit(measured["pivot"]).cast("long")
     priorities = linked.select(
-        F.explode(F.array(_in_layer("page", _FORWARD), _in_layer("page", _BACKWARD))).alias("id"),
+        F.explode(F.array(in_layer("page", FORWARD), in_layer("page", BACKWARD))).alias("id"),
         F.when(is_pivot, _FIRST_PRIORITY).otherwise(F.xxhash64(F.lit(attempt), "page")).alias("priority"),
     )
     piece = F.struct(
-        F.max(F.when(_layer_of("id") == _FORWARD, _page_of("origin"))).alias("upstream"),
-        F.max(F.when(_layer_of("id") == _BACKWARD, _page_of("origin"))).alias("downstream"),
+        F.max(F.when(layer_of("id") == FORWARD, page_of("origin"))).alias("upstream"),
+        F.max(F.when(layer_of("id") == BACKWARD, page_of("origin"))).alias("downstream"),
     )
-    origins = spread_first(_directed_layers(links), priorities)
-    return materialize(origins.groupBy(_page_of("id").alias("page")).agg(piece).toDF("id", "piece"))
-
-
-def _directed_layers(links: DataFrame) -> DataFrame:
-    """The graph and its reverse side by side, so that one loop searches both."""
-    forward = F.struct(_in_layer("src", _FORWARD).alias("src"), _in_layer("dst", _FORWARD).alias("dst"))
-    backward = F.struct(_in_layer("dst", _BACKWARD).alias("src"), _in_layer("src", _BACKWARD).alias("dst"))
-    return links.select(F.inline(F.array(forward, backward)))
-
-
-def _in_layer(page: str, layer: int) -> Column:
-    """The id of a page's copy in one of several graphs that are searched together."""
-    return F.shiftleft(page, 2) + layer
-
-
-def _page_of(copy: str) -> Column:
-    return F.shiftright(copy, 2)
-
-
-def _layer_of(copy: str) -> Column:
-    return F.col(copy).bitwiseAND(3)
+    origins = spread_first(LinkBlocks.from_links(directed_layers(links), longest=measured["pages"]), priorities)
+    return materialize(origins.groupBy(page_of("id").alias("page")).agg(piece).toDF("id", "piece"))
 
 
 def _group_sizes(groups: DataFrame) -> DataFrame:

@@ -23,11 +23,11 @@ def farm_members(graph: LinkGraph, max_in_degree: int = 6, min_supporters: int =
     candidates = graph.links.select(F.col("src").alias("id"), F.col("dst").alias("boosted")).join(
         obscure, "id", "left_semi"
     )
-    support = LoopState(candidates)
-    before, left = None, support.save(candidates, left=F.count("*"))["left"]
-    while left and left != before:
+    support, were_left = LoopState(candidates, left=F.count("*")), 0
+    while support.measured["left"] not in (0, were_left):
+        were_left = support.measured["left"]
         fellows = support.rows.select(F.col("id").alias("feeder"), "boosted", F.lit(True).alias("is_fellow"))
-        kept = (
+        support.advance(
             support.rows.join(feeders, "id")
             .join(fellows, ["feeder", "boosted"], "left")
             .where(F.col("is_fellow") | (F.col("feeder") == F.col("boosted")))
@@ -36,7 +36,6 @@ def farm_members(graph: LinkGraph, max_in_degree: int = 6, min_supporters: int =
             .where(2 * F.col("count") >= F.col("in_degree"))
             .select("id", "boosted")
         )
-        before, left = left, support.save(kept, left=F.count("*"))["left"]
 
     backing = materialize(support.rows.groupBy("boosted").agg(F.count("*").alias("backers")))
     chosen = materialize(last_rows(support.rows.join(backing, "boosted"), ["backers", "boosted"], by=["id"]))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.extract import candidate_links
 from linkloom.sources.scratch import materialize, materialize_counting
 
@@ -121,6 +122,16 @@ class LinkGraph:
         """The graph of ``(title, targets)`` rows."""
         return cls.build(outlinks, candidate_links(outlinks, *by), by)
 
+    def forward_blocks(self, weight: str | None = None) -> LinkBlocks:
+        return LinkBlocks.from_links(self.links, weight, longest=self.size)
+
+    def backward_blocks(self) -> LinkBlocks:
+        return LinkBlocks.from_links(reverse(self.links), longest=self.size)
+
+    def neighbour_blocks(self) -> LinkBlocks:
+        """Blocks that lead from each page to its neighbours, whichever way they are linked."""
+        return LinkBlocks.from_links(both_ways(neighbour_pairs(self.links)), longest=self.size)
+
     def with_titles(self, rows: DataFrame, **id_columns: str) -> DataFrame:
         """Turn ids into titles: ``with_titles(rows, title="id")`` replaces column ``id`` by ``title``."""
         for name, column in id_columns.items():

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import set_fingerprint
+from linkloom.operators.placement import shuffled
 from linkloom.sources.scratch import materialize
 
 TILE = 1024
@@ -32,7 +33,7 @@ def meet_on(rows: DataFrame, key: str, tile: int = TILE) -> DataFrame:
         row = F.struct(*rows.columns).alias(name)
         return tiled.select(key, row, own_tile.alias(f"tile_{name}"), every_tile.alias(f"tile_{other}"))
 
-    met = side("a", "b").join(side("b", "a").hint("merge"), [key, "tile_a", "tile_b"])
+    met = side("a", "b").join(shuffled(side("b", "a")), [key, "tile_a", "tile_b"])
     return met.where(F.col("a.owner") < F.col("b.owner")).select("a", "b")
 
 

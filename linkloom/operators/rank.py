@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.adjacency import dedupe_adjacency
 from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.graph import LinkGraph
+from linkloom.operators.placement import shuffled
 from linkloom.sources.scratch import materialize
 
 # The standard run. Damping is 0.85 in single precision, widened to a double; the reset term is a
@@ -112,10 +113,10 @@ def iterate_scores(
         if step < max(at) and (step in at or step % STEPS_PER_PLAN == 0):
             votes = materialize(votes)
         if step in at:
-            scored = pages.join(votes.hint("merge"), "id", "left").withColumns(updates)
+            scored = pages.join(shuffled(votes), "id", "left").withColumns(updates)
             yield step, scored.drop(*(score.votes for score in scores))
         if step < max(at):
-            holders = blocks.attach(votes, "left", hint="merge").withColumns(updates)
+            holders = blocks.attach(votes, "left", placed=shuffled).withColumns(updates)
 
 
 def run_scores(
@@ -133,7 +134,7 @@ def pagerank(
     weight: str | None = None,
 ) -> DataFrame:
     """The graph's pages with ``scaled_rank`` and ``rank``. ``weight`` names a column of its links."""
-    blocks = LinkBlocks.from_links(graph.links, weight)
+    blocks = graph.forward_blocks(weight)
     scored = run_scores(graph.pages, blocks, steps, [Score(reset=reset, damping=damping)])
     return scored.withColumn("rank", unscale(F.col("scaled_rank"), graph.size))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.errors import NotConvergedError
 from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.graph import LinkGraph, reverse
+from linkloom.operators.placement import shuffled
 from linkloom.operators.rank import DAMPING, RESET, STEPS, STEPS_PER_PLAN, Score, run_scores, unscale
 from linkloom.operators.report import is_important
 from linkloom.operators.reviews import latest_labels
@@ -26,7 +27,7 @@ def warm_start_pagerank(graph: LinkGraph, saved: DataFrame, steps: int = WARM_ST
         graph.pages.join(saved.select("title", F.col("scaled_rank").alias("saved")), "title", "left")
     )
     start = F.coalesce("saved", F.lit(1.0))
-    blocks = LinkBlocks.from_links(graph.links).with_page_columns(pages.select("id", "saved"))
+    blocks = graph.forward_blocks().with_page_columns(pages.select("id", "saved"))
     return run_scores(pages, blocks, steps, [Score(start=start)]).select(
         "title",
         "scaled_rank",
@@ -48,7 +49,7 @@ def reverse_pagerank(graph: LinkGraph) -> DataFrame:
 def damping_sensitivity(graph: LinkGraph, percentages: Sequence[int] = (50, 70, 85, 95)) -> DataFrame:
     """The ranks, under every damping factor, of the pages that are important under any of them."""
     scores = {pct: Score(f"scaled_{pct}", reset=1 - pct / 100, damping=pct / 100) for pct in percentages}
-    ranked = run_scores(graph.pages, LinkBlocks.from_links(graph.links), scores=list(scores.values()))
+    ranked = run_scores(graph.pages, graph.forward_blocks(), scores=list(scores.values()))
     outcomes = F.array(
         *(
             F.struct(
@@ -67,7 +68,7 @@ def trust_rank(graph: LinkGraph, reviews: DataFrame) -> DataFrame:
     verdicts = latest_labels(reviews, "is_spam").select("title", (~F.col("label")).alias("trusted"))
     pages = materialize(graph.pages.join(verdicts, "title", "left").fillna({"trusted": False}))
     seed = F.col("trusted").cast("double")
-    blocks = LinkBlocks.from_links(graph.links).with_page_columns(pages.select("id", "trusted"))
+    blocks = graph.forward_blocks().with_page_columns(pages.select("id", "trusted"))
     return run_scores(pages, blocks, scores=[Score("rank"), Score("trust", seed, RESET * seed)]).select(
         "title",
         "trusted",
@@ -88,7 +89,7 @@ def topic_pagerank(graph: LinkGraph, portals: DataFrame, steps: int = STEPS) ->
     bases = seeds.groupBy("topic").agg((1 / F.count("*")).alias("rank"))
     start = materialize(seeds.join(bases, "topic"))
     restart = start.withColumn("rank", RESET * F.col("rank"))
-    blocks = LinkBlocks.from_links(graph.links)
+    blocks = graph.forward_blocks()
     ranks = start
     for step in range(1, steps + 1):
         votes = blocks.send(ranks).select("topic", "id", (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
@@ -105,10 +106,10 @@ def hubs_and_authorities(graph: LinkGraph, steps: int = STEPS) -> DataFrame:
     """
     if steps < 1:
         raise ValueError("at least one step is needed")
-    forward, backward = LinkBlocks.from_links(graph.links), LinkBlocks.from_links(reverse(graph.links))
+    forward, backward = graph.forward_blocks(), graph.backward_blocks()
 
     def passed(blocks: LinkBlocks, scores: DataFrame) -> DataFrame:
-        return blocks.send(scores, hint="merge").groupBy("id").agg(F.sum("score").alias("score"))
+        return blocks.send(scores, placed=shuffled).groupBy("id").agg(F.sum("score").alias("score"))
 
     def scaled(scores: DataFrame) -> DataFrame:
         stored, measured = materialize_measuring(scores, total=F.sum("score"))
@@ -148,24 +149,27 @@ def converged_pagerank(
     each step passes on only what arrived last. Once no page receives more than ``tolerance``, all that is
     still to come is at most that share of any page's rank, which makes the stopping rule a guarantee.
     """
-    blocks = LinkBlocks.from_links(graph.links)
-    state = LoopState(graph.pages.select("id", F.lit(0.0).alias("received"), F.lit(1.0).alias("last")))
+    blocks = graph.forward_blocks()
     passed_on = [
         F.sum(damping * F.col("share") * (1 + F.coalesce("received", F.lit(0.0)))).alias("received"),
         F.sum(damping * F.col("share") * F.coalesce("last", F.lit(0.0))).alias("last"),
     ]
-    steps, change = 0, 1.0
-    while change > tolerance:
+    state = LoopState(
+        graph.pages.select("id", F.lit(0.0).alias("received"), F.lit(1.0).alias("last")),
+        change=F.coalesce(F.max("last"), F.lit(0.0)),
+        received=F.coalesce(F.sum("received"), F.lit(0.0)),
+    )
+    steps = 0
+    while (change := state.measured["change"]) > tolerance:
         if steps >= max_steps:
             raise NotConvergedError(f"ranks still change by {change:.3g} after {steps} steps; wanted {tolerance}")
         votes = state.rows
         for _ in range(min(STEPS_PER_PLAN, max_steps - steps)):
-            holders = blocks.attach(votes, "left", hint="merge")
-            sent = holders.select(F.explode("targets").alias("id"), "share", "received", "last")
+            holders = blocks.attach(votes, "left", placed=shuffled)
+            sent = holders.selectExpr("explode(targets) AS id", "share", "received", "last")
             votes, steps = sent.groupBy("id").agg(*passed_on), steps + 1
-        measured = state.save(votes, change=F.max("last"), received=F.sum("received"))
-        change, total = measured["change"] or 0.0, graph.size + (measured["received"] or 0.0)
+        state.advance(votes)
     log.info("ranks converged after %d steps; the last change was %.3g", steps, change)
-    rank = (1 + F.coalesce("received", F.lit(0.0))) / max(total, 1.0)
+    rank = (1 + F.coalesce("received", F.lit(0.0))) / max(graph.size + state.measured["received"], 1.0)
     ranks = graph.pages.join(state.rows, "id", "left").select("title", rank.alias("rank"))
     return ConvergedRanks(ranks, steps, change)

@@ -10,20 +10,22 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.graph import LinkGraph
+from linkloom.operators.placement import broadcast_if_few
 from linkloom.sources.scratch import LoopState
 
-SKETCH_BITS = 11
+# Sketches of 2^10 and 2^11 registers, which have standard errors of 3.3% and 2.3%.
+CENTRALITY_SKETCH_BITS = 10
+PROFILE_SKETCH_BITS = 11
 
 
-def harmonic_centrality(graph: LinkGraph, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+def harmonic_centrality(graph: LinkGraph, sketch_bits: int = CENTRALITY_SKETCH_BITS) -> DataFrame:
     """Each page's exact ``in_degree`` and its estimated sum of 1 / distance from all other pages."""
     *_, (balls, _) = _grow_balls(graph, sketch_bits)
     return graph.pages.join(balls, "id").select("title", "in_degree", "centrality")
 
 
-def distance_profile(graph: LinkGraph, max_hops: int = 10, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+def distance_profile(graph: LinkGraph, max_hops: int = 10, sketch_bits: int = PROFILE_SKETCH_BITS) -> DataFrame:
     """For 1 to ``max_hops`` links, the estimated number of ordered ``pairs`` of pages that near."""
     pairs = [total for _, total in islice(_grow_balls(graph, sketch_bits), max_hops)]
     pairs += pairs[-1:] * (max_hops - len(pairs))
@@ -39,7 +41,7 @@ def _grow_balls(graph: LinkGraph, sketch_bits: int) -> Iterator[tuple[DataFrame,
     The first count is exact. Only sketches that grew are sent on, and the search ends when none did.
     """
     tokens = graph.pages.select("id", F.xxhash64("title").alias("token"))
-    blocks = LinkBlocks.from_links(graph.links)
+    blocks = graph.forward_blocks()
     first = (
         blocks.send(tokens)
         .select("id", "token")
@@ -64,18 +66,12 @@ def _grow_balls(graph: LinkGraph, sketch_bits: int) -> Iterator[tuple[DataFrame,
         "hops": F.col("hops") + 1,
         "grew": F.col("fresh") != F.col("estimate"),
     }
-    state, balls = LoopState(first), first
-    while True:
-        measured = state.save(balls, growing=F.count_if("grew"), pairs=F.sum("others"))
-        yield state.rows, measured["pairs"] or 0
-        if not measured["growing"]:
-            return
-        arriving = blocks.send(state.rows.where("grew").select("id", "sketch")).select("id", "sketch")
-        balls = (
-            state.rows.unionByName(arriving, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.hll_union_agg("sketch").alias("sketch"), *(F.max(name).alias(name) for name in carried))
-            .withColumn("fresh", F.hll_sketch_estimate("sketch"))
-            .withColumns(update)
-            .drop("fresh")
-        )
+    merged = [F.hll_union_agg("sketch").alias("sketch"), *(F.max(name).alias(name) for name in carried)]
+    state = LoopState(first, growing=F.count_if("grew"), pairs=F.sum("others"))
+    yield state.rows, state.measured["pairs"] or 0
+    while growing := state.measured["growing"]:
+        placed = broadcast_if_few(growing, row_bytes=2**sketch_bits)
+        arriving = blocks.send(state.rows.where("grew").select("id", "sketch"), placed)
+        balls = state.rows.unionByName(arriving, allowMissingColumns=True).groupBy("id").agg(*merged)
+        state.advance(balls.withColumn("fresh", F.hll_sketch_estimate("sketch")).withColumns(update).drop("fresh"))
+        yield state.rows, state.measured["pairs"]

@@ -36,17 +36,16 @@ def resolve_redirects(directory: DataFrame) -> DataFrame:
         .fillna({"status": "broken"})
     )
     is_open = F.col("status") == "loop"
-    walks = LoopState(first_hops)
-    were_open, still_open = None, walks.save(first_hops, open=F.count_if(is_open))["open"]
-    while still_open and still_open != were_open:
+    walks, were_open = LoopState(first_hops, open=F.count_if(is_open)), 0
+    while walks.measured["open"] not in (0, were_open):
+        were_open = walks.measured["open"]
         so_far = walks.rows.where(is_open).select(
             F.col("title").alias("start"), F.col("final_title").alias("title"), F.col("hops").alias("hops_so_far")
         )
         longer = so_far.join(walks.rows, "title").select(
             F.col("start").alias("title"), "final_title", (F.col("hops_so_far") + F.col("hops")).alias("hops"), "status"
         )
-        measured = walks.save(walks.rows.where(~is_open).unionByName(longer), open=F.count_if(is_open))
-        were_open, still_open = still_open, measured["open"]
+        walks.advance(walks.rows.where(~is_open).unionByName(longer))
     return walks.rows.select(
         "title",
         "status",

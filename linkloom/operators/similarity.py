@@ -7,6 +7,7 @@ from linkloom.operators.degrees import degrees
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.ordering import top_rows, with_position
 from linkloom.operators.overlaps import count_shared, equal_sets, meet_on
+from linkloom.operators.placement import spread_out
 from linkloom.sources.scratch import materialize, materialize_measuring
 
 LONG_LIST = 512
@@ -82,7 +83,7 @@ def co_cited_pages(graph: LinkGraph, per_page: int = 5, long_list: int = LONG_LI
 def _co_citations(links: DataFrame) -> DataFrame:
     """``(a, b, shared)`` with ``a < b``, from sources whose lists are known to be short."""
     return (
-        links.repartition(links.sparkSession.sparkContext.defaultParallelism, "src")
+        spread_out(links.select("src", "dst"), "src")
         .groupBy("src")
         .agg(F.sort_array(F.collect_list("dst")).alias("targets"))
         .select("targets", F.posexplode("targets").alias("index", "a"))

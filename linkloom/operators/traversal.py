@@ -2,28 +2,35 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.blocks import LinkBlocks
-from linkloom.operators.graph import LinkGraph, reverse
+from linkloom.operators.graph import LinkGraph
+from linkloom.operators.layers import directed_layers, layer_of, opposite, page_of
+from linkloom.operators.placement import broadcast_if_few
 from linkloom.operators.rank_variants import portal_pages
-from linkloom.sources.scratch import materialize, materialize_counting
+from linkloom.sources.scratch import GrowingTable, materialize_counting
 
-LEVELS_PER_UNION = 8
+LARGE_SEARCH = 200_000
+THIN_LEVEL_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class Search:
-    """What a breadth-first search reached: ``levels[k]`` lies k links away, and ``rows`` is all of it."""
+    """What a breadth-first search reached.
 
-    levels: list[DataFrame]
+    Attributes:
+        levels: for 0, 1, 2, ... links, the rows that lie so far away, and their number.
+        rows: the rows of all levels.
+    """
+
+    levels: list[tuple[DataFrame, int]]
     rows: DataFrame
 
 
-def breadth_first(blocks: LinkBlocks, starts: DataFrame, by: Sequence[str], **arrivals: Column) -> Search:
+def breadth_first(blocks: LinkBlocks, starts: DataFrame, by: Sequence[str] = (), **arrivals: Column) -> Search:
     """Search from ``starts``, separately for each value of ``by``, until nothing new is reached.
 
     Rows are ``(*by, id, hops, *arrivals)``. ``arrivals`` are aggregates over the links by which a page is
@@ -32,53 +39,54 @@ def breadth_first(blocks: LinkBlocks, starts: DataFrame, by: Sequence[str], **ar
     """
     key = [*by, "id"]
     gathered = [(F.max("hops") + 1).alias("hops"), *(value.alias(name) for name, value in arrivals.items())]
-    level, found = materialize_counting(starts.select(*key, F.lit(0).alias("hops"), *arrivals))
-    levels, seen = [], level
+    is_new = (F.count("src") == F.count("*")).alias("is_new")
+    levels, seen = [], GrowingTable()
+    level, found = seen.add(starts.select(*key, F.lit(0).alias("hops"), *arrivals))
     while found:
-        levels.append(level)
-        if len(levels) % LEVELS_PER_UNION == 0:
-            seen = materialize(seen.hint("rebalance"))
-        reached = blocks.send(level).groupBy(*key).agg(*gathered)
-        level, found = materialize_counting(_unseen(reached, seen, key))
-        seen = seen.unionByName(level)
-    return Search(levels, seen)
-
-
-def _unseen(reached: DataFrame, seen: DataFrame, key: list[str]) -> DataFrame:
-    """An anti join, spelt as an outer join so that it stays above the aggregate that tames the hubs."""
-    marked = reached.join(seen.select(*key, F.lit(True).alias("seen")), key, "left")
-    return marked.where(F.col("seen").isNull()).drop("seen")
+        levels.append((level, found))
+        offers, known = blocks.send(level, broadcast_if_few(found)), seen.rows.select(key)
+        if seen.count > LARGE_SEARCH and found < THIN_LEVEL_SHARE * seen.count:
+            # In the long tail of a large search, scan what was seen instead of shuffling it at every level.
+            offers, offered = materialize_counting(offers)
+            known = known.join(broadcast_if_few(offered)(offers), key, "left_semi")
+        # Known pages enter the aggregate as rows without a sender, which saves a join.
+        reached = offers.unionByName(known, allowMissingColumns=True).groupBy(key).agg(*gathered, is_new)
+        level, found = seen.add(reached.where("is_new").drop("is_new"))
+    return Search(levels, seen.rows)
 
 
 def portal_distances(graph: LinkGraph, portals: DataFrame) -> DataFrame:
     """For each topic and page its portals reach: the ``hops`` needed and the first page ``via`` which."""
     starts = portal_pages(graph, portals).withColumn("nearer", F.lit(None).cast("long"))
-    search = breadth_first(LinkBlocks.from_links(graph.links), starts, ["topic"], nearer=F.min("src"))
+    search = breadth_first(graph.forward_blocks(), starts, ["topic"], nearer=F.min("src"))
     return graph.with_titles(search.rows, title="id", via="nearer")
 
 
 def approx_betweenness(graph: LinkGraph, pivots: int = 32, seed: int = 0) -> DataFrame:
     """Estimate for each page how many shortest paths between other pages pass through it.
 
-    This is Brandes' algorithm from a uniform sample of ``pivots`` starting pages, scaled up to all of them
-    (Brandes and Pich, 2007). It is exact once the sample covers every page that has links.
+    Brandes' algorithm runs from a uniform sample of ``pivots`` searches, along or against the links. A search
+    credits each page by how far along a path it lies, which keeps a pivot's neighbours from being overrated
+    (Geisberger, Sanders and Schultes, 2008). The result is exact once the sample holds all searches.
     """
-    forward, backward = LinkBlocks.from_links(graph.links), LinkBlocks.from_links(reverse(graph.links))
-    sources, source_count = materialize_counting(forward.rows.select("id").distinct())
-    sample = sources.orderBy(F.xxhash64(F.lit(seed), "id")).limit(pivots)
+    blocks = LinkBlocks.from_links(directed_layers(graph.links), longest=graph.size)
+    searches, search_count = materialize_counting(blocks.rows.select("id").distinct())
+    titled = graph.with_titles(searches.withColumn("page", page_of("id")), title="page")
+    sample = titled.orderBy(F.xxhash64(F.lit(seed), "title", layer_of("id")), "id").limit(pivots)
     starts = sample.select(F.col("id").alias("pivot"), "id", F.lit(1.0).alias("paths"))
-    levels = breadth_first(forward, starts, ["pivot"], paths=F.sum("paths")).levels
-
-    loads = [graph.pages.select("id", F.lit(0.0).alias("load"))]
-    further = levels[-1].withColumn("load", F.lit(0.0)) if levels else None
-    for level in reversed(levels[1:-1]):
-        owed = further.select("pivot", "id", ((1 + F.col("load")) / F.col("paths")).alias("per_path"))
-        arrived = backward.send(owed).groupBy("pivot", "id").agg(F.sum("per_path").alias("per_path"))
-        load = F.col("paths") * F.coalesce("per_path", F.lit(0.0))
-        further = materialize(
-            level.join(arrived, ["pivot", "id"], "left").select("pivot", "id", "paths", load.alias("load"))
-        )
-        loads.append(further.select("id", "load"))
-    scale = max(source_count / pivots, 1.0)
-    totals = reduce(DataFrame.unionByName, loads).groupBy("id").agg((F.sum("load") * scale).alias("betweenness"))
-    return graph.with_titles(totals, title="id")
+    levels = breadth_first(blocks, starts, ["pivot"], paths=F.sum("paths")).levels
+
+    loads, owed = GrowingTable(), None
+    gathered = [F.max("hops").alias("hops"), F.max("paths").alias("paths"), F.sum("per_path").alias("per_path")]
+    for level, _ in reversed(levels[1:]):
+        loaded = level.select("pivot", opposite("id").alias("id"), "hops", "paths", F.lit(0.0).alias("per_path"))
+        if owed is not None:
+            loaded = loaded.unionByName(owed, allowMissingColumns=True).groupBy("pivot", "id").agg(*gathered).dropna()
+        loaded, found = loads.add(loaded)
+        passing = loaded.selectExpr("pivot", "id", "per_path + 1 / (hops * paths) AS per_path")
+        owed = blocks.send(passing, broadcast_if_few(found))
+    credits = graph.pages.select("id", F.lit(0.0).alias("credit"))
+    if loads.count:
+        credits = credits.union(loads.rows.select(page_of("id"), F.expr("hops * paths * per_path")))
+    estimate = F.sum("credit") * max(search_count / pivots, 1.0)
+    return graph.with_titles(credits.groupBy("id").agg(estimate.alias("betweenness")), title="id")

@@ -26,7 +26,7 @@ def build_link_graph(spark: SparkSession, dump_dir: str, output_dir: str, strict
     """Turn XML dump files into ``<output_dir>/graph``, one adjacency line per page.
 
     Self-links, repeated links and links to missing pages are dropped. Records without a title go to the
-    quarantine, or fail the job if ``strict``. Returns ``(title, links)`` as read back from the folder.
+    quarantine, or fail the job if ``strict``. Returns the graph as ``(title, links)``.
     """
     graph_dir = f"{output_dir}/{GRAPH}"
     refuse_finished(spark, graph_dir)
@@ -38,8 +38,9 @@ def build_link_graph(spark: SparkSession, dump_dir: str, output_dir: str, strict
     untitled = F.col("title").isNull()
     rejected = records.where(untitled).select("file_path", "page_xml")
     quarantine(rejected, output_dir, "records without a title", strict)
-    write_lines(lines.format_adjacency(graph.resolve_outlinks(records.where(~untitled))), graph_dir)
-    return lines.parse_adjacency(lines.read_lines(spark, graph_dir))
+    adjacency = materialize(graph.resolve_outlinks(records.where(~untitled)))
+    write_lines(lines.format_adjacency(adjacency), graph_dir)
+    return adjacency
 
 
 def extract_edge_list(records: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:

@@ -52,7 +52,7 @@ def link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean adjacency lists of the raw dump, as written to and read back from text files."""
+    """Write the clean adjacency lists of the raw dump as text files."""
     return extraction.build_link_graph(spark, inputs.dump_folder(spark, tables_dir), inputs.output_folder(spark))
 
 

@@ -1,11 +1,12 @@
 """XML dump files: a parallel record scan, and the way back to files from a table of blocks."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkloom.sources.scratch import materialize
+from linkloom.sources.scratch import materialize, materialize_measuring
 
 # The literal tags that enclose one page of a dump.
 START_TAG = "<page>"
@@ -13,6 +14,9 @@ END_TAG = "</page>"
 
 BLOCKS_PER_PART = 8192
 
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_BYTE_ORDER_MARK_BYTES = 3
+
 
 def scan_records(
     spark: SparkSession,
@@ -33,36 +37,63 @@ def scan_records(
     piece = F.col("value")
     start = F.instr(piece, start_tag)
     fields = parse(F.col("xml"))
+    files = spark.read.text(path, lineSep=end_tag, recursiveFileLookup=True)
     pieces = materialize(
-        spark.read.text(path, lineSep=end_tag, recursiveFileLookup=True)
-        .select(
-            F.col("_metadata.file_path"),
-            F.col("_metadata.file_size"),
+        files.select(
+            "_metadata.file_path",
+            "_metadata.file_size",
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("piece_id"),
-            (F.octet_length(piece) + len(end_tag.encode())).alias("piece_bytes"),
+            (F.octet_length(piece) + len(end_tag.encode())).alias("bytes"),
             (start > 0).alias("is_record"),
             F.concat(F.substr(piece, start), F.lit(end_tag)).alias("xml"),
         )
         .withColumns(fields)
         .drop("xml")
     )
+    cut_off = _last_pieces(pieces).where(F.col("is_record") & ~_ends_with_tag_by_size())
+    if any(re.search(_COMPRESSED, name) for name in files.inputFiles()):
+        cut_off = _confirm_by_counting(cut_off, path, start_tag, end_tag)
+    return pieces.where("is_record").join(cut_off, "piece_id", "left_anti").select("file_path", *fields)
+
+
+def _last_pieces(pieces: DataFrame) -> DataFrame:
+    """Each file's last piece, with the number of its ``pieces`` and their ``bytes``, an end tag apiece included."""
     return (
-        pieces.where("is_record")
-        .join(_unterminated_pieces(pieces), "piece_id", "left_anti")
-        .select("file_path", *fields)
+        pieces.groupBy("file_path", "file_size", "split_start")
+        .agg(
+            F.max("piece_id").alias("piece_id"),
+            F.max_by("is_record", "piece_id").alias("is_record"),
+            F.count("*").alias("pieces"),
+            F.sum("bytes").alias("bytes"),
+        )
+        .groupBy("file_path", "file_size")
+        .agg(
+            *(F.max_by(name, "split_start").alias(name) for name in ("piece_id", "is_record")),
+            *(F.sum(name).alias(name) for name in ("pieces", "bytes")),
+        )
     )
 
 
-def _unterminated_pieces(pieces: DataFrame) -> DataFrame:
-    """The last piece of each file, unless the pieces and one end tag apiece add up to the file's size."""
-    splits = pieces.groupBy("file_path", "file_size", "split_start").agg(
-        F.max("piece_id").alias("piece_id"), F.sum("piece_bytes").alias("bytes")
-    )
-    files = splits.groupBy("file_path", "file_size").agg(
-        F.max_by("piece_id", "split_start").alias("piece_id"), F.sum("bytes").alias("bytes")
+def _ends_with_tag_by_size() -> Column:
+    unaccounted = F.col("file_size") - F.col("bytes")
+    return ~F.col("file_path").rlike(_COMPRESSED) & unaccounted.isin(0, _BYTE_ORDER_MARK_BYTES)
+
+
+def _confirm_by_counting(suspects: DataFrame, path: str, start_tag: str, end_tag: str) -> DataFrame:
+    """Clear the compressed files that have as many end tags as pieces; their size could not tell.
+
+    Only a file that stops inside or right after a record is read again, which a whole dump never does.
+    """
+    compressed = F.when(F.col("file_path").rlike(_COMPRESSED), F.col("file_path"))
+    suspects, measured = materialize_measuring(suspects, paths=F.collect_list(compressed))
+    counted = (
+        suspects.sparkSession.read.text(path, lineSep=start_tag, recursiveFileLookup=True)
+        .where(F.col("_metadata.file_path").isin(measured["paths"]))
+        .groupBy("_metadata.file_path")
+        .agg(F.sum(F.regexp_count("value", F.lit(re.escape(end_tag)))).alias("pieces"))
     )
-    return files.where(F.col("bytes") != F.col("file_size")).select("piece_id")
+    return suspects.join(counted, ["file_path", "pieces"], "left_anti")
 
 
 def restore_dump(

@@ -21,7 +21,7 @@ from linkloom.errors import LinkloomError
 from linkloom.sources.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROWS = 200_000
+PARTS_PER_SCAN = 24
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -59,26 +59,41 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["rows"]
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Broadcast narrow rows whose ``count`` is known and small; leave any others to be shuffled."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
-
-
 class LoopState:
-    """The state of a loop. Saving the next state frees the one before it, so disk use stays flat."""
-
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
-        self._path: str | None = None
-
-    def save(self, rows: DataFrame, /, **measures: Column) -> dict[str, Any]:
-        """Store ``rows`` as the new state and return the ``measures`` taken over them."""
-        spark, superseded = rows.sparkSession, self._path
-        self._path = scratch_folder(spark, "loop")
-        self.rows, measured = _store(rows, self._path, measures)
-        if superseded:
-            _remove(spark, superseded)
-        return measured
+    """The stored ``rows`` of a loop, and what the ``measures`` came to over them.
+
+    Advancing to the next state frees the one before it, so disk use stays flat however long the loop runs.
+    """
+
+    def __init__(self, rows: DataFrame, /, **measures: Column):
+        self._measures, self._path = measures, scratch_folder(rows.sparkSession, "loop")
+        self.rows, self.measured = _store(rows, self._path, measures)
+
+    def advance(self, rows: DataFrame) -> None:
+        superseded, self._path = self._path, scratch_folder(rows.sparkSession, "loop")
+        self.rows, self.measured = _store(rows, self._path, self._measures)
+        _remove(rows.sparkSession, superseded)
+
+
+class GrowingTable:
+    """The ``rows`` that a loop has added so far, and their ``count``. They are read in a single scan."""
+
+    def __init__(self):
+        self.rows: DataFrame | None = None
+        self.count = 0
+        self._paths: list[str] = []
+
+    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Store one more part, and return it with its number of rows."""
+        spark = rows.sparkSession
+        if len(self._paths) == PARTS_PER_SCAN:
+            self._paths = [scratch_folder(spark, "parts")]
+            _store(self.rows.hint("rebalance"), self._paths[0], {})
+        self._paths.append(scratch_folder(spark, "part"))
+        part, measured = _store(rows, self._paths[-1], {"rows": F.count("*")})
+        self.rows = spark.read.schema(part.schema).parquet(*self._paths)
+        self.count += measured["rows"]
+        return part, measured["rows"]
 
 
 def _store(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkloom.operators.edits import parse_edits
+from linkloom.operators.placement import task_count
 from linkloom.sources.folders import list_names, write_table
 from linkloom.sources.scratch import materialize, scratch_scope
 from linkloom.sources.tables import SCHEMAS
@@ -41,7 +42,7 @@ class Feed:
 
 def replay(rows: DataFrame, path: str, arrival: str, batches: int = 2) -> Feed:
     """Lay a stored table out as a feed, cut along column ``arrival``, to backfill a streaming job."""
-    files = max(batches, rows.rdd.getNumPartitions())
+    files = max(batches, task_count(rows))
     write_table(rows.repartitionByRange(files, arrival), path)
     return Feed(path, math.ceil(len(list_names(rows.sparkSession, path)) / batches))
 

@@ -5,20 +5,10 @@ from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from linkloom.sources.tables import SCHEMAS
-
-ARROW_TYPES = {
-    "string": pa.string(),
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "boolean": pa.bool_(),
-    "timestamp": pa.timestamp("us", "UTC"),
-    "array<string>": pa.list_(pa.string()),
-}
+from tests.builders import arrow_table
 
 # The first two sort one way in UTF-8 and the other way in UTF-16.
 AWKWARD = ["Ａ_wide", "\U0001d400_bold", "@@", "R&amp;D", "\\N", "\\E", "50%_$1\\", "O'Neil", "Café", "café"]
@@ -28,15 +18,13 @@ PLAIN = [f"Page_{number}" for number in range(40)]
 CHAIN = [f"Part_{number}" for number in range(7)]
 LINKED = ["Hub", "List_of_all", *AWKWARD, *PLAIN]
 TITLES = [*LINKED, *CATEGORIES, *CHAIN, "Trap_a", "Trap_b", "Isle_a", "Isle_b", "Alone", "Twin_a", "Twin_b", "Twin_c"]
-RED = ["Nowhere", "hub", "Hub#Top", ":Hub", "_Hub_", "Café", "#Only", "", "Category:Missing"]
+RED = ["Nowhere", "hub", "Hub#Top", ":Hub", "_Hub_", "Cafe\u0301", "#Only", "", "Category:Missing"]
 START = datetime(2024, 7, 31, 22, 30, tzinfo=UTC)
 
 
 def write(rows_by_table: dict[str, list[tuple]], folder: Path) -> str:
     for name, schema in SCHEMAS.items():
-        fields = [(field.split()[0], ARROW_TYPES[field.split()[1]]) for field in schema.split(", ")]
-        rows = [dict(zip(dict(fields), row, strict=True)) for row in rows_by_table.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(rows_by_table.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -76,7 +64,7 @@ def _lists(chance: random.Random) -> dict[str, list[str]]:
 
 def _markup(targets: list[str], chance: random.Random) -> str:
     forms = ["[[{}]]", "[[{}|A Label ]]", "[[{}|]]", "[[{}|a|b]]", "[[{}| ]]"]
-    noise = ["[[]]", "[[|x]]", "[[open\n", "[[Hub ]]", "[[Hub\x85]]", "[[Hub\r]]", "[[F|see [[Hub]] ]]", "[[[Hub]]]"]
+    noise = ["[[]]", "[[|x]]", "[[open\n", "[[Hub\u2028]]", "[[Hub\x85]]", "[[Hub\r]]", "[[F|see [[Hub]] ]]", "[[[Hub]]]"]
     mentions = [chance.choice(forms).format(chance.choice([name, name.replace("_", " ")])) for name in targets]
     return " and ".join(mentions + chance.sample(noise, 2))
 
