@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -16,9 +17,27 @@ from linkloom.queries.catalog import all_queries
 from linkloom.session import build_session
 from linkloom.sources.folders import refuse_existing, write_table
 from linkloom.sources.scratch import scratch_scope
+from linkloom.sources.tables import read_table
+from linkloom.streaming.activity import EditorSessions, TopTargets
+from linkloom.streaming.alerts import ImportantPageAlerts
+from linkloom.streaming.feed import Feed
+from linkloom.streaming.graph import BacklinkCounts, DumpToGraph, RankRefresh
+from linkloom.streaming.pages import CurrentPages, LinkChanges
 
 Arguments = argparse.Namespace
 
+# Each streaming job, with the tables that it starts from.
+STREAMS = {
+    "edges": (DumpToGraph, ()),
+    "pages": (CurrentPages, ()),
+    "link-changes": (LinkChanges, ()),
+    "top-targets": (TopTargets, ()),
+    "sessions": (EditorSessions, ()),
+    "backlinks": (BacklinkCounts, ("wiki_titles", "wiki_links")),
+    "alerts": (ImportantPageAlerts, ("saved_ranks",)),
+    "ranks": (RankRefresh, ("page_records",)),
+}
+
 
 def extract(spark: SparkSession, given: Arguments) -> None:
     """Turn XML dump files into a clean adjacency folder."""
@@ -57,7 +76,8 @@ def resume(spark: SparkSession, given: Arguments) -> None:
 
 def merge_edits(spark: SparkSession, given: Arguments) -> None:
     """Merge a table of edits into a stored graph, which is first loaded from a table of page records."""
-    stored_graph.merge_edits_into_graph(spark.read.parquet(given.records), spark.read.parquet(given.edits), given.table_dir)
+    records, edits = spark.read.parquet(given.records), spark.read.parquet(given.edits)
+    stored_graph.merge_edits_into_graph(records, edits, given.table_dir)
 
 
 def rank_months(spark: SparkSession, given: Arguments) -> None:
@@ -66,15 +86,29 @@ def rank_months(spark: SparkSession, given: Arguments) -> None:
     stored_graph.monthly_rank_history(records, edits, given.table_dir, given.month)
 
 
+def stream(spark: SparkSession, given: Arguments) -> None:
+    """Keep tables current from a folder into which Parquet files of edits or page records arrive."""
+    job_class, seeds = STREAMS[given.name]
+    job = job_class(spark, given.output_dir)
+    if seeds:
+        if not given.tables_dir:
+            raise LinkloomError(f"this stream starts from {' and '.join(seeds)}; name their folder with --tables-dir")
+        job.seed(*(read_table(spark, given.tables_dir, name) for name in seeds))
+    job.run(Feed(given.feed_dir, given.files_per_batch, given.interval))
+
+
 def query(spark: SparkSession, given: Arguments) -> None:
     """Run a ready-made query on a folder of wiki tables, and show its first rows or store them all."""
+    function = all_queries()[given.name]
+    if given.publish_to:
+        if "output_dir" not in inspect.signature(function).parameters:
+            raise LinkloomError(f"{given.name} publishes nothing besides its result; use --output")
+        function = partial(function, output_dir=given.publish_to)
     if given.output:
         refuse_existing(spark, given.output)
-    result = all_queries()[given.name](spark, given.tables_dir)
-    if given.output:
-        write_table(result, given.output)
+        write_table(function(spark, given.tables_dir), given.output)
     else:
-        result.show(truncate=60)
+        function(spark, given.tables_dir).show(truncate=60)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -103,10 +137,18 @@ def build_parser() -> argparse.ArgumentParser:
     command(merge_edits, "records", "edits", "table_dir")
     monthly = command(rank_months, "records", "edits", "table_dir")
     monthly.add_argument("--month", type=_month, nargs="+", metavar="YYYY-MM", help="only these months")
+    streaming = command(stream)
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("feed_dir")
+    streaming.add_argument("output_dir")
+    streaming.add_argument("--tables-dir", help="the folder of wiki tables that the stream starts from")
+    streaming.add_argument("--interval", help="keep running and look for files this often, as in '1 minute'")
+    streaming.add_argument("--files-per-batch", type=int)
     named = command(query)
     named.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `list` shows")
     named.add_argument("tables_dir")
     named.add_argument("--output", help="a new folder for the result, as Parquet")
+    named.add_argument("--publish-to", help="a folder in which to keep the files, tables or models that it publishes")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(job=None)
     return parser
 

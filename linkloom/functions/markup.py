@@ -11,7 +11,7 @@ from linkloom.functions.titles import normalise
 
 # A mention ends at the nearest "]]" on its line. The second branch swallows a line that has none,
 # so that a long run of unclosed brackets is read once rather than once per bracket.
-MENTION_PATTERN = r"\[(\[.*?)\]\]|\[\[.*"
+MENTION_PATTERN = r"\[(?:(\[.*?)\]\]|\[.*)"
 REDIRECT_PATTERN = r'<redirect title="([^"]*)"'
 
 

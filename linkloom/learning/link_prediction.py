@@ -111,8 +111,9 @@ def _learn_score(proposals: DataFrame) -> Column:
     Proposals that agree in every feature to a quarter are counted together first, which makes each pass of
     the regression a pass over a few thousand weighted rows.
     """
+    quarters = (F.floor(4 * F.col(name)) for name in FEATURES)
     cells, seen = materialize_measuring(
-        proposals.groupBy(F.col("is_hidden").cast("double").alias("label"), *(F.floor(4 * F.col(name)) for name in FEATURES))
+        proposals.groupBy(F.col("is_hidden").cast("double").alias("label"), *quarters)
         .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in FEATURES))
         .select("label", "weight", *FEATURES),
         outcomes=F.max("label") - F.min("label"),

@@ -43,7 +43,8 @@ class LinkBlocks:
                 F.sum("weight").alias("total"), F.ceil(F.count("*") / block_size).cast("int").alias("lanes")
             )
             is_wide = F.col("lanes") > 1
-            totals, measured = materialize_measuring(totals if weight else totals.where(is_wide), wide=F.count_if(is_wide))
+            needed = totals if weight else totals.where(is_wide)
+            totals, measured = materialize_measuring(needed, wide=F.count_if(is_wide))
             if measured["wide"]:
                 wide_pages = totals.where(is_wide).select("id", "lanes")
             if weight or measured["wide"]:

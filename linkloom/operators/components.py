@@ -28,7 +28,11 @@ def spread_first(blocks: LinkBlocks, priorities: DataFrame, two_way: bool = Fals
     """
     start = priorities.selectExpr("id", "priority", "id AS origin", "CAST(NULL AS BIGINT) AS former")
     changed = ~F.col("origin").eqNullSafe(F.col("former"))
-    best = [F.min("priority").alias("priority"), F.min_by("origin", "priority").alias("origin"), F.max("former").alias("former")]
+    best = [
+        F.min("priority").alias("priority"),
+        F.min_by("origin", "priority").alias("origin"),
+        F.max("former").alias("former"),
+    ]
     state = LoopState(start, changes=F.count_if(changed))
     while changes := state.measured["changes"]:
         news, placed = state.rows.where(changed), broadcast_if_few(changes)

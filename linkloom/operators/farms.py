@@ -19,10 +19,8 @@ def farm_members(graph: LinkGraph, max_in_degree: int = 6, min_supporters: int =
     """
     pages = materialize(degrees(graph.pages.select("id"), graph.links, key="id").drop("out_degree"))
     obscure = pages.where(F.col("in_degree").between(1, max_in_degree))
-    feeders = materialize(graph.links.select(F.col("src").alias("feeder"), F.col("dst").alias("id")).join(obscure, "id"))
-    candidates = graph.links.select(F.col("src").alias("id"), F.col("dst").alias("boosted")).join(
-        obscure, "id", "left_semi"
-    )
+    feeders = materialize(graph.links.selectExpr("src AS feeder", "dst AS id").join(obscure, "id"))
+    candidates = graph.links.selectExpr("src AS id", "dst AS boosted").join(obscure, "id", "left_semi")
     support, were_left = LoopState(candidates, left=F.count("*")), 0
     while support.measured["left"] not in (0, were_left):
         were_left = support.measured["left"]

@@ -1,8 +1,8 @@
 """Cleaning candidate links into a graph.
 
-Link tables are skewed: one target can hold a third of the rows. They are therefore joined only to stored
-tables with one row per page, a shape in which adaptive execution either broadcasts the pages, if they
-are small, or splits the hot partitions of the links.
+Link tables are skewed: one target can hold a third of the rows. Their repeats are therefore merged first,
+and they are joined only to stored tables with one row per page. In that shape, adaptive execution either
+broadcasts the pages, if they are small, or splits the hot partitions of the links.
 """
 
 from collections.abc import Sequence
@@ -26,9 +26,9 @@ def drop_self_links(links: DataFrame) -> DataFrame:
     return links.where(F.col("src") != F.col("dst"))
 
 
-def distinct_links(links: DataFrame) -> DataFrame:
-    """One row per ``(src, dst)``, with the number of ``mentions`` that it stands for."""
-    return links.groupBy("src", "dst").agg(F.count("*").alias("mentions"))
+def distinct_links(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per ``(*by, src, dst)``, with the number of ``mentions`` that it stands for."""
+    return links.groupBy(*by, "src", "dst").agg(F.count("*").alias("mentions"))
 
 
 def remove_red_links(links: DataFrame, pages: DataFrame) -> DataFrame:
@@ -111,11 +111,10 @@ class LinkGraph:
         """Clean ``candidates`` against ``titles``. Each value of the ``by`` columns is a graph apart."""
         ordered = titles.select(*by, "title").dropna().distinct().orderBy(*by, "title")
         pages, size = materialize_counting(ordered.withColumn("id", F.monotonically_increasing_id()))
-        links = drop_self_links(candidates.select(*by, "src", "dst"))
+        links = distinct_links(drop_self_links(candidates), by)
         for end in ("src", "dst"):
             links = links.join(pages.withColumnsRenamed({"title": end, "id": f"{end}_id"}), [*by, end])
-        numbered = links.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
-        return cls(pages, materialize(distinct_links(numbered)), size)
+        return cls(pages, materialize(links.selectExpr("src_id AS src", "dst_id AS dst", "mentions")), size)
 
     @classmethod
     def from_outlinks(cls, outlinks: DataFrame, by: Sequence[str] = ()) -> "LinkGraph":

@@ -22,9 +22,9 @@ MONTHLY_REPORT_SCHEMA = "month_start date, title string, rank double, n bigint"
 log = logging.getLogger(__name__)
 
 
-def winning_edits(edits: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each page's last edit if it is newer than the row in ``pages``, which is added as the struct ``old``."""
-    stored = pages.select("title", F.struct("targets", *EDIT_ORDER).alias("old"))
+def winning_edits(edits: DataFrame, pages: VersionedTable, before: int | None = None) -> DataFrame:
+    """Each page's last edit if it is newer than its row in ``pages``, which is added as the struct ``old``."""
+    stored = pages.lookup(edits.select("title"), before).select("title", F.struct("targets", *EDIT_ORDER).alias("old"))
     newer = F.struct(*EDIT_ORDER) > F.struct(*(f"old.{name}" for name in EDIT_ORDER))
     latest = last_edits(edits.select(pages.columns))
     return latest.join(stored, "title", "left").where(F.col("old.edit_id").isNull() | newer)
@@ -54,7 +54,7 @@ class StoredGraph:
 
     def merge(self, edits: DataFrame) -> int:
         """Insert, update and delete pages by a batch of parsed edits; return how many rows changed."""
-        winners, changed = materialize_counting(winning_edits(edits, self.table.read()).drop("old"))
+        winners, changed = materialize_counting(winning_edits(edits, self.table).drop("old"))
         if changed:
             self.table.commit((self.table.latest_version() or 0) + 1, winners)
         return changed

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of wiki tables.
 
-Each query is a function of ``(spark, tables_dir)`` that returns a DataFrame. Queries that publish
-files or tables do so in a fresh folder of the shared scratch space; call the job behind the query to
-choose the place. A ``*_sql`` module states the results of the module beside it in DuckDB SQL.
+Each query is a function of ``(spark, tables_dir)`` that returns a DataFrame. Those that also publish files,
+tables or models take an ``output_dir`` for them, and use fresh scratch space without one. A ``*_sql`` module
+states the results of the module beside it in DuckDB SQL.
 """

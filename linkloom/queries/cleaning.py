@@ -35,10 +35,11 @@ def keep_linkless_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.keep_linkless_pages(*inputs.pages_and_edges(spark, tables_dir)).select("src", "dst")
 
 
-def clean_link_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_link_table(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store vertex and edge tables, and list the edges together with the pages that have none."""
+    output = inputs.output_folder(spark, output_dir)
     titles, links = read_table(spark, tables_dir, "wiki_titles"), read_table(spark, tables_dir, "wiki_links")
-    vertices, edges = extraction.clean_link_table(titles, links, inputs.output_folder(spark))
+    vertices, edges = extraction.clean_link_table(titles, links, output)
     return graph.keep_linkless_pages(vertices, edges).fillna({"mentions": 0})
 
 
@@ -47,8 +48,8 @@ def adjacency_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.adjacency_lists(*inputs.pages_and_edges(spark, tables_dir))
 
 
-def adjacency_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+def adjacency_sink(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the clean graph as an adjacency folder and return the lines found there."""
-    folder = inputs.output_folder(spark)
+    folder = inputs.output_folder(spark, output_dir)
     write_lines(lines.format_adjacency(adjacency_lists(spark, tables_dir)), folder)
     return lines.read_lines(spark, folder)

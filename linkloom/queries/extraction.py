@@ -29,9 +29,9 @@ def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.page_text(read_table(spark, tables_dir, "page_records"))
 
 
-def load_page_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_page_table(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the page table, and tell for every record whether it went there or to the quarantine."""
-    output = inputs.output_folder(spark)
+    output = inputs.output_folder(spark, output_dir)
     pages = extraction.load_page_table(read_table(spark, tables_dir, "page_records"), output)
     rejected = spark.read.schema("record_id bigint").parquet(f"{output}/{QUARANTINE}")
     records = pages.unionByName(rejected, allowMissingColumns=True)
@@ -51,25 +51,29 @@ def link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.link_targets(extract.link_mentions(inputs.record_pages(spark, tables_dir)))
 
 
-def build_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_link_graph(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the clean adjacency lists of the raw dump as text files."""
-    return extraction.build_link_graph(spark, inputs.dump_folder(spark, tables_dir), inputs.output_folder(spark))
+    output = inputs.output_folder(spark, output_dir)
+    return extraction.build_link_graph(spark, inputs.dump_folder(spark, tables_dir), output)
 
 
-def extract_edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_edge_list(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The clean links of the records and a marker row per page, as read back from an edge list."""
-    return extraction.extract_edge_list(read_table(spark, tables_dir, "page_records"), inputs.output_folder(spark))
+    output = inputs.output_folder(spark, output_dir)
+    return extraction.extract_edge_list(read_table(spark, tables_dir, "page_records"), output)
 
 
-def edge_list_io(spark: SparkSession, tables_dir: str) -> DataFrame:
+def edge_list_io(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Read the edge list file as pages and links, write them out again, and return what that copy holds."""
-    source, copy = inputs.lines_folder(spark, tables_dir, "edge_lines"), inputs.output_folder(spark)
+    output = inputs.output_folder(spark, output_dir)
+    source = inputs.lines_folder(spark, tables_dir, "edge_lines")
     pages, edges = lines.split_edge_list(lines.parse_edge_list(lines.read_lines(spark, source)))
-    write_lines(lines.format_edge_list(pages, edges), copy)
-    return lines.parse_edge_list(lines.read_lines(spark, copy))
+    write_lines(lines.format_edge_list(pages, edges), output)
+    return lines.parse_edge_list(lines.read_lines(spark, output))
 
 
-def edge_list_to_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def edge_list_to_adjacency(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The edge list file grouped into one sorted list per source."""
+    output = inputs.output_folder(spark, output_dir)
     edges_dir = inputs.lines_folder(spark, tables_dir, "edge_lines")
-    return extraction.edge_list_to_adjacency(spark, edges_dir, inputs.output_folder(spark))
+    return extraction.edge_list_to_adjacency(spark, edges_dir, output)

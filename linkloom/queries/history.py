@@ -9,19 +9,22 @@ from linkloom.sources.folders import write_table
 from linkloom.sources.tables import read_table
 
 
-def merge_edits_into_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_edits_into_graph(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the dump's graph, merge all edits into it, and return the graph as it then stands."""
+    output = inputs.output_folder(spark, output_dir)
     records, feed = read_table(spark, tables_dir, "page_records"), read_table(spark, tables_dir, "page_edits")
-    return stored_graph.merge_edits_into_graph(records, feed, inputs.output_folder(spark))
+    return stored_graph.merge_edits_into_graph(records, feed, output)
 
 
-def link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def link_history(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store from when to when each link stood on its page."""
+    output = inputs.output_folder(spark, output_dir)
     history = edits.link_history(edits.parse_edits(read_table(spark, tables_dir, "page_edits")))
-    return write_table(history, inputs.output_folder(spark))
+    return write_table(history, output)
 
 
-def monthly_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_rank_history(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the important pages of the graph as it stood at the end of each month."""
+    output = inputs.output_folder(spark, output_dir)
     records, feed = read_table(spark, tables_dir, "page_records"), read_table(spark, tables_dir, "page_edits")
-    return stored_graph.monthly_rank_history(records, feed, inputs.output_folder(spark))
+    return stored_graph.monthly_rank_history(records, feed, output)

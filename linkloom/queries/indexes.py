@@ -8,19 +8,22 @@ from linkloom.sources.folders import write_table
 from linkloom.sources.tables import read_table
 
 
-def anchor_text_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def anchor_text_index(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the dictionary from link texts to the pages they point at."""
+    output = inputs.output_folder(spark, output_dir)
     index = indexes.anchor_text_index(inputs.record_pages(spark, tables_dir))
-    return write_table(index, inputs.output_folder(spark))
+    return write_table(index, output)
 
 
-def backlink_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backlink_index(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store "what links here" for every page, in slices of 500."""
+    output = inputs.output_folder(spark, output_dir)
     _, edges = inputs.pages_and_edges(spark, tables_dir)
-    return write_table(indexes.backlink_index(edges), inputs.output_folder(spark))
+    return write_table(indexes.backlink_index(edges), output)
 
 
-def title_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def title_search_index(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the ten highest-ranked pages for every word that occurs in a title."""
+    output = inputs.output_folder(spark, output_dir)
     index = indexes.title_search_index(read_table(spark, tables_dir, "saved_ranks"))
-    return write_table(index, inputs.output_folder(spark))
+    return write_table(index, output)

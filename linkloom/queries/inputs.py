@@ -14,8 +14,9 @@ from linkloom.sources.tables import read_table
 SAVED_ITERATION = 3
 
 
-def output_folder(spark: SparkSession) -> str:
-    return scratch_folder(spark, "output")
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """Where a query publishes: in the folder that its caller chose, or else in fresh scratch space."""
+    return chosen or scratch_folder(spark, "output")
 
 
 def dump_folder(spark: SparkSession, tables_dir: str) -> str:

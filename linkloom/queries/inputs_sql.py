@@ -129,4 +129,5 @@ def latest_review(question: str) -> str:
 
 
 def namespace_of(text: str) -> str:
-    return f"coalesce((SELECT ns_prefix FROM wiki_namespaces WHERE ns_prefix = regexp_extract({text}, '^([^:]*):', 1)), '')"
+    prefix = f"regexp_extract({text}, '^([^:]*):', 1)"
+    return f"coalesce((SELECT ns_prefix FROM wiki_namespaces WHERE ns_prefix = {prefix}), '')"

@@ -10,31 +10,36 @@ from linkloom.sources.folders import write_table
 from linkloom.sources.tables import read_table
 
 
-def link_spam_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def link_spam_classifier(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """A spam score for every page, learned from where the judged pages lie in the graph."""
+    output = inputs.output_folder(spark, output_dir)
     reviews = read_table(spark, tables_dir, "page_reviews")
-    return page_models.classify_link_spam(inputs.link_graph(spark, tables_dir), reviews, inputs.output_folder(spark))
+    return page_models.classify_link_spam(inputs.link_graph(spark, tables_dir), reviews, output)
 
 
-def page_importance_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def page_importance_model(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """An importance grade for every page, learned from the graded ones."""
+    output = inputs.output_folder(spark, output_dir)
     reviews = read_table(spark, tables_dir, "page_reviews")
-    return page_models.grade_importance(inputs.link_graph(spark, tables_dir), reviews, inputs.output_folder(spark))
+    return page_models.grade_importance(inputs.link_graph(spark, tables_dir), reviews, output)
 
 
-def page_topic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def page_topic_classifier(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """A topic for every page, spread along the links from the pages whose topic is known."""
+    output = inputs.output_folder(spark, output_dir)
     reviews = read_table(spark, tables_dir, "page_reviews")
-    return page_models.classify_topics(inputs.link_graph(spark, tables_dir), reviews, inputs.output_folder(spark))
+    return page_models.classify_topics(inputs.link_graph(spark, tables_dir), reviews, output)
 
 
-def link_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+def link_prediction(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Five links that each page lacks. The page records serve only to judge the suggestions."""
+    output = inputs.output_folder(spark, output_dir)
     later_links = candidate_links(page_outlinks(read_table(spark, tables_dir, "page_records")))
-    return suggest_links(inputs.link_graph(spark, tables_dir), inputs.output_folder(spark), later_links)
+    return suggest_links(inputs.link_graph(spark, tables_dir), output, later_links)
 
 
-def page_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def page_embeddings(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store a vector of 32 numbers for every linked page, for related-page search and as model features."""
+    output = inputs.output_folder(spark, output_dir)
     vectors = embeddings.page_embeddings(inputs.link_graph(spark, tables_dir))
-    return write_table(vectors, inputs.output_folder(spark))
+    return write_table(vectors, output)

@@ -20,10 +20,11 @@ def rank_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_analysis.rank_percentiles(read_table(spark, tables_dir, "saved_ranks"))
 
 
-def important_page_subgraph(spark: SparkSession, tables_dir: str) -> DataFrame:
+def important_page_subgraph(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export the graph among the important pages as an adjacency folder that can be ranked or drawn."""
+    output = inputs.output_folder(spark, output_dir)
     subgraph = materialize(rank_analysis.important_subgraph(read_table(spark, tables_dir, "saved_ranks")))
-    write_lines(format_adjacency(subgraph), inputs.output_folder(spark))
+    write_lines(format_adjacency(subgraph), output)
     return subgraph
 
 

@@ -45,8 +45,8 @@ FROM history JOIN kept USING (title) LEFT JOIN astray USING (title) GROUP BY ite
 RANK_MOVERS = f"""WITH {OLD_GRAPH}, {NEW_GRAPH},
 {ranking("was", uniform("old_pages"), even_shares("old_edges"))},
 {ranking("now", uniform("new_pages"), even_shares("new_edges"))}
-SELECT *, new_scaled / old_scaled AS ratio,
-    CASE WHEN old_scaled > 5 AND new_scaled > 5 THEN 'stayed' WHEN new_scaled > 5 THEN 'entered' ELSE 'left' END AS status
+SELECT *, new_scaled / old_scaled AS ratio, CASE
+    WHEN old_scaled > 5 AND new_scaled > 5 THEN 'stayed' WHEN new_scaled > 5 THEN 'entered' ELSE 'left' END AS status
 FROM (SELECT title, rank * count(*) OVER () AS old_scaled FROM was8)
 FULL JOIN (SELECT title, rank * count(*) OVER () AS new_scaled FROM now8) USING (title)
 WHERE old_scaled > 5 OR new_scaled > 5"""
@@ -73,7 +73,8 @@ SELECT dst AS category, (row_number() OVER (PARTITION BY dst ORDER BY scaled_ran
 FROM edges JOIN saved_ranks ON src = title
 WHERE dst LIKE 'Category:%' AND src NOT LIKE 'Category:%' QUALIFY position <= 5"""
 
-CATEGORY_TREE_ROLLUP = f"""WITH RECURSIVE {GRAPH}, memberships AS (SELECT src, dst FROM edges WHERE dst LIKE 'Category:%'),
+CATEGORY_TREE_ROLLUP = f"""WITH RECURSIVE {GRAPH},
+memberships AS (SELECT src, dst FROM edges WHERE dst LIKE 'Category:%'),
 below AS (FROM memberships UNION SELECT below.src, up.dst FROM below JOIN memberships up ON below.dst = up.src)
 SELECT vertices.title AS category, count(*) FILTER (src LIKE 'Category:%' AND src <> dst) AS subcategories,
     count(*) FILTER (src NOT LIKE 'Category:%') AS pages,

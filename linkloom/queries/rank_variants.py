@@ -17,10 +17,11 @@ def pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_variants.converged_pagerank(inputs.link_graph(spark, tables_dir)).ranks
 
 
-def warm_start_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def warm_start_pagerank(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Bring the saved ranks up to date with the link tables in four steps, and save them for next time."""
+    output = inputs.output_folder(spark, output_dir)
     saved = read_table(spark, tables_dir, "saved_ranks")
-    return refresh_saved_ranks(inputs.link_graph(spark, tables_dir), saved, inputs.output_folder(spark))
+    return refresh_saved_ranks(inputs.link_graph(spark, tables_dir), saved, output)
 
 
 def weighted_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:

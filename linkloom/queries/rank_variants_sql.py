@@ -14,7 +14,8 @@ from linkloom.queries.inputs_sql import (
 )
 from linkloom.queries.link_quality_sql import REDIRECTS
 
-_WARM_SEEDS = f"""(SELECT title, start * coalesce(scaled_rank, 1) AS start, reset, damping, scaled_rank IS NULL AS is_new
+_WARM_SEEDS = f"""(SELECT title, start * coalesce(scaled_rank, 1) AS start, reset, damping,
+        scaled_rank IS NULL AS is_new
     FROM {uniform("vertices")} LEFT JOIN saved_ranks USING (title))"""
 WARM_START_PAGERANK = f"""WITH {GRAPH}, {ranking("ranks", _WARM_SEEDS, even_shares("edges"), steps=4)}
 SELECT title, start AS start_rank, rank, is_new FROM ranks4 JOIN ranks_seeds USING (title)"""
@@ -41,7 +42,8 @@ REVERSE_PAGERANK = f"""WITH {RANKED_GRAPH}, turned AS (SELECT dst AS src, src AS
 {ranking("reversed", uniform("vertices"), even_shares("turned"))}
 SELECT title, ranks8.rank, reversed8.rank AS reverse_rank FROM ranks8 JOIN reversed8 USING (title)"""
 
-_DAMPED_SEEDS = f"""(SELECT damping_pct, title, start, start * (1 - damping_pct / 100) AS reset, damping_pct / 100 AS damping
+_DAMPED_SEEDS = f"""(SELECT damping_pct, title, start, start * (1 - damping_pct / 100) AS reset,
+        damping_pct / 100 AS damping
     FROM (SELECT title, start, unnest([50, 70, 85, 95]) AS damping_pct FROM {uniform("vertices")}))"""
 DAMPING_SENSITIVITY = f"""WITH {GRAPH}, {ranking("ranks", _DAMPED_SEEDS, even_shares("edges"), by="damping_pct")}
 FROM (SELECT title, damping_pct, rank, rank > 5 / (SELECT count(*) FROM vertices) AS reported FROM ranks8)

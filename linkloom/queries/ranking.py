@@ -1,5 +1,8 @@
 """The standard ranking, from single steps to whole runs."""
 
+from functools import reduce
+from posixpath import basename
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from linkloom.plans.extraction import GRAPH
 from linkloom.queries import inputs
 from linkloom.sources import lines
 from linkloom.sources.folders import write_table
+from linkloom.sources.scratch import scratch_folder
 from linkloom.sources.tables import read_table
 
 
@@ -37,16 +41,18 @@ def out_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return adjacency.out_degree(dedupe_adjacency(spark, tables_dir))
 
 
-def rank_init(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rank_init(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Save N and the uniform starting state of the adjacency file."""
+    output = inputs.output_folder(spark, output_dir)
     graph_dir = inputs.lines_folder(spark, tables_dir, "adjacency_lines")
-    return stepwise.start_ranking(spark, graph_dir, inputs.output_folder(spark))
+    return stepwise.start_ranking(spark, graph_dir, output)
 
 
-def rank_state_io(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rank_state_io(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The saved state as written to and read back from text."""
+    output = inputs.output_folder(spark, output_dir)
     state, _ = inputs.saved_state(spark, tables_dir)
-    return stepwise.write_state(state, inputs.output_folder(spark))
+    return stepwise.write_state(state, output)
 
 
 def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,18 +72,19 @@ def page_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank.page_votes(pages, vote_sums(spark, tables_dir))
 
 
-def rank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rank_step(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The saved state after one more step, from text folder to text folder."""
+    output = inputs.output_folder(spark, output_dir)
     state, n = inputs.saved_state(spark, tables_dir)
-    state_dir = inputs.output_folder(spark)
+    state_dir = scratch_folder(spark, "state")
     stepwise.write_state(state, state_dir)
-    return stepwise.advance_state(spark, state_dir, n, inputs.output_folder(spark))
+    return stepwise.advance_state(spark, state_dir, n, output)
 
 
-def resume_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_ranking(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Finish the stopped run that left the saved state."""
     state, n = inputs.saved_state(spark, tables_dir)
-    run_dir = inputs.output_folder(spark)
+    run_dir = inputs.output_folder(spark, output_dir)
     work_dir = stepwise.work_folder(run_dir)
     results.write_node_count(spark, n, work_dir)
     stepwise.write_state(state, results.iteration_path(work_dir, inputs.SAVED_ITERATION))
@@ -96,16 +103,18 @@ def rank_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.rank_sort(state.drop("links"))
 
 
-def saved_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def saved_rank_report(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish the important pages of the saved state."""
+    output = inputs.output_folder(spark, output_dir)
     saved = read_table(spark, tables_dir, "saved_ranks")
-    return ranking.saved_rank_report(saved, inputs.SAVED_ITERATION, inputs.output_folder(spark))
+    return ranking.saved_rank_report(saved, inputs.SAVED_ITERATION, output)
 
 
-def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pagerank(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store every page's rank after eight steps over the link tables."""
+    output = inputs.output_folder(spark, output_dir)
     ranks = rank.pagerank(inputs.link_graph(spark, tables_dir))
-    return write_table(ranks.select("title", "rank"), inputs.output_folder(spark))
+    return write_table(ranks.select("title", "rank"), output)
 
 
 def rank_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,22 +123,25 @@ def rank_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank.rank_snapshots(lists, lists.count())
 
 
-def rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rank_report(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Rank the adjacency file and publish its important pages after the first and the last step."""
+    output = inputs.output_folder(spark, output_dir)
     graph_dir = inputs.lines_folder(spark, tables_dir, "adjacency_lines")
-    return ranking.rank_report(spark, graph_dir, inputs.output_folder(spark))
+    return ranking.rank_report(spark, graph_dir, output)
 
 
-def result_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def result_export(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish the four results of ranking the adjacency file, and count the lines found in each."""
-    output = inputs.output_folder(spark)
+    output = inputs.output_folder(spark, output_dir)
     ranking.rank_report(spark, inputs.lines_folder(spark, tables_dir, "adjacency_lines"), output)
-    manifest = lines.read_lines(spark, f"{output}/{GRAPH}").agg(F.lit(GRAPH).alias("result"), F.count("*").alias("lines"))
-    for path in ranking.RankSettings().result_paths(output):
-        manifest = manifest.union(lines.read_lines(spark, path).agg(F.lit(path.rpartition("/")[2]), F.count("*")))
-    return manifest
+    counts = (
+        lines.read_lines(spark, path).agg(F.lit(basename(path)).alias("result"), F.count("*").alias("lines"))
+        for path in [f"{output}/{GRAPH}", *ranking.RankSettings().result_paths(output)]
+    )
+    return reduce(DataFrame.union, counts)
 
 
-def dump_to_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dump_to_rank_report(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The most important pages of the raw dump: extraction and ranking in one run."""
-    return ranking.dump_to_rank_report(spark, inputs.dump_folder(spark, tables_dir), inputs.output_folder(spark))
+    output = inputs.output_folder(spark, output_dir)
+    return ranking.dump_to_rank_report(spark, inputs.dump_folder(spark, tables_dir), output)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.queries import inputs
-from linkloom.sources.scratch import scratch_folder
 from linkloom.sources.tables import read_table
 from linkloom.streaming.activity import EditorSessions, TopTargets
 from linkloom.streaming.alerts import ImportantPageAlerts
@@ -12,51 +11,60 @@ from linkloom.streaming.graph import BacklinkCounts, DumpToGraph, RankRefresh
 from linkloom.streaming.pages import CurrentPages, LinkChanges
 
 
-def stream_dump_to_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dump_to_graph(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The edge table, built while the page records arrive."""
-    feed = replay(read_table(spark, tables_dir, "page_records"), scratch_folder(spark, "feed"), "record_id")
-    return DumpToGraph(spark, inputs.output_folder(spark)).run(feed)
+    output = inputs.output_folder(spark, output_dir)
+    feed = replay(read_table(spark, tables_dir, "page_records"), f"{output}/feed", "record_id")
+    return DumpToGraph(spark, output).run(feed)
 
 
-def stream_current_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_current_pages(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The latest state of every edited page."""
-    return CurrentPages(spark, inputs.output_folder(spark)).run(_edit_feed(spark, tables_dir))
+    output = inputs.output_folder(spark, output_dir)
+    return CurrentPages(spark, output).run(_edit_feed(spark, tables_dir, output))
 
 
-def stream_link_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_link_changes(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The links that each edit added and removed."""
-    return LinkChanges(spark, inputs.output_folder(spark)).run(_edit_feed(spark, tables_dir))
+    output = inputs.output_folder(spark, output_dir)
+    return LinkChanges(spark, output).run(_edit_feed(spark, tables_dir, output))
 
 
-def stream_top_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_top_targets(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The ten targets most linked from the edits of each sliding week."""
-    return TopTargets(spark, inputs.output_folder(spark)).run(_edit_feed(spark, tables_dir))
+    output = inputs.output_folder(spark, output_dir)
+    return TopTargets(spark, output).run(_edit_feed(spark, tables_dir, output))
 
 
-def stream_backlink_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_backlink_counts(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The in-link count of every target, from the link tables through all edits."""
-    job = BacklinkCounts(spark, inputs.output_folder(spark))
+    output = inputs.output_folder(spark, output_dir)
+    job = BacklinkCounts(spark, output)
     job.seed(read_table(spark, tables_dir, "wiki_titles"), read_table(spark, tables_dir, "wiki_links"))
-    return job.run(_edit_feed(spark, tables_dir))
+    return job.run(_edit_feed(spark, tables_dir, output))
 
 
-def stream_editor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_editor_sessions(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Each editor's sessions, with the edits, pages and targets in them."""
-    return EditorSessions(spark, inputs.output_folder(spark)).run(_edit_feed(spark, tables_dir))
+    output = inputs.output_folder(spark, output_dir)
+    return EditorSessions(spark, output).run(_edit_feed(spark, tables_dir, output))
 
 
-def stream_important_page_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_important_page_alerts(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The edits that deleted an important page or stripped it of most of its links."""
-    job = ImportantPageAlerts(spark, inputs.output_folder(spark), read_table(spark, tables_dir, "saved_ranks"))
-    return job.run(_edit_feed(spark, tables_dir))
+    output = inputs.output_folder(spark, output_dir)
+    job = ImportantPageAlerts(spark, output)
+    job.seed(read_table(spark, tables_dir, "saved_ranks"))
+    return job.run(_edit_feed(spark, tables_dir, output))
 
 
-def stream_rank_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_rank_refresh(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The rank report as published after the last edit."""
-    job = RankRefresh(spark, inputs.output_folder(spark))
+    output = inputs.output_folder(spark, output_dir)
+    job = RankRefresh(spark, output)
     job.seed(read_table(spark, tables_dir, "page_records"))
-    return job.run(_edit_feed(spark, tables_dir))
+    return job.run(_edit_feed(spark, tables_dir, output))
 
 
-def _edit_feed(spark: SparkSession, tables_dir: str) -> Feed:
-    return replay(read_table(spark, tables_dir, "page_edits"), scratch_folder(spark, "feed"), "received_at")
+def _edit_feed(spark: SparkSession, tables_dir: str, output: str) -> Feed:
+    return replay(read_table(spark, tables_dir, "page_edits"), f"{output}/feed", "received_at")

@@ -21,7 +21,8 @@ FROM compared"""
 STREAM_TOP_TARGETS = f"""WITH {_PUNCTUAL}, windowed AS (
     SELECT to_timestamp((floor(epoch(edited_at) / 86400) - unnest(range(7))) * 86400) AS window_start, target
     FROM (SELECT edited_at, unnest(targets) AS target FROM punctual))
-SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, target))::INTEGER AS position,
+SELECT window_start,
+    (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, target))::INTEGER AS position,
     target, count(*) AS edits
 FROM windowed GROUP BY window_start, target QUALIFY position <= 10"""
 
@@ -36,7 +37,8 @@ FROM held WHERE dst <> '' GROUP BY dst"""
 STREAM_EDITOR_SESSIONS = f"""WITH {_PUNCTUAL}, spaced AS (
     SELECT *, epoch_us(edited_at) - lag(epoch_us(edited_at)) OVER (PARTITION BY editor ORDER BY edited_at) AS gap
     FROM punctual WHERE editor IS NOT NULL),
-sessions AS (SELECT *, count(*) FILTER (gap > 30 * 60e6) OVER (PARTITION BY editor ORDER BY edited_at) AS session FROM spaced)
+sessions AS (
+    SELECT *, count(*) FILTER (gap > 30 * 60e6) OVER (PARTITION BY editor ORDER BY edited_at) AS session FROM spaced)
 SELECT editor, min(edited_at) AS first_at, max(edited_at) AS last_at, count(*) AS edits,
     count(DISTINCT title) AS pages, len(list_distinct(flatten(list(targets)))) AS targets
 FROM sessions GROUP BY editor, session"""

@@ -116,7 +116,7 @@ def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise LinkloomError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/linkloom-{context.applicationId}"

@@ -46,6 +46,13 @@ class VersionedTable:
             return self._scan(folders).where(~F.col("_removed")).select(self.columns)
         return self._apply(self._scan(folders[:-1]), self._scan(folders[-1:]))
 
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that match a row of ``wanted`` in all its columns.
+
+        If those are few, Spark broadcasts them, and the table is scanned rather than shuffled.
+        """
+        return self.read(before).join(wanted.distinct(), wanted.columns, "left_semi").select(self.columns)
+
     def commit(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Upsert or append ``rows`` and drop the keys in ``removed``, unless this version is already there."""
         if self.has(version):

@@ -102,7 +102,7 @@ class EditorSessions(PunctualEditStream):
         signed = edits.where(F.col("editor").isNotNull()).withColumn("slot", _slot("edited_at"))
         self.edits.commit(version, signed)
         fresh = signed.groupBy("editor", "slot").agg(F.min("edited_at").alias("start"), F.max("edited_at").alias("end"))
-        known = self.sessions.read(before=version).join(signed.select("editor").distinct(), "editor", "left_semi")
+        known = self.sessions.lookup(signed.select("editor"), before=version)
         spans = fresh.select("editor", "start", "end", F.lit(True).alias("is_fresh")).union(
             known.select("editor", "first_at", "last_at", F.lit(False))
         )

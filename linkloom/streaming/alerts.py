@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from linkloom.operators.report import is_important
-from linkloom.sources.scratch import materialize
-from linkloom.streaming.feed import Feed, read_edits
+from linkloom.streaming.feed import Feed, StreamingJob, read_edits
 
 ALERT_SCHEMA = "edit_id bigint, title string, edited_at timestamp, reason string, saved_links bigint, kept_links bigint"
 
@@ -35,26 +34,24 @@ def damaging_edits(edits: DataFrame, watched: DataFrame) -> DataFrame:
     )
 
 
-class ImportantPageAlerts:
+class ImportantPageAlerts(StreamingJob):
     """Appends each alert to ``<output_dir>/alerts`` exactly once.
 
     Spark's file sink commits a batch only once, and the stream remembers the ids of the edits that raised an
-    alert, so neither a restart nor a repeated delivery raises it again.
+    alert, so neither a restart nor a repeated delivery raises it again. Call ``seed`` first to choose the pages.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, saved: DataFrame):
-        self.spark, self.output_dir, self.saved = spark, output_dir, saved
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self.watched = self.table("watched", "title string, saved array<string>")
 
-    def start(self, feed: Feed) -> StreamingQuery:
-        alerts = damaging_edits(read_edits(self.spark, feed), materialize(watched_pages(self.saved)))
-        writer = alerts.dropDuplicates(["edit_id"]).writeStream.format("parquet")
-        writer = writer.option("checkpointLocation", f"{self.output_dir}/checkpoint")
-        return feed.paced(writer).start(f"{self.output_dir}/alerts")
+    def seed(self, saved: DataFrame) -> None:
+        """Store the important pages of ``saved`` ranks as those to watch, unless that has been done."""
+        self.watched.replace(0, watched_pages(saved))
 
-    def run(self, feed: Feed) -> DataFrame:
-        """Work through the feed and return all alerts so far."""
-        self.start(feed).awaitTermination()
-        return self.result()
+    def writer(self, feed: Feed) -> DataStreamWriter:
+        alerts = damaging_edits(read_edits(self.spark, feed), self.watched.read()).dropDuplicates(["edit_id"])
+        return alerts.writeStream.format("parquet").option("path", f"{self.output_dir}/alerts")
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(ALERT_SCHEMA).parquet(f"{self.output_dir}/alerts")

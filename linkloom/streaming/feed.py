@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkloom.operators.edits import parse_edits
 from linkloom.operators.placement import task_count
-from linkloom.sources.folders import list_names, write_table
+from linkloom.sources.folders import is_finished, list_names, write_table
 from linkloom.sources.scratch import materialize, scratch_scope
 from linkloom.sources.tables import SCHEMAS
 from linkloom.sources.versioned import VersionedTable
@@ -36,14 +36,14 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
 
-    def paced(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-
 
 def replay(rows: DataFrame, path: str, arrival: str, batches: int = 2) -> Feed:
-    """Lay a stored table out as a feed, cut along column ``arrival``, to backfill a streaming job."""
-    files = max(batches, task_count(rows))
-    write_table(rows.repartitionByRange(files, arrival), path)
+    """Lay a stored table out as a feed, cut along column ``arrival``, to backfill a streaming job.
+
+    A feed that is already there is taken as it is, so that a restarted job sees the same files.
+    """
+    if not is_finished(rows.sparkSession, path):
+        write_table(rows.repartitionByRange(max(batches, task_count(rows)), arrival), path)
     return Feed(path, math.ceil(len(list_names(rows.sparkSession, path)) / batches))
 
 
@@ -61,31 +61,23 @@ def read_distinct_edits(spark: SparkSession, feed: Feed) -> DataFrame:
     return read_edits(spark, feed).dropDuplicates(["edit_id"])
 
 
-class TableStream(ABC):
-    """A streaming job whose state and result are versioned tables in ``output_dir``.
-
-    Batch k writes version k + 1 of each table, from the batch and from the tables as they were before that
-    version. A batch that Spark delivers again after a stop thus completes its versions and doubles nothing.
-    """
+class StreamingJob(ABC):
+    """A job that follows a feed and keeps its checkpoint, state and result in ``output_dir``."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark, self.output_dir = spark, output_dir
 
     @abstractmethod
-    def read(self, feed: Feed) -> DataFrame:
-        """The stream of rows that the job works on."""
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, version: int) -> None:
-        """Bring the tables to ``version``."""
+    def writer(self, feed: Feed) -> DataStreamWriter:
+        """The stream and its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as of the last finished batch."""
 
     def start(self, feed: Feed) -> StreamingQuery:
-        writer = self.read(feed).writeStream.foreachBatch(self._on_batch)
-        return feed.paced(writer).option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
+        pace = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
+        return self.writer(feed).trigger(**pace).option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
 
     def run(self, feed: Feed) -> DataFrame:
         """Work through the feed and return the result."""
@@ -95,6 +87,25 @@ class TableStream(ABC):
     def table(self, name: str, schema: str, *key: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, key)
 
+
+class TableStream(StreamingJob):
+    """A streaming job whose state and result are versioned tables.
+
+    Batch k writes version k + 1 of each table, from the batch and from the tables as they were before that
+    version. A batch that Spark delivers again after a stop thus completes its versions and doubles nothing.
+    """
+
+    @abstractmethod
+    def read(self, feed: Feed) -> DataFrame:
+        """The stream of rows that the job works on."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, version: int) -> None:
+        """Bring the tables to ``version``."""
+
+    def writer(self, feed: Feed) -> DataStreamWriter:
+        return self.read(feed).writeStream.foreachBatch(self._on_batch)
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream runs without adaptive execution. Read back through the job's own session, the
         # batch is computed once and its joins get their skew handling back.

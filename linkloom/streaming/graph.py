@@ -34,17 +34,17 @@ class DumpToGraph(TableStream):
     def apply(self, batch: DataFrame, version: int) -> None:
         self.quarantine.commit(version, batch.where(F.col("title").isNull()))
         titled = batch.where(F.col("title").isNotNull())
-        newcomers = materialize(
-            titled.select("title").distinct().join(self.pages.read(before=version), "title", "left_anti")
-        )
+        titles = titled.select("title").distinct()
+        newcomers = materialize(titles.join(self.pages.lookup(titles, before=version), "title", "left_anti"))
         self.pages.commit(version, newcomers)
 
         links = graph.distinct_links(graph.drop_self_links(candidate_links(titled)))
-        links = materialize(graph.flag_pages(links, "dst", self.pages.read(), "works"))
-        revived = graph.remove_red_links(self.waiting.read(before=version), newcomers)
-        gained = links.where("works").drop("works").unionByName(revived)
-        held = self.edges.read(before=version).join(links, ["src", "dst"], "left_semi")
-        self.edges.commit(version, gained.unionByName(held).groupBy("src", "dst").agg(F.sum("mentions").alias("mentions")))
+        reached = materialize(self.pages.lookup(titled.select(F.explode("targets").alias("title"))))
+        links = materialize(graph.flag_pages(links, "dst", reached, "works"))
+        revived = self.waiting.lookup(newcomers.toDF("dst"), before=version)
+        held = self.edges.lookup(links.select("src", "dst"), before=version)
+        counted = links.where("works").drop("works").unionByName(revived).unionByName(held)
+        self.edges.commit(version, counted.groupBy("src", "dst").agg(F.sum("mentions").alias("mentions")))
         self.waiting.commit(version, links.where(~F.col("works")))
 
     def result(self) -> DataFrame:
@@ -78,23 +78,23 @@ class BacklinkCounts(TableStream):
         return read_edits(self.spark, feed)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        winners = materialize(winning_edits(batch, self.pages.read(before=version)))
+        winners = materialize(winning_edits(batch, self.pages, before=version))
         self.pages.commit(version, winners)
 
-        first_edited = winners.where(F.col("old.edit_id").isNull())
-        shifts = (
+        first_edited = winners.where(F.col("old.edit_id").isNull()).select("title")
+        shifts = materialize(
             winners.select(F.explode("targets").alias("target"), F.lit(1).alias("shift"))
             .union(winners.select(F.explode("old.targets"), F.lit(-1)))
-            .union(self.seed_links.read().join(first_edited, "title", "left_semi").select("target", F.lit(-1)))
+            .union(self.seed_links.lookup(first_edited).select("target", F.lit(-1)))
             .union(winners.select("title", F.lit(0)))
             .where(F.col("target") != "")
             .groupBy("target")
             .agg(F.sum("shift").alias("shift"))
         )
-        shifted = shifts.join(self.counts.read(before=version).toDF("target", "held", "was_page"), "target", "left")
-        existing = self.pages.read().where(~F.col("deleted"))
+        held = self.counts.lookup(shifts.select("target"), before=version).toDF("target", "held", "was_page")
+        existing = self.pages.lookup(shifts.selectExpr("target AS title")).where(~F.col("deleted"))
         changed = materialize(
-            graph.flag_pages(shifted, "target", existing, "is_page")
+            graph.flag_pages(shifts.join(held, "target", "left"), "target", existing, "is_page")
             .where((F.col("shift") != 0) | (F.col("is_page") != F.col("was_page")))
             .withColumn("linking_pages", F.coalesce("held", F.lit(0)) + F.col("shift"))
         )

@@ -23,7 +23,7 @@ class CurrentPages(TableStream):
         return read_distinct_edits(self.spark, feed)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        touched = self.pages.read(before=version).join(batch.select("title").distinct(), "title", "left_semi")
+        touched = self.pages.lookup(batch.select("title"), before=version)
         arrived = batch.withColumn("edits", F.lit(1)).select(self.pages.columns)
         self.pages.commit(version, last_edits(touched.unionByName(arrived), edits=F.sum("edits")))
 
@@ -50,7 +50,7 @@ class LinkChanges(TableStream):
         return read_distinct_edits(self.spark, feed).select(self.edits.columns)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        history = self.edits.read(before=version).join(batch.select("title").distinct(), "title", "left_semi")
+        history = self.edits.lookup(batch.select("title"), before=version)
         compared = link_changes(history.unionByName(batch))
         for column in ("edit_id", "previous_edit_id"):
             arrived = batch.select(F.col("edit_id").alias(column), F.lit(True).alias(f"new_{column}"))

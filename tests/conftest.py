@@ -62,8 +62,8 @@ def query_results(request, session, wikis):
         with scratch_scope(session):
             return all_queries()[name](session, wikis[wiki]).toArrow()
 
-    selected = (item for item in request.session.items if item.module is request.module and "result" in item.fixturenames)
-    wanted = dict.fromkeys((item.callspec.params["name"], item.callspec.params["wiki"]) for item in selected)
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    wanted = dict.fromkeys((parameters["name"], parameters["wiki"]) for parameters in selected)
     pool = ThreadPoolExecutor(6)
     yield {key: pool.submit(run, *key) for key in wanted}
     pool.shutdown(cancel_futures=True)

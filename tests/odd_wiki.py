@@ -64,7 +64,8 @@ def _lists(chance: random.Random) -> dict[str, list[str]]:
 
 def _markup(targets: list[str], chance: random.Random) -> str:
     forms = ["[[{}]]", "[[{}|A Label ]]", "[[{}|]]", "[[{}|a|b]]", "[[{}| ]]"]
-    noise = ["[[]]", "[[|x]]", "[[open\n", "[[Hub\u2028]]", "[[Hub\x85]]", "[[Hub\r]]", "[[F|see [[Hub]] ]]", "[[[Hub]]]"]
+    noise = ["[[]]", "[[|x]]", "[[open\n", "[[Hub\u2028]]", "[[Hub\x85]]", "[[Hub\r]]"]
+    noise += ["[[File|see [[Hub]] here]]", "[[[Hub]]]"]
     mentions = [chance.choice(forms).format(chance.choice([name, name.replace("_", " ")])) for name in targets]
     return " and ".join(mentions + chance.sample(noise, 2))
 
@@ -135,7 +136,8 @@ def _edits(chance: random.Random) -> list[tuple]:
         title = chance.choice(["Hub", "Hub", "Nowhere", "New page", "New_page", *chance.sample(LINKED, 4)])
         markup = chance.choice([None, "", *[_markup(chance.sample(LINKED[:12] + RED, 6), chance)] * 4])
         delay = chance.choice([tick, tick, gap, day, day + tick, 9 * day])
-        kind, editor = chance.choice(["edit", "edit", "create", "delete"]), chance.choice(["Bot"] * 4 + ["bot", "", None])
+        kind = chance.choice(["edit", "edit", "create", "delete"])
+        editor = chance.choice(["Bot"] * 4 + ["bot", "", None])
         rows.append((edit_id, title, kind, moment, moment + delay, editor, markup))
     return rows + chance.sample(rows, 20)
 

@@ -46,7 +46,7 @@ def test_running_totals_carry_across_the_slices_of_a_hot_group(scattered):
 def test_a_wide_page_is_dealt_over_lanes_without_changing_ranks(scattered):
     links = with_hub_and_list(random_links(1, 60, 120))
     graph, expected = link_graph(scattered, links), truth(links)
-    lists = frame(scattered, [(src, list(dst)) for src, dst in expected.out.items()], "title string, links array<string>")
+    lists = frame(scattered, expected.out.items(), "title string, links array<string>")
     packed, cut = LinkBlocks.from_links(graph.links, block_size=8), LinkBlocks.from_lists(lists, block_size=8)
     for blocks, pages in ((packed, graph.pages), (cut, lists.select("title", F.col("title").alias("id")))):
         assert blocks.rows.agg(F.max(F.size("targets"))).first()[0] <= 16

@@ -32,7 +32,9 @@ def reviews(spark, wikis):
 def test_held_out_labels_influence_no_prediction(graph, reviews, tmp_path, job):
     opposite = {"is_spam": ~F.col("is_spam"), "importance": 9 - F.col("importance"), "topic": F.reverse("topic")}
     held_out = F.col("reviewed_at") >= TEST_FROM
-    altered = reviews.withColumns({name: F.when(held_out, new).otherwise(F.col(name)) for name, new in opposite.items()})
+    altered = reviews.withColumns(
+        {name: F.when(held_out, other).otherwise(F.col(name)) for name, other in opposite.items()}
+    )
     original = predictions(job(graph, reviews, str(tmp_path / "original")))
     assert predictions(job(graph, altered, str(tmp_path / "altered"))) == pytest.approx(original, abs=1e-9)
 

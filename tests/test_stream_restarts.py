@@ -102,7 +102,8 @@ def test_untitled_records_are_quarantined_once(restarted):
 
 
 def test_alerts_are_appended_once_even_if_a_batch_is_run_again(session, wikis, tmp_path):
-    job = ImportantPageAlerts(session, str(tmp_path), read_table(session, wikis["odd"], "saved_ranks"))
+    job = ImportantPageAlerts(session, str(tmp_path))
+    job.seed(read_table(session, wikis["odd"], "saved_ranks"))
     with scratch_scope(session):
         job.run(deliver(wikis["odd"], "page_edits", tmp_path / "feed", 0, 1))
         for mark_of_last_batch in ("1", ".1.crc"):
