@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from linkloom.errors import LinkloomError
@@ -94,7 +95,7 @@ def stream(spark: SparkSession, given: Arguments) -> None:
         if not given.tables_dir:
             raise LinkloomError(f"this stream starts from {' and '.join(seeds)}; name their folder with --tables-dir")
         job.seed(*(read_table(spark, given.tables_dir, name) for name in seeds))
-    job.run(Feed(given.feed_dir, given.files_per_batch, given.interval))
+    job.run(Feed(given.feed_dir, given.files_per_batch, given.interval, given.redelivery_limit))
 
 
 def query(spark: SparkSession, given: Arguments) -> None:
@@ -143,7 +144,8 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("output_dir")
     streaming.add_argument("--tables-dir", help="the folder of wiki tables that the stream starts from")
     streaming.add_argument("--interval", help="keep running and look for files this often, as in '1 minute'")
-    streaming.add_argument("--files-per-batch", type=int)
+    streaming.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
+    streaming.add_argument("--redelivery-limit", help="forget edit ids this long after receipt, as in '7 days'")
     named = command(query)
     named.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `list` shows")
     named.add_argument("tables_dir")
@@ -165,7 +167,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             given.job(spark, given)
-    except LinkloomError as error:
+    except (LinkloomError, AnalysisException) as error:
         print(f"linkloom: {error}", file=sys.stderr)
         return 1
     return 0
@@ -177,7 +179,7 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     stepping.add_argument("--damping", type=float, default=RankSettings.damping, help="default: %(default)s")
     stepping.add_argument("--reset", type=float, default=RankSettings.reset, help="default: %(default)s")
     reporting.add_argument(
-        "--at", type=int, nargs="+", default=RankSettings.at, help="report after these steps; default: 1 8"
+        "--at", type=_step_number, nargs="+", default=RankSettings.at, help="report after these steps; default: 1 8"
     )
     reporting.add_argument(
         "--factor", type=float, default=RankSettings.factor, help="report ranks above FACTOR/N; default: 5"
@@ -192,5 +194,11 @@ def _settings(given: Arguments) -> RankSettings:
     return RankSettings(**{name: value for name, value in vars(given).items() if hasattr(RankSettings, name)})
 
 
+def _step_number(text: str) -> int:
+    if not text.isdigit():
+        raise argparse.ArgumentTypeError(f"steps are counted from 0, not {text!r}")
+    return int(text)
+
+
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")

@@ -90,7 +90,7 @@ def _proposals(graph: LinkGraph, pages: DataFrame, baseline: DataFrame, seed: in
         walked(forward, "two_clicks"),
         walked(backward, "listed_together"),
     ]
-    strengths = (F.log1p(F.coalesce(F.sum(name), F.lit(0.0))).alias(name) for name in EVIDENCE)
+    strengths = (F.log1p(F.zeroifnull(F.sum(name).cast("float"))).alias(name) for name in EVIDENCE)
     return (
         reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), clues)
         .where(F.col("src") != F.col("dst"))

@@ -4,6 +4,8 @@ Each job learns from the labels of the train split alone, predicts for every pag
 predictions and its quality on the test split in its output folder.
 """
 
+import math
+
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -15,10 +17,11 @@ from pyspark.sql import functions as F
 from linkloom.learning.training import MODEL, TEST, TRAIN, labelled_pages, link_features, report_quality
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.ordering import with_running_totals
-from linkloom.sources.folders import write_table
+from linkloom.sources.folders import refuse_existing, write_table
 from linkloom.sources.scratch import materialize_measuring
 
 PREDICTIONS = "predictions"
+EXAMPLES_PER_TASK = 20_000
 
 
 def classify_link_spam(graph: LinkGraph, reviews: DataFrame, output_dir: str, seed: int = 0) -> DataFrame:
@@ -88,10 +91,12 @@ def classify_topics(
 
 def _learn(pages: DataFrame, graph: LinkGraph, estimator: Estimator, estimate: Column, output_dir: str) -> DataFrame:
     """Fit and save a model, and add its ``estimate``, held within the range of the train labels, to the pages."""
+    refuse_existing(pages.sparkSession, f"{output_dir}/{MODEL}")
     features = link_features(graph)
     known = F.when(F.col("split") == TRAIN, F.col("label").cast("double"))
     examples, seen = materialize_measuring(
-        pages.withColumn("known", known).join(features, "id").sortWithinPartitions("id"),
+        pages.withColumn("known", known).join(features, "id"),
+        count=F.count("known"),
         least=F.min("known"),
         greatest=F.max("known"),
     )
@@ -99,8 +104,11 @@ def _learn(pages: DataFrame, graph: LinkGraph, estimator: Estimator, estimate: C
     if seen["least"] == seen["greatest"]:
         return examples.withColumn("estimate", least)
     assembler = VectorAssembler(inputCols=[name for name in features.columns if name != "id"], outputCol="features")
+    # Trees sample by partition and row order, so the same labels must always be laid out in the same way.
+    tasks = math.ceil(seen["count"] / EXAMPLES_PER_TASK)
+    train = examples.dropna(subset=["known"]).repartition(tasks, "id").sortWithinPartitions("id")
     model_dir = f"{output_dir}/{MODEL}"
-    PipelineModel([assembler, estimator.fit(assembler.transform(examples.dropna(subset=["known"])))]).save(model_dir)
+    PipelineModel([assembler, estimator.fit(assembler.transform(train))]).save(model_dir)
     # Scores come from the saved model. The fitted one drags its session along, which Spark 4.1 cannot ship.
     estimated = PipelineModel.load(model_dir).transform(examples)
     return estimated.withColumn("estimate", F.least(F.greatest(estimate, least), greatest))

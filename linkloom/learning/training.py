@@ -29,7 +29,10 @@ def labelled_pages(graph: LinkGraph, reviews: DataFrame, question: str, test_fro
 
 
 def link_features(graph: LinkGraph) -> DataFrame:
-    """``id`` and numbers that describe a page's own links and the pages that link to it."""
+    """``id`` and numbers that describe a page's own links and the pages that link to it.
+
+    They have single precision, which hides the order in which their terms happened to be added.
+    """
     pages = materialize(page_degrees(graph.pages.select("id"), graph.links, key="id").drop("status"))
     returned = F.col("mutual") / F.greatest("in_degree", F.lit(1))
     feeders = (
@@ -53,7 +56,8 @@ def link_features(graph: LinkGraph) -> DataFrame:
         returned.alias("returned_share"),
         (F.col("mutual") / F.greatest("out_degree", F.lit(1))).alias("answered_share"),
     )
-    return own.join(feeders, "id", "left").fillna(0.0)
+    features = own.join(feeders, "id", "left").fillna(0.0)
+    return features.select("id", *(F.col(name).cast("float") for name in features.columns[1:]))
 
 
 def report_quality(figures: DataFrame, output_dir: str) -> dict:

@@ -62,14 +62,15 @@ class LinkBlocks:
     def from_lists(cls, adjacency: DataFrame, block_size: int = BLOCK_SIZE) -> "LinkBlocks":
         """Cut ``(title, links)`` rows into blocks. Titles are the ids, and every title has a lane 0."""
         length = F.size("links")
-        starts = F.sequence(F.lit(1), F.greatest(length, F.lit(1)), F.lit(block_size))
-        cut = adjacency.select(
-            F.col("title").alias("id"),
-            F.try_divide(F.lit(1.0), length).alias("share"),
-            F.transform(starts, lambda start: F.slice("links", start, block_size)).alias("blocks"),
-        )
+        lanes = F.sequence(F.lit(0), F.greatest(F.ceil(length / block_size) - 1, F.lit(0)).cast("int"))
         rows, measured = materialize_measuring(
-            cut.select("id", "share", F.posexplode("blocks").alias("lane", "targets")), last_lane=F.max("lane")
+            adjacency.withColumn("lane", F.explode(lanes)).select(
+                F.col("title").alias("id"),
+                "lane",
+                F.try_divide(F.lit(1.0), length).alias("share"),
+                F.slice("links", F.col("lane") * block_size + 1, block_size).alias("targets"),
+            ),
+            last_lane=F.max("lane"),
         )
         wide_pages = rows.where(F.col("lane") > 0).groupBy("id").agg((F.max("lane") + 1).alias("lanes"))
         return cls(rows, materialize(wide_pages) if measured["last_lane"] else None)

@@ -46,6 +46,23 @@ def page_degrees(pages: DataFrame, edges: DataFrame, key: str = "title") -> Data
     return everyone.withColumn("status", status)
 
 
+def deletion_impact(pages: DataFrame, edges: DataFrame) -> DataFrame:
+    """What deleting each page alone would do: the links that turn red, and the new orphans and dead ends."""
+    sides = materialize(
+        edges.select(F.inline(F.array(_side("dst", "src", inward=True), _side("src", "dst", inward=False))))
+        .groupBy("title", "inward")
+        .agg(F.count("*").alias("links"), F.min("other").alias("other"))
+    )
+    inward, only_link = F.col("inward"), F.col("links") == 1
+    broken = sides.where(inward).select("title", F.col("links").alias("broken_links"))
+    stranded = (
+        sides.where(only_link)
+        .groupBy(F.col("other").alias("title"))
+        .agg(F.count_if(inward).alias("new_orphans"), F.count_if(~inward).alias("new_dead_ends"))
+    )
+    return pages.join(broken, "title", "left").join(stranded, "title", "left").fillna(0)
+
+
 def degree_distribution(pages: DataFrame, edges: DataFrame) -> DataFrame:
     """For each direction and degree, the pages that have it and the share that has at least as much."""
     histogram = (
@@ -83,3 +100,8 @@ def graph_summary(pages: DataFrame, edges: DataFrame) -> DataFrame:
         correlation("source_out", "target_in").alias("assortativity"),
         (1 + F.try_divide(F.count(tail), F.sum(tail))).alias("tail_exponent"),
     )
+
+
+def _side(page: str, other: str, inward: bool) -> Column:
+    """A link as one of its two pages sees it."""
+    return F.struct(F.col(page).alias("title"), F.col(other).alias("other"), F.lit(inward).alias("inward"))

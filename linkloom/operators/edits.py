@@ -88,3 +88,19 @@ def link_history(edits: DataFrame) -> DataFrame:
         )
         .drop("stay")
     )
+
+
+def contested_links(edits: DataFrame) -> DataFrame:
+    """The links that were removed and put back: how often, when last, and whether they stand now."""
+    changes = link_changes(edits.dropDuplicates(["edit_id"]))
+    events = changes.select("*", F.posexplode(F.concat("added", "removed")).alias("index", "dst"))
+    is_addition = F.col("index") < F.size("added")
+    return (
+        events.groupBy(F.col("title").alias("src"), "dst")
+        .agg(
+            (F.count_if(is_addition) - 1).alias("restorations"),
+            F.max("edited_at").alias("last_changed_at"),
+            (F.count("*") % 2 == 1).alias("stands"),
+        )
+        .where(F.col("restorations") > 0)
+    )

@@ -57,4 +57,6 @@ def page_outlinks(records: DataFrame) -> DataFrame:
 
 def candidate_links(outlinks: DataFrame, *keep: str) -> DataFrame:
     """``(src, dst)`` for every entry of ``(title, targets)``, with the ``keep`` columns."""
-    return outlinks.select(*keep, F.col("title").alias("src"), F.explode("targets").alias("dst"))
+    # A plain explode makes Spark test the array for emptiness first, which parses the markup a second time.
+    links = outlinks.select(*keep, F.col("title").alias("src"), F.explode_outer("targets").alias("dst"))
+    return links.where(F.col("dst").isNotNull())

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.extract import candidate_links
-from linkloom.sources.scratch import materialize, materialize_counting
+from linkloom.operators.ordering import number_rows
+from linkloom.sources.scratch import materialize
 
 
 def distinct_pages(titled: DataFrame) -> DataFrame:
@@ -83,18 +84,19 @@ def neighbour_pairs(links: DataFrame) -> DataFrame:
     )
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """``(src, dst)`` and ``(dst, src)`` for every pair, in one pass."""
-    turned = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return pairs.select(F.inline(F.array(F.struct("src", "dst"), turned)))
+def both_ways(pairs: DataFrame, *keep: str, ends: tuple[str, str] = ("src", "dst")) -> DataFrame:
+    """Every pair as it is and with its ``ends`` swapped, in one pass, with the ``keep`` columns."""
+    one, other = ends
+    turned = F.struct(F.col(other).alias(one), F.col(one).alias(other))
+    return pairs.select(F.inline(F.array(F.struct(one, other), turned)), *keep)
 
 
 @dataclass(frozen=True)
 class LinkGraph:
     """A clean graph over numbered pages, stored for algorithms that pass over it many times.
 
-    Numbers are cheaper to shuffle and compare than titles. They rise with the UTF-8 order of the titles,
-    so the least number of a set of pages belongs to its first title.
+    Numbers are cheaper to shuffle and compare than titles. They count the titles in UTF-8 order, so the least
+    number of a set of pages belongs to its first title, and every run numbers the same pages alike.
 
     Attributes:
         pages: ``(title, id)``, one row per page.
@@ -109,8 +111,7 @@ class LinkGraph:
     @classmethod
     def build(cls, titles: DataFrame, candidates: DataFrame, by: Sequence[str] = ()) -> "LinkGraph":
         """Clean ``candidates`` against ``titles``. Each value of the ``by`` columns is a graph apart."""
-        ordered = titles.select(*by, "title").dropna().distinct().orderBy(*by, "title")
-        pages, size = materialize_counting(ordered.withColumn("id", F.monotonically_increasing_id()))
+        pages, size = number_rows(titles.select(*by, "title").dropna().distinct())
         links = distinct_links(drop_self_links(candidates), by)
         for end in ("src", "dst"):
             links = links.join(pages.withColumnsRenamed({"title": end, "id": f"{end}_id"}), [*by, end])

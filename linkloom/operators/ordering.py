@@ -1,37 +1,37 @@
 """Positions, running totals and leaders, for groups that may hold most of a table."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.sources.scratch import materialize
+from linkloom.sources.scratch import materialize, materialize_measuring
 
 Order = Sequence[Column | str]
 
+_ROW_BITS = 33
+
 
 def with_running_totals(rows: DataFrame, order: Order, by: Sequence[str] = (), **amounts: Column) -> DataFrame:
     """Add a column per amount: its sum over the group's rows up to and including this one.
 
     A plain window would send a whole group to one task. Here the rows are cut into range slices of even
-    size, each slice is summed on its own, and what earlier slices hold is carried in from a table with
-    one row per group and slice. ``order`` must be unique within a group, and ``by`` never null.
+    size, each slice is summed on its own, and what the group holds in earlier slices is carried in.
+    ``order`` must be unique within a group, and ``by`` never null.
     """
     piece = [*by, "_slice"]
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*piece)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(*piece, *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in amounts))
-        .dropna(how="all", subset=[f"_carried_{name}" for name in amounts])
-    )
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = (
-        (F.coalesce(f"_carried_{name}", F.lit(0)) + F.sum(amount).over(so_far)).alias(name)
-        for name, amount in amounts.items()
-    )
-    return sliced.join(carried, piece, "left").select(*rows.columns, *totals)
+    if by:
+        earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        held = [F.sum(F.sum(amount)).over(earlier).alias(f"_earlier_{name}") for name, amount in amounts.items()]
+        sliced = sliced.join(sliced.groupBy(piece).agg(*held).dropna(), piece, "left")
+        carried = {name: F.zeroifnull(f"_earlier_{name}") for name in amounts}
+    else:
+        carried = {name: _held_earlier(sliced, F.col("_slice"), amount) for name, amount in amounts.items()}
+    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = ((carried[name] + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items())
+    return sliced.select(*rows.columns, *totals)
 
 
 def with_position(rows: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position") -> DataFrame:
@@ -39,6 +39,24 @@ def with_position(rows: DataFrame, order: Order, by: Sequence[str] = (), name: s
     return with_running_totals(rows, order, by, **{name: F.lit(1)})
 
 
+def number_rows(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store distinct rows with an ``id`` that counts from 0 in the order of their columns; also count them.
+
+    Spark's increasing ids count within each sorted slice and hold the slice in their upper bits. If there are
+    several slices, the gaps between them are closed afterwards.
+    """
+    serial = F.col("id")
+    stored, measured = materialize_measuring(
+        rows.orderBy(*rows.columns).withColumn("id", F.monotonically_increasing_id()),
+        count=F.count("*"),
+        last=F.coalesce(F.max(serial), F.lit(-1)),
+    )
+    if measured["last"] >= measured["count"]:
+        slice_no = F.shiftright(serial, _ROW_BITS).cast("int")
+        stored = materialize(stored.withColumn("id", _held_earlier(stored, slice_no, F.lit(1)) + serial % 2**_ROW_BITS))
+    return stored, measured["count"]
+
+
 def top_rows(rows: DataFrame, count: int, order: Order, by: Sequence[str], **totals: Column) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position`` and the whole group's ``totals``.
 
@@ -60,3 +78,10 @@ def last_rows(rows: DataFrame, order: Sequence[str], by: Sequence[str], **totals
     last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
     grouped = rows.groupBy(*by).agg(last, *(total.alias(name) for name, total in totals.items()))
     return grouped.select(*by, "_last.*", *totals)
+
+
+def _held_earlier(rows: DataFrame, slice_no: Column, amount: Column) -> Column:
+    """The sum of ``amount`` over the slices before a row's own. One number per slice is fetched for it."""
+    sums = dict(rows.groupBy(slice_no).agg(F.sum(amount)).collect())
+    before = accumulate((sums.get(number, 0) for number in range(max(sums, default=0))), initial=0)
+    return F.lit(list(before))[slice_no]

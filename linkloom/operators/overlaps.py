@@ -1,10 +1,10 @@
 """Building blocks for comparing sets that are stored as ``(owner, member)`` rows and may be huge."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import set_fingerprint
-from linkloom.operators.placement import shuffled
+from linkloom.operators.placement import shuffled, spread_out
 from linkloom.sources.scratch import materialize
 
 TILE = 1024
@@ -17,24 +17,28 @@ def equal_sets(sets: DataFrame) -> DataFrame:
     return materialize(owners.join(models, "key").drop("key"))
 
 
-def meet_on(rows: DataFrame, key: str, tile: int = TILE) -> DataFrame:
-    """Structs ``a`` and ``b`` for every two rows with the same ``key``, where ``a.owner < b.owner``.
+def meet_on(rows: DataFrame, key: str, is_probed: Column | bool = True, tile: int = TILE) -> DataFrame:
+    """Structs ``a`` and ``b`` for every two rows with the same ``key``, where ``a < b`` and ``a`` is probed.
 
     Callers pass only keys that prefix filtering could not rule out, or groups whose pairs are the result.
     A large group is cut into tiles of about ``tile`` by ``tile`` rows, which meet in different tasks.
     """
-    rows = materialize(rows)
-    crowds = rows.groupBy(key).count().where(F.col("count") > 1)
-    tiled = rows.join(materialize(crowds.select(key, F.ceil(F.col("count") / tile).alias("tiles"))), key)
-    own_tile = F.pmod(F.xxhash64("owner"), "tiles")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-
-    def side(name: str, other: str) -> DataFrame:
-        row = F.struct(*rows.columns).alias(name)
-        return tiled.select(key, row, own_tile.alias(f"tile_{name}"), every_tile.alias(f"tile_{other}"))
-
-    met = side("a", "b").join(shuffled(side("b", "a")), [key, "tile_a", "tile_b"])
-    return met.where(F.col("a.owner") < F.col("b.owner")).select("a", "b")
+    rows, is_probed = materialize(rows), F.lit(is_probed)
+    crowds = rows.groupBy(key).agg(F.count_if(is_probed).alias("rows_a"), F.count("*").alias("rows_b"))
+    crowded = rows.join(materialize(crowds.where("rows_a > 0 AND rows_b > 1")), key)
+
+    def side(members: DataFrame, name: str, other: str) -> DataFrame:
+        own_tiles, other_tiles = (F.ceil(F.col(f"rows_{which}") / tile) for which in (name, other))
+        return members.select(
+            key,
+            F.struct(*rows.columns).alias(name),
+            F.pmod(F.xxhash64(*rows.columns), own_tiles).alias(f"tile_{name}"),
+            F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"tile_{other}"),
+        )
+
+    cell = [key, "tile_a", "tile_b"]
+    probed, probing = side(crowded.where(is_probed), "a", "b"), side(crowded, "b", "a")
+    return spread_out(probing, *cell).join(shuffled(probed), cell).where("a < b").select("a", "b")
 
 
 def count_shared(pairs: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -151,8 +151,8 @@ def rank_snapshots(
     damping: float = DAMPING,
     reset: float = RESET,
 ) -> DataFrame:
-    """``(iteration, title, rank)`` for every title at the chosen steps of one run over raw lists."""
-    blocks = LinkBlocks.from_lists(dedupe_adjacency(adjacency))
+    """``(iteration, title, rank)`` at the chosen steps of one run over uncleaned lists, one per title."""
+    blocks = LinkBlocks.from_lists(adjacency)
     run = iterate_scores(listed_pages(blocks), blocks, at, [Score(reset=reset, damping=damping)])
     rank = unscale(F.col("scaled_rank"), n).alias("rank")
     return reduce(

@@ -1,24 +1,25 @@
 """Redirects: where they end, and the graph as readers who follow them see it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions import markup
+from linkloom.functions.markup import redirect_target
 from linkloom.functions.titles import without_section
-from linkloom.operators.extract import candidate_links
+from linkloom.operators.extract import candidate_links, page_outlinks
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.ordering import last_rows
 from linkloom.sources.scratch import LoopState, materialize
 
 
-def redirect_columns(xml: Column) -> dict[str, Column]:
-    return {"title": markup.record_title(xml), "next_title": markup.redirect_target(xml)}
+def redirect_records(records: DataFrame) -> DataFrame:
+    """``(record_id, title, targets, next_title)`` for the titled records; only redirects have a ``next_title``."""
+    return page_outlinks(records.withColumn("next_title", redirect_target(F.col("page_xml"))))
 
 
 def title_directory(records: DataFrame) -> DataFrame:
-    """``(title, next_title)`` from ``redirect_columns``, stored. The greatest ``record_id`` of a title decides."""
-    titled = records.select("title", "next_title", "record_id").where(F.col("title").isNotNull())
-    return materialize(last_rows(titled, ["record_id"], by=["title"]).drop("record_id"))
+    """``(title, next_title)`` of ``redirect_records``, stored. A title's greatest ``record_id`` decides."""
+    latest = last_rows(records.select("title", "next_title", "record_id"), ["record_id"], by=["title"])
+    return materialize(latest.drop("record_id"))
 
 
 def resolve_redirects(directory: DataFrame) -> DataFrame:
@@ -54,15 +55,29 @@ def resolve_redirects(directory: DataFrame) -> DataFrame:
     )
 
 
-def redirect_resolved_graph(outlinks: DataFrame, directory: DataFrame) -> LinkGraph:
-    """The graph without redirects, in which links to a section or a redirect count for the real page."""
+def redirect_link_fixes(records: DataFrame) -> DataFrame:
+    """Each link in ``redirect_records`` that leads to a redirect, with the page it could name instead.
+
+    ``final_title`` is null where the redirect is broken or loops, so that the link only seems to work.
+    """
+    records = materialize(records)
+    ends = resolve_redirects(title_directory(records)).withColumnRenamed("title", "dst")
+    links = candidate_links(records).distinct().join(ends, "dst")
+    final_title = F.when(F.col("status") == "resolved", F.col("final_title"))
+    return links.select("src", "dst", "status", final_title.alias("final_title"))
+
+
+def redirect_resolved_graph(records: DataFrame) -> LinkGraph:
+    """The graph of ``redirect_records`` in which links to a section or a redirect count for the real page."""
+    records = materialize(records)
+    directory = title_directory(records)
     finals = materialize(
         resolve_redirects(directory)
         .where(F.col("status") == "resolved")
         .select(F.col("title").alias("dst"), "final_title")
     )
     links = (
-        candidate_links(outlinks)
+        candidate_links(records)
         .withColumn("dst", without_section(F.col("dst")))
         .join(finals, "dst", "left")
         .select("src", F.coalesce("final_title", "dst").alias("dst"))

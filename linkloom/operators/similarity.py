@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.degrees import degrees
-from linkloom.operators.graph import LinkGraph
+from linkloom.operators.graph import LinkGraph, both_ways
 from linkloom.operators.ordering import top_rows, with_position
 from linkloom.operators.overlaps import count_shared, equal_sets, meet_on
 from linkloom.operators.placement import spread_out
@@ -31,10 +31,12 @@ def similar_link_sets(graph: LinkGraph, threshold: float = 0.8, min_links: int =
     prefixes = ordered.withColumn("rest", F.col("size") - F.col("position") + 1).where(
         (F.col("rest") >= threshold * F.col("size") - _SLACK) & (F.col("holders") > 1)
     )
-    needed = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size")) - _SLACK
+    # A pair needs this share of its two sizes in common, all from the first common target on.
+    needed = threshold / (1 + threshold)
+    fits_smaller = F.col("rest") >= 2 * needed * F.col("size") - _SLACK
     candidates = (
-        meet_on(prefixes.select("member", "owner", "size", "rest"), "member")
-        .where(F.least("a.rest", "b.rest") >= needed)
+        meet_on(prefixes.select("size", "owner", "rest", "member"), "member", is_probed=fits_smaller)
+        .where(F.least("a.rest", "b.rest") >= needed * (F.col("a.size") + F.col("b.size")) - _SLACK)
         .select(F.col("a.owner").alias("a"), F.col("b.owner").alias("b"))
         .distinct()
     )
@@ -65,7 +67,7 @@ def co_cited_pages(graph: LinkGraph, per_page: int = 5, long_list: int = LONG_LI
         links = materialize(links)
         counts = _add_long_lists(_co_citations(links.where(~is_long)), links.where(is_long), pages, per_page)
     else:
-        counts = _mirrored(_co_citations(graph.links))
+        counts = both_ways(_co_citations(graph.links), "shared", ends=("a", "b"))
     scored = (
         counts.where(F.col("shared") >= MIN_CO_CITATIONS)
         .join(pages.select(F.col("id").alias("a"), F.col("in_degree").alias("in_a")), "a")
@@ -93,11 +95,6 @@ def _co_citations(links: DataFrame) -> DataFrame:
     )
 
 
-def _mirrored(counts: DataFrame) -> DataFrame:
-    turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return counts.select(F.inline(F.array_distinct(F.array(F.struct("a", "b"), turned))), "shared")
-
-
 def _add_long_lists(short_counts: DataFrame, long_links: DataFrame, pages: DataFrame, per_page: int) -> DataFrame:
     """``(a, b, shared)`` over all lists, for every ``b`` that can be among the best partners of ``a``.
 
@@ -122,25 +119,33 @@ def _add_long_lists(short_counts: DataFrame, long_links: DataFrame, pages: DataF
     offers = overlaps.where(F.col("long_shared") >= MIN_CO_CITATIONS).join(leaders, "class_b")
     best_offers = materialize(top_rows(offers, per_page + 1, least_linked, by=["class_a", "long_shared"]))
     long_only = class_of.toDF("a", "class_a").join(best_offers, "class_a").where(F.col("a") != F.col("b"))
-    both = _mirrored(with_short).union(long_only.select("a", "b", "long_shared"))
+    both = both_ways(with_short, "shared", ends=("a", "b")).union(long_only.select("a", "b", "long_shared"))
     return both.groupBy("a", "b").agg(F.max("shared").alias("shared"))
 
 
 def _class_overlaps(sets: DataFrame, classes: DataFrame, asked: DataFrame) -> DataFrame:
     """The shared long lists, in both directions, of the ``asked`` classes and of all that share two or more.
 
-    Classes that share two lists share one that is the longest of neither, so the longest is left out when
-    looking for them: a list of all pages brings no classes together by itself.
+    Each class's longest list is left out when classes are brought together, so a list of all pages pairs none
+    of them. That hides at most one list from a pair, the shorter of their two longest, which is looked up.
     """
     models = classes.where(F.col("owner") == F.col("model")).select("owner", "size")
-    entries = materialize(sets.join(models.select("owner"), "owner"))
-    longest = entries.groupBy("owner").agg(F.max_by("member", F.struct("out_degree", "member")).alias("member"))
-    prefixes = entries.join(longest, ["owner", "member"], "left_anti").select("owner", "member")
-    pairs = (
-        meet_on(prefixes, "member")
-        .select(F.col("a.owner").alias("a"), F.col("b.owner").alias("b"))
-        .union(asked.select(F.least("class_a", "class_b"), F.greatest("class_a", "class_b")))
-        .union(models.select("owner", "owner"))
-        .distinct()
+    entries = materialize(sets.join(models, "owner").select("owner", F.struct("out_degree", "member").alias("list")))
+    longest = materialize(entries.groupBy("owner").agg(F.max("list").alias("list")))
+    asked_pairs = asked.select(F.least("class_a", "class_b"), F.greatest("class_a", "class_b"), F.lit(0))
+    holder = F.when(F.col("longest_a") < F.col("longest_b"), F.col("b")).otherwise(F.col("a"))
+    between_classes = (
+        meet_on(entries.join(longest, ["owner", "list"], "left_anti"), "list")
+        .selectExpr("a.owner AS a", "b.owner AS b", "1 AS met")
+        .union(asked_pairs)
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.sum("met").alias("met"))
+        .join(longest.toDF("a", "longest_a"), "a")
+        .join(longest.toDF("b", "longest_b"), "b")
+        .withColumns({"owner": holder, "list": F.least("longest_a", "longest_b")})
+        .join(entries.withColumn("hidden", F.lit(1)), ["owner", "list"], "left")
+        .select("a", "b", (F.col("met") + F.zeroifnull("hidden")).alias("shared"))
     )
-    return materialize(_mirrored(count_shared(pairs, entries.select("owner", "member"), models)))
+    within_classes = models.select("owner", "owner", "size")
+    return materialize(both_ways(between_classes, "shared", ends=("a", "b")).union(within_classes))

@@ -1,5 +1,6 @@
 """Shortest paths: breadth-first search from many starts at once, and what is built on it."""
 
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.layers import directed_layers, layer_of, opposite, page_of
+from linkloom.operators.ordering import number_rows
 from linkloom.operators.placement import broadcast_if_few
 from linkloom.operators.rank_variants import portal_pages
 from linkloom.sources.scratch import GrowingTable, materialize_counting
@@ -65,14 +67,12 @@ def portal_distances(graph: LinkGraph, portals: DataFrame) -> DataFrame:
 def approx_betweenness(graph: LinkGraph, pivots: int = 32, seed: int = 0) -> DataFrame:
     """Estimate for each page how many shortest paths between other pages pass through it.
 
-    Brandes' algorithm runs from a uniform sample of ``pivots`` searches, along or against the links. A search
+    Brandes' algorithm runs from a random sample of ``pivots`` searches, along or against the links. A search
     credits each page by how far along a path it lies, which keeps a pivot's neighbours from being overrated
     (Geisberger, Sanders and Schultes, 2008). The result is exact once the sample holds all searches.
     """
     blocks = LinkBlocks.from_links(directed_layers(graph.links), longest=graph.size)
-    searches, search_count = materialize_counting(blocks.rows.select("id").distinct())
-    titled = graph.with_titles(searches.withColumn("page", page_of("id")), title="page")
-    sample = titled.orderBy(F.xxhash64(F.lit(seed), "title", layer_of("id")), "id").limit(pivots)
+    sample, scale = _sample_searches(blocks, pivots, seed)
     starts = sample.select(F.col("id").alias("pivot"), "id", F.lit(1.0).alias("paths"))
     levels = breadth_first(blocks, starts, ["pivot"], paths=F.sum("paths")).levels
 
@@ -88,5 +88,19 @@ def approx_betweenness(graph: LinkGraph, pivots: int = 32, seed: int = 0) -> Dat
     credits = graph.pages.select("id", F.lit(0.0).alias("credit"))
     if loads.count:
         credits = credits.union(loads.rows.select(page_of("id"), F.expr("hops * paths * per_path")))
-    estimate = F.sum("credit") * max(search_count / pivots, 1.0)
+    estimate = F.sum("credit") * scale
     return graph.with_titles(credits.groupBy("id").agg(estimate.alias("betweenness")), title="id")
+
+
+def _sample_searches(blocks: LinkBlocks, pivots: int, seed: int) -> tuple[DataFrame, float]:
+    """The ``id`` of each sampled start, and for how many starts each stands.
+
+    Starts are taken at even steps through their order by direction and degree. Each has the same chance, but
+    unlike a uniform draw, every sample then has its fair share of remote and of well-linked pages.
+    """
+    degree = blocks.rows.groupBy("id").agg(F.sum(F.size("targets")).alias("degree"))
+    starts, count = number_rows(degree.select(layer_of("id").alias("layer"), "degree", F.col("id").alias("start")))
+    stride = max(count / pivots, 1.0)
+    steps_taken = F.col("id") / stride + random.Random(seed).random()
+    sample = starts.where(F.floor(steps_taken + 1 / stride) > F.floor(steps_taken))
+    return sample.select(F.col("start").alias("id")), stride

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import OutputExistsError
 from linkloom.operators import rank, report
+from linkloom.operators.adjacency import dedupe_adjacency
 from linkloom.plans import results
 from linkloom.plans.extraction import GRAPH, build_link_graph
 from linkloom.sources import lines
@@ -57,7 +58,8 @@ def rank_report(
     refuse_existing(spark, copy_dir, *settings.result_paths(output_dir))
     graph_lines = lines.read_lines(spark, graph_dir)
     quarantine(graph_lines.where(~lines.is_adjacency_line()), output_dir, "lines without a tab", strict)
-    reports = _rank_and_publish(lines.parse_adjacency(graph_lines), output_dir, settings)
+    adjacency = lines.parse_adjacency(graph_lines)
+    reports = _rank_and_publish(dedupe_adjacency(adjacency), adjacency.count(), output_dir, settings)
     write_lines(graph_lines, copy_dir)
     return reports
 
@@ -82,7 +84,7 @@ def dump_to_rank_report(
         adjacency = lines.parse_adjacency(lines.read_lines(spark, graph_dir))
     else:
         adjacency = build_link_graph(spark, dump_dir, output_dir, strict)
-    return _rank_and_publish(adjacency, output_dir, settings)
+    return _rank_and_publish(adjacency, adjacency.count(), output_dir, settings)
 
 
 def saved_rank_report(
@@ -103,8 +105,8 @@ def saved_rank_report(
     return listed
 
 
-def _rank_and_publish(adjacency: DataFrame, output_dir: str, settings: RankSettings) -> DataFrame:
-    spark, n = adjacency.sparkSession, adjacency.count()
+def _rank_and_publish(adjacency: DataFrame, n: int, output_dir: str, settings: RankSettings) -> DataFrame:
+    spark = adjacency.sparkSession
     snapshots = rank.rank_snapshots(adjacency, n, settings.at, settings.damping, settings.reset)
     listed = report.rank_report(snapshots, n, ["iteration"], settings.factor)
     reports = materialize(listed.select("iteration", "position", "title", "rank"))
@@ -114,4 +116,5 @@ def _rank_and_publish(adjacency: DataFrame, output_dir: str, settings: RankSetti
         path = results.iteration_path(output_dir, step)
         if not is_finished(spark, path):
             results.write_report(reports.where(F.col("iteration") == step), path, settings.single_file)
+    log.info("ranked %d pages; the reports are in %s", n, output_dir)
     return reports

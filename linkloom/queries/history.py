@@ -23,6 +23,11 @@ def link_history(spark: SparkSession, tables_dir: str, *, output_dir: str | None
     return write_table(history, output)
 
 
+def contested_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links that keep being removed and put back, a sign of edit wars and of persistent spam."""
+    return edits.contested_links(edits.parse_edits(read_table(spark, tables_dir, "page_edits")))
+
+
 def monthly_rank_history(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the important pages of the graph as it stood at the end of each month."""
     output = inputs.output_folder(spark, output_dir)

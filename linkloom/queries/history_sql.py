@@ -17,6 +17,10 @@ SELECT src, dst, added.edit_id AS added_edit_id, added.edited_at AS valid_from,
 FROM stays JOIN numbered added ON added.title = src AND added.number = first_number
 LEFT JOIN numbered removed ON removed.title = src AND removed.number = last_number + 1"""
 
+CONTESTED_LINKS = f"""SELECT src, dst, count(*) - 1 AS restorations,
+    max(coalesce(valid_to, valid_from)) AS last_changed_at, count(valid_to) < count(*) AS stands
+FROM ({LINK_HISTORY}) GROUP BY src, dst HAVING count(*) > 1"""
+
 _MONTHLY_SEEDS = f"""(SELECT month_start, title, count(*) OVER (PARTITION BY month_start) AS n, 1 / n AS start,
     {RESET} / n AS reset, {DAMPING} AS damping FROM monthly_pages)"""
 _MONTHLY_SHARES = "(SELECT *, 1 / count(*) OVER (PARTITION BY month_start, src) AS share FROM monthly_edges)"

@@ -1,7 +1,6 @@
 """Reports on broken, wanted, colliding and changed links."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkloom.operators import link_quality, namespaces, redirects
 from linkloom.queries import inputs
@@ -43,5 +42,10 @@ def dump_link_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each redirect ends, or that it is broken or runs in a loop."""
-    records = read_table(spark, tables_dir, "page_records").withColumns(redirects.redirect_columns(F.col("page_xml")))
+    records = redirects.redirect_records(read_table(spark, tables_dir, "page_records"))
     return redirects.resolve_redirects(redirects.title_directory(records))
+
+
+def redirect_link_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links that lead to a redirect, with the page that each should name instead."""
+    return redirects.redirect_link_fixes(redirects.redirect_records(read_table(spark, tables_dir, "page_records")))

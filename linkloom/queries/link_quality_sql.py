@@ -1,6 +1,15 @@
 """What the link quality queries return, in DuckDB SQL."""
 
-from linkloom.queries.inputs_sql import MENTIONS, NEW_GRAPH, OLD_GRAPH, PAGES, RECORDS, lower_case, namespace_of
+from linkloom.queries.inputs_sql import (
+    MENTIONS,
+    NEW_GRAPH,
+    OLD_GRAPH,
+    PAGES,
+    RECORDS,
+    graph_of,
+    lower_case,
+    namespace_of,
+)
 
 LINK_CLEANING_FUNNEL = f"""WITH {MENTIONS}, classed AS (
     SELECT src AS title, CASE
@@ -73,3 +82,7 @@ redirects AS (
     FROM walks QUALIFY len(trail) = max(len(trail)) OVER (PARTITION BY title))"""
 
 RESOLVE_REDIRECTS = f"WITH RECURSIVE {REDIRECTS} FROM redirects"
+
+REDIRECT_LINK_FIXES = f"""WITH RECURSIVE {REDIRECTS}, {graph_of("new", "records")}
+SELECT src, dst, status, if(status = 'resolved', final_title, NULL) AS final_title
+FROM new_edges JOIN redirects ON dst = title"""

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators import extract, graph, namespaces, rank, rank_variants, redirects
+from linkloom.operators import graph, namespaces, rank, rank_variants, redirects
 from linkloom.operators.degrees import degrees
 from linkloom.operators.report import is_important
 from linkloom.plans.refresh import refresh_saved_ranks
 from linkloom.queries import inputs
-from linkloom.sources.scratch import materialize
 from linkloom.sources.tables import read_table
 
 
@@ -38,10 +37,8 @@ def article_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redirect_resolved_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks and in-degrees where links to sections and redirects count for the page that readers reach."""
-    xml = F.col("page_xml")
-    columns = extract.outlink_columns(xml) | redirects.redirect_columns(xml)
-    records = materialize(read_table(spark, tables_dir, "page_records").withColumns(columns).drop("page_xml"))
-    resolved = redirects.redirect_resolved_graph(records, redirects.title_directory(records))
+    records = redirects.redirect_records(read_table(spark, tables_dir, "page_records"))
+    resolved = redirects.redirect_resolved_graph(records)
     return degrees(rank.pagerank(resolved), resolved.links, key="id").select("title", "rank", "in_degree")
 
 

@@ -120,7 +120,7 @@ def pagerank(spark: SparkSession, tables_dir: str, *, output_dir: str | None = N
 def rank_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranks of all titles of the adjacency file after the first and the last step."""
     lists = inputs.raw_adjacency(spark, tables_dir)
-    return rank.rank_snapshots(lists, lists.count())
+    return rank.rank_snapshots(adjacency.dedupe_adjacency(lists), lists.count())
 
 
 def rank_report(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:

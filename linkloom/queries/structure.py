@@ -12,6 +12,11 @@ def page_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return degrees.page_degrees(*inputs.pages_and_edges(spark, tables_dir))
 
 
+def deletion_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many links deleting each page would break, and how many pages it would cut off."""
+    return degrees.deletion_impact(*inputs.pages_and_edges(spark, tables_dir))
+
+
 def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many pages have each in-degree and each out-degree."""
     return degrees.degree_distribution(*inputs.pages_and_edges(spark, tables_dir))

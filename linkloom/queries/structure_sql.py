@@ -12,6 +12,14 @@ SELECT *, (SELECT count(*) FROM mutual_edges WHERE src = title) AS mutual, CASE
     WHEN out_degree = 0 THEN 'dead_end' ELSE 'linked' END AS status
 FROM degrees"""
 
+DELETION_IMPACT = f"""WITH {DEGREES}
+SELECT title, in_degree AS broken_links,
+    (SELECT count(*) FROM edges JOIN degrees target ON dst = target.title
+     WHERE src = page.title AND target.in_degree = 1) AS new_orphans,
+    (SELECT count(*) FROM edges JOIN degrees source ON src = source.title
+     WHERE dst = page.title AND source.out_degree = 1) AS new_dead_ends
+FROM degrees page"""
+
 DEGREE_DISTRIBUTION = f"""WITH {DEGREES}, histogram AS (
     SELECT 'in' AS direction, in_degree AS degree, count(*) AS pages FROM degrees GROUP BY in_degree
     UNION ALL SELECT 'out', out_degree, count(*) FROM degrees GROUP BY out_degree)

@@ -54,7 +54,7 @@ def scan_records(
     cut_off = _last_pieces(pieces).where(F.col("is_record") & ~_ends_with_tag_by_size())
     if any(re.search(_COMPRESSED, name) for name in files.inputFiles()):
         cut_off = _confirm_by_counting(cut_off, path, start_tag, end_tag)
-    return pieces.where("is_record").join(cut_off, "piece_id", "left_anti").select("file_path", *fields)
+    return pieces.where("is_record").join(materialize(cut_off), "piece_id", "left_anti").select("file_path", *fields)
 
 
 def _last_pieces(pieces: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def restore_dump(
     text, number = F.col("block_text"), F.col("block_no")
     blocks = blocks.withColumn("stretch", F.expr(f"block_no div {blocks_per_part}"))
     earlier = Window.partitionBy("file_name").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    cuts = (
+    cuts = materialize(
         blocks.groupBy("file_name", "stretch")
         .agg(F.min(F.when(text.contains(end_tag), number)).alias("cut"))
         .withColumn("earlier_cut", F.max("cut").over(earlier))

@@ -7,11 +7,12 @@ kept under a hidden name for inspection, so that the next run starts from an emp
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from linkloom.errors import OutputExistsError
 
 SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def locate(spark: SparkSession, path: str):
@@ -58,21 +59,19 @@ def set_aside(spark: SparkSession, path: str) -> None:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Publish ``rows`` as a Parquet folder and return the stored table."""
-    _claim(rows.sparkSession, path)
-    rows.write.parquet(path)
+    _folder_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Publish a DataFrame of one string column as a folder of text files."""
-    _claim(lines.sparkSession, path)
-    lines.write.text(path)
+    _folder_writer(lines, path).text(path)
 
 
 def write_file(lines: DataFrame, path: str) -> None:
     """Publish a DataFrame of one string column and one partition as a plain file, all at once."""
     spark = lines.sparkSession
-    _claim(spark, path)
+    refuse_existing(spark, path)
     draft = _hidden_sibling(spark, path, "draft")
     lines.write.option("maxRecordsPerFile", 0).text(draft)
     (part,) = list_names(spark, draft)
@@ -81,10 +80,16 @@ def write_file(lines: DataFrame, path: str) -> None:
     file_system.delete(emptied_draft, True)
 
 
-def _claim(spark: SparkSession, path: str) -> None:
-    if exists(spark, path):
+def _folder_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for ``path``, once it is sure that nothing but the parts of a stopped write lay there."""
+    spark = rows.sparkSession
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) and len(file_system.listStatus(location)):
         refuse_finished(spark, path)
+        if not all(name.startswith("part-") for name in list_names(spark, path)):
+            raise OutputExistsError(f"{path} holds other files; choose another folder")
         set_aside(spark, path)
+    return rows.write.mode("append").option(MARK_SUCCESS, "true")
 
 
 def _hidden_sibling(spark: SparkSession, path: str, purpose: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.errors import LinkloomError
-from linkloom.sources.folders import locate
+from linkloom.sources.folders import MARK_SUCCESS, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTS_PER_SCAN = 24
@@ -102,7 +102,7 @@ def _store(
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.option(MARK_SUCCESS, "false").parquet(path)
     stored = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
     return stored, observation.get if measures else {}
 

@@ -24,11 +24,14 @@ class Feed:
         files_per_batch: the most files that one batch takes; all that are waiting if None.
         interval: how often to look for new files, such as ``"1 minute"``. If None, a job takes what is
             there and stops; the next run goes on from its checkpoint.
+        redelivery_limit: how long after its ``received_at`` a row can still turn up, such as ``"7 days"``.
+            Edit ids are forgotten after that, and older rows are dropped. If None, nothing is ever dropped.
     """
 
     path: str
     files_per_batch: int | None = None
     interval: str | None = None
+    redelivery_limit: str | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.readStream.schema(schema)
@@ -55,10 +58,13 @@ def read_edits(spark: SparkSession, feed: Feed) -> DataFrame:
 def read_distinct_edits(spark: SparkSession, feed: Feed) -> DataFrame:
     """The parsed edits of a feed, each once.
 
-    The feed sets no limit on when an edit may come again, so the state store keeps every id. That is eight
-    bytes per edit; for a long-lived feed, choose Spark's RocksDB state store, which keeps them on disk.
+    Unless the feed has a ``redelivery_limit``, the state store keeps every edit's id. For a long-lived feed,
+    choose Spark's RocksDB state store, which keeps them on disk.
     """
-    return read_edits(spark, feed).dropDuplicates(["edit_id"])
+    edits = read_edits(spark, feed)
+    if feed.redelivery_limit:
+        return edits.withWatermark("received_at", feed.redelivery_limit).dropDuplicatesWithinWatermark(["edit_id"])
+    return edits.dropDuplicates(["edit_id"])
 
 
 class StreamingJob(ABC):

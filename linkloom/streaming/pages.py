@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.edits import last_edits, link_changes
+from linkloom.operators.edits import EDIT_ORDER, last_edits, link_changes
+from linkloom.sources.scratch import materialize
 from linkloom.streaming.feed import Feed, TableStream, read_distinct_edits
 
 
@@ -50,8 +51,7 @@ class LinkChanges(TableStream):
         return read_distinct_edits(self.spark, feed).select(self.edits.columns)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        history = self.edits.lookup(batch.select("title"), before=version)
-        compared = link_changes(history.unionByName(batch))
+        compared = link_changes(self._context(batch, version).unionByName(batch))
         for column in ("edit_id", "previous_edit_id"):
             arrived = batch.select(F.col("edit_id").alias(column), F.lit(True).alias(f"new_{column}"))
             compared = compared.join(arrived, column, "left")
@@ -60,3 +60,12 @@ class LinkChanges(TableStream):
 
     def result(self) -> DataFrame:
         return self.changes.read()
+
+    def _context(self, batch: DataFrame, version: int) -> DataFrame:
+        """Each page's stored edits from the one before its earliest new edit on: mostly just that one."""
+        order = F.struct(*EDIT_ORDER)
+        earliest = batch.groupBy("title").agg(F.min(order).alias("earliest"))
+        stored = self.edits.read(before=version).join(materialize(earliest), "title")
+        # All older edits share the null group, of which only the last is kept.
+        grouped = stored.withColumn("later_edit", F.when(order > F.col("earliest"), F.col("edit_id")))
+        return last_edits(grouped, "later_edit").select(self.edits.columns)

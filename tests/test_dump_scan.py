@@ -44,6 +44,13 @@ def test_only_a_closed_record_counts_at_the_end_of_a_file(spark, tmp_path, suffi
     assert scanned(spark, tmp_path) == Counter(record for text in texts for record in records_in(text))
 
 
+def test_a_bzip2_dump_is_read_in_parallel(scattered, tmp_path):
+    records = [f"<page>{random.Random(number).randbytes(40).hex()}</page>" for number in range(12_000)]
+    (tmp_path / "dump.xml.bz2").write_bytes(bz2.compress("".join(records).encode(), compresslevel=1))
+    scattered.conf.set("spark.sql.files.maxPartitionBytes", 30_000)
+    assert scanned(scattered, tmp_path) == Counter(records)
+
+
 def test_a_page_without_its_end_tag_is_fused_with_the_next(spark, tmp_path):
     dump = folder_with(tmp_path / "dump", a="rest</page><page>one <page>two</page>")
     assert scanned(spark, dump) == {"<page>one <page>two</page>": 1}

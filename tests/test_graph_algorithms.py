@@ -11,7 +11,7 @@ from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.farms import link_farm_groups
 from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
 from linkloom.operators.indexes import backlink_index
-from linkloom.operators.ordering import with_running_totals
+from linkloom.operators.ordering import number_rows, with_running_totals
 from linkloom.operators.overlaps import meet_on
 from linkloom.sources.scratch import LoopState
 from tests.brute_force import Graph
@@ -43,6 +43,12 @@ def test_running_totals_carry_across_the_slices_of_a_hot_group(scattered):
     )
 
 
+def test_rows_are_numbered_in_order_without_gaps_across_slices(scattered):
+    titles = sorted(f"P{page}" for page in range(100))
+    numbered, count = number_rows(frame(scattered, zip(reversed(titles)), "title string"))
+    assert (rows(numbered.select("id", "title")), count) == (list(enumerate(titles)), 100)
+
+
 def test_a_wide_page_is_dealt_over_lanes_without_changing_ranks(scattered):
     links = with_hub_and_list(random_links(1, 60, 120))
     graph, expected = link_graph(scattered, links), truth(links)

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.errors import LinkloomError
+from linkloom.errors import LinkloomError, OutputExistsError
 from linkloom.sources import scratch, versioned
+from linkloom.sources.folders import write_table
 from linkloom.sources.scratch import GrowingTable, LoopState, materialize, scratch_scope
 from linkloom.sources.versioned import VersionedTable
 from tests.builders import contents, folder_with, frame, rows
@@ -27,6 +28,13 @@ def test_scratch_lies_in_the_checkpoint_folder_and_only_it_is_freed(own_folder_s
     assert list(contents(tmp_path).values()) == [b"kept"]
 
 
+def test_an_empty_folder_is_filled_but_one_with_foreign_files_is_refused(spark, tmp_path):
+    assert write_table(spark.range(3), folder_with(tmp_path / "empty")).count() == 3
+    with pytest.raises(OutputExistsError, match="holds other files"):
+        write_table(spark.range(3), folder_with(tmp_path / "home", letter="precious"))
+    assert contents(tmp_path / "home") == {tmp_path / "home" / "letter": b"precious"}
+
+
 def test_a_loop_keeps_only_its_latest_state(own_folder_session, tmp_path):
     state = LoopState(own_folder_session.range(4), total=F.sum("id"))
     for _ in range(3):

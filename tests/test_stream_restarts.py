@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -101,6 +102,12 @@ def test_untitled_records_are_quarantined_once(restarted):
     assert rows(restarted[DumpToGraph].result().quarantine.read().select("record_id")) == [(5,), (6,)]
 
 
+def test_repeats_within_the_redelivery_limit_count_once(session, wikis, tmp_path):
+    feed = replace(deliver(wikis["odd"], "page_edits", tmp_path / "feed", 0, 1, 2), redelivery_limit="200 days")
+    pages = CurrentPages(session, str(tmp_path)).run(feed).toArrow()
+    assert_same_rows(pages, run_sql(streams_sql.STREAM_CURRENT_PAGES, wikis["odd"]))
+
+
 def test_alerts_are_appended_once_even_if_a_batch_is_run_again(session, wikis, tmp_path):
     job = ImportantPageAlerts(session, str(tmp_path))
     job.seed(read_table(session, wikis["odd"], "saved_ranks"))
