@@ -76,7 +76,7 @@ def _proposals(graph: LinkGraph, pages: DataFrame, baseline: DataFrame, seed: in
     """``(src, dst, is_hidden, *FEATURES)`` for the proposed pairs that are not visible links."""
     is_hidden = F.abs(F.xxhash64(F.lit(seed), "src", "dst") / 2.0**63) < HIDDEN_SHARE
     visible = graph.links.where(~is_hidden)
-    forward, backward = LinkBlocks.from_links(visible), LinkBlocks.from_links(reverse(visible))
+    forward, backward = (LinkBlocks.from_links(links, longest=graph.size) for links in (visible, reverse(visible)))
 
     def walked(first_move: LinkBlocks, name: str) -> DataFrame:
         halfway = move_walkers(start_walkers(graph.pages, seed), first_move, WALK_GRAIN)

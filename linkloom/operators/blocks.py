@@ -37,26 +37,21 @@ class LinkBlocks:
         ``longest`` bounds the links of any one page, if the caller knows a bound; it can spare their count.
         """
         links = links.select(F.col("src").alias("id"), "dst", (F.col(weight) if weight else F.lit(1)).alias("weight"))
-        wide_pages, laned = None, links.withColumns({"lane": F.lit(0), "total": F.lit(None).cast("long")})
-        if weight or longest is None or longest > block_size:
-            totals = links.groupBy("id").agg(
-                F.sum("weight").alias("total"), F.ceil(F.count("*") / block_size).cast("int").alias("lanes")
-            )
-            is_wide = F.col("lanes") > 1
-            needed = totals if weight else totals.where(is_wide)
-            totals, measured = materialize_measuring(needed, wide=F.count_if(is_wide))
-            if measured["wide"]:
-                wide_pages = totals.where(is_wide).select("id", "lanes")
-            if weight or measured["wide"]:
-                laned = links.join(totals, "id", "left").withColumn("lane", _lane(F.xxhash64("dst")))
-        share = F.col("weight") / F.coalesce("total", F.size("targets"))
-        rows = (
-            spread_out(laned, *(["id"] if wide_pages is None else ["id", "lane"]))
-            .groupBy("id", "lane", "weight", "total")
-            .agg(F.sort_array(F.collect_list("dst")).alias("targets"))
-            .select("id", "lane", share.alias("share"), "targets")
+        if not weight and longest is not None and longest <= block_size:
+            return cls(_one_block_each(links), None)
+        is_wide = F.col("lanes") > 1
+        totals = links.groupBy("id").agg(
+            F.sum("weight").alias("total"), F.ceil(F.count("*") / block_size).cast("int").alias("lanes")
         )
-        return cls(materialize(rows), wide_pages)
+        # With equal shares, only a page of several blocks needs to be told its total.
+        totals, measured = materialize_measuring(totals if weight else totals.where(is_wide), wide=F.count_if(is_wide))
+        if not weight and not measured["wide"]:
+            return cls(_one_block_each(links), None)
+        laned = links.join(totals, "id", "left").withColumn("lane", _lane(F.xxhash64("dst")))
+        packed = spread_out(laned, "id", "lane").groupBy("id", "lane", "weight", "total").agg(_targets())
+        share = F.col("weight") / F.coalesce("total", F.size("targets"))
+        rows = materialize(packed.select("id", "lane", share.alias("share"), "targets"))
+        return cls(rows, totals.where(is_wide).select("id", "lanes") if measured["wide"] else None)
 
     @classmethod
     def from_lists(cls, adjacency: DataFrame, block_size: int = BLOCK_SIZE) -> "LinkBlocks":
@@ -104,5 +99,14 @@ class LinkBlocks:
         return LinkBlocks(materialize(self.attach(pages)), self.wide_pages)
 
 
+def _one_block_each(links: DataFrame) -> DataFrame:
+    packed = spread_out(links, "id").groupBy("id").agg(_targets())
+    return materialize(packed.select("id", F.lit(0).alias("lane"), (1 / F.size("targets")).alias("share"), "targets"))
+
+
+def _targets() -> Column:
+    return F.sort_array(F.collect_list("dst")).alias("targets")
+
+
 def _lane(choice: Column) -> Column:
     return F.pmod(choice, F.coalesce("lanes", F.lit(1))).cast("int")

@@ -52,6 +52,9 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
     Starting from the degrees, each page lowers its bound to the h-index of its neighbours' bounds until
     none changes (Montresor, De Pellegrini and Miorandi, 2013). A page remembers its neighbours as a tally
     per bound, of which there are at most 2 sqrt(E), so a pass sends only the bounds that have changed.
+
+    No later change can go below the lowest bound that a pass has set. Pages and tally entries at or below
+    that floor are settled, which leaves little to carry through the many passes near the densest cores.
     """
     blocks = graph.neighbour_blocks()
     degree = F.sum(F.size("targets"))
@@ -61,21 +64,23 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
         F.lit(0).cast("long").alias("previous"),
         F.create_map().cast("map<bigint, bigint>").alias("tally"),
     )
-    changed, touched = F.col("bound") != F.col("previous"), F.col("moves").isNotNull()
+    bound, floor = F.col("bound"), F.col("floor")
+    changed, touched = bound != F.col("previous"), F.col("moves").isNotNull() & (bound > floor)
     entries = F.inline(F.array(_tally_entry("bound", 1), _tally_entry("previous", -1)))
     as_map = F.map_from_entries(F.collect_list(F.struct("level", "pages"))).alias("moves")
     merged = F.map_zip_with("tally", "moves", lambda _, held, moved: F.zeroifnull(held) + F.zeroifnull(moved))
-    tally = F.when(touched, F.map_filter(merged, lambda _, pages: pages > 0)).otherwise(F.col("tally")).alias("tally")
-    bound = F.when(touched, _h_index(F.col("tally"))).otherwise(F.col("bound")).alias("bound")
+    pruned = F.map_filter(merged, lambda level, pages: (level > floor) & (pages > 0))
+    retallied = {"tally": F.when(touched, pruned).when(bound > floor, F.col("tally"))}
+    lowered = {"bound": F.when(touched, _h_index(F.col("tally"), floor)).otherwise(bound), "previous": bound}
 
-    state = LoopState(start, changes=F.count_if(changed))
+    state = LoopState(start, changes=F.count_if(changed), floor=F.min(F.when(changed, bound)))
     while changes := state.measured["changes"]:
         news = state.rows.where(changed).select("id", "bound", "previous")
         arrived = _by_receiver(blocks.send(news, broadcast_if_few(changes)), blocks).select("id", entries)
         moves = arrived.groupBy("id", "level").agg(F.sum("pages").alias("pages")).groupBy("id").agg(as_map)
-        retallied = state.rows.join(shuffled(moves), "id", "left").select("id", "neighbours", "bound", "moves", tally)
-        state.advance(retallied.select("id", "neighbours", bound, F.col("bound").alias("previous"), "tally"))
-    cores = state.rows.select("id", "neighbours", F.col("bound").cast("int").alias("core_number"))
+        pages = state.rows.withColumn("floor", F.lit(state.measured["floor"])).join(shuffled(moves), "id", "left")
+        state.advance(pages.withColumns(retallied).withColumns(lowered).drop("moves", "floor"))
+    cores = state.rows.select("id", "neighbours", bound.cast("int").alias("core_number"))
     return graph.pages.join(cores, "id", "left").fillna(0, ["neighbours", "core_number"])
 
 
@@ -116,12 +121,12 @@ def _tally_entry(level: str, pages: int) -> Column:
     return F.struct(F.col(level).alias("level"), F.lit(pages).alias("pages"))
 
 
-def _h_index(tally: Column) -> Column:
-    """The greatest k for which the tally holds at least k pages at level k or above."""
+def _h_index(tally: Column, floor: Column) -> Column:
+    """The greatest k for which the tally holds at least k pages at level k or above; at least ``floor``."""
 
     def take(so_far: Column, entry: Column) -> Column:
         pages = so_far["pages"] + entry["value"]
         return F.struct(pages.alias("pages"), F.greatest(so_far["best"], F.least(entry["key"], pages)).alias("best"))
 
-    nothing = F.struct(F.lit(0).cast("long").alias("pages"), F.lit(0).cast("long").alias("best"))
+    nothing = F.struct(F.lit(0).cast("long").alias("pages"), floor.cast("long").alias("best"))
     return F.aggregate(F.sort_array(F.map_entries(tally), asc=False), nothing, take)["best"]

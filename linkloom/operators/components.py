@@ -9,43 +9,15 @@ from pyspark.sql import functions as F
 from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
 from linkloom.operators.layers import BACKWARD, EITHER_WAY, FORWARD, directed_layers, in_layer, layer_of, page_of
-from linkloom.operators.placement import broadcast_if_few
 from linkloom.operators.rank import pagerank
 from linkloom.operators.small_pieces import strong_components_of_pieces
-from linkloom.operators.traversal import breadth_first
-from linkloom.sources.scratch import LoopState, materialize, materialize_measuring
+from linkloom.operators.traversal import breadth_first, spread_first
+from linkloom.sources.scratch import materialize, materialize_measuring
 
 SMALL_PIECE_LINKS = 100_000
 _FIRST_PRIORITY = -(2**63)
 
 
-def spread_first(blocks: LinkBlocks, priorities: DataFrame, two_way: bool = False) -> DataFrame:
-    """For each ``(id, priority)``, the ``origin`` with the least priority among the ids that reach it.
-
-    An id whose origin has changed tells its out-links, and also the ids that have it as their origin. If all
-    links are ``two_way`` it tells its former origin as well. Whole regions then merge as soon as they touch,
-    and the number of passes grows only with the logarithm of the longest path.
-    """
-    start = priorities.selectExpr("id", "priority", "id AS origin", "CAST(NULL AS BIGINT) AS former")
-    changed = ~F.col("origin").eqNullSafe(F.col("former"))
-    best = [
-        F.min("priority").alias("priority"),
-        F.min_by("origin", "priority").alias("origin"),
-        F.max("former").alias("former"),
-    ]
-    state = LoopState(start, changes=F.count_if(changed))
-    while changes := state.measured["changes"]:
-        news, placed = state.rows.where(changed), broadcast_if_few(changes)
-        followers = state.rows.selectExpr("id AS follower", "origin AS id").join(placed(news), "id")
-        offers = blocks.send(news, placed).selectExpr("id", "priority", "origin", "NULL")
-        offers = offers.union(followers.selectExpr("follower", "priority", "origin", "NULL"))
-        if two_way:
-            offers = offers.union(news.dropna().selectExpr("former", "priority", "origin", "NULL"))
-        held = state.rows.selectExpr("id", "priority", "origin", "origin AS former")
-        state.advance(held.union(offers).groupBy("id").agg(*best))
-    return state.rows.select("id", "origin")
-
-
 def weak_components(graph: LinkGraph) -> DataFrame:
     """Each page's island, named by its first title, and the island's size."""
     priorities = graph.pages.select("id", F.xxhash64("id").alias("priority"))
@@ -58,7 +30,7 @@ def strong_groups(pages: DataFrame, links: DataFrame, small_piece_links: int = S
     A pass finds for every page the first page that reaches it and the first that it reaches. If these are
     the same, that page's component is complete. The others fall into pieces that agree on both, and no
     component spans two pieces. Pieces of a checked, small size are finished within single tasks; the rest
-    go into the next pass. The best connected page always goes first, as it lies in the giant component.
+    go into the next pass. The best connected page always goes first: it is likely in the giant component.
     """
     found, links = [], links.select("src", "dst")
     for attempt in count():

@@ -11,7 +11,7 @@ from linkloom.errors import NotConvergedError
 from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.graph import LinkGraph, reverse
 from linkloom.operators.placement import shuffled
-from linkloom.operators.rank import DAMPING, RESET, STEPS, STEPS_PER_PLAN, Score, run_scores, unscale
+from linkloom.operators.rank import RESET, STEPS, STEPS_PER_PLAN, Score, run_scores, unscale
 from linkloom.operators.report import is_important
 from linkloom.operators.reviews import latest_labels
 from linkloom.sources.scratch import LoopState, materialize, materialize_measuring
@@ -78,27 +78,6 @@ def trust_rank(graph: LinkGraph, reviews: DataFrame) -> DataFrame:
     )
 
 
-def portal_pages(graph: LinkGraph, portals: DataFrame) -> DataFrame:
-    """``(topic, id)`` for each of a topic's distinct portals that is a page."""
-    return portals.join(graph.pages, "title").select("topic", "id").distinct()
-
-
-def topic_pagerank(graph: LinkGraph, portals: DataFrame, steps: int = STEPS) -> DataFrame:
-    """``(topic, title, rank)`` where all restarts go to the topic's portals. Unreached pages get no row."""
-    seeds = portal_pages(graph, portals)
-    bases = seeds.groupBy("topic").agg((1 / F.count("*")).alias("rank"))
-    start = materialize(seeds.join(bases, "topic"))
-    restart = start.withColumn("rank", RESET * F.col("rank"))
-    blocks = graph.forward_blocks()
-    ranks = start
-    for step in range(1, steps + 1):
-        votes = blocks.send(ranks).select("topic", "id", (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
-        ranks = votes.unionByName(restart).groupBy("topic", "id").agg(F.sum("rank").alias("rank"))
-        if step < steps and step % STEPS_PER_PLAN == 0:
-            ranks = materialize(ranks)
-    return graph.with_titles(ranks, title="id")
-
-
 def hubs_and_authorities(graph: LinkGraph, steps: int = STEPS) -> DataFrame:
     """Kleinberg's ``hub`` and ``authority`` scores, each summing to 1.
 

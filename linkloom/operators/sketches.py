@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.graph import drop_self_links
 from linkloom.operators.namespaces import with_namespace
 from linkloom.operators.placement import broadcast_if_few
-from linkloom.sources.scratch import materialize_counting, materialize_measuring
+from linkloom.sources.scratch import materialize_measuring
 
 IN_LINK_SKETCH_BITS = 13
 PER_MILLE = (250, 500, 750, 900, 990, 999)
@@ -81,8 +81,8 @@ def title_filter(titles: DataFrame) -> DataFrame:
     All bits of a title lie in one 64-bit word, so the filter is built by a grouping and probed by a join,
     and never has to fit on one machine. It takes 3.25 bytes per page and lets about 1 in 1,000 others pass.
     """
-    pages, page_count = materialize_counting(titles.select("title").dropna().distinct())
-    word_count = max(FILTER_MIN_WORDS, math.ceil(page_count * FILTER_BITS_PER_PAGE / 64))
+    pages = titles.select("title").dropna()
+    word_count = max(FILTER_MIN_WORDS, math.ceil(pages.distinct().count() * FILTER_BITS_PER_PAGE / 64))
     blank = titles.sparkSession.range(word_count).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
     title = F.col("title")
     return (

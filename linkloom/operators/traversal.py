@@ -1,19 +1,15 @@
-"""Shortest paths: breadth-first search from many starts at once, and what is built on it."""
+"""The two ways in which loops cross the graph: level by level, or by letting the best label spread."""
 
-import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.blocks import LinkBlocks
-from linkloom.operators.graph import LinkGraph
-from linkloom.operators.layers import directed_layers, layer_of, opposite, page_of
-from linkloom.operators.ordering import number_rows
 from linkloom.operators.placement import broadcast_if_few
-from linkloom.operators.rank_variants import portal_pages
-from linkloom.sources.scratch import GrowingTable, materialize_counting
+from linkloom.sources.scratch import GrowingTable, LoopState, materialize_counting
 
 LARGE_SEARCH = 200_000
 THIN_LEVEL_SHARE = 0.01
@@ -24,11 +20,11 @@ class Search:
     """What a breadth-first search reached.
 
     Attributes:
-        levels: for 0, 1, 2, ... links, the rows that lie so far away, and their number.
+        levels: for 0, 1, 2, ... links, the rows that lie so far away.
         rows: the rows of all levels.
     """
 
-    levels: list[tuple[DataFrame, int]]
+    levels: list[DataFrame]
     rows: DataFrame
 
 
@@ -45,7 +41,7 @@ def breadth_first(blocks: LinkBlocks, starts: DataFrame, by: Sequence[str] = (),
     levels, seen = [], GrowingTable()
     level, found = seen.add(starts.select(*key, F.lit(0).alias("hops"), *arrivals))
     while found:
-        levels.append((level, found))
+        levels.append(level)
         offers, known = blocks.send(level, broadcast_if_few(found)), seen.rows.select(key)
         if seen.count > LARGE_SEARCH and found < THIN_LEVEL_SHARE * seen.count:
             # In the long tail of a large search, scan what was seen instead of shuffling it at every level.
@@ -57,50 +53,29 @@ def breadth_first(blocks: LinkBlocks, starts: DataFrame, by: Sequence[str] = (),
     return Search(levels, seen.rows)
 
 
-def portal_distances(graph: LinkGraph, portals: DataFrame) -> DataFrame:
-    """For each topic and page its portals reach: the ``hops`` needed and the first page ``via`` which."""
-    starts = portal_pages(graph, portals).withColumn("nearer", F.lit(None).cast("long"))
-    search = breadth_first(graph.forward_blocks(), starts, ["topic"], nearer=F.min("src"))
-    return graph.with_titles(search.rows, title="id", via="nearer")
+def spread_first(blocks: LinkBlocks, priorities: DataFrame, two_way: bool = False) -> DataFrame:
+    """For each ``(id, priority)``, the ``origin`` with the least priority among the ids that reach it.
 
-
-def approx_betweenness(graph: LinkGraph, pivots: int = 32, seed: int = 0) -> DataFrame:
-    """Estimate for each page how many shortest paths between other pages pass through it.
-
-    Brandes' algorithm runs from a random sample of ``pivots`` searches, along or against the links. A search
-    credits each page by how far along a path it lies, which keeps a pivot's neighbours from being overrated
-    (Geisberger, Sanders and Schultes, 2008). The result is exact once the sample holds all searches.
-    """
-    blocks = LinkBlocks.from_links(directed_layers(graph.links), longest=graph.size)
-    sample, scale = _sample_searches(blocks, pivots, seed)
-    starts = sample.select(F.col("id").alias("pivot"), "id", F.lit(1.0).alias("paths"))
-    levels = breadth_first(blocks, starts, ["pivot"], paths=F.sum("paths")).levels
-
-    loads, owed = GrowingTable(), None
-    gathered = [F.max("hops").alias("hops"), F.max("paths").alias("paths"), F.sum("per_path").alias("per_path")]
-    for level, _ in reversed(levels[1:]):
-        loaded = level.select("pivot", opposite("id").alias("id"), "hops", "paths", F.lit(0.0).alias("per_path"))
-        if owed is not None:
-            loaded = loaded.unionByName(owed, allowMissingColumns=True).groupBy("pivot", "id").agg(*gathered).dropna()
-        loaded, found = loads.add(loaded)
-        passing = loaded.selectExpr("pivot", "id", "per_path + 1 / (hops * paths) AS per_path")
-        owed = blocks.send(passing, broadcast_if_few(found))
-    credits = graph.pages.select("id", F.lit(0.0).alias("credit"))
-    if loads.count:
-        credits = credits.union(loads.rows.select(page_of("id"), F.expr("hops * paths * per_path")))
-    estimate = F.sum("credit") * scale
-    return graph.with_titles(credits.groupBy("id").agg(estimate.alias("betweenness")), title="id")
-
-
-def _sample_searches(blocks: LinkBlocks, pivots: int, seed: int) -> tuple[DataFrame, float]:
-    """The ``id`` of each sampled start, and for how many starts each stands.
-
-    Starts are taken at even steps through their order by direction and degree. Each has the same chance, but
-    unlike a uniform draw, every sample then has its fair share of remote and of well-linked pages.
+    An id whose origin has changed tells its out-links, and also the ids that have it as their origin. If all
+    links are ``two_way`` it tells its former origin as well. Whole regions then merge as soon as they touch,
+    and the number of passes grows only with the logarithm of the longest path.
     """
-    degree = blocks.rows.groupBy("id").agg(F.sum(F.size("targets")).alias("degree"))
-    starts, count = number_rows(degree.select(layer_of("id").alias("layer"), "degree", F.col("id").alias("start")))
-    stride = max(count / pivots, 1.0)
-    steps_taken = F.col("id") / stride + random.Random(seed).random()
-    sample = starts.where(F.floor(steps_taken + 1 / stride) > F.floor(steps_taken))
-    return sample.select(F.col("start").alias("id")), stride
+    start = priorities.selectExpr("id", "priority", "id AS origin", "CAST(NULL AS BIGINT) AS former")
+    label = ["priority", "origin"]
+    changed = ~F.col("origin").eqNullSafe(F.col("former"))
+    best = [
+        F.min("priority").alias("priority"),
+        F.min_by("origin", "priority").alias("origin"),
+        F.max("former").alias("former"),
+    ]
+    state = LoopState(start, changes=F.count_if(changed))
+    while changes := state.measured["changes"]:
+        news, placed = state.rows.where(changed), broadcast_if_few(changes)
+        followers = state.rows.selectExpr("id AS follower", "origin AS id").join(placed(news), "id")
+        offers = [blocks.send(news, placed).select("id", *label), followers.select("follower", *label)]
+        if two_way:
+            offers.append(news.where(F.col("former").isNotNull()).select("former", *label))
+        held = state.rows.selectExpr("id", *label, "origin AS former")
+        choices = held.unionByName(reduce(DataFrame.union, offers), allowMissingColumns=True)
+        state.advance(choices.groupBy("id").agg(*best))
+    return state.rows.select("id", "origin")

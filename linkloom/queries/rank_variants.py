@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators import graph, namespaces, rank, rank_variants, redirects
+from linkloom.operators import graph, namespaces, portals, rank, rank_variants, redirects
 from linkloom.operators.degrees import degrees
 from linkloom.operators.report import is_important
 from linkloom.plans.refresh import refresh_saved_ranks
@@ -54,8 +54,7 @@ def damping_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks as seen from each topic's portals."""
-    portals = read_table(spark, tables_dir, "topic_portals")
-    return rank_variants.topic_pagerank(inputs.link_graph(spark, tables_dir), portals)
+    return portals.topic_pagerank(inputs.link_graph(spark, tables_dir), read_table(spark, tables_dir, "topic_portals"))
 
 
 def trust_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import cohesion, components, degrees, farms, similarity, traversal
+from linkloom.operators import co_citation, cohesion, components, degrees, farms, portals
 from linkloom.queries import inputs
 from linkloom.sources.tables import read_table
 
@@ -49,8 +49,8 @@ def rank_traps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def portal_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many clicks each page lies from each topic's portals, and through which page."""
-    portals = read_table(spark, tables_dir, "topic_portals")
-    return traversal.portal_distances(inputs.link_graph(spark, tables_dir), portals)
+    starts = read_table(spark, tables_dir, "topic_portals")
+    return portals.portal_distances(inputs.link_graph(spark, tables_dir), starts)
 
 
 def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def link_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def co_cited_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five "see also" suggestions per page: those most often linked from the same pages."""
-    return similarity.co_cited_pages(inputs.link_graph(spark, tables_dir))
+    return co_citation.co_cited_pages(inputs.link_graph(spark, tables_dir))
 
 
 def link_farm_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 A batch is written once under its version number and counts from the moment its folder is finished.
 Readers therefore never see half a batch, and a batch that is run again after a stop writes only the
 tables it had not reached. Older versions stay in place for the owner's retention policy to expire.
+A table has one writer at a time.
 """
 
 import re

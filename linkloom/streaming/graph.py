@@ -126,9 +126,14 @@ class RankRefresh(TableStream):
         self.graph.merge(batch)
         self._publish(version)
 
-    def result(self) -> DataFrame:
+    def run(self, feed: Feed) -> DataFrame:
+        """Work through the feed and return the report. If the feed is still empty, report on the seed."""
+        self.start(feed).awaitTermination()
         if self.report.latest_version() is None:
             self._publish(0)
+        return self.result()
+
+    def result(self) -> DataFrame:
         return self.report.read()
 
     def _publish(self, version: int) -> None:

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.operators import cohesion, components, rank, similarity, traversal, walks
+from linkloom.operators.betweenness import approx_betweenness
 from linkloom.operators.blocks import LinkBlocks
+from linkloom.operators.co_citation import co_cited_pages
 from linkloom.operators.farms import link_farm_groups
 from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
 from linkloom.operators.indexes import backlink_index
@@ -111,7 +113,7 @@ def test_betweenness_is_exact_when_every_search_is_made(spark, monkeypatch):
     monkeypatch.setattr(traversal, "LARGE_SEARCH", 0)
     monkeypatch.setattr(traversal, "THIN_LEVEL_SHARE", 0.3)
     links = random_links(3, 25, 70)
-    found = traversal.approx_betweenness(link_graph(spark, links), pivots=50)
+    found = approx_betweenness(link_graph(spark, links), pivots=50)
     assert dict(rows(found)) == pytest.approx(truth(links).betweenness())
 
 
@@ -119,7 +121,7 @@ def test_betweenness_is_exact_when_every_search_is_made(spark, monkeypatch):
 def test_co_citation_counts_long_lists_in_full(spark, long_list):
     links = with_hub_and_list(random_links(4, 60, 150))
     links += [(f"Every_{step}", f"P{page}") for step in (1, 2, 3, 5) for page in range(0, 90, step)]
-    found = similarity.co_cited_pages(link_graph(spark, links), per_page=3, long_list=long_list)
+    found = co_cited_pages(link_graph(spark, links), per_page=3, long_list=long_list)
     assert rows(found) == truth(links).co_cited(3)
 
 
