@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from linkloom.errors import LinkloomError
-from linkloom.plans import extraction, ranking, stepwise, stored_graph
+from linkloom.plans import extraction, rank_history, ranking, stepwise, stored_graph
 from linkloom.plans.ranking import RankSettings
 from linkloom.queries.catalog import all_queries
 from linkloom.session import build_session
@@ -84,7 +84,7 @@ def merge_edits(spark: SparkSession, given: Arguments) -> None:
 def rank_months(spark: SparkSession, given: Arguments) -> None:
     """Store the important pages at the end of each month."""
     records, edits = spark.read.parquet(given.records), spark.read.parquet(given.edits)
-    stored_graph.monthly_rank_history(records, edits, given.table_dir, given.month)
+    rank_history.monthly_rank_history(records, edits, given.table_dir, given.month)
 
 
 def stream(spark: SparkSession, given: Arguments) -> None:

@@ -69,7 +69,7 @@ def adjacency_lists(pages: DataFrame, edges: DataFrame) -> DataFrame:
 def resolve_outlinks(outlinks: DataFrame) -> DataFrame:
     """``(title, links)`` from ``(title, targets)``: titles are pooled and red links dropped."""
     pages = distinct_pages(outlinks)
-    return adjacency_lists(pages, remove_red_links(candidate_links(outlinks), pages))
+    return adjacency_lists(pages, remove_red_links(distinct_links(candidate_links(outlinks)), pages))
 
 
 def reverse(links: DataFrame) -> DataFrame:

@@ -1,23 +1,19 @@
 """A link graph that is loaded from a dump once and then kept current from the edit feed."""
 
 import logging
-from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.times import period_number, utc_month
-from linkloom.operators import graph, rank
+from linkloom.functions.times import period_number
+from linkloom.operators import graph
 from linkloom.operators.edits import EDIT_ORDER, last_edits, parse_edits
 from linkloom.operators.extract import candidate_links, page_outlinks
-from linkloom.operators.report import is_important
-from linkloom.sources.folders import list_names
 from linkloom.sources.scratch import materialize, materialize_counting, materialize_measuring
 from linkloom.sources.versioned import VersionedTable
 
 PAGE_SCHEMA = "title string, targets array<string>, deleted boolean, edited_at timestamp, edit_id bigint"
-MONTHLY_REPORT_SCHEMA = "month_start date, title string, rank double, n bigint"
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +52,7 @@ class StoredGraph:
         """Insert, update and delete pages by a batch of parsed edits; return how many rows changed."""
         winners, changed = materialize_counting(winning_edits(edits, self.table).drop("old"))
         if changed:
-            self.table.commit((self.table.latest_version() or 0) + 1, winners)
+            self.table.commit(self.table.next_version(), winners)
         return changed
 
     def outlinks(self) -> DataFrame:
@@ -82,50 +78,6 @@ def merge_edits_into_graph(
         batches=F.collect_set("batch"),
     )
     for batch in sorted(measured["batches"]):
-        log.info("merged a batch of edits that changed %d pages", stored.merge(edits.where(F.col("batch") == batch)))
+        changed = stored.merge(edits.where(F.col("batch") == batch))
+        log.info("merged a batch of edits that changed %d pages", changed)
     return stored.adjacency()
-
-
-def monthly_rank_history(
-    records: DataFrame, feed: DataFrame, table_dir: str, months: Collection[date] | None = None
-) -> DataFrame:
-    """Report the important pages of the graph at the end of each UTC month, and return all stored reports.
-
-    ``months`` are first days of months and default to all in which an edit was made. Each month has a folder
-    of its own in ``table_dir``, so running one again replaces only that month. All are ranked in one run.
-    """
-    spark = records.sparkSession
-    edits, measured = materialize_measuring(
-        last_edits(parse_edits(feed).withColumn("month", utc_month(F.col("edited_at"))), "month"),
-        months=F.collect_set("month"),
-    )
-    months = sorted(set(measured["months"] if months is None else months))
-    reports = materialize(_monthly_reports(page_outlinks(records), edits, months))
-    for month in months:
-        table = _month_table(spark, table_dir, month.isoformat())
-        table.replace((table.latest_version() or 0) + 1, reports.where(F.col("month_start") == F.lit(month)))
-    return read_rank_history(spark, table_dir)
-
-
-def read_rank_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``(month_start, title, rank, n)``: the latest report of every month in ``table_dir``."""
-    history = _month_table(spark, table_dir, "_none").read()
-    for month in list_names(spark, table_dir):
-        history = history.unionByName(_month_table(spark, table_dir, month).read())
-    return history
-
-
-def _month_table(spark: SparkSession, table_dir: str, month: str) -> VersionedTable:
-    return VersionedTable(spark, f"{table_dir}/{month}", MONTHLY_REPORT_SCHEMA)
-
-
-def _monthly_reports(outlinks: DataFrame, edits: DataFrame, months: list[date]) -> DataFrame:
-    each_month = F.explode(F.lit([month.isoformat() for month in months]).cast("array<date>")).alias("month_start")
-    so_far = edits.select("*", each_month).where(F.col("month") <= F.col("month_start"))
-    edited = materialize(last_edits(so_far, "month_start").select("month_start", "title", "targets", "deleted"))
-    unedited = outlinks.select(each_month, "title", "targets").join(edited, ["month_start", "title"], "left_anti")
-    pages = materialize(unedited.unionByName(edited.where(~F.col("deleted")).drop("deleted")))
-    graphs = graph.LinkGraph.from_outlinks(pages, by=["month_start"])
-    sizes = materialize(graphs.pages.groupBy("month_start").agg(F.count("*").alias("n")))
-    important = rank.pagerank(graphs).where(is_important(F.col("scaled_rank"))).join(sizes, "month_start")
-    return important.select("month_start", "title", (F.col("scaled_rank") / F.col("n")).alias("rank"), "n")

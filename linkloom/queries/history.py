@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import edits
-from linkloom.plans import stored_graph
+from linkloom.plans import rank_history, stored_graph
 from linkloom.queries import inputs
 from linkloom.sources.folders import write_table
 from linkloom.sources.tables import read_table
@@ -32,4 +32,4 @@ def monthly_rank_history(spark: SparkSession, tables_dir: str, *, output_dir: st
     """Store the important pages of the graph as it stood at the end of each month."""
     output = inputs.output_folder(spark, output_dir)
     records, feed = read_table(spark, tables_dir, "page_records"), read_table(spark, tables_dir, "page_edits")
-    return stored_graph.monthly_rank_history(records, feed, output)
+    return rank_history.monthly_rank_history(records, feed, output)

@@ -36,6 +36,10 @@ class VersionedTable:
         folders = self._current_folders()
         return folders[0][0] if folders else None
 
+    def next_version(self) -> int:
+        """The number after the latest. Version 0 is left for the rows that a table starts from."""
+        return (self.latest_version() or 0) + 1
+
     def has(self, version: int) -> bool:
         latest = self.latest_version()
         return latest is not None and latest >= version

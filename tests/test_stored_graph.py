@@ -1,7 +1,8 @@
 from datetime import UTC, date, datetime
 
 from linkloom.operators.edits import parse_edits
-from linkloom.plans.stored_graph import StoredGraph, monthly_rank_history
+from linkloom.plans.rank_history import monthly_rank_history
+from linkloom.plans.stored_graph import StoredGraph
 from linkloom.sources.tables import SCHEMAS
 from tests.builders import contents, frame, rows
 
