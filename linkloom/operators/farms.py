@@ -9,22 +9,41 @@ from linkloom.operators.ordering import last_rows
 from linkloom.sources.scratch import LoopState, materialize
 
 
-def farm_members(graph: LinkGraph, max_in_degree: int = 6, min_supporters: int = 3) -> DataFrame:
-    """``(boosted, id, supporters, in_link_share)`` for every page of every farm, its boosted page included.
+def link_farm_groups(graph: LinkGraph, max_in_degree: int = 6, min_supporters: int = 3) -> DataFrame:
+    """One row per farm and member: ``boosted_page``, ``title``, ``role``, ``supporters`` and ``in_link_share``.
 
     A page *supports* a target if it links to it, has between 1 and ``max_in_degree`` in-links, and gets at
-    least half of them from that target or its other supporters. Candidates are struck off until that holds
-    for all that remain. A page then counts for the best supported of its targets, and a target with enough
-    supporters to make up at least half of its in-links is the boosted page of a farm.
+    least half of them from that target or its other supporters. A target is *boosted* if it has enough
+    supporters and they make up at least half of its in-links, which spares pages that are truly popular.
+    A page that supports several boosted pages counts for the best supported one.
     """
     pages = materialize(degrees(graph.pages.select("id"), graph.links, key="id").drop("out_degree"))
-    obscure = pages.where(F.col("in_degree").between(1, max_in_degree))
-    feeders = materialize(graph.links.selectExpr("src AS feeder", "dst AS id").join(obscure, "id"))
-    candidates = graph.links.selectExpr("src AS id", "dst AS boosted").join(obscure, "id", "left_semi")
+
+    def farms_of(support: DataFrame) -> DataFrame:
+        return materialize(
+            support.groupBy("boosted")
+            .agg(F.count("*").alias("supporters"))
+            .join(pages.withColumnRenamed("id", "boosted"), "boosted")
+            .select("boosted", "supporters", (F.col("supporters") / F.col("in_degree")).alias("in_link_share"))
+            .where((F.col("supporters") >= min_supporters) & (F.col("in_link_share") >= 0.5))
+        )
+
+    support = _support(graph.links, pages.where(F.col("in_degree").between(1, max_in_degree)))
+    claims = support.join(farms_of(support), "boosted")
+    chosen = materialize(last_rows(claims, ["supporters", "boosted"], by=["id"]).select("boosted", "id"))
+    farms = farms_of(chosen)
+    members = chosen.withColumn("role", F.lit("supporter")).union(farms.select("boosted", "boosted", F.lit("boosted")))
+    return graph.with_titles(members.join(farms, "boosted"), boosted_page="boosted", title="id")
+
+
+def _support(links: DataFrame, obscure: DataFrame) -> DataFrame:
+    """``(id, boosted)``: the links of obscure pages that remain once all that are no support are struck off."""
+    feeders = materialize(links.selectExpr("src AS feeder", "dst AS id").join(obscure, "id"))
+    candidates = links.selectExpr("src AS id", "dst AS boosted").join(obscure, "id", "left_semi")
     support, were_left = LoopState(candidates, left=F.count("*")), 0
     while support.measured["left"] not in (0, were_left):
         were_left = support.measured["left"]
-        fellows = support.rows.select(F.col("id").alias("feeder"), "boosted", F.lit(True).alias("is_fellow"))
+        fellows = support.rows.selectExpr("id AS feeder", "boosted", "true AS is_fellow")
         support.advance(
             support.rows.join(feeders, "id")
             .join(fellows, ["feeder", "boosted"], "left")
@@ -34,22 +53,4 @@ def farm_members(graph: LinkGraph, max_in_degree: int = 6, min_supporters: int =
             .where(2 * F.col("count") >= F.col("in_degree"))
             .select("id", "boosted")
         )
-
-    backing = materialize(support.rows.groupBy("boosted").agg(F.count("*").alias("backers")))
-    chosen = materialize(last_rows(support.rows.join(backing, "boosted"), ["backers", "boosted"], by=["id"]))
-    farms = materialize(
-        chosen.groupBy("boosted")
-        .agg(F.count("*").alias("supporters"))
-        .join(pages.withColumnRenamed("id", "boosted"), "boosted")
-        .select("boosted", "supporters", (F.col("supporters") / F.col("in_degree")).alias("in_link_share"))
-        .where((F.col("supporters") >= min_supporters) & (F.col("in_link_share") >= 0.5))
-    )
-    members = chosen.select("boosted", "id").union(farms.select("boosted", "boosted"))
-    return members.join(farms, "boosted")
-
-
-def link_farm_groups(graph: LinkGraph) -> DataFrame:
-    """One row per farm and member: ``boosted_page``, ``title``, its ``role``, and the farm's figures."""
-    role = F.when(F.col("id") == F.col("boosted"), "boosted").otherwise("supporter")
-    members = farm_members(graph).select("boosted", "id", role.alias("role"), "supporters", "in_link_share")
-    return graph.with_titles(members, boosted_page="boosted", title="id")
+    return support.rows

@@ -95,7 +95,7 @@ def _folder_writer(rows: DataFrame, path: str) -> DataFrameWriter:
 def _hidden_sibling(spark: SparkSession, path: str, purpose: str) -> str:
     _, location = locate(spark, path)
     parent = location.getParent().toString() or "."
-    return f"{parent}/_{purpose}-{uuid.uuid4().hex[:12]}-{location.getName().replace('=', '-')}"
+    return f"{parent}/_{purpose}-{uuid.uuid4().hex[:12]}-{location.getName()}"
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
