@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
-from linkloom.operators.placement import broadcast_if_few, shuffled
+from linkloom.operators.placement import by_size, shuffled
 from linkloom.sources.scratch import LoopState, materialize
 
 VOTES_PER_PLAN = 5
@@ -76,7 +76,7 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
     state = LoopState(start, changes=F.count_if(changed), floor=F.min(F.when(changed, bound)))
     while changes := state.measured["changes"]:
         news = state.rows.where(changed).select("id", "bound", "previous")
-        arrived = _by_receiver(blocks.send(news, broadcast_if_few(changes)), blocks).select("id", entries)
+        arrived = _by_receiver(blocks.send(news, by_size(changes)), blocks).select("id", entries)
         moves = arrived.groupBy("id", "level").agg(F.sum("pages").alias("pages")).groupBy("id").agg(as_map)
         pages = state.rows.withColumn("floor", F.lit(state.measured["floor"])).join(shuffled(moves), "id", "left")
         state.advance(pages.withColumns(retallied).withColumns(lowered).drop("moves", "floor"))

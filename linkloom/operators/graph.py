@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.extract import candidate_links
 from linkloom.operators.ordering import number_rows
+from linkloom.operators.placement import by_size
 from linkloom.sources.scratch import materialize
 
+PAGE_BYTES = 128
+
 
 def distinct_pages(titled: DataFrame) -> DataFrame:
     """One row per ``title``, as a stored table."""
@@ -114,7 +117,8 @@ class LinkGraph:
         pages, size = number_rows(titles.select(*by, "title").dropna().distinct())
         links = distinct_links(drop_self_links(candidates), by)
         for end in ("src", "dst"):
-            links = links.join(pages.withColumnsRenamed({"title": end, "id": f"{end}_id"}), [*by, end])
+            ids = pages.withColumnsRenamed({"title": end, "id": f"{end}_id"})
+            links = links.join(by_size(size, PAGE_BYTES)(ids), [*by, end])
         return cls(pages, materialize(links.selectExpr("src_id AS src", "dst_id AS dst", "mentions")), size)
 
     @classmethod

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 * 2**20
+HASH_TABLE_BYTES = 64 * 2**20
 
 Placement = Callable[[DataFrame], DataFrame]
 
@@ -15,9 +16,19 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def broadcast_if_few(count: int, row_bytes: int = 64) -> Placement:
-    """How to join ``count`` rows: by broadcast if that many are small, and shuffled otherwise."""
-    return F.broadcast if count * row_bytes <= BROADCAST_BYTES else shuffled
+def by_size(count: int, row_bytes: int = 64) -> Placement:
+    """How to join rows whose ``count`` is known and whose keys are evenly spread.
+
+    They are broadcast if all of them are small, hashed if each task's part is small, and sorted otherwise.
+    """
+
+    def place(rows: DataFrame) -> DataFrame:
+        if count * row_bytes <= BROADCAST_BYTES:
+            return F.broadcast(rows)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.hint("shuffle_hash") if count * row_bytes <= tasks * HASH_TABLE_BYTES else shuffled(rows)
+
+    return place
 
 
 def task_count(rows: DataFrame) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import LinkGraph
-from linkloom.operators.placement import broadcast_if_few
+from linkloom.operators.placement import by_size
 from linkloom.sources.scratch import LoopState
 
 # Sketches of 2^10 and 2^11 registers, which have standard errors of 3.3% and 2.3%.
@@ -70,7 +70,7 @@ def _grow_balls(graph: LinkGraph, sketch_bits: int) -> Iterator[tuple[DataFrame,
     state = LoopState(first, growing=F.count_if("grew"), pairs=F.sum("others"))
     yield state.rows, state.measured["pairs"] or 0
     while growing := state.measured["growing"]:
-        placed = broadcast_if_few(growing, row_bytes=2**sketch_bits)
+        placed = by_size(growing, row_bytes=2**sketch_bits)
         arriving = blocks.send(state.rows.where("grew").select("id", "sketch"), placed)
         balls = state.rows.unionByName(arriving, allowMissingColumns=True).groupBy("id").agg(*merged)
         state.advance(balls.withColumn("fresh", F.hll_sketch_estimate("sketch")).withColumns(update).drop("fresh"))

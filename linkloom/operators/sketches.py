@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import drop_self_links
 from linkloom.operators.namespaces import with_namespace
-from linkloom.operators.placement import broadcast_if_few
+from linkloom.operators.placement import by_size
 from linkloom.sources.scratch import materialize_measuring
 
 IN_LINK_SKETCH_BITS = 13
@@ -53,7 +53,7 @@ def top_targets(links: DataFrame, share: float = 0.002) -> DataFrame:
     """
     targets = links.select(F.col("dst").alias("target")).dropna()
     candidates = targets.freqItems(["target"], share / 2).select(F.explode("target_freqItems").alias("candidate"))
-    placed = broadcast_if_few(math.ceil(2 / share))
+    placed = by_size(math.ceil(2 / share))
     matched = targets.join(placed(candidates), F.col("target") == F.col("candidate"), "left")
     counted, measured = materialize_measuring(
         matched.groupBy(F.col("candidate").alias("target")).agg(F.count("*").alias("mentions")),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.blocks import LinkBlocks
-from linkloom.operators.placement import broadcast_if_few
+from linkloom.operators.placement import by_size
 from linkloom.sources.scratch import GrowingTable, LoopState, materialize_counting
 
 LARGE_SEARCH = 200_000
@@ -42,11 +42,11 @@ def breadth_first(blocks: LinkBlocks, starts: DataFrame, by: Sequence[str] = (),
     level, found = seen.add(starts.select(*key, F.lit(0).alias("hops"), *arrivals))
     while found:
         levels.append(level)
-        offers, known = blocks.send(level, broadcast_if_few(found)), seen.rows.select(key)
+        offers, known = blocks.send(level, by_size(found)), seen.rows.select(key)
         if seen.count > LARGE_SEARCH and found < THIN_LEVEL_SHARE * seen.count:
             # In the long tail of a large search, scan what was seen instead of shuffling it at every level.
             offers, offered = materialize_counting(offers)
-            known = known.join(broadcast_if_few(offered)(offers), key, "left_semi")
+            known = known.join(by_size(offered)(offers), key, "left_semi")
         # Known pages enter the aggregate as rows without a sender, which saves a join.
         reached = offers.unionByName(known, allowMissingColumns=True).groupBy(key).agg(*gathered, is_new)
         level, found = seen.add(reached.where("is_new").drop("is_new"))
@@ -70,7 +70,7 @@ def spread_first(blocks: LinkBlocks, priorities: DataFrame, two_way: bool = Fals
     ]
     state = LoopState(start, changes=F.count_if(changed))
     while changes := state.measured["changes"]:
-        news, placed = state.rows.where(changed), broadcast_if_few(changes)
+        news, placed = state.rows.where(changed), by_size(changes)
         followers = state.rows.selectExpr("id AS follower", "origin AS id").join(placed(news), "id")
         offers = [blocks.send(news, placed).select("id", *label), followers.select("follower", *label)]
         if two_way:

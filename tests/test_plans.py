@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import extract, graph, rank
 from linkloom.operators.ordering import top_rows
-from linkloom.operators.placement import broadcast_if_few
+from linkloom.operators.placement import by_size
 from linkloom.queries import inputs, ranking
 from linkloom.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def test_a_hub_is_split_when_red_links_are_removed(scattered, capsys):
     titles = scattered.range(30_000).selectExpr("string(id) AS title")
     links = scattered.range(30_000).selectExpr("string(id) AS src", "explode(array('0', string(id + 1))) AS dst")
     plan = executed_plan(graph.clean_links(links, graph.distinct_pages(titles)), capsys)
-    assert re.search(r"SortMergeJoin\(skew=true\) \[dst", plan)
+    assert re.search(r"(SortMerge|ShuffledHash)Join\(skew=true\) \[dst", plan)
 
 
 def test_a_ranking_step_costs_one_shuffle_and_the_links_are_shuffled_once(scattered, wikis, capsys):
@@ -47,12 +47,13 @@ def test_leaders_are_limited_before_the_shuffle(scattered, capsys):
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", executed_plan(leaders, capsys), re.DOTALL)
 
 
-def test_only_few_rows_are_broadcast(spark, capsys):
+def test_the_join_method_follows_the_number_of_rows(spark, capsys):
     def plan(count: int) -> str:
-        return executed_plan(spark.range(9).join(broadcast_if_few(count)(spark.range(9)), "id"), capsys)
+        return executed_plan(spark.range(9).join(by_size(count)(spark.range(9)), "id"), capsys)
 
     assert "BroadcastHashJoin" in plan(1000)
-    assert "Broadcast" not in plan(10**9)
+    assert "ShuffledHashJoin" in plan(10**6)
+    assert "SortMergeJoin" in plan(10**9)
 
 
 def test_the_threshold_does_not_read_the_links(spark, wikis, capsys):
