@@ -156,6 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     given = build_parser().parse_args(arguments)
     if given.job is None:
         for name, function in all_queries().items():

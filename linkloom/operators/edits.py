@@ -34,6 +34,7 @@ def parse_edits(feed: DataFrame) -> DataFrame:
 
 
 def is_late(allowed_delay: timedelta = ALLOWED_DELAY) -> Column:
+    """Whether the feed got an edit more than ``allowed_delay`` after it was made."""
     return F.unix_micros("received_at") - F.unix_micros("edited_at") > micros(allowed_delay)
 
 

@@ -41,6 +41,7 @@ def merge_in_link_sketches(*batches: DataFrame) -> DataFrame:
 
 
 def estimate_in_degrees(sketches: DataFrame) -> DataFrame:
+    """``(target, mentions, linking_pages)`` from sketches, with a standard error of about 1%."""
     estimate = F.least(F.hll_sketch_estimate("sketch"), "mentions")
     return sketches.select("target", "mentions", estimate.alias("linking_pages"))
 

@@ -25,6 +25,7 @@ def write_node_count(spark: SparkSession, n: int, folder: str) -> None:
 
 
 def read_node_count(spark: SparkSession, folder: str) -> int:
+    """The N that ``folder`` holds. Fails if there is none, since a guessed N would skew every rank."""
     path = count_path(folder)
     found = lines.read_lines(spark, path).first() if is_finished(spark, path) else None
     if found is None or not found[0].strip().isdigit():

@@ -45,10 +45,12 @@ def record_outlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(record_id, title, markup)`` for the records of the newer dump."""
     return extract.page_text(read_table(spark, tables_dir, "page_records"))
 
 
 def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct titles of the link tables, stored."""
     return graph.distinct_pages(read_table(spark, tables_dir, "wiki_titles"))
 
 
@@ -65,6 +67,7 @@ def link_graph(spark: SparkSession, tables_dir: str) -> graph.LinkGraph:
 
 
 def raw_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(title, links)`` for the lines of the adjacency file, repeated titles included."""
     return lines.parse_adjacency(read_table(spark, tables_dir, "adjacency_lines"))
 
 

@@ -34,10 +34,12 @@ def graph_of(name: str, records: str) -> str:
 
 
 def even_shares(edges: str) -> str:
+    """The ``shares`` of a ranking in which a page splits its rank evenly over its ``edges``."""
     return f"(SELECT src, dst, 1 / count(*) OVER (PARTITION BY src) AS share FROM {edges})"
 
 
 def uniform(pages: str, n: str = "count(*) OVER ()") -> str:
+    """The ``seeds`` of the standard ranking of ``pages``."""
     return f"(SELECT title, 1 / {n} AS start, {RESET} / {n} AS reset, {DAMPING} AS damping FROM {pages})"
 
 
@@ -70,6 +72,7 @@ FROM {pages} LEFT JOIN {edges} ON src = title GROUP BY title"""
 
 
 def report_of(ranks: str, n: str) -> str:
+    """The important pages of ``ranks`` in order, ranks that agree in 13 digits counting as tied."""
     return f"""SELECT row_number() OVER (ORDER BY printf('%.12e', rank)::DOUBLE DESC, title) AS position, title, rank
 FROM {ranks} WHERE rank > 5 / {n}"""
 

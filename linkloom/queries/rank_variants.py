@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators import graph, namespaces, portals, rank, rank_variants, redirects
+from linkloom.operators.convergence import converged_pagerank
 from linkloom.operators.degrees import degrees
 from linkloom.operators.report import is_important
 from linkloom.plans.refresh import refresh_saved_ranks
@@ -13,7 +14,7 @@ from linkloom.sources.tables import read_table
 
 def pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stationary ranks, which sum to 1 because sinks hand their rank back to all pages."""
-    return rank_variants.converged_pagerank(inputs.link_graph(spark, tables_dir)).ranks
+    return converged_pagerank(inputs.link_graph(spark, tables_dir)).ranks
 
 
 def warm_start_pagerank(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:

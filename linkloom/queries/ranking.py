@@ -110,10 +110,18 @@ def saved_rank_report(spark: SparkSession, tables_dir: str, *, output_dir: str |
     return ranking.saved_rank_report(saved, inputs.SAVED_ITERATION, output)
 
 
-def pagerank(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store every page's rank after eight steps over the link tables."""
+def pagerank(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    output_dir: str | None = None,
+    steps: int = rank.STEPS,
+    damping: float = rank.DAMPING,
+    reset: float = rank.RESET,
+) -> DataFrame:
+    """Store every page's rank in the link tables, by default after eight steps."""
     output = inputs.output_folder(spark, output_dir)
-    ranks = rank.pagerank(inputs.link_graph(spark, tables_dir))
+    ranks = rank.pagerank(inputs.link_graph(spark, tables_dir), steps, damping, reset)
     return write_table(ranks.select("title", "rank"), output)
 
 

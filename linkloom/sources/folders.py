@@ -41,11 +41,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def refuse_finished(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` is finished. What a stopped run left there is no obstacle."""
     if is_finished(spark, path):
         raise OutputExistsError(f"{path} holds finished output; choose another folder")
 
 
 def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Fail if anything at all lies at one of ``paths``."""
     clashes = [path for path in paths if exists(spark, path)]
     if clashes:
         raise OutputExistsError(f"results already exist: {', '.join(clashes)}")

@@ -104,10 +104,6 @@ def format_report(ranks: DataFrame) -> DataFrame:
     return ranks.select(F.concat_ws(TAB, "title", F.col("rank").cast("string")).alias(LINE))
 
 
-def parse_report(lines: DataFrame) -> DataFrame:
-    return parse_state(lines).select("title", "rank")
-
-
 def _fields() -> Column:
     line = F.col(LINE)
     return F.split(F.when(line.endswith(TAB), F.regexp_replace(line, _TRAILING_TABS, "")).otherwise(line), TAB)

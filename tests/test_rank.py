@@ -2,7 +2,7 @@ import pytest
 
 from linkloom.errors import NotConvergedError
 from linkloom.operators import rank, report
-from linkloom.operators.rank_variants import converged_pagerank
+from linkloom.operators.convergence import converged_pagerank
 from linkloom.plans.refresh import refresh_saved_ranks
 from linkloom.sources.tables import SCHEMAS
 from tests.brute_force import Graph
