@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.sources.folders import is_finished, list_names, write_table
+from linkloom.sources.scratch import materialize
 
 CHANGES_PER_SNAPSHOT = 16
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -54,9 +55,11 @@ class VersionedTable:
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match a row of ``wanted`` in all its columns.
 
-        If those are few, Spark broadcasts them, and the table is scanned rather than shuffled.
+        If those are few, Spark broadcasts them, and the table is scanned rather than shuffled. Values other than
+        the key can match very many rows, so they are stored first: Spark can then split such a hot value.
         """
-        return self.read(before).join(wanted.distinct(), wanted.columns, "left_semi").select(self.columns)
+        values = wanted.distinct() if wanted.columns == self.key else materialize(wanted.distinct())
+        return self.read(before).join(values, wanted.columns, "left_semi").select(self.columns)
 
     def commit(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Upsert or append ``rows`` and drop the keys in ``removed``, unless this version is already there."""

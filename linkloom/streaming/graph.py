@@ -18,7 +18,7 @@ class DumpToGraph(TableStream):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.pages = self.table("pages", "title string")
+        self.pages = self.table("pages", "title string", "title")
         self.waiting = self.table("waiting", "src string, dst string, mentions bigint")
         self.edges = self.table("edges", "src string, dst string, mentions bigint", "src", "dst")
         self.quarantine = self.table(QUARANTINE, SCHEMAS["page_records"])
