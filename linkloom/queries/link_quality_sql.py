@@ -68,18 +68,16 @@ DUMP_LINK_DIFF = f"""WITH {OLD_GRAPH}, {NEW_GRAPH}
 REDIRECTS = f"""{RECORDS}, directory AS (
     SELECT title, replace(regexp_extract_all(page_xml, '<redirect title="([^"]*)"', 1)[1], ' ', '_') AS next_title
     FROM records QUALIFY record_id = max(record_id) OVER (PARTITION BY title)),
-walks AS (
-    SELECT title, next_title AS reached, [title] AS trail FROM directory WHERE next_title IS NOT NULL
+endings AS (
+    SELECT title, if(next_title IN (SELECT title FROM directory), 'resolved', 'broken') AS status,
+        next_title AS final_title, 1 AS hops
+    FROM directory WHERE next_title NOT IN (SELECT title FROM directory WHERE next_title IS NOT NULL)
+        AND next_title IS NOT NULL
     UNION ALL
-    SELECT walks.title, next_title, list_append(trail, reached) FROM walks JOIN directory ON reached = directory.title
-    WHERE next_title IS NOT NULL AND NOT list_contains(trail, reached)),
+    SELECT directory.title, status, final_title, hops + 1 FROM directory JOIN endings ON next_title = endings.title),
 redirects AS (
-    SELECT title, CASE
-            WHEN list_contains(trail, reached) THEN 'loop'
-            WHEN reached IN (SELECT title FROM directory) THEN 'resolved' ELSE 'broken' END AS status,
-        if(list_contains(trail, reached), NULL, reached) AS final_title,
-        if(list_contains(trail, reached), NULL, len(trail))::INTEGER AS hops
-    FROM walks QUALIFY len(trail) = max(len(trail)) OVER (PARTITION BY title))"""
+    SELECT title, coalesce(status, 'loop') AS status, final_title, hops
+    FROM directory LEFT JOIN endings USING (title) WHERE next_title IS NOT NULL)"""
 
 RESOLVE_REDIRECTS = f"WITH RECURSIVE {REDIRECTS} FROM redirects"
 

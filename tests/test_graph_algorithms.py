@@ -15,6 +15,7 @@ from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
 from linkloom.operators.indexes import backlink_index
 from linkloom.operators.ordering import number_rows, with_running_totals
 from linkloom.operators.overlaps import meet_on
+from linkloom.operators.redirects import resolve_redirects
 from linkloom.sources.scratch import LoopState
 from tests.brute_force import Graph
 from tests.builders import ends_of, frame, link_graph, rows
@@ -96,6 +97,14 @@ def test_a_long_chain_becomes_one_island_in_few_passes(spark, monkeypatch):
     assert len(passes) < 40
 
 
+def test_redirects_are_followed_however_far(spark):
+    chain, ring = ([f"{name}{page}" for page in range(5000)] for name in ("Chain", "Ring"))
+    hops = [*pairwise([*chain, "End", None]), *pairwise([*ring, ring[0]])]
+    expected = [(title, "resolved", "End", 5000 - at) for at, title in enumerate(chain)]
+    expected += [(title, "loop", None, None) for title in ring]
+    assert rows(resolve_redirects(frame(spark, hops, "title string, next_title string"))) == sorted(expected)
+
+
 def test_strong_components_when_no_piece_is_small_enough_for_one_task(spark):
     rings = [[f"R{ring}_{page}" for page in range(ring + 2)] for ring in range(4)]
     links = [link for ring in rings for link in pairwise([*ring, ring[0]])] + list(pairwise(ring[0] for ring in rings))
