@@ -50,17 +50,19 @@ class CharacterModel:
         for seen in (trigrams.sum(axis=(0, 1)), trigrams.sum(axis=0), trigrams):
             kinds = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
             probability = (seen + kinds * probability) / (seen.sum(axis=-1, keepdims=True) + kinds)
+        # It is a model of words: any number of other characters may stand between two of them for free.
+        probability[0, 0, 0] = 1
         return cls(-np.log(probability).reshape(-1, SYMBOLS).astype(np.float32))
 
     def restore(self, letters: "Letters") -> tuple[np.ndarray, np.ndarray]:
         """The code points and offsets of the likeliest plain texts."""
-        lattice = _Lattice.of(letters)
+        lattice = Lattice.of(letters)
         codes, arcs = letters.codes.copy(), self._best_arcs(letters, lattice)
         codes[lattice.slots] = lattice.codes[np.arange(len(arcs)), arcs]
         dropped = lattice.slots[arcs == _AS_NOTHING]
         return np.delete(codes, dropped), letters.offsets - np.searchsorted(dropped, letters.offsets)
 
-    def _best_arcs(self, letters: "Letters", lattice: "_Lattice") -> np.ndarray:
+    def _best_arcs(self, letters: "Letters", lattice: "Lattice") -> np.ndarray:
         """Run Viterbi over all open stretches in lockstep, and return the arc that it takes in each open slot."""
         row_at = np.full(len(letters.codes), -1)
         row_at[lattice.slots] = np.arange(len(lattice.slots))
@@ -78,8 +80,8 @@ class CharacterModel:
             row, silent, last = row_at[slot], arc == _AS_NOTHING, slot + 1 == ends[stretch]
             symbol = np.where(arc == _AS_IS, letters.symbols[slot], readings[row, arc])
             state = np.where(silent, before, (before % SYMBOLS * SYMBOLS + symbol) * (symbol > 0))
-            cost = cost[path] + costs[row, arc] + self._surprisal[before, symbol] * ~silent
-            cost += self._surprisal[state, 0] * (last & ends_text[stretch])
+            cost = cost[path] + costs[row, arc] + self.surprisal[before, symbol] * ~silent
+            cost += self.surprisal[state, 0] * (last & ends_text[stretch])
             best = _cheapest(stretch * SYMBOLS**2 + state * ~last, cost)
             trail.append((path[best], row[best], arc[best], last[best]))
             going_on = best[~last[best]]
@@ -90,13 +92,6 @@ class CharacterModel:
             arcs[row[taken]], chosen = arc[taken], path[taken]
         return arcs[:-1]
 
-    @cached_property
-    def _surprisal(self) -> np.ndarray:
-        """The model is one of words: any number of other characters may stand between two of them for free."""
-        surprisal = self.surprisal.copy()
-        surprisal[0, 0] = 0
-        return surprisal
-
 
 class Alphabet:
     """Tables by code point. They are large and quickly made, so each task makes its own when it needs them."""
@@ -179,7 +174,7 @@ class Letters:
 
 
 @dataclass(frozen=True)
-class _Lattice:
+class Lattice:
     """The open ``slots``, which have several readings, with the code point and the channel cost of each arc."""
 
     slots: np.ndarray
@@ -187,7 +182,7 @@ class _Lattice:
     costs: np.ndarray
 
     @classmethod
-    def of(cls, letters: Letters) -> "_Lattice":
+    def of(cls, letters: Letters) -> "Lattice":
         is_letter, is_sign = letters.symbols > 0, letters.stand_ins > 0
         in_word = is_letter | is_sign
         single = in_word & ~letters.before(in_word) & ~letters.after(in_word)

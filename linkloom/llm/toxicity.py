@@ -37,8 +37,10 @@ THRESHOLD = 0.7
 _AFFIX_LENGTHS = (3, 4, 5, 6)
 _PREFIX_SALT, _SUFFIX_SALT = np.uint64(1 << 62), np.uint64(1 << 63)
 _MIN_TOXIC_EXAMPLES = 3
+_MIN_SURPRISE = 5.0
+_TOXIC_EXAMPLE_WEIGHT = 3.0
 _SPARSITY_PENALTY = 0.1
-_SIZE_PENALTY = 0.02
+_SIZE_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ def restore_texts(docs: DataFrame, characters: CharacterModel) -> DataFrame:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the restored ``text`` is toxic, and ``predicted``, 1 from 0.7 on.
+    """Add ``score``, from 0 to 1 for how likely the restored ``text`` is toxic, and ``predicted``, 1 from 0.7 on.
 
     Texts of any length are restored and scored whole. A null text is empty, and scores as one without cues.
     """
@@ -157,14 +159,14 @@ def _count_cues(texts: pa.Array, characters: CharacterModel, alphabet: Alphabet,
 
 
 def _telling_cues(held: DataFrame, prior: float, most: int) -> np.ndarray:
-    """Of ``(label, cue)`` rows, the cues that stand mostly in toxic examples and least likely by chance."""
+    """Of ``(label, cue)`` rows, the cues that stand much more often in toxic examples, least likely by chance."""
     toxic, examples = F.col("toxic"), F.col("examples")
     share = (toxic + prior) / (examples + 1)
     surprise = toxic * F.log(share / prior) + (examples - toxic) * F.log((1 - share) / (1 - prior))
     chosen = (
         held.groupBy("cue")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("examples"))
-        .where((toxic >= _MIN_TOXIC_EXAMPLES) & (share > (1 + prior) / 2))
+        .where((toxic >= _MIN_TOXIC_EXAMPLES) & (share > min(2 * prior, (1 + prior) / 2)) & (surprise > _MIN_SURPRISE))
         .orderBy(surprise.desc(), "cue")
         .limit(most)
     )
@@ -181,7 +183,7 @@ def _fit_weights(sample: pa.Table, cues: int) -> tuple[np.ndarray, float, float]
     """The cues' weights, the length's weight and the bias.
 
     Weights are fitted as squares. That keeps them from being negative, so that no padding can outweigh an
-    insult, and it makes the penalty on their sum smooth.
+    insult, and it makes the penalty on their sum smooth. Toxic examples, being rare, weigh more than others.
     """
     lengths, text_of, cue, strength = _features(*(sample[name].combine_chunks() for name in ("words", "cue", "times")))
     labels = sample["label"].to_numpy()
@@ -190,7 +192,7 @@ def _fit_weights(sample: pa.Table, cues: int) -> tuple[np.ndarray, float, float]
         roots, (length_weight, bias) = point[:cues], point[cues:]
         weights = roots**2
         log_odds = np.bincount(text_of, weights[cue] * strength, len(labels)) + length_weight * lengths + bias
-        loss, slopes = logistic_loss(log_odds, labels)
+        loss, slopes = logistic_loss(log_odds, labels, _TOXIC_EXAMPLE_WEIGHT**labels)
         loss += _SPARSITY_PENALTY * weights.sum() + (_SIZE_PENALTY * (weights @ weights + bias**2) + length_weight**2) / 2
         by_weight = np.bincount(cue, slopes[text_of] * strength, cues) + _SPARSITY_PENALTY + _SIZE_PENALTY * weights
         by_others = [slopes @ lengths + length_weight, slopes.sum() + _SIZE_PENALTY * bias]
