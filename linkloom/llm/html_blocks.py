@@ -30,6 +30,7 @@ _BOILERPLATE_WORDS = set(
 )
 _CONTENT_WORDS = set("article content entry main post story".split())
 _STATE_WORDS = set("category has is layout no tag with without".split())
+_WRAPPER_WORDS = {"content", "sidebar", "wrap"}
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -47,8 +48,9 @@ _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element(NamedTuple):
-    """An open element. All but ``name`` take its ancestors into account; inline ones stand for their parent."""
+    """An open element with its ``tag``. An inline one has the ``name`` and the place of the block that it is in."""
 
+    tag: str
     name: str
     number: int
     parent: int
@@ -92,7 +94,7 @@ class _Reader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open, self._open_names = [Element("", 0, 0, 0, UNMARKED, False, False)], Counter()
+        self._open, self._open_tags = [Element("", "", 0, 0, 0, UNMARKED, False, False)], Counter()
         self._texts, self._linked = [], 0
         self._elements = self._last_depth = self._least_depth = 0
 
@@ -130,10 +132,10 @@ class _Reader:
             self._open.append(Element(name, *place, in_link or (name == "a" and "href" in attributes.lower()), hidden))
         else:
             self._open_block(name, region, hidden)
-        self._open_names[name] += 1
+        self._open_tags[name] += 1
 
     def close(self, name: str) -> None:
-        if self._open_names[name]:
+        if self._open_tags[name]:
             while self._pop() != name:
                 pass
         elif name == "p":
@@ -150,17 +152,17 @@ class _Reader:
         if name in _HEADINGS and parent.name == "header" and self._open[-2].region == CONTENT:
             region = _region(name, named, CONTENT)
         self._elements += 1
-        place = (self._elements, parent.number, parent.depth + 1, region)
+        place = (name, self._elements, parent.number, parent.depth + 1, region)
         self._open.append(Element(name, *place, parent.in_link, parent.unseen or hidden))
 
     def _pop(self) -> str:
         element = self._open[-1]
-        if element.name not in _INLINE and not element.unseen:
+        if element.tag not in _INLINE and not element.unseen:
             self.end_block()
         self._open.pop()
-        self._open_names[element.name] -= 1
+        self._open_tags[element.tag] -= 1
         self._least_depth = min(self._least_depth, self._open[-1].depth)
-        return element.name
+        return element.tag
 
 
 def _region(name: str, named: int, inherited: int) -> int:
@@ -188,7 +190,7 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
 
 def _named_region(label: str) -> int:
     words = {word.lower() for word in _NAME_WORD.findall(label)}
-    if words & _STATE_WORDS:
+    if words & _STATE_WORDS or words >= _WRAPPER_WORDS:
         return UNMARKED
     if words & _BOILERPLATE_WORDS:
         return BOILERPLATE

@@ -35,9 +35,9 @@ _EXAMPLES = "array<struct<features: array<double>, label: int>>"
 
 @dataclass(frozen=True)
 class BlockClassifier:
-    """Logistic weights for a constant, a block's logarithmic length, a sentence's end, and a paragraph's tag."""
+    """Logistic weights for a constant, a block's logarithmic length, a sentence's end, a paragraph and a heading."""
 
-    weights: tuple[float, ...] = (-5.0, 1.0, 0.7, 1.0)
+    weights: tuple[float, ...] = (-5.0, 1.0, 0.7, 1.0, 2.5)
 
 
 def fit_block_classifier(pages: DataFrame, max_pages: int = 2000, prior_weight: float = 0.02) -> BlockClassifier:
@@ -95,9 +95,9 @@ def _marked_blocks(pages: pa.Array) -> pa.Array:
 
 
 def _features(block: Block) -> tuple[float, ...]:
-    length = round(4 * math.log(len(block.text))) / 4
-    is_prose = block.element.name in ("p", "h1", "h2", "h3", "blockquote", "pre")
-    return 1.0, length, float(block.text.endswith(_SENTENCE_ENDS)), float(is_prose)
+    length, name = round(4 * math.log(len(block.text))) / 4, block.element.name
+    marks = (block.text.endswith(_SENTENCE_ENDS), name in ("p", "blockquote", "pre"), name in ("h1", "h2", "h3"))
+    return 1.0, length, *map(float, marks)
 
 
 def _terminal_capacities(blocks: list[Block], classifier: BlockClassifier) -> list[int]:
