@@ -56,9 +56,9 @@ def breadth_first(blocks: LinkBlocks, starts: DataFrame, by: Sequence[str] = (),
 def spread_first(blocks: LinkBlocks, priorities: DataFrame, two_way: bool = False) -> DataFrame:
     """For each ``(id, priority)``, the ``origin`` with the least priority among the ids that reach it.
 
-    An id whose origin has changed tells its out-links, and also the ids that have it as their origin. If all
-    links are ``two_way`` it tells its former origin as well. Whole regions then merge as soon as they touch,
-    and the number of passes grows only with the logarithm of the longest path.
+    An id whose origin has changed tells its out-links, and every id takes over the origin of its origin. If all
+    links are ``two_way``, a changed id tells its former origin as well. Whole regions then merge as soon as they
+    touch, and the number of passes grows only with the logarithm of the longest path.
     """
     start = priorities.selectExpr("id", "priority", "id AS origin", "CAST(NULL AS BIGINT) AS former")
     label = ["priority", "origin"]
@@ -71,7 +71,8 @@ def spread_first(blocks: LinkBlocks, priorities: DataFrame, two_way: bool = Fals
     state = LoopState(start, changes=F.count_if(changed))
     while changes := state.measured["changes"]:
         news, placed = state.rows.where(changed), by_size(changes)
-        followers = state.rows.selectExpr("id AS follower", "origin AS id").join(placed(news), "id")
+        led = state.rows.where(F.col("origin") != F.col("id"))
+        followers = led.selectExpr("id AS follower", "origin AS id").join(led, "id")
         offers = [blocks.send(news, placed).select("id", *label), followers.select("follower", *label)]
         if two_way:
             offers.append(news.where(F.col("former").isNotNull()).select("former", *label))
