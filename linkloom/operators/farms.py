@@ -1,4 +1,4 @@
-"""Link farms: obscure pages that exist to link to one page, and get their own links from one another."""
+"""Link farms: pages that get their links from one another, and pass their rank on to one page."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,49 +8,91 @@ from linkloom.operators.graph import LinkGraph
 from linkloom.operators.ordering import last_rows
 from linkloom.sources.scratch import LoopState, materialize
 
+MIN_LIFT = 2.0
+MIN_PULL = 0.33
+MIN_DENSITY = 0.5
 
-def link_farm_groups(graph: LinkGraph, max_in_degree: int = 6, min_supporters: int = 3) -> DataFrame:
+
+def link_farm_groups(graph: LinkGraph, min_supporters: int = 3) -> DataFrame:
     """One row per farm and member: ``boosted_page``, ``title``, ``role``, ``supporters`` and ``in_link_share``.
 
-    A page *supports* a target if it links to it, has between 1 and ``max_in_degree`` in-links, and gets at
-    least half of them from that target or its other supporters. A target is *boosted* if it has enough
-    supporters and they make up at least half of its in-links, which spares pages that are truly popular.
+    A page *supports* a target if it links to it and gets at least half of its in-links, however many, from that
+    target or its other supporters. A target is *boosted* if supporters make up at least half of its in-links, and
+    if the group works for it rather than for all members alike. That takes one of two shapes:
+
+    - As in a ring or a star, the target has ``MIN_LIFT`` times the in-links of a mean supporter, and supporters
+      pass it ``MIN_PULL`` of their rank. Rank counts thrice where the target links back, since it then circles.
+      The readers' favourite of a whole subject gets only a small part of its supporters' rank.
+    - The supporters have ``MIN_DENSITY`` of their possible links, and the target links back at most half as often.
+      In an honest dense cluster, it would give as much as the others do.
+
     A page that supports several boosted pages counts for the best supported one.
     """
-    pages = materialize(degrees(graph.pages.select("id"), graph.links, key="id").drop("out_degree"))
+    pages = materialize(degrees(graph.pages.select("id"), graph.links, key="id"))
 
     def farms_of(support: DataFrame) -> DataFrame:
+        supporters, answered = F.col("supporters"), F.col("is_answered").cast("int")
+        density = F.try_divide(F.col("inner_links"), supporters * (supporters - 1))
+        is_devoted = (F.col("in_degree") >= MIN_LIFT * F.col("mean_in_degree")) & (F.col("pull") >= MIN_PULL)
+        is_interlinked = (density >= MIN_DENSITY) & (F.col("answered") <= density / 2)
         return materialize(
             support.groupBy("boosted")
-            .agg(F.count("*").alias("supporters"))
+            .agg(
+                F.count("*").alias("supporters"),
+                F.sum(F.col("inside") - answered).alias("inner_links"),
+                F.avg(answered).alias("answered"),
+                F.avg("in_degree").alias("mean_in_degree"),
+                F.avg((1 + 2 * answered) / F.col("out_degree")).alias("pull"),
+            )
             .join(pages.withColumnRenamed("id", "boosted"), "boosted")
-            .select("boosted", "supporters", (F.col("supporters") / F.col("in_degree")).alias("in_link_share"))
-            .where((F.col("supporters") >= min_supporters) & (F.col("in_link_share") >= 0.5))
+            .withColumn("in_link_share", supporters / F.col("in_degree"))
+            .where((supporters >= min_supporters) & (F.col("in_link_share") >= 0.5) & (is_devoted | is_interlinked))
+            .select("boosted", "supporters", "in_link_share")
         )
 
-    support = _support(graph.links, pages.where(F.col("in_degree").between(1, max_in_degree)))
+    support = materialize(_support(_inside_links(graph.links, pages)).drop("in_degree").join(pages, "id"))
     claims = support.join(farms_of(support), "boosted")
-    chosen = materialize(last_rows(claims, ["supporters", "boosted"], by=["id"]).select("boosted", "id"))
+    chosen = materialize(last_rows(claims, ["supporters", "boosted"], by=["id"]).select(support.columns))
     farms = farms_of(chosen)
-    members = chosen.withColumn("role", F.lit("supporter")).union(farms.select("boosted", "boosted", F.lit("boosted")))
+    supporters = chosen.select("boosted", "id", F.lit("supporter").alias("role"))
+    members = supporters.union(farms.select("boosted", "boosted", F.lit("boosted")))
     return graph.with_titles(members.join(farms, "boosted"), boosted_page="boosted", title="id")
 
 
-def _support(links: DataFrame, obscure: DataFrame) -> DataFrame:
-    """``(id, boosted)``: the links of obscure pages that remain once all that are no support are struck off."""
-    feeders = materialize(links.selectExpr("src AS feeder", "dst AS id").join(obscure, "id"))
-    candidates = links.selectExpr("src AS id", "dst AS boosted").join(obscure, "id", "left_semi")
-    support, were_left = LoopState(candidates, left=F.count("*")), 0
-    while support.measured["left"] not in (0, were_left):
-        were_left = support.measured["left"]
-        fellows = support.rows.selectExpr("id AS feeder", "boosted", "true AS is_fellow")
-        support.advance(
-            support.rows.join(feeders, "id")
-            .join(fellows, ["feeder", "boosted"], "left")
-            .where(F.col("is_fellow") | (F.col("feeder") == F.col("boosted")))
-            .groupBy("id", "boosted", "in_degree")
-            .count()
-            .where(2 * F.col("count") >= F.col("in_degree"))
-            .select("id", "boosted")
-        )
-    return support.rows
+def _inside_links(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """``(feeder, id, in_degree, boosted)``: the links into a page from each of its targets or from a fellow linker.
+
+    Of a link's two ends, the targets of that with fewer are looked up among the other's, so a long list is never
+    copied to its links.
+    """
+    is_shorter = F.col("out_degree") <= F.col("feeder_degree")
+    ends = {
+        "shorter": F.when(is_shorter, F.col("id")).otherwise(F.col("feeder")),
+        "longer": F.when(is_shorter, F.col("feeder")).otherwise(F.col("id")),
+    }
+    targets = links.select("src", "dst").union(pages.select("id", "id"))
+    return (
+        links.selectExpr("src AS feeder", "dst AS id")
+        .join(pages.selectExpr("id AS feeder", "out_degree AS feeder_degree"), "feeder")
+        .join(pages, "id")
+        .withColumns(ends)
+        .join(targets.toDF("shorter", "boosted"), "shorter")
+        .where(F.col("boosted") != F.col("id"))
+        .join(targets.toDF("longer", "boosted"), ["longer", "boosted"], "left_semi")
+        .select("feeder", "id", "in_degree", "boosted")
+    )
+
+
+def _support(inside_links: DataFrame) -> DataFrame:
+    """``(id, boosted, in_degree, inside, is_answered)`` once all pages that are no support are struck off."""
+    counts = [F.count("*").alias("inside"), F.bool_or(F.col("feeder") == F.col("boosted")).alias("is_answered")]
+    state = LoopState(inside_links, left=F.count("*"))
+    while True:
+        were_left = state.measured["left"]
+        counted = state.rows.groupBy("id", "boosted", "in_degree").agg(*counts)
+        support = materialize(counted.where(2 * F.col("inside") >= F.col("in_degree")))
+        members = support.selectExpr("explode(array(id, boosted)) AS feeder", "boosted").distinct()
+        held = state.rows.join(support, ["id", "boosted"], "left_semi")
+        state.advance(held.join(members, ["feeder", "boosted"], "left_semi"))
+        if state.measured["left"] == were_left:
+            return support
