@@ -1,5 +1,7 @@
 """Categories: pages join one by linking to it, and categories nest the same way, cycles included."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from linkloom.operators.components import links_between_groups, strong_groups
 from linkloom.operators.graph import LinkGraph, clean_links
 from linkloom.operators.ordering import top_rows
 from linkloom.operators.traversal import breadth_first
-from linkloom.sources.scratch import materialize
+from linkloom.sources.scratch import materialize, materialize_counting
+
+_AMOUNTS = ("size", "pages", "total_rank")
 
 
 def category_leaders(pages: DataFrame, links: DataFrame, saved: DataFrame, per_category: int = 5) -> DataFrame:
@@ -35,38 +39,33 @@ def category_leaders(pages: DataFrame, links: DataFrame, saved: DataFrame, per_c
 def category_rollup(titles: DataFrame, links: DataFrame, saved: DataFrame) -> DataFrame:
     """For each category the subcategories, pages and saved rank below it at any depth, each counted once.
 
-    Two reductions keep the ancestor pairs few. Categories on a common cycle have the same things below
-    them and become one group. Pages in the same set of groups have the same ancestors and become one row.
+    Categories on a common cycle have the same things below them and become one node. So do pages in the same set
+    of such nodes. Where a node has a single parent, nothing below it can arrive twice, and its sums are simply
+    added up the tree. Only a *fork*, a node with several parents, is paired with its distinct ancestors.
     """
     graph = LinkGraph.build(titles, links.where(is_category(F.col("dst"))))
     categories = graph.pages.where(is_category(F.col("title")))
     nesting = materialize(graph.links.join(categories.select(F.col("id").alias("src")), "src", "left_semi"))
     groups = strong_groups(categories, nesting)
     sizes = materialize(groups.groupBy("group").agg(F.count("*").alias("size")))
-    upward = LinkBlocks.from_links(materialize(links_between_groups(nesting, groups)))
-    ancestors = breadth_first(upward, sizes.select("group", F.col("group").alias("id")), ["group"]).rows
-    ancestors = ancestors.select("group", F.col("id").alias("ancestor"))
-
-    categories_below = ancestors.join(sizes, "group").select("ancestor", "size")
-    pages_below = (
-        _page_classes(graph, groups, saved)
-        .join(ancestors, "group")
-        .select("ancestor", "id", "pages", "total_rank")
-        .distinct()
-    )
-    below = materialize(
-        categories_below.unionByName(pages_below, allowMissingColumns=True)
-        .groupBy(F.col("ancestor").alias("group"))
-        .agg(
-            (F.sum("size") - 1).alias("subcategories"),
-            F.coalesce(F.sum("pages"), F.lit(0)).alias("pages"),
-            F.coalesce(F.sum("total_rank"), F.lit(0.0)).alias("total_rank"),
-        )
-        .join(sizes, "group")
+    classes, memberships = _page_classes(graph, groups, saved)
+    upward = materialize(links_between_groups(nesting, groups).select("src", "dst").union(memberships))
+    only_parents = upward.groupBy("src").agg(F.min("dst").alias("dst"), F.count("*").alias("parents"))
+    jumps = _jumps(only_parents.where(F.col("parents") == 1).drop("parents"))
+
+    totals = sizes.withColumnRenamed("group", "src").unionByName(classes, allowMissingColumns=True)
+    for jump in jumps:
+        totals = _passed_up(totals, jump)
+    forks = materialize(upward.join(jumps[0], "src", "left_anti"))
+    below = _passed_up(totals, _ancestors(forks, reduce(DataFrame.unionByName, jumps, forks))).select(
+        F.col("src").alias("group"),
+        (F.col("size") - 1).alias("subcategories"),
+        F.zeroifnull("pages").alias("pages"),
+        F.zeroifnull("total_rank").alias("total_rank"),
     )
     return (
         categories.join(groups, "id")
-        .join(below, "group")
+        .join(materialize(below.join(sizes, "group")), "group")
         .select(
             F.col("title").alias("category"),
             "subcategories",
@@ -77,8 +76,32 @@ def category_rollup(titles: DataFrame, links: DataFrame, saved: DataFrame) -> Da
     )
 
 
-def _page_classes(graph: LinkGraph, groups: DataFrame, saved: DataFrame) -> DataFrame:
-    """``(id, group, pages, total_rank)``: the groups of one page for each distinct set of groups."""
+def _jumps(parents: DataFrame) -> list[DataFrame]:
+    """``(src, dst)`` tables that lead 1, 2, 4, ... single parents up. The last is empty."""
+    jump, found = materialize_counting(parents)
+    jumps = [jump]
+    while found:
+        twice = jump.toDF("src", "via").join(jump.toDF("via", "dst"), "via")
+        jump, found = materialize_counting(twice.select("src", "dst"))
+        jumps.append(jump)
+    return jumps
+
+
+def _passed_up(totals: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the amounts of each link's ``src`` to those of its ``dst``."""
+    passed = links.join(totals, "src").select(F.col("dst").alias("src"), *_AMOUNTS)
+    return materialize(totals.unionByName(passed).groupBy("src").agg(*(F.sum(name).alias(name) for name in _AMOUNTS)))
+
+
+def _ancestors(forks: DataFrame, ways_up: DataFrame) -> DataFrame:
+    """The distinct ``(src, dst)`` of each fork and ancestor. With jumps among the ways, long paths take few passes."""
+    parents = forks.select(F.col("dst").alias("parent"), F.col("dst").alias("id")).distinct()
+    above = breadth_first(LinkBlocks.from_links(ways_up), parents, ["parent"]).rows
+    return forks.toDF("src", "parent").join(above, "parent").select("src", F.col("id").alias("dst")).distinct()
+
+
+def _page_classes(graph: LinkGraph, groups: DataFrame, saved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One page for each distinct set of groups: its ``(src, pages, total_rank)``, and its links to the groups."""
     ordinary = graph.pages.where(~is_category(F.col("title"))).join(saved, "title", "left")
     memberships = materialize(
         graph.links.join(groups.withColumnRenamed("id", "dst"), "dst")
@@ -92,4 +115,5 @@ def _page_classes(graph: LinkGraph, groups: DataFrame, saved: DataFrame) -> Data
         .groupBy("fingerprint")
         .agg(F.min("id").alias("id"), F.count("*").alias("pages"), F.sum("scaled_rank").alias("total_rank"))
     )
-    return memberships.join(materialize(classes.drop("fingerprint")), "id")
+    classes = materialize(classes.drop("fingerprint"))
+    return classes.withColumnRenamed("id", "src"), memberships.join(classes, "id", "left_semi")

@@ -1,14 +1,19 @@
 """How tightly pages are knit together. Direction is ignored here, and a mutual link counts once."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.blocks import LinkBlocks
+from linkloom.operators.blocks import BLOCK_SIZE, LinkBlocks
+from linkloom.operators.contraction import without_trees
 from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
 from linkloom.operators.placement import by_size, shuffled
 from linkloom.sources.scratch import LoopState, materialize
 
 VOTES_PER_PLAN = 5
+# Settled pages are written apart once they are this share of those in the loop.
+SETTLED_SHARE = 0.2
 
 
 def triangle_clustering(graph: LinkGraph) -> DataFrame:
@@ -46,17 +51,19 @@ def triangle_clustering(graph: LinkGraph) -> DataFrame:
     )
 
 
-def core_numbers(graph: LinkGraph) -> DataFrame:
+def core_numbers(graph: LinkGraph, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The graph's pages with their ``neighbours`` and exact ``core_number``.
 
-    Starting from the degrees, each page lowers its bound to the h-index of its neighbours' bounds until
-    none changes (Montresor, De Pellegrini and Miorandi, 2013). A page remembers its neighbours as a tally
-    per bound, of which there are at most 2 sqrt(E), so a pass sends only the bounds that have changed.
+    Pages in trees have the number 1 and are cut off first. Starting from the degrees in what remains, each page
+    lowers its bound to the h-index of its neighbours' bounds until none changes (Montresor, De Pellegrini and
+    Miorandi, 2013). A page remembers its neighbours as a tally per bound, of which there are at most 2 sqrt(E), so
+    a pass sends only the bounds that have changed.
 
-    No later change can go below the lowest bound that a pass has set. Pages and tally entries at or below
-    that floor are settled, which leaves little to carry through the many passes near the densest cores.
+    No later change can go below the lowest bound that a pass has set. Pages and tally entries at or below that
+    floor are settled. They leave the loop, which leaves little to carry through the passes near the densest cores.
     """
-    blocks = graph.neighbour_blocks()
+    pairs = materialize(neighbour_pairs(graph.links).select("src", "dst"))
+    blocks = LinkBlocks.from_links(both_ways(without_trees(pairs)), longest=graph.size, block_size=block_size)
     degree = F.sum(F.size("targets"))
     start = blocks.rows.groupBy("id").agg(
         degree.alias("neighbours"),
@@ -73,15 +80,22 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
     retallied = {"tally": F.when(touched, pruned).when(bound > floor, F.col("tally"))}
     lowered = {"bound": F.when(touched, _h_index(F.col("tally"), floor)).otherwise(bound), "previous": bound}
 
-    state = LoopState(start, changes=F.count_if(changed), floor=F.min(F.when(changed, bound)))
+    is_settled, settled = F.col("tally").isNull(), []
+    sizes = {"changes": F.count_if(changed), "settled": F.count_if(is_settled), "pages": F.count("*")}
+    state = LoopState(start, floor=F.min(F.when(changed, bound)), **sizes)
     while changes := state.measured["changes"]:
-        news = state.rows.where(changed).select("id", "bound", "previous")
+        news, pages = state.rows.where(changed).select("id", "bound", "previous"), state.rows
+        if state.measured["settled"] >= state.measured["pages"] * SETTLED_SHARE:
+            settled.append(materialize(pages.where(is_settled).select("id", "bound")))
+            pages = pages.where(~is_settled)
         arrived = _by_receiver(blocks.send(news, by_size(changes)), blocks).select("id", entries)
         moves = arrived.groupBy("id", "level").agg(F.sum("pages").alias("pages")).groupBy("id").agg(as_map)
-        pages = state.rows.withColumn("floor", F.lit(state.measured["floor"])).join(shuffled(moves), "id", "left")
+        pages = pages.withColumn("floor", F.lit(state.measured["floor"])).join(shuffled(moves), "id", "left")
         state.advance(pages.withColumns(retallied).withColumns(lowered).drop("moves", "floor"))
-    cores = state.rows.select("id", "neighbours", bound.cast("int").alias("core_number"))
-    return graph.pages.join(cores, "id", "left").fillna(0, ["neighbours", "core_number"])
+    cores = reduce(DataFrame.union, settled, state.rows.select("id", "bound"))
+    linked = _neighbour_counts(pairs).join(cores, "id", "left")
+    numbers = linked.select("id", "neighbours", F.coalesce(bound, F.lit(1)).cast("int").alias("core_number"))
+    return graph.pages.join(numbers, "id", "left").fillna(0, ["neighbours", "core_number"])
 
 
 def link_communities(graph: LinkGraph, votes: int = 10) -> DataFrame:

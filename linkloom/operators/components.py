@@ -1,20 +1,16 @@
 """Which pages are connected: islands, strong components, the bow tie and rank traps."""
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.blocks import LinkBlocks
+from linkloom.operators.contraction import bypass_thin_pages
 from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
 from linkloom.operators.layers import BACKWARD, EITHER_WAY, FORWARD, directed_layers, in_layer, layer_of, page_of
 from linkloom.operators.rank import pagerank
-from linkloom.operators.small_pieces import strong_components_of_pieces
 from linkloom.operators.traversal import breadth_first, spread_first
-from linkloom.sources.scratch import materialize, materialize_measuring
+from linkloom.sources.scratch import GrowingTable, LoopState, materialize, materialize_measuring
 
-SMALL_PIECE_LINKS = 100_000
 _FIRST_PRIORITY = -(2**63)
 
 
@@ -24,35 +20,33 @@ def weak_components(graph: LinkGraph) -> DataFrame:
     return _named(graph, spread_first(graph.neighbour_blocks(), priorities, two_way=True).toDF("id", "group"))
 
 
-def strong_groups(pages: DataFrame, links: DataFrame, small_piece_links: int = SMALL_PIECE_LINKS) -> DataFrame:
+def strong_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
     """``(id, group)`` for every page, stored. Pages that reach each other share a member's id as group.
 
-    A pass finds for every page the first page that reaches it and the first that it reaches. If these are
-    the same, that page's component is complete. The others fall into pieces that agree on both, and no
-    component spans two pieces. Pieces of a checked, small size are finished within single tasks; the rest
-    go into the next pass. The best connected page always goes first: it is likely in the giant component.
+    Thin pages are bypassed for as long as there are any, which dissolves chains and trees in a logarithmic number
+    of passes. A search then finds for every page the first page that reaches it and the first that it reaches. If
+    these are the same, that page's component is complete. The others fall into pieces that agree on both, and as
+    no component spans two pieces, only the links within them stay. The best connected page always goes first: it
+    is likely in the giant component. At the end the bypassed pages return, the last first.
     """
-    found, links = [], links.select("src", "dst")
-    for attempt in count():
-        pieces = _reach_both_ways(links, attempt)
+    remaining, found, bypassed = LoopState(links.select("src", "dst"), links=F.count("*")), GrowingTable(), []
+    found.add(pages.selectExpr("id", "id AS group").limit(0))
+    while size := remaining.measured["links"]:
+        if (removed := bypass_thin_pages(remaining, seed=len(bypassed))) is not None:
+            bypassed.append(removed)
+            continue
+        pieces = _reach_both_ways(remaining.rows, seed=size)
         complete = F.col("piece.upstream") == F.col("piece.downstream")
-        found.append(pieces.where(complete).select("id", F.col("piece.upstream").alias("group")))
+        found.add(pieces.where(complete).select("id", F.col("piece.upstream").alias("group")))
         unfinished = pieces.where(~complete)
-        inner = materialize(
-            links.join(unfinished.toDF("src", "piece"), "src").join(unfinished.toDF("dst", "piece"), ["dst", "piece"])
-        )
-        sizes, measured = materialize_measuring(
-            inner.groupBy("piece").agg(F.count("*").alias("size")), largest=F.max("size")
-        )
-        if measured["largest"] is None:
-            break
-        sized, is_small = inner.join(sizes, "piece"), F.col("size") <= small_piece_links
-        found.append(strong_components_of_pieces(sized.where(is_small)))
-        if measured["largest"] <= small_piece_links:
-            break
-        links = materialize(sized.where(~is_small).select("src", "dst"))
-    grouped = pages.select("id").join(reduce(DataFrame.unionByName, found), "id", "left")
-    return materialize(grouped.select("id", F.coalesce("group", "id").alias("group")))
+        inner = remaining.rows.join(unfinished.toDF("src", "piece"), "src")
+        remaining.advance(inner.join(unfinished.toDF("dst", "piece"), ["dst", "piece"]).select("src", "dst"))
+    for removed in reversed(bypassed):
+        # A page belongs to the component that it both comes from and leads to.
+        neighbours = _with_groups(removed, "other", found.rows).groupBy("id", "group")
+        between = neighbours.agg((F.bool_or("outward") & ~F.bool_and("outward")).alias("is_between"))
+        found.add(between.where("is_between").drop("is_between"))
+    return materialize(_with_groups(pages.select("id"), "id", found.rows))
 
 
 def strong_components(graph: LinkGraph) -> DataFrame:
@@ -105,7 +99,12 @@ def rank_traps(graph: LinkGraph) -> DataFrame:
     return graph.with_titles(traps, trap="first")
 
 
-def _reach_both_ways(links: DataFrame, attempt: int) -> DataFrame:
+def _with_groups(rows: DataFrame, page: str, groups: DataFrame) -> DataFrame:
+    """Add the ``group`` of the id in column ``page``. A page that ``groups`` lack is a group of its own."""
+    return rows.join(groups.toDF(page, "group"), page, "left").withColumn("group", F.coalesce("group", page))
+
+
+def _reach_both_ways(links: DataFrame, seed: int) -> DataFrame:
     """``(id, piece)`` for the linked pages: the first page ``upstream`` and the first ``downstream``."""
     is_source = F.col("end") == 0
     linked, measured = materialize_measuring(
@@ -118,7 +117,7 @@ def _reach_both_ways(links: DataFrame, attempt: int) -> DataFrame:
     is_pivot = F.col("page") == F.lit(measured["pivot"]).cast("long")
     priorities = linked.select(
         F.explode(F.array(in_layer("page", FORWARD), in_layer("page", BACKWARD))).alias("id"),
-        F.when(is_pivot, _FIRST_PRIORITY).otherwise(F.xxhash64(F.lit(attempt), "page")).alias("priority"),
+        F.when(is_pivot, _FIRST_PRIORITY).otherwise(F.xxhash64(F.lit(seed), "page")).alias("priority"),
     )
     piece = F.struct(
         F.max(F.when(layer_of("id") == FORWARD, page_of("origin"))).alias("upstream"),
