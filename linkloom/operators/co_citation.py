@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.degrees import degrees
 from linkloom.operators.graph import LinkGraph, both_ways
-from linkloom.operators.ordering import top_rows
-from linkloom.operators.overlaps import equal_sets, meet_on
+from linkloom.operators.ordering import number_rows, top_rows, with_position
+from linkloom.operators.overlaps import count_shared, equal_sets, meet_across
 from linkloom.operators.placement import spread_out
 from linkloom.sources.scratch import materialize, materialize_measuring
 
@@ -18,7 +18,7 @@ def co_cited_pages(graph: LinkGraph, per_page: int = 5, long_list: int = LONG_LI
     """For each page, the partners whose in-links are most like its own, by Jaccard ``score``.
 
     Partners share at least two linking pages, and the result is exact. A page of up to ``long_list`` links adds
-    a bounded number of counts per link. Longer lists count in full too, but between classes of their targets.
+    a bounded number of counts per link. Longer lists count in full too, but only for pairs that can make the cut.
     """
     pages, measured = materialize_measuring(
         degrees(graph.pages.select("id"), graph.links, key="id"), longest=F.max("out_degree")
@@ -67,55 +67,66 @@ def _co_citations(links: DataFrame) -> DataFrame:
 def _add_long_lists(short_counts: DataFrame, long_links: DataFrame, pages: DataFrame, per_page: int) -> DataFrame:
     """``(a, b, shared)`` over all lists, for every ``b`` that can be among the best partners of ``a``.
 
-    Pages that stand on the same long lists form a class, and overlaps are counted between classes. Of the
-    pages that share a given number of long lists with ``a``, those with the fewest in-links score best. So
-    apart from them, only pages that also share a short list with ``a`` can be among its best.
+    Pages that stand on the same long lists form a class. Of a class, only its *leaders*, the pages with the fewest
+    in-links, can be the best partners of a page with which they share no short list. Each page first gets a floor
+    for its score from its partners on short lists and from leaders with a similar signature, a bit per long list.
+    It then meets only the leaders on its shortest lists, as many as a partner above the floor could not all miss,
+    and a pair is dropped on the spot unless their signatures allow such a score.
     """
-    sets = long_links.select(F.col("dst").alias("owner"), F.col("src").alias("member"), "out_degree")
+    lists, _ = number_rows(long_links.select("out_degree", "src").distinct())
+    sets = materialize(long_links.join(lists, "src").selectExpr("dst AS owner", "id AS member"))
     classes = equal_sets(sets)
-    class_of = classes.select("owner", "model")
-    classed = materialize(
-        short_counts.join(class_of.toDF("a", "class_a"), "a", "left").join(class_of.toDF("b", "class_b"), "b", "left")
-    )
-    overlaps = _class_overlaps(sets, classes, classed.dropna()).toDF("class_a", "class_b", "long_shared")
-    with_short = classed.join(overlaps, ["class_a", "class_b"], "left").select(
-        "a", "b", (F.col("shared") + F.coalesce("long_shared", F.lit(0))).alias("shared")
+    models = classes.where(F.col("owner") == F.col("model"))
+    entries = materialize(with_position(sets.join(models, "owner", "left_semi"), ["member"], by=["owner"]))
+    signatures = entries.groupBy("owner").agg(F.expr("bit_or(shiftleft(1L, int(member % 64)))"))
+    members = materialize(
+        classes.withColumnRenamed("owner", "id")
+        .join(pages.select("id", "in_degree"), "id")
+        .join(materialize(signatures.toDF("model", "signature")), "model")
     )
 
-    least_linked = ["in_degree", "b"]
-    members = class_of.toDF("b", "class_b").join(pages.select(F.col("id").alias("b"), "in_degree"), "b")
-    leaders = top_rows(members, per_page + 1, least_linked, by=["class_b"])
-    offers = overlaps.where(F.col("long_shared") >= MIN_CO_CITATIONS).join(leaders, "class_b")
-    best_offers = materialize(top_rows(offers, per_page + 1, least_linked, by=["class_a", "long_shared"]))
-    long_only = class_of.toDF("a", "class_a").join(best_offers, "class_a").where(F.col("a") != F.col("b"))
-    best_with_short = _best_partners(_mirrored(with_short), pages, per_page).select("a", "b", "shared")
-    finalists = best_with_short.union(long_only.select("a", "b", "long_shared"))
-    return finalists.groupBy("a", "b").agg(F.max("shared").alias("shared"))
+    def best_of(pairs: DataFrame) -> DataFrame:
+        return _best_partners(_with_long_counts(pairs, classes, entries.drop("position")), pages, per_page)
 
+    seekers = members.where(F.col("size") >= MIN_CO_CITATIONS)
+    leaders = top_rows(seekers, per_page + 1, ["in_degree", "id"], by=["model"]).drop("position")
+    leaders = materialize(with_position(leaders, ["signature", "model", "in_degree", "id"]))
+    first = _mirrored(short_counts).union(_nearby_leaders(seekers, leaders, 2 * per_page))
+    known = materialize(best_of(first.groupBy("a", "b").agg(F.max("shared").alias("shared"))))
+    floors = known.where(F.col("position") == per_page).selectExpr("a AS id", "score AS floor", "b AS last")
+    others = best_of(_rivals(seekers.join(floors, "id", "left").fillna(0, ["floor"]), leaders, entries))
+    return known.unionByName(others).groupBy("a", "b").agg(F.max("shared").alias("shared"))
 
-def _class_overlaps(sets: DataFrame, classes: DataFrame, asked: DataFrame) -> DataFrame:
-    """The shared long lists, in both directions, of the ``asked`` classes and of all that share two or more.
 
-    Each class's longest list is left out when classes are brought together, so a list of all pages pairs none
-    of them. That hides at most one list from a pair, the shorter of their two longest, which is looked up.
-    """
-    models = classes.where(F.col("owner") == F.col("model")).select("owner", "size")
-    entries = materialize(sets.join(models, "owner").select("owner", F.struct("out_degree", "member").alias("list")))
-    longest = materialize(entries.groupBy("owner").agg(F.max("list").alias("list")))
-    asked_pairs = asked.select(F.least("class_a", "class_b"), F.greatest("class_a", "class_b"), F.lit(0))
-    holder = F.when(F.col("longest_a") < F.col("longest_b"), F.col("b")).otherwise(F.col("a"))
-    between_classes = (
-        meet_on(entries.join(longest, ["owner", "list"], "left_anti"), "list")
-        .selectExpr("a.owner AS a", "b.owner AS b", "1 AS met")
-        .union(asked_pairs)
-        .where("a < b")
-        .groupBy("a", "b")
-        .agg(F.sum("met").alias("met"))
-        .join(longest.toDF("a", "longest_a"), "a")
-        .join(longest.toDF("b", "longest_b"), "b")
-        .withColumns({"owner": holder, "list": F.least("longest_a", "longest_b")})
-        .join(entries.withColumn("hidden", F.lit(1)), ["owner", "list"], "left")
-        .select("a", "b", (F.col("met") + F.zeroifnull("hidden")).alias("shared"))
+def _with_long_counts(pairs: DataFrame, classes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add to ``shared`` the long lists that both pages stand on. They are counted once per pair of classes."""
+    class_of, both = classes.select("owner", "model"), ["class_a", "class_b"]
+    classed = materialize(
+        pairs.join(class_of.toDF("a", "class_a"), "a", "left").join(class_of.toDF("b", "class_b"), "b", "left")
     )
-    within_classes = models.select("owner", "owner", "size")
-    return materialize(_mirrored(between_classes).union(within_classes))
+    overlaps = count_shared(classed.select(both).dropna().distinct().toDF("a", "b"), entries, classes)
+    counted = classed.join(materialize(overlaps.drop("either").toDF(*both, "long_shared")), both, "left")
+    return counted.select("a", "b", (F.col("shared") + F.zeroifnull("long_shared")).alias("shared"))
+
+
+def _nearby_leaders(seekers: DataFrame, leaders: DataFrame, reach: int) -> DataFrame:
+    """``(a, b, 0)`` for each page and the leaders within ``reach`` positions of its class's first."""
+    firsts = materialize(leaders.groupBy("model").agg(F.min("position").alias("first")))
+    around = F.explode(F.sequence(F.col("first") - reach, F.col("first") + reach))
+    wanted = seekers.join(firsts, "model").select(F.col("id").alias("a"), around.alias("position"))
+    return wanted.join(leaders, "position").where("a <> id").selectExpr("a", "id AS b", "0L AS shared")
+
+
+def _rivals(seekers: DataFrame, leaders: DataFrame, entries: DataFrame) -> DataFrame:
+    """``(a, b, 0)`` for the leaders that might, by long lists alone, beat the ``last`` partner and its ``floor``."""
+    entries = entries.selectExpr("owner AS model", "member", "position AS place")
+    needed = F.greatest(F.ceil(F.col("floor") * F.col("in_degree") * (1 - 1e-12)), F.lit(MIN_CO_CITATIONS))
+    traits = ["member", "id", "size", "in_degree", "signature"]
+    probes = seekers.join(entries, "model").where(F.col("place") <= F.col("size") - needed + 1)
+    probes, offers = probes.select(*traits, "floor", "last"), leaders.join(entries, "model").select(traits)
+    most = F.expr("least(a.size, b.size, (a.size + b.size - bit_count(a.signature ^ b.signature)) div 2)")
+    ceiling = most / (F.col("a.in_degree") + F.col("b.in_degree") - most)
+    wins = (ceiling > F.col("a.floor")) | ((ceiling == F.col("a.floor")) & (F.col("b.id") < F.col("a.last")))
+    met = meet_across(materialize(probes), materialize(offers), "member")
+    met = met.where((most >= MIN_CO_CITATIONS) & wins & (F.col("a.id") != F.col("b.id")))
+    return met.selectExpr("a.id AS a", "b.id AS b", "0L AS shared").distinct()

@@ -23,22 +23,27 @@ def meet_on(rows: DataFrame, key: str, is_probed: Column | bool = True, tile: in
     Callers pass only keys that prefix filtering could not rule out, or groups whose pairs are the result.
     A large group is cut into tiles of about ``tile`` by ``tile`` rows, which meet in different tasks.
     """
-    rows, is_probed = materialize(rows), F.lit(is_probed)
-    crowds = rows.groupBy(key).agg(F.count_if(is_probed).alias("rows_a"), F.count("*").alias("rows_b"))
-    crowded = rows.join(materialize(crowds.where("rows_a > 0 AND rows_b > 1")), key)
+    rows = materialize(rows)
+    return meet_across(rows.where(F.lit(is_probed)), rows, key, tile).where("a < b")
+
+
+def meet_across(left: DataFrame, right: DataFrame, key: str, tile: int = TILE) -> DataFrame:
+    """Structs ``a`` and ``b`` for every row of ``left`` and row of ``right`` with the same ``key``, tile by tile."""
+    sides = left.select(key, F.lit(True).alias("is_a")).union(right.select(key, F.lit(False)))
+    crowds = sides.groupBy(key).agg(F.count_if("is_a").alias("rows_a"), F.count_if(~F.col("is_a")).alias("rows_b"))
+    crowds = materialize(crowds.where("rows_a > 0 AND rows_b > 0"))
 
     def side(members: DataFrame, name: str, other: str) -> DataFrame:
         own_tiles, other_tiles = (F.ceil(F.col(f"rows_{which}") / tile) for which in (name, other))
-        return members.select(
+        return members.join(crowds, key).select(
             key,
-            F.struct(*rows.columns).alias(name),
-            F.pmod(F.xxhash64(*rows.columns), own_tiles).alias(f"tile_{name}"),
+            F.struct(*members.columns).alias(name),
+            F.pmod(F.xxhash64(*members.columns), own_tiles).alias(f"tile_{name}"),
             F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"tile_{other}"),
         )
 
     cell = [key, "tile_a", "tile_b"]
-    probed, probing = side(crowded.where(is_probed), "a", "b"), side(crowded, "b", "a")
-    return spread_out(probing, *cell).join(shuffled(probed), cell).where("a < b").select("a", "b")
+    return spread_out(side(right, "b", "a"), *cell).join(shuffled(side(left, "a", "b")), cell).select("a", "b")
 
 
 def count_shared(pairs: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -1,23 +1,22 @@
 """The paths that only large or lopsided graphs take, forced on small ones and checked by brute force."""
 
 import random
-from itertools import accumulate, combinations, pairwise
+from itertools import accumulate, combinations, pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.operators import cohesion, components, rank, similarity, traversal, walks
-from linkloom.operators.betweenness import approx_betweenness
+from linkloom.operators import betweenness, categories, cohesion, components, rank, similarity, traversal, walks
 from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.co_citation import co_cited_pages
 from linkloom.operators.farms import link_farm_groups
-from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
 from linkloom.operators.indexes import backlink_index
 from linkloom.operators.ordering import number_rows, with_running_totals
 from linkloom.operators.overlaps import meet_on
 from linkloom.operators.redirects import resolve_redirects
+from linkloom.sources import scratch
 from linkloom.sources.scratch import LoopState
-from tests.brute_force import Graph
+from tests.brute_force import Graph, distances
 from tests.builders import ends_of, frame, link_graph, rows
 
 
@@ -79,24 +78,71 @@ def test_walkers_leave_a_wide_page_evenly_on_average(scattered):
     assert arrived == pytest.approx([3000 * 0.3 / 12] * 12, rel=0.3)
 
 
-def test_core_numbers_with_wide_pages(spark, monkeypatch):
-    def narrow_blocks(graph):
-        return LinkBlocks.from_links(both_ways(neighbour_pairs(graph.links)), block_size=8)
-
-    monkeypatch.setattr(LinkGraph, "neighbour_blocks", narrow_blocks)
+def test_core_numbers_with_wide_pages(spark):
     links = with_hub_and_list(random_links(2, 30, 50))
-    assert rows(cohesion.core_numbers(link_graph(spark, links)).drop("id")) == truth(links).core_numbers()
+    found = cohesion.core_numbers(link_graph(spark, links), block_size=8)
+    assert rows(found.drop("id")) == truth(links).core_numbers()
+
+
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """An entry for every pass that a loop makes."""
+    made, advance = [], LoopState.advance
+    monkeypatch.setattr(LoopState, "advance", lambda *arguments: made.append(advance(*arguments)))
+    return made
+
+
+@pytest.fixture
+def stored(monkeypatch) -> list:
+    """Every scratch table that is written."""
+    tables, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda *arguments: tables.append(store(*arguments)) or tables[-1])
+    return tables
 
 
-def test_a_long_chain_becomes_one_island_in_few_passes(spark, monkeypatch):
-    passes, advance = [], LoopState.advance
-    monkeypatch.setattr(LoopState, "advance", lambda *arguments: passes.append(advance(*arguments)))
-    chain = [f"P{page}" for page in range(1000)]
-    islands = components.weak_components(link_graph(spark, list(pairwise(chain))))
+def chain(name: str, length: int = 1000) -> list[tuple[str, str]]:
+    return list(pairwise(f"{name}{page}" for page in range(length)))
+
+
+def test_a_long_chain_becomes_one_island_in_few_passes(spark, passes):
+    islands = components.weak_components(link_graph(spark, chain("P")))
     assert rows(islands.select("component", "pages").distinct()) == [("P0", 1000)]
     assert len(passes) < 40
 
 
+def test_the_unluckiest_of_many_chains_takes_few_passes_too(spark, passes):
+    islands = components.weak_components(link_graph(spark, [link for name in "ABCDEFGHIJKL" for link in chain(name)]))
+    assert rows(islands.select("pages").distinct()) == [(1000,)]
+    assert len(passes) < 40
+
+
+def test_strong_components_of_a_long_chain_ring_and_series_take_few_passes(spark, passes):
+    links = [*chain("Chain"), ("Chain999", "Ring0"), *chain("Ring"), ("Ring999", "Ring0"), ("Ring5", "Series5")]
+    links += [link for pair in chain("Series") for link in permutations(pair)]
+    assert rows(components.strong_components(link_graph(spark, links))) == truth(links).component_rows(strong=True)
+    assert len(passes) < 40
+
+
+def test_core_numbers_of_long_chains_take_few_passes(spark, passes):
+    links = [*chain("Loose"), *chain("Tail"), ("Tail0", "A"), *combinations("ABCD", 2), ("Tail900", "Twig")]
+    links += [*chain("Bridge"), ("Bridge0", "A"), ("Bridge999", "B")]
+    assert rows(cohesion.core_numbers(link_graph(spark, links)).drop("id")) == truth(links).core_numbers()
+    assert len(passes) < 40
+
+
+def test_a_deep_category_tree_is_rolled_up_in_few_passes(spark, passes, stored):
+    links = [*chain("Category:"), ("Category:3", "Category:700"), ("A", "Category:0"), ("A", "Category:9")]
+    links += [("B", "Category:500")]
+    titles, table = frame(spark, zip(ends_of(links)), "title string"), frame(spark, links, "src string, dst string")
+    found = categories.category_rollup(titles, table, frame(spark, [("A", 1.5)], "title string, scaled_rank double"))
+    into = truth(links).into
+    below = {title: set(distances(title, into)) for title in sorted(into) if title.startswith("Category:")}
+    assert rows(found) == [
+        (title, len(under - {"A", "B"}) - 1, len(under & {"A", "B"}), 1.5, False) for title, under in below.items()
+    ]
+    assert len(passes) < 40 and len(stored) < 150
+
+
 def test_redirects_are_followed_however_far(spark):
     chain, ring = ([f"{name}{page}" for page in range(5000)] for name in ("Chain", "Ring"))
     hops = [*pairwise([*chain, "End", None]), *pairwise([*ring, ring[0]])]
@@ -105,12 +151,11 @@ def test_redirects_are_followed_however_far(spark):
     assert rows(resolve_redirects(frame(spark, hops, "title string, next_title string"))) == sorted(expected)
 
 
-def test_strong_components_when_no_piece_is_small_enough_for_one_task(spark):
-    rings = [[f"R{ring}_{page}" for page in range(ring + 2)] for ring in range(4)]
-    links = [link for ring in rings for link in pairwise([*ring, ring[0]])] + list(pairwise(ring[0] for ring in rings))
-    graph = link_graph(spark, links)
-    groups = graph.with_titles(components.strong_groups(graph.pages, graph.links, small_piece_links=0), title="id")
-    assert rows(groups.groupBy("group").agg(F.sort_array(F.collect_list("title"))).drop("group")) == list(zip(rings))
+def test_strong_components_that_no_bypass_dissolves_take_several_searches(spark):
+    knots = [[f"K{knot}_{page}" for page in range(4)] for knot in range(5)]
+    links = [link for knot in knots for link in permutations(knot, 2)] + list(pairwise(knot[0] for knot in knots))
+    links += [*random_links(7, 60, 90), ("K1_1", "P1"), ("P2", "K3_3")]
+    assert rows(components.strong_components(link_graph(spark, links))) == truth(links).component_rows(strong=True)
 
 
 def test_the_bow_tie_of_an_acyclic_graph_has_its_first_page_as_core(spark):
@@ -121,8 +166,9 @@ def test_the_bow_tie_of_an_acyclic_graph_has_its_first_page_as_core(spark):
 def test_betweenness_is_exact_when_every_search_is_made(spark, monkeypatch):
     monkeypatch.setattr(traversal, "LARGE_SEARCH", 0)
     monkeypatch.setattr(traversal, "THIN_LEVEL_SHARE", 0.3)
+    monkeypatch.setattr(betweenness, "ROWS_PER_BATCH", 25 * 30)
     links = random_links(3, 25, 70)
-    found = approx_betweenness(link_graph(spark, links), pivots=50)
+    found = betweenness.approx_betweenness(link_graph(spark, links), error=0)
     assert dict(rows(found)) == pytest.approx(truth(links).betweenness())
 
 
@@ -134,6 +180,17 @@ def test_co_citation_counts_long_lists_in_full(spark, long_list):
     assert rows(found) == truth(links).co_cited(3)
 
 
+def test_co_citation_stores_rows_in_proportion_to_the_links_of_irregular_long_lists(spark, stored):
+    rows_per_link = []
+    for pages in (300, 1200):
+        chance = random.Random(pages)
+        links = [(f"List{n}", f"P{page}") for n in range(20) for page in chance.sample(range(pages), pages // 2)]
+        stored.clear()
+        assert rows(co_cited_pages(link_graph(spark, links), long_list=100)) == truth(links).co_cited(5)
+        rows_per_link.append(sum(table.count() for table, _ in stored) / len(links))
+    assert rows_per_link[1] < 1.5 * rows_per_link[0]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_similar_link_sets_miss_nothing(scattered, threshold):
     chance = random.Random(5)
@@ -162,3 +219,24 @@ def test_a_planted_farm_is_found_and_a_popular_page_is_not(spark):
     links += [*((shill, "Boosted") for shill in shills), *pairwise(["Boosted", *shills])]
     farms = link_farm_groups(link_graph(spark, links)).select("boosted_page", "title", "role")
     assert rows(farms) == [("Boosted", "Boosted", "boosted"), *(("Boosted", shill, "supporter") for shill in shills)]
+
+
+def test_farms_of_any_size_and_shape_are_found_and_honest_clusters_are_not(spark):
+    sizes = {"Eight": 8, "Twenty": 20, "Large": 200, "Ring": 30, "Star": 30}
+    farms = {target: [f"{target}{page}" for page in range(size)] for target, size in sizes.items()}
+    links = [(shill, target) for target, shills in farms.items() for shill in shills]
+    links += [link for target in ("Eight", "Twenty", "Large") for link in permutations(farms[target], 2)]
+    links += [*pairwise([*farms["Ring"], "Ring0"]), *(("Star", shill) for shill in farms["Star"])]
+    links += with_hub_and_list(random_links(8, 200, 1200))
+    chance = random.Random(9)
+    for density in (0.6, 0.8, 1.0):
+        cluster = [f"Honest{density}_{page}" for page in range(25)]
+        links += [link for link in permutations(cluster, 2) if chance.random() < density]
+    found = link_farm_groups(link_graph(spark, links)).where("role = 'supporter'").select("boosted_page", "title")
+    assert rows(found) == sorted((target, shill) for target, shills in farms.items() for shill in shills)
+
+
+def test_a_related_page_scores_the_same_whatever_is_listed(spark):
+    graph = link_graph(spark, random_links(10, 12, 18))
+    many, few = (rows(walks.related_pages(graph, min_score)) for min_score in (0.01, 0.1))
+    assert few == [(*pair, pytest.approx(score)) for *pair, score in many if score >= 0.1] != []
