@@ -6,9 +6,9 @@ predictions and its quality on the test split in its output folder.
 
 import math
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,7 @@ def classify_link_spam(graph: LinkGraph, reviews: DataFrame, output_dir: str, se
     """
     forest = RandomForestClassifier(labelCol="known", numTrees=40, maxDepth=5, minInstancesPerNode=2, seed=seed)
     pages = _learn(labelled_pages(graph, reviews, "is_spam"), graph, forest, spam_score(), output_dir)
-    scored = pages.select("title", "split", "label", F.coalesce("estimate", F.lit(0.0)).alias("score"))
+    scored = pages.select("title", "split", "label", F.col("estimate").alias("score"))
     scores = write_table(scored, f"{output_dir}/{PREDICTIONS}")
     report_quality(_ranking_quality(scores.where(F.col("split") == TEST)), output_dir)
     return scores
@@ -100,18 +100,31 @@ def _learn(pages: DataFrame, graph: LinkGraph, estimator: Estimator, estimate: C
         least=F.min("known"),
         greatest=F.max("known"),
     )
-    least, greatest = F.lit(seen["least"]).cast("double"), F.lit(seen["greatest"]).cast("double")
     if seen["least"] == seen["greatest"]:
-        return examples.withColumn("estimate", least)
-    assembler = VectorAssembler(inputCols=[name for name in features.columns if name != "id"], outputCol="features")
-    # Trees sample by partition and row order, so the same labels must always be laid out in the same way.
-    tasks = math.ceil(seen["count"] / EXAMPLES_PER_TASK)
-    train = examples.dropna(subset=["known"]).repartition(tasks, "id").sortWithinPartitions("id")
+        stages = _constant_stages(seen["least"])
+    else:
+        inputs = [name for name in features.columns if name != "id"]
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        # Trees sample by partition and row order, so the same labels must always be laid out in the same way.
+        tasks = math.ceil(seen["count"] / EXAMPLES_PER_TASK)
+        train = examples.dropna(subset=["known"]).repartition(tasks, "id").sortWithinPartitions("id")
+        held = f"least(greatest(prediction, {seen['least']}d), {seen['greatest']}d)"
+        clamp = SQLTransformer(statement=f"SELECT * EXCEPT (prediction), {held} AS prediction FROM __THIS__")
+        stages = [assembler, estimator.fit(assembler.transform(train)), clamp]
     model_dir = f"{output_dir}/{MODEL}"
-    PipelineModel([assembler, estimator.fit(assembler.transform(train))]).save(model_dir)
+    PipelineModel(stages).save(model_dir)
     # Scores come from the saved model. The fitted one drags its session along, which Spark 4.1 cannot ship.
-    estimated = PipelineModel.load(model_dir).transform(examples)
-    return estimated.withColumn("estimate", F.least(F.greatest(estimate, least), greatest))
+    return PipelineModel.load(model_dir).transform(examples).withColumn("estimate", estimate)
+
+
+def _constant_stages(label: float | None) -> list[Transformer]:
+    """A model that predicts one label, or null, and has the same output columns as a fitted one."""
+    value = "double(NULL)" if label is None else f"{label}d"
+    columns = f"{value} AS prediction, 1 - zeroifnull({value}) AS doubt, zeroifnull({value}) AS belief"
+    return [
+        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+        VectorAssembler(inputCols=["doubt", "belief"], outputCol="probability"),
+    ]
 
 
 def _ranking_quality(scores: DataFrame) -> DataFrame:

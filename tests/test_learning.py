@@ -1,5 +1,7 @@
 from datetime import UTC, datetime
+from statistics import multimode
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -41,14 +43,36 @@ def test_held_out_labels_influence_no_prediction(graph, reviews, tmp_path, job):
 
 def test_the_saved_spam_model_gives_the_same_scores_and_its_quality_is_reported(spark, graph, reviews, tmp_path):
     scores = rows(page_models.classify_link_spam(graph, reviews, str(tmp_path)))
-    reloaded = PipelineModel.load(str(tmp_path / "model")).transform(link_features(graph).join(graph.pages, "id"))
-    assert dict(rows(reloaded.select("title", page_models.spam_score()))) == {row[0]: row[3] for row in scores}
+    assert reloaded(tmp_path, graph, page_models.spam_score()) == {row[0]: row[3] for row in scores}
 
     spam, clean = ([row[3] for row in scores if row[1:3] == ("test", verdict)] for verdict in (True, False))
     quality = (len(spam) + len(clean), pytest.approx(chance_of_greater(spam, clean)))
     assert rows(spark.read.parquet(str(tmp_path / "quality"))) == [quality]
 
 
+def reloaded(folder, graph, estimate) -> dict:
+    scored = PipelineModel.load(str(folder / "model")).transform(link_features(graph).join(graph.pages, "id"))
+    return dict(rows(scored.select("title", estimate)))
+
+
+def test_the_saved_importance_model_gives_the_same_grades_and_its_error_is_reported(spark, graph, reviews, tmp_path):
+    grades = rows(page_models.grade_importance(graph, reviews, str(tmp_path)))
+    assert reloaded(tmp_path, graph, "prediction") == {row[0]: row[3] for row in grades}
+
+    labels, predicted = np.array([row[2:] for row in grades if row[1] == "test"]).T
+    mean = np.mean([row[2] for row in grades if row[1] == "train"])
+    errors = [np.sqrt(np.mean((labels - guess) ** 2)) for guess in (predicted, mean)]
+    assert rows(spark.read.parquet(str(tmp_path / "quality"))) == [pytest.approx((len(labels), *errors))]
+
+
+def test_the_accuracy_of_topics_is_reported(spark, graph, reviews, tmp_path):
+    topics = rows(page_models.classify_topics(graph, reviews, str(tmp_path)))
+    labels, predicted = np.array([row[2:] for row in topics if row[1] == "test"]).T
+    commonest = min(multimode(row[2] for row in topics if row[1] == "train"))
+    quality = (len(labels), np.mean(labels == predicted), np.mean(labels == commonest))
+    assert rows(spark.read.parquet(str(tmp_path / "quality"))) == [pytest.approx(quality)]
+
+
 @pytest.mark.parametrize(
     ("month", "expected"), [(7, [1.0, 3.0, "stars"]), (8, [0.0, None, None])], ids=["one train label", "none"]
 )
@@ -57,6 +81,8 @@ def test_too_few_labels_give_a_constant(spark, tmp_path, month, expected):
     reviews = frame(spark, [(1, "A", datetime(2024, month, 1, tzinfo=UTC), 3, True, "stars")], SCHEMAS["page_reviews"])
     found = [predictions(job(graph, reviews, str(tmp_path / job.__name__))) for job in JOBS]
     assert found == [dict.fromkeys(["A", "Alone", "B"], value) for value in expected]
+    assert reloaded(tmp_path / "classify_link_spam", graph, page_models.spam_score()) == found[0]
+    assert reloaded(tmp_path / "grade_importance", graph, "prediction") == found[1]
 
 
 def test_a_page_that_links_almost_everywhere_is_offered_all_that_is_left(spark, tmp_path):
