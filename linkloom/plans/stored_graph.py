@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 
 def winning_edits(edits: DataFrame, pages: VersionedTable, before: int | None = None) -> DataFrame:
     """Each page's last edit if it is newer than its row in ``pages``, which is added as the struct ``old``."""
-    stored = pages.lookup(edits.select("title"), before).select("title", F.struct("targets", *EDIT_ORDER).alias("old"))
+    old = F.struct("targets", "deleted", *EDIT_ORDER).alias("old")
+    stored = pages.lookup(edits.select("title"), before).select("title", old)
     newer = F.struct(*EDIT_ORDER) > F.struct(*(f"old.{name}" for name in EDIT_ORDER))
     latest = last_edits(edits.select(pages.columns))
     return latest.join(stored, "title", "left").where(F.col("old.edit_id").isNull() | newer)

@@ -6,6 +6,7 @@ kept under a hidden name for inspection, so that the next run starts from an emp
 """
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -59,9 +60,14 @@ def set_aside(spark: SparkSession, path: str) -> None:
         _rename(spark, path, _hidden_sibling(spark, path, "superseded"))
 
 
+def write_parquet(rows: DataFrame, path: str, partition: str | None = None) -> None:
+    """Publish ``rows`` as a Parquet folder, with a subfolder for each value of column ``partition`` if given."""
+    _folder_writer(rows.hint("rebalance", partition) if partition else rows, path).parquet(path, partitionBy=partition)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Publish ``rows`` as a Parquet folder and return the stored table."""
-    _folder_writer(rows, path).parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -82,6 +88,16 @@ def write_file(lines: DataFrame, path: str) -> None:
     file_system.delete(emptied_draft, True)
 
 
+def write_text(spark: SparkSession, text: str, path: str) -> None:
+    """Publish a short text as a plain file, all at once."""
+    refuse_existing(spark, path)
+    draft = _hidden_sibling(spark, path, "draft")
+    file_system, location = locate(spark, draft)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+    _rename(spark, draft, path)
+
+
 def _folder_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer for ``path``, once it is sure that nothing but the parts of a stopped write lay there."""
     spark = rows.sparkSession

@@ -8,12 +8,13 @@ A table has one writer at a time.
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkloom.sources.folders import is_finished, list_names, write_table
+from linkloom.sources.folders import is_finished, list_names, write_parquet
 from linkloom.sources.scratch import materialize
 
 CHANGES_PER_SNAPSHOT = 16
@@ -25,11 +26,12 @@ class VersionedTable:
     """A snapshot and the changes since. With a ``key`` a later row replaces an earlier one; without, rows add up.
 
     A batch costs as much as the rows it changes. Every ``CHANGES_PER_SNAPSHOT`` batches the changes are folded
-    into a new snapshot, which bounds the work of reading.
+    into a new snapshot, which bounds the work of reading. A table without a key may have a ``partition`` column;
+    a filter on it then skips all other files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
-        self.spark, self.path, self.key = spark, path, list(key)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), partition: str = ""):
+        self.spark, self.path, self.key, self.partition = spark, path, list(key), partition or None
         self._stored_schema = StructType.fromDDL(f"{schema}, _version bigint, _removed boolean")
         self.columns = self._stored_schema.names[:-2]
 
@@ -71,14 +73,14 @@ class VersionedTable:
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         folders = self._current_folders()
         if len(folders) <= CHANGES_PER_SNAPSHOT:
-            write_table(changes, self._folder(version, _CHANGES))
+            write_parquet(changes, self._folder(version, _CHANGES), self.partition)
         else:
             self.replace(version, self._apply(changes.unionByName(self._scan(folders[:-1])), self._scan(folders[-1:])))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless this version is already there."""
         if not self.has(version):
-            write_table(self._stamp(rows, version), self._folder(version, _SNAPSHOT))
+            write_parquet(self._stamp(rows, version), self._folder(version, _SNAPSHOT), self.partition)
 
     def _apply(self, changes: DataFrame, base: DataFrame) -> DataFrame:
         if self.key:
@@ -102,7 +104,8 @@ class VersionedTable:
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema)
             return self.spark.range(0).limit(0).select(*nulls)
-        return self.spark.read.schema(self._stored_schema).parquet(*(self._folder(*folder) for folder in folders))
+        reader, paths = self.spark.read.schema(self._stored_schema), [self._folder(*folder) for folder in folders]
+        return reduce(DataFrame.unionByName, map(reader.parquet, paths)) if self.partition else reader.parquet(*paths)
 
     def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
         stamped = rows.withColumns({"_version": F.lit(version), "_removed": F.lit(False)})

@@ -15,14 +15,14 @@ from linkloom.functions.times import DAY, micros, period_number, period_start
 from linkloom.operators.edits import is_late
 from linkloom.operators.ordering import top_rows
 from linkloom.sources.scratch import materialize, materialize_measuring
-from linkloom.streaming.feed import Feed, TableStream, read_distinct_edits
+from linkloom.streaming.feed import EditStream
 
 WINDOW_DAYS = 7
 TARGETS_PER_WINDOW = 10
 SESSION_GAP = timedelta(minutes=30)
 
 
-class PunctualEditStream(TableStream):
+class PunctualEditStream(EditStream):
     """Sets late edits aside and hands the others to ``count``."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -33,12 +33,9 @@ class PunctualEditStream(TableStream):
             "deleted boolean, targets array<string>",
         )
 
-    def read(self, feed: Feed) -> DataFrame:
-        return read_distinct_edits(self.spark, feed)
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self.late.commit(version, batch.where(is_late()))
-        self.count(batch.where(~is_late()), version)
+    def take(self, edits: DataFrame, version: int) -> None:
+        self.late.commit(version, edits.where(is_late()))
+        self.count(edits.where(~is_late()), version)
 
     @abstractmethod
     def count(self, edits: DataFrame, version: int) -> None:
@@ -50,14 +47,14 @@ class TopTargets(PunctualEditStream):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.daily = self.table("daily", "day bigint, target string, edits bigint")
+        self.daily = self.table("daily", "day bigint, target string, edits bigint", partition="day")
         self.top = self.table(
             "top", "window_start timestamp, position int, target string, edits bigint", "window_start", "position"
         )
 
     def count(self, edits: DataFrame, version: int) -> None:
         arrived, measured = materialize_measuring(
-            edits.select(period_number(F.col("edited_at"), DAY).alias("day"), F.explode("targets").alias("target"))
+            edits.select("day", F.explode("targets").alias("target"))
             .groupBy("day", "target")
             .agg(F.count("*").alias("edits")),
             days=F.collect_set("day"),
@@ -85,12 +82,14 @@ class EditorSessions(PunctualEditStream):
 
     Time is cut into slots as long as the gap, so the edits of one slot always share a session. Sessions are
     found among these slots, of which even the busiest bot has only 48 a day. A batch recounts the sessions
-    that it extends or joins, and withdraws their earlier rows.
+    that it extends or joins, from the stored edits of their days alone, and withdraws their earlier rows.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.edits = self.table("edits", "editor string, slot bigint, title string, targets array<string>")
+        self.edits = self.table(
+            "edits", "editor string, slot bigint, title string, targets array<string>, day bigint", partition="day"
+        )
         self.sessions = self.table(
             "sessions",
             "editor string, first_at timestamp, last_at timestamp, edits bigint, pages bigint, targets bigint",
@@ -106,10 +105,12 @@ class EditorSessions(PunctualEditStream):
         spans = fresh.select("editor", "start", "end", F.lit(True).alias("is_fresh")).union(
             known.select("editor", "first_at", "last_at", F.lit(False))
         )
-        touched, measured = materialize_measuring(_touched_spans(spans), first_slot=F.min(_slot("first_at")))
-        if measured["first_slot"] is None:
+        touched = materialize(_touched_spans(spans))
+        spanned = F.sequence(period_number(F.col("first_at"), DAY), period_number(F.col("last_at"), DAY))
+        days = touched.select(F.explode(spanned).alias("day")).agg(F.collect_set("day")).first()[0]
+        if not days:
             return
-        recent = self.edits.read().where(F.col("slot") >= measured["first_slot"])
+        recent = self.edits.read().where(F.col("day").isin(days))
         withdrawn = touched.where(~F.col("is_fresh")).select("editor", F.col("start").alias("first_at"))
         self.sessions.commit(version, _session_counts(touched, recent), removed=withdrawn)
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from linkloom.operators.report import is_important
-from linkloom.streaming.feed import Feed, StreamingJob, read_edits
+from linkloom.sources.scratch import materialize
+from linkloom.streaming.feed import EditStream
 
 ALERT_SCHEMA = "edit_id bigint, title string, edited_at timestamp, reason string, saved_links bigint, kept_links bigint"
 
@@ -34,24 +34,28 @@ def damaging_edits(edits: DataFrame, watched: DataFrame) -> DataFrame:
     )
 
 
-class ImportantPageAlerts(StreamingJob):
-    """Appends each alert to ``<output_dir>/alerts`` exactly once.
+class ImportantPageAlerts(EditStream):
+    """Appends each alert to the table ``alerts`` exactly once.
 
-    Spark's file sink commits a batch only once, and the stream remembers the ids of the edits that raised an
-    alert, so neither a restart nor a repeated delivery raises it again. Call ``seed`` first to choose the pages.
+    Only the edits that raise an alert are remembered, so that neither a restart nor a repeated delivery raises it
+    again. Call ``seed`` first to choose the pages.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.watched = self.table("watched", "title string, saved array<string>")
+        self.watched = self.table("watched", "title string, saved array<string>", "title")
+        self.alerts = self.table("alerts", ALERT_SCHEMA)
 
     def seed(self, saved: DataFrame) -> None:
         """Store the important pages of ``saved`` ranks as those to watch, unless that has been done."""
         self.watched.replace(0, watched_pages(saved))
 
-    def writer(self, feed: Feed) -> DataStreamWriter:
-        alerts = damaging_edits(read_edits(self.spark, feed), self.watched.read()).dropDuplicates(["edit_id"])
-        return alerts.writeStream.format("parquet").option("path", f"{self.output_dir}/alerts")
+    def apply(self, batch: DataFrame, version: int) -> None:
+        watched = materialize(self.watched.lookup(batch.select("title")))
+        super().apply(materialize(damaging_edits(batch, watched)), version)
+
+    def take(self, edits: DataFrame, version: int) -> None:
+        self.alerts.commit(version, edits)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(ALERT_SCHEMA).parquet(f"{self.output_dir}/alerts")
+        return self.alerts.read()

@@ -5,8 +5,10 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from linkloom.functions.times import DAY, period_number
 from linkloom.operators.edits import parse_edits
 from linkloom.operators.placement import task_count
 from linkloom.sources.folders import is_finished, list_names, write_table
@@ -24,14 +26,11 @@ class Feed:
         files_per_batch: the most files that one batch takes; all that are waiting if None.
         interval: how often to look for new files, such as ``"1 minute"``. If None, a job takes what is
             there and stops; the next run goes on from its checkpoint.
-        redelivery_limit: how long after its ``received_at`` a row can still turn up, such as ``"7 days"``.
-            Edit ids are forgotten after that, and older rows are dropped. If None, nothing is ever dropped.
     """
 
     path: str
     files_per_batch: int | None = None
     interval: str | None = None
-    redelivery_limit: str | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.readStream.schema(schema)
@@ -55,27 +54,23 @@ def read_edits(spark: SparkSession, feed: Feed) -> DataFrame:
     return parse_edits(feed.read(spark, SCHEMAS["page_edits"]))
 
 
-def read_distinct_edits(spark: SparkSession, feed: Feed) -> DataFrame:
-    """The parsed edits of a feed, each once.
+class TableStream(ABC):
+    """A job that follows a feed and keeps its checkpoint, and its state and result as versioned tables, in a folder.
 
-    Unless the feed has a ``redelivery_limit``, the state store keeps every edit's id. For a long-lived feed,
-    choose Spark's RocksDB state store, which keeps them on disk.
+    Batch k writes version k + 1 of each table, from the batch and from the tables as they were before that
+    version. A batch that Spark delivers again after a stop thus completes its versions and doubles nothing.
     """
-    edits = read_edits(spark, feed)
-    if feed.redelivery_limit:
-        return edits.withWatermark("received_at", feed.redelivery_limit).dropDuplicatesWithinWatermark(["edit_id"])
-    return edits.dropDuplicates(["edit_id"])
-
-
-class StreamingJob(ABC):
-    """A job that follows a feed and keeps its checkpoint, state and result in ``output_dir``."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark, self.output_dir = spark, output_dir
 
     @abstractmethod
-    def writer(self, feed: Feed) -> DataStreamWriter:
-        """The stream and its sink."""
+    def read(self, feed: Feed) -> DataFrame:
+        """The stream of rows that the job works on."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, version: int) -> None:
+        """Bring the tables to ``version``."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -83,37 +78,45 @@ class StreamingJob(ABC):
 
     def start(self, feed: Feed) -> StreamingQuery:
         pace = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-        return self.writer(feed).trigger(**pace).option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
+        writer = self.read(feed).writeStream.foreachBatch(self._on_batch).trigger(**pace)
+        return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
 
     def run(self, feed: Feed) -> DataFrame:
         """Work through the feed and return the result."""
         self.start(feed).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, *key: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, key)
+    def table(self, name: str, schema: str, *key: str, partition: str = "") -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, key, partition)
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Read back through the job's own session, the batch is computed once, and adaptive execution splits the
+        # hot keys of its joins.
+        with scratch_scope(self.spark):
+            self.apply(materialize(batch, self.spark), batch_id + 1)
 
-class TableStream(StreamingJob):
-    """A streaming job whose state and result are versioned tables.
 
-    Batch k writes version k + 1 of each table, from the batch and from the tables as they were before that
-    version. A batch that Spark delivers again after a stop thus completes its versions and doubles nothing.
+class EditStream(TableStream):
+    """A job that must see each edit once, however often and however late the feed delivers it.
+
+    The ids seen so far lie in the table ``seen``, partitioned by the day of the edit, which all its deliveries
+    share. A batch reads only its own days, and nothing is held in memory between batches.
     """
 
-    @abstractmethod
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self.seen = self.table("seen", "edit_id bigint, day bigint", partition="day")
+
     def read(self, feed: Feed) -> DataFrame:
-        """The stream of rows that the job works on."""
+        return read_edits(self.spark, feed)
 
-    @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
-        """Bring the tables to ``version``."""
-
-    def writer(self, feed: Feed) -> DataStreamWriter:
-        return self.read(feed).writeStream.foreachBatch(self._on_batch)
+        dated = batch.withColumn("day", period_number(F.col("edited_at"), DAY))
+        known = self.seen.read(before=version).where(F.col("day").isin(dated.agg(F.collect_set("day")).first()[0]))
+        edits = materialize(dated.dropDuplicates(["edit_id"]).join(known, "edit_id", "left_anti"))
+        self.take(edits, version)
+        self.seen.commit(version, edits)
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream runs without adaptive execution. Read back through the job's own session, the
-        # batch is computed once and its joins get their skew handling back.
-        with scratch_scope(self.spark):
-            self.apply(materialize(batch, self.spark), batch_id + 1)
+    @abstractmethod
+    def take(self, edits: DataFrame, version: int) -> None:
+        """Bring the tables to ``version`` with the edits that arrive for the first time. Each has its ``day``."""

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from linkloom.functions import markup
 from linkloom.operators import graph, rank, report
 from linkloom.operators.extract import candidate_links
+from linkloom.operators.ordering import number_rows
 from linkloom.plans.stored_graph import PAGE_SCHEMA, StoredGraph, winning_edits
 from linkloom.sources.quarantine import QUARANTINE
-from linkloom.sources.scratch import materialize
+from linkloom.sources.scratch import materialize, materialize_counting, materialize_measuring
 from linkloom.sources.tables import SCHEMAS
+from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming.feed import Feed, TableStream, read_edits
 
 
@@ -19,7 +21,7 @@ class DumpToGraph(TableStream):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.pages = self.table("pages", "title string", "title")
-        self.waiting = self.table("waiting", "src string, dst string, mentions bigint")
+        self.waiting = self.table("waiting", "src string, dst string, mentions bigint", "src", "dst")
         self.edges = self.table("edges", "src string, dst string, mentions bigint", "src", "dst")
         self.quarantine = self.table(QUARANTINE, SCHEMAS["page_records"])
 
@@ -41,11 +43,15 @@ class DumpToGraph(TableStream):
         links = graph.distinct_links(graph.drop_self_links(candidate_links(titled)))
         reached = materialize(self.pages.lookup(titled.select(F.explode("targets").alias("title"))))
         links = materialize(graph.flag_pages(links, "dst", reached, "works"))
-        revived = self.waiting.lookup(newcomers.toDF("dst"), before=version)
-        held = self.edges.lookup(links.select("src", "dst"), before=version)
-        counted = links.where("works").drop("works").unionByName(revived).unionByName(held)
-        self.edges.commit(version, counted.groupBy("src", "dst").agg(F.sum("mentions").alias("mentions")))
-        self.waiting.commit(version, links.where(~F.col("works")))
+        revived = materialize(self.waiting.lookup(newcomers.toDF("dst"), before=version))
+
+        def totals(table: VersionedTable, added: DataFrame) -> DataFrame:
+            counted = added.unionByName(table.lookup(added.select("src", "dst"), before=version))
+            return counted.groupBy("src", "dst").agg(F.sum("mentions").alias("mentions"))
+
+        working, red = (links.where(F.col("works") == works).drop("works") for works in (True, False))
+        self.edges.commit(version, totals(self.edges, working.unionByName(revived)))
+        self.waiting.commit(version, totals(self.waiting, red), removed=revived)
 
     def result(self) -> DataFrame:
         return self.edges.read()
@@ -108,26 +114,38 @@ class BacklinkCounts(TableStream):
 class RankRefresh(TableStream):
     """Merges each batch of edits into a stored graph, ranks it, and publishes the report as a whole.
 
-    Call ``seed`` first to start from the pages of a dump.
+    Titles keep their numbers, and pages their numbered links, from batch to batch. So a batch looks up only the
+    names in the pages that it changes, and one that changes no link or page is not ranked at all. Call ``seed``
+    first to start from the pages of a dump.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.graph = StoredGraph(spark, f"{output_dir}/graph")
+        self.pages = self.graph.table
+        self.ids = self.table("ids", "title string, id bigint", "title")
+        self.numbered = self.table("numbered", "title string, id bigint, targets array<bigint>", "title")
         self.report = self.table("report", "position bigint, title string, rank double")
 
     def seed(self, records: DataFrame) -> None:
         self.graph.load_dump(records)
+        if not self.numbered.has(0):
+            self._number(self.pages.read(), 0)
 
     def read(self, feed: Feed) -> DataFrame:
         return read_edits(self.spark, feed)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.graph.merge(batch)
-        self._publish(version)
+        same_links = F.sort_array("targets").eqNullSafe(F.sort_array("old.targets"))
+        alters = ~(same_links & F.col("deleted").eqNullSafe(F.col("old.deleted")))
+        winners, found = materialize_measuring(winning_edits(batch, self.pages, version), altering=F.count_if(alters))
+        self.pages.commit(version, winners)
+        if found["altering"]:
+            self._number(winners.where(alters), version)
+            self._publish(version)
 
     def run(self, feed: Feed) -> DataFrame:
-        """Work through the feed and return the report. If the feed is still empty, report on the seed."""
+        """Work through the feed and return the report. If nothing has changed yet, report on the seed."""
         self.start(feed).awaitTermination()
         if self.report.latest_version() is None:
             self._publish(0)
@@ -136,7 +154,29 @@ class RankRefresh(TableStream):
     def result(self) -> DataFrame:
         return self.report.read()
 
+    def _number(self, pages: DataFrame, version: int) -> None:
+        """Number the names that are new in the changed ``pages``, red targets included, and store their links."""
+        living = pages.where(~F.col("deleted"))
+        names = living.select(F.col("title").alias("page"), F.posexplode(F.array_prepend("targets", F.col("title"))))
+        names = names.toDF("page", "place", "title")
+        known = materialize(self.ids.lookup(names.select("title"), before=version))
+        fresh = names.select("title").distinct().join(known, "title", "left_anti")
+        taken = self.ids.read(before=version).agg(F.max("id")).first()[0] or 0
+        fresh = number_rows(fresh)[0].withColumn("id", F.col("id") + taken + 1)
+        self.ids.commit(version, fresh)
+        is_own = F.col("place") == 0
+        numbered = (
+            names.join(known.unionByName(fresh), "title")
+            .groupBy(F.col("page").alias("title"))
+            .agg(F.max(F.when(is_own, F.col("id"))), F.collect_list(F.when(~is_own, F.col("id"))))
+        )
+        self.numbered.commit(version, numbered.toDF(*self.numbered.columns), removed=pages.where("deleted"))
+
     def _publish(self, version: int) -> None:
-        current = graph.LinkGraph.from_outlinks(self.graph.outlinks())
-        ranks = rank.pagerank(current).select("title", "rank")
-        self.report.replace(version, report.rank_report(ranks, current.size))
+        if self.report.has(version):
+            return
+        pages, size = materialize_counting(self.numbered.read())
+        links = pages.selectExpr("id AS src", "explode(targets) AS dst")
+        working = links.join(pages.selectExpr("id AS dst"), "dst", "left_semi")
+        ranks = rank.pagerank(graph.LinkGraph(pages.drop("targets"), working, size)).select("title", "rank")
+        self.report.replace(version, report.rank_report(ranks, size))

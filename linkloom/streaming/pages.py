@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edits import EDIT_ORDER, last_edits, link_changes
 from linkloom.sources.scratch import materialize
-from linkloom.streaming.feed import Feed, TableStream, read_distinct_edits
+from linkloom.streaming.feed import EditStream
 
 
-class CurrentPages(TableStream):
+class CurrentPages(EditStream):
     """Keeps each page's last edit, link targets and number of edits. Deleted pages stay, marked as such."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -20,19 +20,16 @@ class CurrentPages(TableStream):
             "title",
         )
 
-    def read(self, feed: Feed) -> DataFrame:
-        return read_distinct_edits(self.spark, feed)
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        touched = self.pages.lookup(batch.select("title"), before=version)
-        arrived = batch.withColumn("edits", F.lit(1)).select(self.pages.columns)
+    def take(self, edits: DataFrame, version: int) -> None:
+        touched = self.pages.lookup(edits.select("title"), before=version)
+        arrived = edits.withColumn("edits", F.lit(1)).select(self.pages.columns)
         self.pages.commit(version, last_edits(touched.unionByName(arrived), edits=F.sum("edits")))
 
     def result(self) -> DataFrame:
         return self.pages.read()
 
 
-class LinkChanges(TableStream):
+class LinkChanges(EditStream):
     """Keeps the links that each edit added and removed.
 
     An edit that arrives late slips in between two others, so its successor is compared again and revised.
@@ -47,10 +44,8 @@ class LinkChanges(TableStream):
             "edit_id",
         )
 
-    def read(self, feed: Feed) -> DataFrame:
-        return read_distinct_edits(self.spark, feed).select(self.edits.columns)
-
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def take(self, edits: DataFrame, version: int) -> None:
+        batch = edits.select(self.edits.columns)
         compared = link_changes(self._context(batch, version).unionByName(batch))
         for column in ("edit_id", "previous_edit_id"):
             arrived = batch.select(F.col("edit_id").alias(column), F.lit(True).alias(f"new_{column}"))

@@ -2,8 +2,8 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from linkloom.queries import streams_sql
 from linkloom.sources.scratch import scratch_scope
 from linkloom.sources.tables import read_table
-from linkloom.sources.versioned import VersionedTable
+from linkloom.sources.versioned import CHANGES_PER_SNAPSHOT, VersionedTable
 from linkloom.streaming.activity import EditorSessions, TopTargets
 from linkloom.streaming.alerts import ImportantPageAlerts
 from linkloom.streaming.feed import Feed
@@ -31,15 +31,16 @@ JOBS = {
     EditorSessions: ("page_edits", [], streams_sql.STREAM_EDITOR_SESSIONS),
     BacklinkCounts: ("page_edits", ["wiki_titles", "wiki_links"], streams_sql.STREAM_BACKLINK_COUNTS),
     RankRefresh: ("page_edits", ["page_records"], streams_sql.STREAM_RANK_REFRESH),
+    ImportantPageAlerts: ("page_edits", ["saved_ranks"], streams_sql.STREAM_IMPORTANT_PAGE_ALERTS),
 }
 
 
-def deliver(tables_dir: str, table: str, folder, *thirds: int) -> Feed:
+def deliver(tables_dir: str, table: str, folder, *parts: int, out_of: int = 3) -> Feed:
     whole = pq.read_table(f"{tables_dir}/{table}.parquet")
     order = random.Random(0).sample(range(whole.num_rows), whole.num_rows)
     folder.mkdir(exist_ok=True)
-    for third in thirds:
-        pq.write_table(whole.take(order[third::3]), folder / f"{third}.parquet")
+    for part in parts:
+        pq.write_table(whole.take(order[part % out_of :: out_of]), folder / f"{part}.parquet")
     return Feed(str(folder), files_per_batch=1)
 
 
@@ -102,10 +103,25 @@ def test_untitled_records_are_quarantined_once(restarted):
     assert rows(restarted[DumpToGraph].result().quarantine.read().select("record_id")) == [(5,), (6,)]
 
 
-def test_repeats_within_the_redelivery_limit_count_once(session, wikis, tmp_path):
-    feed = replace(deliver(wikis["odd"], "page_edits", tmp_path / "feed", 0, 1, 2), redelivery_limit="200 days")
+def test_only_links_to_missing_pages_are_left_waiting(restarted):
+    job = restarted[DumpToGraph].result()
+    waiting = set(rows(job.waiting.read().select("dst")))
+    assert waiting and waiting.isdisjoint(rows(job.pages.read()))
+
+
+def test_a_batch_that_changes_nothing_is_not_ranked(restarted, wikis):
+    job = restarted[RankRefresh].result()
+    published = job.report.latest_version()
+    job.run(deliver(wikis["odd"], "page_edits", Path(job.output_dir).parent / "feed", 3))
+    assert job.pages.latest_version() > job.report.latest_version() == published
+
+
+def test_interleaved_files_count_every_edit_once_beyond_the_first_snapshot(session, wikis, tmp_path):
+    batches = CHANGES_PER_SNAPSHOT + 3
+    feed = deliver(wikis["generated"], "page_edits", tmp_path / "feed", *range(batches), out_of=batches)
     pages = CurrentPages(session, str(tmp_path)).run(feed).toArrow()
-    assert_same_rows(pages, run_sql(streams_sql.STREAM_CURRENT_PAGES, wikis["odd"]))
+    assert_same_rows(pages, run_sql(streams_sql.STREAM_CURRENT_PAGES, wikis["generated"]))
+    assert list(tmp_path.glob("seen/*-snapshot/day=*"))
 
 
 def test_alerts_are_appended_once_even_if_a_batch_is_run_again(session, wikis, tmp_path):
