@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from linkloom.errors import LinkloomError
-from linkloom.plans import extraction, rank_history, ranking, stepwise, stored_graph
+from linkloom.plans import extraction, rank_history, ranking, staged, stepwise, stored_graph
 from linkloom.plans.ranking import RankSettings
 from linkloom.queries.catalog import all_queries
 from linkloom.session import build_session
@@ -55,6 +55,16 @@ def run(spark: SparkSession, given: Arguments) -> None:
     ranking.dump_to_rank_report(spark, given.dump_dir, given.output_dir, _settings(given), given.strict)
 
 
+def run_staged(spark: SparkSession, given: Arguments) -> None:
+    """Like run, but keep the edge list and the state after every step too."""
+    staged.staged_dump_ranking(spark, given.dump_dir, given.output_dir, _settings(given), given.strict)
+
+
+def extract_edges(spark: SparkSession, given: Arguments) -> None:
+    """Turn XML dump files into a clean edge list."""
+    extraction.dump_to_edge_list(spark, given.dump_dir, given.output_dir, given.strict)
+
+
 def group_edges(spark: SparkSession, given: Arguments) -> None:
     """Group an edge list into an adjacency folder."""
     extraction.edge_list_to_adjacency(spark, given.edges_dir, given.output_dir, given.strict)
@@ -71,7 +81,7 @@ def step(spark: SparkSession, given: Arguments) -> None:
 
 
 def resume(spark: SparkSession, given: Arguments) -> None:
-    """Take a started or stopped run to its report, saving every step."""
+    """Take a started or stopped run to its reports, saving every step."""
     stepwise.resume_ranking(spark, given.run_dir, _settings(given))
 
 
@@ -95,7 +105,7 @@ def stream(spark: SparkSession, given: Arguments) -> None:
         if not given.tables_dir:
             raise LinkloomError(f"this stream starts from {' and '.join(seeds)}; name their folder with --tables-dir")
         job.seed(*(read_table(spark, given.tables_dir, name) for name in seeds))
-    job.run(Feed(given.feed_dir, given.files_per_batch, given.interval, given.redelivery_limit))
+    job.run(Feed(given.feed_dir, given.files_per_batch, given.interval))
 
 
 def query(spark: SparkSession, given: Arguments) -> None:
@@ -130,6 +140,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(extract, "dump_dir", "output_dir", options=[strict])
     command(rank, "graph_dir", "output_dir", options=[strict, stepping, reporting])
     command(run, "dump_dir", "output_dir", options=[strict, stepping, reporting])
+    command(run_staged, "dump_dir", "output_dir", options=[strict, stepping, reporting])
+    command(extract_edges, "dump_dir", "output_dir", options=[strict])
     command(group_edges, "edges_dir", "output_dir", options=[strict])
     command(start, "graph_dir", "run_dir", options=[strict])
     one_step = command(step, "state_dir", "output_dir", options=[stepping])
@@ -145,7 +157,6 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--tables-dir", help="the folder of wiki tables that the stream starts from")
     streaming.add_argument("--interval", help="keep running and look for files this often, as in '1 minute'")
     streaming.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
-    streaming.add_argument("--redelivery-limit", help="forget edit ids this long after receipt, as in '7 days'")
     named = command(query)
     named.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `list` shows")
     named.add_argument("tables_dir")

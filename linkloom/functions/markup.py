@@ -12,6 +12,8 @@ from linkloom.functions.titles import normalise
 # A mention ends at the nearest "]]" on its line. The second branch swallows a line that has none,
 # so that a long run of unclosed brackets is read once rather than once per bracket.
 MENTION_PATTERN = r"\[(?:(\[.*?)\]\]|\[.*)"
+# The text up to the next mention or the end, read in the same linear way.
+STRETCH_PATTERN = r"\G((?:[^\[]++|\[(?!\[)|\[\[(?!.*?\]\]).*+)*+)(?:\[\[.*?\]\]|\z)"
 REDIRECT_PATTERN = r'<redirect title="([^"]*)"'
 
 
@@ -36,6 +38,12 @@ def mentions(markup: Column) -> Column:
     return F.transform(closed, lambda bracketed: F.substr(bracketed, F.lit(2)))
 
 
+def plain_stretches(markup: Column) -> Column:
+    """The text before, between and after the mentions, without the markup's opening tag."""
+    tag_end = F.instr(markup, ">")
+    return F.regexp_extract_all(F.when(tag_end > 0, F.substr(markup, tag_end + 1)), F.lit(STRETCH_PATTERN), 1)
+
+
 def mention_target(mention: Column) -> Column:
     """The mention up to its first pipe, normalised; null for an empty mention."""
     return F.when(mention != "", normalise(F.substring_index(mention, "|", 1)))

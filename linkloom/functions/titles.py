@@ -38,9 +38,10 @@ def loose_form(text: Column) -> Column:
     """A form that the usual misspellings of a title share.
 
     It ignores a section, a leading colon, stray spaces and underscores, the way accents are encoded,
-    and case. Spark has no Unicode normalisation, so that one step runs in pandas.
+    and case. Spark has no Unicode normalisation, so that one step runs in pandas, for the names beyond ASCII.
     """
     bare = F.regexp_replace(without_section(text), r"\A:", "")
     tidy = F.btrim(F.regexp_replace(bare, "[ _]+", "_"), F.lit("_"))
     compose_accents = F.pandas_udf(lambda texts: texts.str.normalize("NFC"), "string")
-    return fold_case(compose_accents(tidy))
+    beyond_ascii = F.when(F.octet_length(text) > F.length(text), tidy)
+    return fold_case(F.coalesce(compose_accents(beyond_ascii), tidy))

@@ -14,10 +14,6 @@ def parse_records(records: DataFrame) -> DataFrame:
     return titled.withColumn("markup", text).drop("page_xml")
 
 
-def untitled_records(records: DataFrame) -> DataFrame:
-    return records.where(markup.record_title(F.col("page_xml")).isNull())
-
-
 def page_text(records: DataFrame) -> DataFrame:
     """``title`` and ``markup`` of every record that has a title."""
     return parse_records(records).where(F.col("title").isNotNull())

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.titles import colon_prefix
 from linkloom.operators.graph import drop_self_links, flag_pages, keep_pages
+from linkloom.sources.scratch import materialize
 
 
 def with_namespace(rows: DataFrame, column: str, namespaces: DataFrame, name: str = "namespace") -> DataFrame:
     """Add the namespace of the title in ``column``; empty for an article, even one with a colon."""
-    known = namespaces.select("ns_prefix")
+    known = materialize(namespaces.select("ns_prefix").distinct())
     matched = rows.join(known, colon_prefix(F.col(column)) == F.col("ns_prefix"), "left")
     return matched.select(*rows.columns, F.coalesce("ns_prefix", F.lit("")).alias(name))
 

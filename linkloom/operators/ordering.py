@@ -1,7 +1,6 @@
 """Positions, running totals and leaders, for groups that may hold most of a table."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,15 +21,11 @@ def with_running_totals(rows: DataFrame, order: Order, by: Sequence[str] = (), *
     """
     piece = [*by, "_slice"]
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    if by:
-        earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        held = [F.sum(F.sum(amount)).over(earlier).alias(f"_earlier_{name}") for name, amount in amounts.items()]
-        sliced = sliced.join(sliced.groupBy(piece).agg(*held).dropna(), piece, "left")
-        carried = {name: F.zeroifnull(f"_earlier_{name}") for name in amounts}
-    else:
-        carried = {name: _held_earlier(sliced, F.col("_slice"), amount) for name, amount in amounts.items()}
+    sliced = _with_earlier(sliced, by, amounts)
     so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = ((carried[name] + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items())
+    totals = (
+        (F.zeroifnull(f"_earlier_{name}") + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()
+    )
     return sliced.select(*rows.columns, *totals)
 
 
@@ -52,8 +47,9 @@ def number_rows(rows: DataFrame) -> tuple[DataFrame, int]:
         last=F.coalesce(F.max(serial), F.lit(-1)),
     )
     if measured["last"] >= measured["count"]:
-        slice_no = F.shiftright(serial, _ROW_BITS).cast("int")
-        stored = materialize(stored.withColumn("id", _held_earlier(stored, slice_no, F.lit(1)) + serial % 2**_ROW_BITS))
+        sliced = _with_earlier(stored.withColumn("_slice", F.shiftright(serial, _ROW_BITS)), (), {"rows": F.lit(1)})
+        closed_up = F.zeroifnull("_earlier_rows") + serial % 2**_ROW_BITS
+        stored = materialize(sliced.select(*rows.columns, closed_up.alias("id")))
     return stored, measured["count"]
 
 
@@ -80,8 +76,12 @@ def last_rows(rows: DataFrame, order: Sequence[str], by: Sequence[str], **totals
     return grouped.select(*by, "_last.*", *totals)
 
 
-def _held_earlier(rows: DataFrame, slice_no: Column, amount: Column) -> Column:
-    """The sum of ``amount`` over the slices before a row's own. One number per slice is fetched for it."""
-    sums = dict(rows.groupBy(slice_no).agg(F.sum(amount)).collect())
-    before = accumulate((sums.get(number, 0) for number in range(max(sums, default=0))), initial=0)
-    return F.lit(list(before))[slice_no]
+def _with_earlier(rows: DataFrame, by: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+    """Add ``_earlier_<name>``: the amount's sum over the group's slices before the row's own ``_slice``, or null.
+
+    The sums are joined from a table of one row per slice.
+    """
+    piece = [*by, "_slice"]
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    held = [F.sum(F.sum(amount)).over(earlier).alias(f"_earlier_{name}") for name, amount in amounts.items()]
+    return rows.join(rows.groupBy(piece).agg(*held).dropna(), piece, "left")

@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.ordering import with_position
 from linkloom.operators.rank import unscale
+from linkloom.sources.scratch import materialize, materialize_counting
 
 # A page is important if its rank is strictly above this many times the starting rank 1/N.
 IMPORTANCE_FACTOR = 5.0
 
+ROWS_SORTED_BY_ONE_TASK = 100_000
+
 
 def is_important(rank: Column, n: int = 1, factor: float = IMPORTANCE_FACTOR) -> Column:
     """Whether a rank passes the report's threshold. Leave ``n`` out for a scaled rank."""
@@ -32,6 +35,11 @@ def rank_report(ranks: DataFrame, n: int, by: Sequence[str] = (), factor: float
 
     The last digits of a rank depend on the order in which its votes happened to be added. Ranks are
     therefore cut to 13 significant digits, so that equal pages tie and a rerun lists them alike.
+    The result reads stored rows. A report that turns out short is not worth cutting into slices.
     """
     steady = F.format_string("%.12e", "rank").cast("double")
-    return rank_sort(rank_threshold(ranks, n, factor).withColumn("rank", steady), by)
+    important, count = materialize_counting(rank_threshold(ranks, n, factor).withColumn("rank", steady))
+    if count > ROWS_SORTED_BY_ONE_TASK:
+        return materialize(rank_sort(important, by))
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("rank"), "title"))
+    return important.coalesce(1).withColumn("position", position.cast("long"))

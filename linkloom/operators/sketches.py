@@ -98,20 +98,24 @@ def title_filter(titles: DataFrame) -> DataFrame:
 
 
 def screen_targets(links: DataFrame, summary: DataFrame) -> DataFrame:
-    """``(target, mentions)`` for the targets that a stored ``title_filter`` cannot rule out as pages."""
+    """``(target, mentions)`` for the targets that a stored ``title_filter`` cannot rule out as pages.
+
+    A small filter is broadcast in its packed form, so red links are gone before anything is shuffled. A larger one
+    meets the links shard by shard. Either way, only the targets that pass are counted.
+    """
     word_count = summary.select("word_count").first()[0]
-    words = summary.select("shard", F.posexplode("words").alias("offset", "bits")).select(
-        (F.col("shard") * FILTER_WORDS_PER_SHARD + F.col("offset")).alias("word"), "bits"
-    )
+    placed = by_size(math.ceil(word_count / FILTER_WORDS_PER_SHARD), row_bytes=8 * FILTER_WORDS_PER_SHARD)
     target = F.col("target")
+    bits = F.col("words")[F.col("word") % FILTER_WORDS_PER_SHARD]
     return (
-        links.groupBy(F.col("dst").alias("target"))
-        .agg(F.count("*").alias("mentions"))
+        links.select(F.col("dst").alias("target"))
         .dropna()
         .withColumns({"word": _filter_word(target, word_count), "wanted": _filter_bits(target)})
-        .join(words, "word")
-        .where(F.col("bits").bitwiseAND(F.col("wanted")) == F.col("wanted"))
-        .select("target", "mentions")
+        .withColumn("shard", F.expr(f"word div {FILTER_WORDS_PER_SHARD}"))
+        .join(placed(summary.select("shard", "words")), "shard")
+        .where(bits.bitwiseAND(F.col("wanted")) == F.col("wanted"))
+        .groupBy("target")
+        .agg(F.count("*").alias("mentions"))
     )
 
 

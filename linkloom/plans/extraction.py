@@ -1,6 +1,8 @@
 """Jobs that turn dumps, records and link tables into stored graphs."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +11,19 @@ from linkloom.functions.markup import record_title
 from linkloom.operators import extract, graph
 from linkloom.operators.adjacency import group_edge_list
 from linkloom.sources import dump, lines
-from linkloom.sources.folders import refuse_existing, refuse_finished, write_lines, write_table
+from linkloom.sources.folders import refuse_existing, refuse_finished, set_aside, write_lines, write_table
 from linkloom.sources.quarantine import quarantine
 from linkloom.sources.scratch import materialize
 
 GRAPH = "graph"
+GRAPH_TABLE = "graph_table"
 EDGES = "edges"
 VERTICES = "vertices"
 PAGES = "pages"
 DROPPED = "dropped"
 
+TitleTest = Callable[[Column], Column]
+
 log = logging.getLogger(__name__)
 
 
@@ -26,19 +31,15 @@ def build_link_graph(spark: SparkSession, dump_dir: str, output_dir: str, strict
     """Turn XML dump files into ``<output_dir>/graph``, one adjacency line per page.
 
     Self-links, repeated links and links to missing pages are dropped. Records without a title go to the
-    quarantine, or fail the job if ``strict``. Returns the graph as ``(title, links)``.
+    quarantine, or fail the job if ``strict``. Lines cannot hold every title, so the graph is also stored
+    without loss as the Parquet table ``graph_table`` of ``(title, links)``, which is returned.
     """
-    graph_dir = f"{output_dir}/{GRAPH}"
+    graph_dir, table_dir = f"{output_dir}/{GRAPH}", f"{output_dir}/{GRAPH_TABLE}"
     refuse_finished(spark, graph_dir)
-
-    def parse(xml: Column) -> dict[str, Column]:
-        return extract.outlink_columns(xml) | {"page_xml": F.when(record_title(xml).isNull(), xml)}
-
-    records = dump.scan_records(spark, dump_dir, parse=parse)
-    untitled = F.col("title").isNull()
-    rejected = records.where(untitled).select("file_path", "page_xml")
-    quarantine(rejected, output_dir, "records without a title", strict)
-    adjacency = materialize(graph.resolve_outlinks(records.where(~untitled)))
+    records = dump.parse_records(spark, dump_dir, partial(_outlinks_or_xml, is_unfit=F.isnull))
+    outlinks = _set_unfit_aside(records, F.isnull, output_dir, "records without a title", strict)
+    set_aside(spark, table_dir)
+    adjacency = write_table(graph.resolve_outlinks(outlinks), table_dir)
     write_lines(lines.format_adjacency(adjacency), graph_dir)
     return adjacency
 
@@ -49,23 +50,20 @@ def extract_edge_list(records: DataFrame, output_dir: str, strict: bool = False)
     Records without a title, or titled like the marker, go to the quarantine. Returns ``(src, dst)`` as
     read back from the folder.
     """
-    spark, edges_dir = records.sparkSession, f"{output_dir}/{EDGES}"
-    refuse_finished(spark, edges_dir)
-    unfit = F.col("title").isNull() | (F.col("title") == lines.PAGE_MARKER)
-    parsed = materialize(
-        records.withColumns(extract.outlink_columns(F.col("page_xml"))).withColumn(
-            "page_xml", F.when(unfit, F.col("page_xml"))
-        )
-    )
-    quarantine(parsed.where(unfit).drop("targets"), output_dir, "records without a usable title", strict)
-    outlinks = parsed.where(~unfit)
-    pages = graph.distinct_pages(outlinks)
-    edges = graph.remove_red_links(extract.candidate_links(outlinks).distinct(), pages)
-    write_lines(lines.format_edge_list(pages, edges), edges_dir)
-    return lines.read_lines(spark, edges_dir).select(
-        F.substring_index(lines.LINE, lines.TAB, 1).alias("src"),
-        F.substring_index(lines.LINE, lines.TAB, -1).alias("dst"),
-    )
+
+    def is_unfit(title: Column) -> Column:
+        return title.isNull() | (title == lines.PAGE_MARKER)
+
+    refuse_finished(records.sparkSession, f"{output_dir}/{EDGES}")
+    parsed = materialize(records.withColumns(_outlinks_or_xml(F.col("page_xml"), is_unfit)))
+    return _write_edge_list(parsed, is_unfit, output_dir, strict)
+
+
+def dump_to_edge_list(spark: SparkSession, dump_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
+    """Like ``extract_edge_list`` for XML dump files. Every record whose title a line cannot hold is set aside."""
+    refuse_finished(spark, f"{output_dir}/{EDGES}")
+    parsed = dump.parse_records(spark, dump_dir, partial(_outlinks_or_xml, is_unfit=lines.is_unfit_title))
+    return _write_edge_list(parsed, lines.is_unfit_title, output_dir, strict)
 
 
 def edge_list_to_adjacency(
@@ -78,7 +76,7 @@ def edge_list_to_adjacency(
     graph_dir = f"{output_dir}/{GRAPH}"
     refuse_finished(spark, graph_dir)
     edge_lines = lines.read_lines(spark, edges_dir)
-    quarantine(edge_lines.where(~lines.is_edge_line()), output_dir, "malformed edge lines", strict)
+    quarantine(edge_lines, ~lines.is_edge_line(), output_dir, "malformed edge lines", strict)
     write_lines(lines.format_adjacency(group_edge_list(lines.parse_edge_list(edge_lines))), graph_dir)
     return lines.parse_adjacency(lines.read_lines(spark, graph_dir))
 
@@ -90,7 +88,7 @@ def load_page_table(records: DataFrame, output_dir: str, strict: bool = False) -
     """
     pages_dir = f"{output_dir}/{PAGES}"
     refuse_finished(records.sparkSession, pages_dir)
-    quarantine(extract.untitled_records(records), output_dir, "records without a title", strict)
+    quarantine(records, record_title(F.col("page_xml")).isNull(), output_dir, "records without a title", strict)
     return write_table(extract.page_text(records), pages_dir)
 
 
@@ -120,3 +118,25 @@ def clean_link_table(titles: DataFrame, links: DataFrame, output_dir: str) -> tu
     write_table(dropped, dropped_dir)
     log.info("counted the dropped link rows by reason in %s", dropped_dir)
     return vertices, edges
+
+
+def _outlinks_or_xml(xml: Column, is_unfit: TitleTest) -> dict[str, Column]:
+    """A record's ``title`` and ``targets``. Its ``page_xml`` is kept only if the quarantine will need it."""
+    return extract.outlink_columns(xml) | {"page_xml": F.when(is_unfit(record_title(xml)), xml)}
+
+
+def _set_unfit_aside(parsed: DataFrame, is_unfit: TitleTest, output_dir: str, what: str, strict: bool) -> DataFrame:
+    unfit = is_unfit(F.col("title"))
+    quarantine(parsed.drop("targets"), unfit, output_dir, what, strict)
+    return parsed.where(~unfit)
+
+
+def _write_edge_list(parsed: DataFrame, is_unfit: TitleTest, output_dir: str, strict: bool) -> DataFrame:
+    outlinks = _set_unfit_aside(parsed, is_unfit, output_dir, "records without a usable title", strict)
+    pages, edges_dir = graph.distinct_pages(outlinks), f"{output_dir}/{EDGES}"
+    edges = graph.remove_red_links(extract.candidate_links(outlinks).distinct(), pages)
+    write_lines(lines.format_edge_list(pages, edges), edges_dir)
+    return lines.read_lines(parsed.sparkSession, edges_dir).select(
+        F.substring_index(lines.LINE, lines.TAB, 1).alias("src"),
+        F.substring_index(lines.LINE, lines.TAB, -1).alias("dst"),
+    )

@@ -11,7 +11,7 @@ from linkloom.errors import OutputExistsError
 from linkloom.operators import rank, report
 from linkloom.operators.adjacency import dedupe_adjacency
 from linkloom.plans import results
-from linkloom.plans.extraction import GRAPH, build_link_graph
+from linkloom.plans.extraction import GRAPH, GRAPH_TABLE, build_link_graph
 from linkloom.sources import lines
 from linkloom.sources.folders import is_finished, refuse_existing, write_lines
 from linkloom.sources.quarantine import quarantine
@@ -57,9 +57,8 @@ def rank_report(
     copy_dir = f"{output_dir}/{GRAPH}"
     refuse_existing(spark, copy_dir, *settings.result_paths(output_dir))
     graph_lines = lines.read_lines(spark, graph_dir)
-    quarantine(graph_lines.where(~lines.is_adjacency_line()), output_dir, "lines without a tab", strict)
-    adjacency = lines.parse_adjacency(graph_lines)
-    reports = _rank_and_publish(dedupe_adjacency(adjacency), adjacency.count(), output_dir, settings)
+    n = quarantine(graph_lines, ~lines.is_adjacency_line(), output_dir, "lines without a tab", strict)
+    reports = _rank_and_publish(dedupe_adjacency(lines.parse_adjacency(graph_lines)), n, output_dir, settings)
     write_lines(graph_lines, copy_dir)
     return reports
 
@@ -74,14 +73,13 @@ def dump_to_rank_report(
     """Extract the ``graph`` of a dump, rank it, and publish ``num_nodes`` and the reports.
 
     After a stop, the same call takes up the finished graph and writes only the results that are missing.
-    Returns the reports as ``(iteration, position, title, rank)``.
+    Either way it is the lossless ``graph_table`` that is ranked. Returns the reports as
+    ``(iteration, position, title, rank)``.
     """
-    if all(is_finished(spark, path) for path in settings.result_paths(output_dir)):
-        raise OutputExistsError(f"{output_dir} holds finished reports; choose another folder")
-    graph_dir = f"{output_dir}/{GRAPH}"
-    if is_finished(spark, graph_dir):
-        log.info("reusing the finished graph in %s", graph_dir)
-        adjacency = lines.parse_adjacency(lines.read_lines(spark, graph_dir))
+    refuse_finished_reports(spark, output_dir, settings)
+    if is_finished(spark, f"{output_dir}/{GRAPH}"):
+        log.info("reusing the finished graph in %s", output_dir)
+        adjacency = spark.read.parquet(f"{output_dir}/{GRAPH_TABLE}")
     else:
         adjacency = build_link_graph(spark, dump_dir, output_dir, strict)
     return _rank_and_publish(adjacency, adjacency.count(), output_dir, settings)
@@ -105,11 +103,16 @@ def saved_rank_report(
     return listed
 
 
-def _rank_and_publish(adjacency: DataFrame, n: int, output_dir: str, settings: RankSettings) -> DataFrame:
-    spark = adjacency.sparkSession
-    snapshots = rank.rank_snapshots(adjacency, n, settings.at, settings.damping, settings.reset)
-    listed = report.rank_report(snapshots, n, ["iteration"], settings.factor)
-    reports = materialize(listed.select("iteration", "position", "title", "rank"))
+def refuse_finished_reports(spark: SparkSession, output_dir: str, settings: RankSettings) -> None:
+    if all(is_finished(spark, path) for path in settings.result_paths(output_dir)):
+        raise OutputExistsError(f"{output_dir} holds finished reports; choose another folder")
+
+
+def publish_reports(snapshots: DataFrame, n: int, output_dir: str, settings: RankSettings) -> DataFrame:
+    """Write those of ``num_nodes`` and the reports on ``(iteration, title, rank)`` rows that are still missing."""
+    spark = snapshots.sparkSession
+    listed = report.rank_report(snapshots.select("iteration", "title", "rank"), n, ["iteration"], settings.factor)
+    reports = listed.select("iteration", "position", "title", "rank")
     if not is_finished(spark, results.count_path(output_dir)):
         results.write_node_count(spark, n, output_dir)
     for step in settings.at:
@@ -118,3 +121,8 @@ def _rank_and_publish(adjacency: DataFrame, n: int, output_dir: str, settings: R
             results.write_report(reports.where(F.col("iteration") == step), path, settings.single_file)
     log.info("ranked %d pages; the reports are in %s", n, output_dir)
     return reports
+
+
+def _rank_and_publish(adjacency: DataFrame, n: int, output_dir: str, settings: RankSettings) -> DataFrame:
+    snapshots = rank.rank_snapshots(adjacency, n, settings.at, settings.damping, settings.reset)
+    return publish_reports(snapshots, n, output_dir, settings)

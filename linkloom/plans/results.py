@@ -1,11 +1,10 @@
 """The files that a ranking run publishes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkloom.errors import RejectedInputError
 from linkloom.sources import lines
-from linkloom.sources.folders import is_finished, write_file, write_lines
+from linkloom.sources.folders import is_finished, write_file, write_lines, write_text
 
 # The published names: the page count, and the report or state of an iteration.
 NUM_NODES = "num_nodes"
@@ -21,7 +20,7 @@ def iteration_path(folder: str, iteration: int) -> str:
 
 
 def write_node_count(spark: SparkSession, n: int, folder: str) -> None:
-    write_file(spark.range(0, 1, numPartitions=1).select(F.lit(str(n))), count_path(folder))
+    write_text(spark, f"{n}\n", count_path(folder))
 
 
 def read_node_count(spark: SparkSession, folder: str) -> int:
@@ -34,12 +33,12 @@ def read_node_count(spark: SparkSession, folder: str) -> int:
 
 
 def write_report(report: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write ``title<TAB>rank`` lines in the order of ``position``.
+    """Write a stored report as ``title<TAB>rank`` lines in the order of ``position``.
 
     One task writes a single file, which suits a report: it lists only the important pages. Without
     ``single_file``, all tasks write a folder whose parts are in order when read by name.
     """
     if single_file:
-        write_file(lines.format_report(report.repartition(1).sortWithinPartitions("position")), path)
+        write_file(lines.format_report(report.coalesce(1).sortWithinPartitions("position")), path)
     else:
         write_lines(lines.format_report(report.orderBy("position")), path)

@@ -5,10 +5,12 @@ A run's folder looks like this::
     temp/num_nodes      N
     temp/iter3.out      a whole state: lines of title, rank and links
     temp/iter4.ranks    ranks alone, as Parquet; the links never change, so they are not written again
-    iter8.out           the report, once the run has finished
+    num_nodes, iter1.out, iter8.out    N and the reports, once the run has finished
 """
 
 import logging
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from linkloom.errors import RejectedInputError
 from linkloom.operators import rank, report
 from linkloom.operators.blocks import LinkBlocks
 from linkloom.plans import results
-from linkloom.plans.ranking import RankSettings
+from linkloom.plans.ranking import RankSettings, publish_reports
 from linkloom.sources import lines
 from linkloom.sources.folders import is_finished, refuse_finished, set_aside, write_lines, write_table
 from linkloom.sources.quarantine import quarantine
@@ -46,9 +48,8 @@ def start_ranking(spark: SparkSession, graph_dir: str, work_dir: str, strict: bo
     state_dir = results.iteration_path(work_dir, 0)
     refuse_finished(spark, state_dir)
     graph_lines = lines.read_lines(spark, graph_dir)
-    quarantine(graph_lines.where(~lines.is_adjacency_line()), work_dir, "lines without a tab", strict)
+    n = quarantine(graph_lines, ~lines.is_adjacency_line(), work_dir, "lines without a tab", strict)
     adjacency = lines.parse_adjacency(graph_lines)
-    n = adjacency.count()
     set_aside(spark, results.count_path(work_dir))
     results.write_node_count(spark, n, work_dir)
     return write_state(rank.rank_init(adjacency, n), state_dir).withColumn("n", F.lit(n).cast("long"))
@@ -65,9 +66,10 @@ def advance_state(
 
 
 def resume_ranking(spark: SparkSession, run_dir: str, settings: RankSettings = RankSettings()) -> DataFrame:
-    """Finish a run from its last completely saved iteration and publish the report of its last step.
+    """Finish a run from its last completely saved iteration and publish ``num_nodes`` and the reports.
 
-    Half-written iterations are ignored, and no saved step is repeated. Returns ``(title, rank, reported)``.
+    Half-written iterations are ignored, and no saved step is repeated. A step from before the run's first saved
+    state gets no report. Returns ``(title, rank, reported)`` for the last step.
     """
     work_dir, last = work_folder(run_dir), max(settings.at)
     n = results.read_node_count(spark, work_dir)
@@ -77,7 +79,7 @@ def resume_ranking(spark: SparkSession, run_dir: str, settings: RankSettings = R
     state = read_state(spark, results.iteration_path(work_dir, whole[-1]))
     later = [step for step in range(whole[-1] + 1, last + 1) if is_finished(spark, _ranks_path(work_dir, step))]
     reached = max(whole + later)
-    ranks = spark.read.parquet(_ranks_path(work_dir, reached)) if later else state.select("title", "rank")
+    ranks = _saved_ranks(spark, work_dir, reached)
 
     if reached < last:
         log.info("resuming %s after iteration %d", run_dir, reached)
@@ -85,13 +87,21 @@ def resume_ranking(spark: SparkSession, run_dir: str, settings: RankSettings = R
         for step in range(reached + 1, last + 1):
             ranks = write_table(_next_ranks(ranks, blocks, n, settings), _ranks_path(work_dir, step))
 
-    report_path = results.iteration_path(run_dir, last)
-    if not is_finished(spark, report_path):
-        listed = report.rank_report(ranks, n, factor=settings.factor)
-        results.write_report(listed, report_path, settings.single_file)
+    saved = {step: kept for step in settings.at if (kept := _saved_ranks(spark, work_dir, step)) is not None}
+    snapshots = reduce(DataFrame.union, (kept.withColumn("iteration", F.lit(step)) for step, kept in saved.items()))
+    publish_reports(snapshots, n, run_dir, replace(settings, at=list(saved)))
     return ranks.withColumn("reported", report.is_important(F.col("rank"), n, settings.factor))
 
 
+def _saved_ranks(spark: SparkSession, work_dir: str, step: int) -> DataFrame | None:
+    """``(title, rank)`` after a step, in whichever form it was completely saved."""
+    if is_finished(spark, _ranks_path(work_dir, step)):
+        return spark.read.schema("title string, rank double").parquet(_ranks_path(work_dir, step))
+    if is_finished(spark, results.iteration_path(work_dir, step)):
+        return read_state(spark, results.iteration_path(work_dir, step)).select("title", "rank")
+    return None
+
+
 def _next_ranks(ranks: DataFrame, blocks: LinkBlocks, n: int, settings: RankSettings) -> DataFrame:
     sent = blocks.send(ranks.withColumnRenamed("title", "id"))
     sums = rank.vote_sums(sent.select(F.col("id").alias("dst"), (F.col("rank") * F.col("share")).alias("vote")))

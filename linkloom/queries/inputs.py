@@ -35,7 +35,7 @@ def lines_folder(spark: SparkSession, tables_dir: str, table: str) -> str:
 
 def dump_outlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(title, targets)`` for the records of the older dump."""
-    records = dump.scan_records(spark, dump_folder(spark, tables_dir), parse=extract.outlink_columns)
+    records = dump.parse_records(spark, dump_folder(spark, tables_dir), extract.outlink_columns)
     return records.where(F.col("title").isNotNull())
 
 

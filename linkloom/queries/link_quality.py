@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import link_quality, namespaces, redirects
+from linkloom.operators import link_quality, mentions, namespaces, redirects
 from linkloom.queries import inputs
 from linkloom.sources.tables import read_table
 
@@ -49,3 +49,8 @@ def resolve_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redirect_link_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The links that lead to a redirect, with the page that each should name instead."""
     return redirects.redirect_link_fixes(redirects.redirect_records(read_table(spark, tables_dir, "page_records")))
+
+
+def unlinked_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a page's text names another page that it never links to: the links that editors could add."""
+    return mentions.unlinked_mentions(inputs.record_pages(spark, tables_dir))

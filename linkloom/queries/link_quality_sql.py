@@ -84,3 +84,16 @@ RESOLVE_REDIRECTS = f"WITH RECURSIVE {REDIRECTS} FROM redirects"
 REDIRECT_LINK_FIXES = f"""WITH RECURSIVE {REDIRECTS}, {graph_of("new", "records")}
 SELECT src, dst, status, if(status = 'resolved', final_title, NULL) AS final_title
 FROM new_edges JOIN redirects ON dst = title"""
+
+UNLINKED_MENTIONS = rf"""WITH {MENTIONS}, stretches AS MATERIALIZED (
+    SELECT title AS src, replace(unnest(regexp_split_to_array(
+        substr(markup, instr(markup, '>') + 1), '\[\[[^\n\r\x{{85}}\x{{2028}}\x{{2029}}]*?\]\]')), ' ', '_') AS text
+    FROM records WHERE contains(markup, '>')),
+places AS (
+    SELECT src, dst, text, unnest([p FOR p IN range(1, len(text) + 1) IF substr(text, p, len(dst)) = dst]) AS place
+    FROM stretches JOIN (SELECT DISTINCT title AS dst FROM records WHERE title <> '') ON contains(text, dst))
+SELECT src, dst, count(*) AS occurrences
+FROM places ANTI JOIN (SELECT src, target AS dst FROM mentions) USING (src, dst)
+WHERE src <> dst
+    AND NOT regexp_matches(substr('.' || text, place, 1) || substr(text, place + len(dst), 1), '[\pL\pN]')
+GROUP BY ALL"""

@@ -9,12 +9,21 @@ from linkloom.operators.degrees import degrees
 from linkloom.operators.report import is_important
 from linkloom.plans.refresh import refresh_saved_ranks
 from linkloom.queries import inputs
+from linkloom.sources.folders import refuse_finished, write_table
 from linkloom.sources.tables import read_table
 
 
-def pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stationary ranks, which sum to 1 because sinks hand their rank back to all pages."""
-    return converged_pagerank(inputs.link_graph(spark, tables_dir)).ranks
+def pagerank_converged(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """The stationary ranks, which sum to 1 because sinks hand their rank back to all pages.
+
+    The ``steps`` taken and the ``last_change`` are stored as the one-row table ``convergence``.
+    """
+    figures_dir = f"{inputs.output_folder(spark, output_dir)}/convergence"
+    refuse_finished(spark, figures_dir)
+    run = converged_pagerank(inputs.link_graph(spark, tables_dir))
+    figures = [F.lit(run.steps).alias("steps"), F.lit(run.last_change).alias("last_change")]
+    write_table(spark.range(0, 1, numPartitions=1).select(figures), figures_dir)
+    return run.ranks
 
 
 def warm_start_pagerank(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:

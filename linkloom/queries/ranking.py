@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators import adjacency, rank, report
-from linkloom.plans import ranking, results, stepwise
+from linkloom.plans import ranking, results, staged, stepwise
 from linkloom.plans.extraction import GRAPH
 from linkloom.queries import inputs
 from linkloom.sources import lines
@@ -153,3 +153,9 @@ def dump_to_rank_report(spark: SparkSession, tables_dir: str, *, output_dir: str
     """The most important pages of the raw dump: extraction and ranking in one run."""
     output = inputs.output_folder(spark, output_dir)
     return ranking.dump_to_rank_report(spark, inputs.dump_folder(spark, tables_dir), output)
+
+
+def staged_dump_ranking(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Rank the raw dump and keep every stage: edge list, graph, the state after each step, N and both reports."""
+    output = inputs.output_folder(spark, output_dir)
+    return staged.staged_dump_ranking(spark, inputs.dump_folder(spark, tables_dir), output)

@@ -2,6 +2,7 @@
 
 from linkloom.queries.inputs_sql import (
     DAMPING,
+    DUMP_RECORDS,
     LIST_COUNT,
     LISTS,
     OLD_GRAPH,
@@ -10,6 +11,8 @@ from linkloom.queries.inputs_sql import (
     RESET,
     STATE,
     even_shares,
+    graph_of,
+    parsed,
     ranking,
     report_of,
     uniform,
@@ -83,3 +86,11 @@ UNION ALL SELECT 'iter8.out', count(*) FROM reports WHERE iteration = 8"""
 
 DUMP_TO_RANK_REPORT = f"""WITH {OLD_GRAPH}, {ranking("ranks", uniform("old_pages"), even_shares("old_edges"))}
 {_reports("(SELECT count(*) FROM old_pages)")}"""
+
+_SAVED_STEPS = " UNION ALL ".join(f"SELECT {step} AS iteration, * FROM ranks{step}" for step in range(9))
+
+STAGED_DUMP_RANKING = rf"""WITH {DUMP_RECORDS}, {parsed("titled", "dump_records")},
+fit AS (FROM titled WHERE title NOT IN ('', '@@') AND NOT regexp_matches(title, '[\t\n\r]')),
+{graph_of("fit", "fit")}, {ranking("ranks", uniform("fit_pages"), even_shares("fit_edges"))}
+SELECT iteration, title, saved.rank, (SELECT count(*) FROM fit_edges WHERE src = title) AS out_degree, position
+FROM ({_SAVED_STEPS}) AS saved LEFT JOIN ({_reports("(SELECT count(*) FROM fit_pages)")}) USING (iteration, title)"""

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkloom.sources.scratch import materialize, materialize_measuring
+from linkloom.sources.scratch import materialize, materialize_counting, materialize_measuring
 
 # The literal tags that enclose one page of a dump.
 START_TAG = "<page>"
@@ -18,58 +18,78 @@ _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _BYTE_ORDER_MARK_BYTES = 3
 
 
-def scan_records(
-    spark: SparkSession,
-    path: str,
-    start_tag: str = START_TAG,
-    end_tag: str = END_TAG,
-    parse: Callable[[Column], dict[str, Column]] = lambda xml: {"page_xml": xml},
-) -> DataFrame:
-    """One row per record of the files under ``path``: ``file_path`` and the columns ``parse`` makes.
+def scan_records(spark: SparkSession, path: str, start_tag: str = START_TAG, end_tag: str = END_TAG) -> DataFrame:
+    """``(file_path, page_xml)`` for each record of the files under ``path``, straight from the files.
 
     A record runs from a start tag to the next end tag. Files are split at end tags, so Spark reads a
     file of any size in parallel and every record lies within exactly one piece. Only a file's last piece
-    can lack its end tag, and that shows once all pieces are counted. ``parse`` is applied before the
-    pieces are stored for that count: the dump is read once, and only what the caller needs is written.
+    can lack its end tag, and that shows once all pieces are counted. A first pass does that count and keeps
+    only a digest of each piece; the result then leaves the cut-off pieces out by their digests.
     """
+    pieces = _pieces(spark, path, start_tag, end_tag).withColumn("digest", F.xxhash64("xml", "bytes", "is_record"))
+    counted, same_text = materialize(pieces.drop("xml")), ["file_path", "digest"]
+    cut_off, found = materialize_counting(_cut_off_pieces(counted, pieces.inputFiles(), path, start_tag, end_tag))
+    records = pieces.where("is_record").withColumnRenamed("xml", "page_xml")
+    if found:
+        # A file may also hold closed records with the very text of its cut-off one, and those must stay.
+        alike = counted.join(cut_off, same_text, "left_semi").groupBy(same_text).count()
+        twins, has_twins = materialize_counting(alike.where(F.col("count") > 1))
+        closed = records.join(twins, same_text).dropDuplicates(same_text)
+        closed = closed.withColumn("copy", F.explode(F.sequence(F.lit(2), "count")))
+        records = records.join(cut_off, same_text, "left_anti")
+        records = records.unionByName(closed.select(records.columns)) if has_twins else records
+    return records.select("file_path", "page_xml")
+
+
+def parse_records(spark: SparkSession, path: str, parse: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """``file_path`` and the columns that ``parse`` makes of each record that ``scan_records`` would find, stored.
+
+    ``parse`` is applied before the pieces are counted: the dump is read once, and only what is needed is written.
+    """
+    fields, pieces = parse(F.col("xml")), _pieces(spark, path, START_TAG, END_TAG)
+    parsed = materialize(pieces.withColumns(fields).drop("xml"))
+    cut_off = _cut_off_pieces(parsed.drop(*fields), pieces.inputFiles(), path, START_TAG, END_TAG)
+    return parsed.where("is_record").join(materialize(cut_off), "piece_id", "left_anti").select("file_path", *fields)
+
+
+def _pieces(spark: SparkSession, path: str, start_tag: str, end_tag: str) -> DataFrame:
+    """What lies before each end tag and after the last, with the ``xml`` of the record that it would hold."""
     if not start_tag or not end_tag:
         raise ValueError("record tags must not be empty")
     piece = F.col("value")
     start = F.instr(piece, start_tag)
-    fields = parse(F.col("xml"))
-    files = spark.read.text(path, lineSep=end_tag, recursiveFileLookup=True)
-    pieces = materialize(
-        files.select(
-            "_metadata.file_path",
-            "_metadata.file_size",
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("piece_id"),
-            (F.octet_length(piece) + len(end_tag.encode())).alias("bytes"),
-            (start > 0).alias("is_record"),
-            F.concat(F.substr(piece, start), F.lit(end_tag)).alias("xml"),
-        )
-        .withColumns(fields)
-        .drop("xml")
+    return spark.read.text(path, lineSep=end_tag, recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("piece_id"),
+        (F.octet_length(piece) + len(end_tag.encode())).alias("bytes"),
+        (start > 0).alias("is_record"),
+        F.concat(F.substr(piece, start), F.lit(end_tag)).alias("xml"),
     )
+
+
+def _cut_off_pieces(pieces: DataFrame, files: list[str], path: str, start_tag: str, end_tag: str) -> DataFrame:
+    """The last pieces of files that hold the start of a record but were not closed by an end tag."""
     cut_off = _last_pieces(pieces).where(F.col("is_record") & ~_ends_with_tag_by_size())
-    if any(re.search(_COMPRESSED, name) for name in files.inputFiles()):
-        cut_off = _confirm_by_counting(cut_off, path, start_tag, end_tag)
-    return pieces.where("is_record").join(materialize(cut_off), "piece_id", "left_anti").select("file_path", *fields)
+    if any(re.search(_COMPRESSED, name) for name in files):
+        return _confirm_by_counting(cut_off, path, start_tag, end_tag)
+    return cut_off
 
 
 def _last_pieces(pieces: DataFrame) -> DataFrame:
     """Each file's last piece, with the number of its ``pieces`` and their ``bytes``, an end tag apiece included."""
+    traits = [name for name in pieces.columns if name in ("piece_id", "is_record", "digest")]
     return (
         pieces.groupBy("file_path", "file_size", "split_start")
         .agg(
-            F.max("piece_id").alias("piece_id"),
-            F.max_by("is_record", "piece_id").alias("is_record"),
+            *(F.max_by(name, "piece_id").alias(name) for name in traits),
             F.count("*").alias("pieces"),
             F.sum("bytes").alias("bytes"),
         )
         .groupBy("file_path", "file_size")
         .agg(
-            *(F.max_by(name, "split_start").alias(name) for name in ("piece_id", "is_record")),
+            *(F.max_by(name, "split_start").alias(name) for name in traits),
             *(F.sum(name).alias(name) for name in ("pieces", "bytes")),
         )
     )

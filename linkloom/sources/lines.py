@@ -42,6 +42,11 @@ def format_adjacency(adjacency: DataFrame) -> DataFrame:
     return adjacency.select(F.concat("title", F.lit(TAB), F.array_join("links", TAB)).alias(LINE))
 
 
+def is_unfit_title(title: Column) -> Column:
+    """Whether a title would not survive in all of these formats."""
+    return title.isNull() | title.isin("", PAGE_MARKER) | title.rlike(r"[\t\n\r]")
+
+
 def is_edge_line() -> Column:
     """Two non-empty fields, of which the first is not the page marker."""
     return F.col(LINE).rlike(r"\A[^\t]+\t[^\t]") & ~F.col(LINE).startswith(PAGE_MARKER + TAB)

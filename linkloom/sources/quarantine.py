@@ -2,29 +2,30 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import RejectedInputError
 from linkloom.sources.folders import set_aside, write_table
+from linkloom.sources.scratch import measure, measure_while
 
 QUARANTINE = "quarantine"
 
 log = logging.getLogger(__name__)
 
 
-def quarantine(rejected: DataFrame, output_dir: str, what: str, strict: bool = False) -> int:
-    """Write ``rejected`` as the table ``<output_dir>/quarantine`` and return its number of rows.
+def quarantine(rows: DataFrame, is_rejected: Column, output_dir: str, what: str, strict: bool = False) -> int:
+    """Write the rejected rows as the table ``<output_dir>/quarantine``, and count the others in the same pass.
 
     In strict mode any rejected row fails the job, after the table that shows it has been written.
     """
     path = f"{output_dir}/{QUARANTINE}"
-    set_aside(rejected.sparkSession, path)
-    written = Observation()
-    write_table(rejected.observe(written, F.count("*").alias("rows")), path)
-    count = written.get["rows"]
+    set_aside(rows.sparkSession, path)
+    sizes = {"rejected": F.count_if(is_rejected), "all": F.count("*")}
+    found = measure_while(rows, sizes, lambda seen: write_table(seen.where(is_rejected), path)) or measure(rows, sizes)
+    count = found["rejected"]
     if count and strict:
         raise RejectedInputError(f"found {count} {what}; see {path}")
     if count:
         log.info("set %d %s aside in %s", count, what, path)
-    return count
+    return found["all"] - count

@@ -7,8 +7,9 @@ before it will split the hot keys of the other side.
 """
 
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -22,6 +23,7 @@ from linkloom.sources.folders import MARK_SUCCESS, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTS_PER_SCAN = 24
+OBSERVATION_PATIENCE_SECONDS = 10
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -96,15 +98,35 @@ class GrowingTable:
         return part, measured["rows"]
 
 
+def measure_while(rows: DataFrame, measures: dict[str, Column], action: Callable[[DataFrame], Any]) -> dict | None:
+    """Run ``action`` on the rows and evaluate aggregates over them in the same pass.
+
+    The figures arrive as an event, which Spark drops if its queue is full. None is returned then.
+    """
+    observation = Observation()
+    action(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    arrival, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_PATIENCE_SECONDS
+    while time.monotonic() < deadline:
+        if arrival.isCompleted():
+            return observation.get
+        time.sleep(0.001)
+    return None
+
+
+def measure(rows: DataFrame, measures: dict[str, Column]) -> dict[str, Any]:
+    """Evaluate aggregates over the rows in a pass of their own."""
+    return rows.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
+
+
 def _store(
     rows: DataFrame, path: str, measures: dict[str, Column], reader: SparkSession | None = None
 ) -> tuple[DataFrame, dict[str, Any]]:
-    observation = Observation()
-    if measures:
-        rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    rows.write.option(MARK_SUCCESS, "false").parquet(path)
+    def write(observed: DataFrame) -> None:
+        observed.write.option(MARK_SUCCESS, "false").parquet(path)
+
+    measured = measure_while(rows, measures, write) if measures else write(rows)
     stored = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
-    return stored, observation.get if measures else {}
+    return stored, (measured or measure(stored, measures)) if measures else {}
 
 
 def _remove(spark: SparkSession, own_folder: str) -> None:

@@ -2,14 +2,19 @@
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators import extract, graph, rank
-from linkloom.operators.ordering import top_rows
+from linkloom.operators import extract, graph, rank, sketches
+from linkloom.operators.ordering import top_rows, with_position
 from linkloom.operators.placement import by_size
 from linkloom.queries import inputs, ranking
+from linkloom.sources.dump import scan_records
+from linkloom.sources.scratch import materialize
 from linkloom.sources.tables import read_table
+from linkloom.streaming.alerts import damaging_edits
+from tests.builders import folder_with
 
 
 def executed_plan(result: DataFrame, capsys) -> str:
@@ -18,13 +23,19 @@ def executed_plan(result: DataFrame, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-def test_a_hub_is_split_when_red_links_are_removed(scattered, capsys):
+@pytest.fixture
+def skewed(scattered):
+    """A session in which a few thousand rows make a hot key."""
     scattered.conf.set("spark.sql.shuffle.partitions", 40)
     scattered.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     scattered.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     scattered.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    titles = scattered.range(30_000).selectExpr("string(id) AS title")
-    links = scattered.range(30_000).selectExpr("string(id) AS src", "explode(array('0', string(id + 1))) AS dst")
+    return scattered
+
+
+def test_a_hub_is_split_when_red_links_are_removed(skewed, capsys):
+    titles = skewed.range(30_000).selectExpr("string(id) AS title")
+    links = skewed.range(30_000).selectExpr("string(id) AS src", "explode(array('0', string(id + 1))) AS dst")
     plan = executed_plan(graph.clean_links(links, graph.distinct_pages(titles)), capsys)
     assert re.search(r"(SortMerge|ShuffledHash)Join\(skew=true\) \[dst", plan)
 
@@ -58,3 +69,27 @@ def test_the_join_method_follows_the_number_of_rows(spark, capsys):
 
 def test_the_threshold_does_not_read_the_links(spark, wikis, capsys):
     assert "links" not in executed_plan(ranking.rank_threshold(spark, wikis["odd"]), capsys)
+
+
+def test_a_much_edited_page_is_split_when_alerts_are_raised(skewed, capsys):
+    flags = ["id AS edit_id", "timestamp_seconds(id) AS edited_at", "true AS deleted", "false AS has_markup"]
+    edits = skewed.range(30_000).selectExpr(*flags, "string(id % 2 * id) AS title", "array('A') AS targets")
+    watched = skewed.range(30_000).selectExpr("string(id) AS title", "array('A') AS saved")
+    plan = executed_plan(damaging_edits(materialize(edits), materialize(watched)), capsys)
+    assert re.search(r"Join\(skew=true\) \[title", plan)
+
+
+def test_red_links_are_screened_out_before_the_only_shuffle(scattered, capsys):
+    summary = materialize(sketches.title_filter(scattered.range(100).selectExpr("string(id) AS title")))
+    plan = executed_plan(sketches.screen_targets(scattered.range(900).selectExpr("string(id) AS dst"), summary), capsys)
+    assert re.findall(r" (Exchange|BroadcastHashJoin) ", plan) == ["Exchange", "BroadcastHashJoin"]
+
+
+def test_positions_join_their_offsets_rather_than_list_them_in_the_plan(scattered, capsys):
+    assert re.search(r"Join.*\[_slice", executed_plan(with_position(scattered.range(50), ["id"]), capsys))
+
+
+def test_records_come_straight_from_the_dump_files(spark, tmp_path, capsys):
+    plan = executed_plan(scan_records(spark, folder_with(tmp_path / "dump", a="<page>a</page><page>cut")), capsys)
+    assert plan.count("FileScan text") == 1
+    assert not re.search("FileScan parquet .*xml", plan)

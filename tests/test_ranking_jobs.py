@@ -1,7 +1,7 @@
 import pytest
 
 from linkloom.errors import OutputExistsError, RejectedInputError
-from linkloom.plans import ranking, results, stepwise
+from linkloom.plans import ranking, results, staged, stepwise
 from linkloom.plans.ranking import RankSettings
 from tests.builders import contents, folder_with, frame, lines_in, rows
 
@@ -75,6 +75,57 @@ def test_a_stopped_run_reuses_its_graph_and_finishes_its_reports(spark, output,
         ranking.dump_to_rank_report(spark, str(tmp_path / "dump"), str(output))
 
 
+def stop(*_):
+    raise KeyboardInterrupt
+
+
+@pytest.mark.parametrize("title", ["", "Tab\tand\nline"])
+def test_a_restart_gives_the_same_files_for_titles_that_lines_cannot_hold(spark, tmp_path, monkeypatch, title):
+    fans = "".join(f"<page><title>Fan{number}</title><text>[[|x]] [[H1]]</text></page>" for number in range(20))
+    dump = folder_with(tmp_path / "dump", a=f"{DUMP}{fans}<page><title>{title}</title><text>[[H2]]</text></page>")
+    ranking.dump_to_rank_report(spark, dump, str(tmp_path / "whole"))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(results, "write_node_count", stop)
+        ranking.dump_to_rank_report(spark, dump, str(tmp_path / "stopped"))
+    ranking.dump_to_rank_report(spark, dump, str(tmp_path / "stopped"))
+    for name in ("num_nodes", "iter1.out", "iter8.out"):
+        assert (tmp_path / "stopped" / name).read_bytes() == (tmp_path / "whole" / name).read_bytes() != b""
+
+
+def test_a_staged_run_keeps_every_stage_and_takes_up_the_finished_ones(spark, output, tmp_path, monkeypatch):
+    unfit = "".join(f"<page><title>{title}</title><text>[[H1]]</text></page>" for title in ("", "@@", "a\tb", "a\rb"))
+    staged.staged_dump_ranking(spark, folder_with(tmp_path / "dump", a=DUMP + unfit), str(output), edges_only=True)
+    assert sorted(path.name for path in output.iterdir()) == ["edges", "quarantine"]
+    assert spark.read.parquet(str(output / "quarantine")).count() == 4
+
+    folder_with(output / "temp" / "iter3.out", **{"part-0": "H1\t0.9\n"})
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(results, "write_report", stop)
+        staged.staged_dump_ranking(spark, str(tmp_path / "not read again"), str(output))
+    before = contents(output)
+    saved = rows(staged.staged_dump_ranking(spark, str(tmp_path / "not read again"), str(output)))
+    assert before.items() < contents(output).items()
+    assert (len(saved), saved[0], lines_in(output / "num_nodes")) == (9 * 20, (0, "H1", 0.05, 1, None), ["20"])
+    assert sorted(lines_in(output / "graph")) == sorted(GRAPH.splitlines())
+    assert_report(output, 1)
+    assert_report(output, 8)
+    with pytest.raises(OutputExistsError):
+        staged.staged_dump_ranking(spark, str(tmp_path / "dump"), str(output))
+
+
+def test_lines_are_counted_while_the_quarantine_is_written(spark, graph_dir, output, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "count", stop)
+    ranking.rank_report(spark, graph_dir, str(output))
+    assert lines_in(output / "num_nodes") == ["20"]
+
+
+def test_a_long_report_is_ordered_in_slices(scattered, graph_dir, output, monkeypatch):
+    monkeypatch.setattr(ranking.report, "ROWS_SORTED_BY_ONE_TASK", 1)
+    ranking.rank_report(scattered, graph_dir, str(output))
+    assert_report(output, 1)
+    assert_report(output, 8)
+
+
 @pytest.mark.parametrize("single_file", [True, False])
 def test_a_saved_report_is_in_order_across_partitions(scattered, output, single_file):
     saved = [(f"P{page}", 3.0 + page * 7 % 11) for page in range(200)]
@@ -103,6 +154,7 @@ def test_a_run_can_be_stepped_stopped_and_resumed(spark, graph_dir, output):
     folder_with(work / "iter4.ranks", **{"part-0": "half written"})
     folder_with(work / "iter6.out", **{"part-0": "H1\t0.9\n"})
     finished = rows(stepwise.resume_ranking(spark, str(output)))
+    assert_report(output, 1)
     assert_report(output, 8)
     assert [title for title, _, reported in finished if reported] == ["H1", "H2"]
     assert not (work / "iter1.ranks").exists()

@@ -43,6 +43,11 @@ def test_a_loop_keeps_only_its_latest_state(own_folder_session, tmp_path):
     assert len(list(tmp_path.rglob("loop-*"))) == 1
 
 
+def test_figures_that_never_arrive_are_taken_from_the_stored_table(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "OBSERVATION_PATIENCE_SECONDS", 0)
+    assert LoopState(spark.range(4), total=F.sum("id")).measured == {"total": 6}
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(own_folder_session, monkeypatch):
     own_folder_session.conf.set(scratch.CHECKPOINT_SETTING, "")
     monkeypatch.setattr(own_folder_session.sparkContext, "master", "yarn")
