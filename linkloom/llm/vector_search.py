@@ -56,12 +56,14 @@ class PivotIndex:
     ring_count: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, pivots: int = 64, sample_size: int = 4096, ring_rows: int = 8192) -> "PivotIndex":
+    def build(
+        cls, vectors: DataFrame, pivots: int = 64, sample_size: int = 4096, ring_rows: int = 8192
+    ) -> "PivotIndex":
         """Index every ``(vec_id, vector)`` row. Pivots are k-means centres of ``sample_size`` distinct vectors.
 
         Rows with a null id, vector or component take no part, and other columns are ignored. Repeated rows are each
         a candidate. A shorter vector is read as if zeros followed. No ring has more than ``ring_rows`` rows, however
-        many vectors are equal.
+        many vectors are equal. An empty table gives an index in which nothing is found.
         """
         vectors = _usable(vectors, "vec_id")
         sample = bounded_sample(vectors.select("vector"), "vector", sample_size).distinct()
@@ -91,10 +93,10 @@ class PivotIndex:
         scan = partial(self._scan, k=k, annulus_rows=annulus_rows)
 
         nearest = (F.array_position("views", F.array_min("views")) - 1).cast("int")
-        near = queries.select(*asked, nearest.alias("pivot"), F.inline(F.array(F.array_min("views")))).join(rings, "pivot")
+        near = queries.select(*asked, nearest.alias("pivot"), F.inline(F.array(F.array_min("views"))))
         gap = F.greatest(F.col("inner") - F.col("distance"), F.col("distance") - F.col("outer"))
-        homes = materialize(top_rows(near, 1, [gap, "ring"], _QUERY).withColumn("floor", F.lit(-_LONG_LIMIT)))
-        first_hits = materialize(scan(homes))
+        homes = materialize(top_rows(near.join(rings, "pivot"), 1, [gap, "ring"], _QUERY))
+        first_hits = materialize(scan(homes.withColumn("floor", F.lit(-_LONG_LIMIT))))
 
         floor = F.when(F.count("*") >= k, F.min("score")).otherwise(-_LONG_LIMIT)
         floors = first_hits.groupBy(_QUERY).agg(floor.alias("floor"))
@@ -107,7 +109,7 @@ class PivotIndex:
             .join(rings, "pivot")
         )
         terms = map(F.col, ("length", "distance", "product", "inner", "outer", "longest"))
-        promising = (F.struct(*_RING) != F.col("home")) & (_ceiling(*terms, F.least) >= F.col("floor"))
+        promising = (F.struct(*_RING) != F.col("home")) & (_ceiling(*terms, _greater_column) >= F.col("floor"))
         best = top_rows(first_hits.unionByName(scan(others.where(promising))), k, [F.desc("score"), "vec_id"], _QUERY)
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
@@ -128,16 +130,21 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.where(complete).select(F.col(id_column).cast("long"), F.col("vector").cast("array<long>"))
 
 
-def _ceiling(length, distance, product, inner, outer, longest, least: Callable):
+def _ceiling(length, distance, product, inner, outer, longest, greater: Callable):
     """The most that a query can score between two radii of a pivot, for Spark columns or numpy arrays alike.
 
     The query has ``length``, and ``distance`` from and ``product`` with the pivot. By the triangle inequality it
     is at least ``gap`` from any vector there, and ``2 q.x = |q|^2 + |x|^2 - |q - x|^2``. Nor can that vector
     score more than the pivot does plus ``length * outer``.
     """
-    gap = -least(least(distance - inner, outer - distance), 0 * distance)
-    bound = least((length**2 + longest**2 - gap**2) / 2, product + length * outer)
-    return bound + _SLACK * (length + longest + distance + outer) ** 2
+    gap = greater(greater(inner - distance, distance - outer), 0.0)
+    by_distance, by_pivot = (length**2 + longest**2 - gap**2) / 2, product + length * outer
+    slack = _SLACK * (length + longest + distance + outer) ** 2
+    return greater(slack - greater(-by_distance, -by_pivot), -float(_LONG_LIMIT))
+
+
+def _greater_column(one: Column, other: Column | float) -> Column:
+    return F.greatest(one, F.lit(other))
 
 
 def _search_ring(ring: pa.Table, visitors: pa.Table, k: int, annulus_rows: int) -> pa.Table:
@@ -147,7 +154,7 @@ def _search_ring(ring: pa.Table, visitors: pa.Table, k: int, annulus_rows: int)
     ids, radii, firsts = ring["vec_id"].to_numpy(), ring["distance"].to_numpy(), np.arange(0, len(ring), annulus_rows)
     view = [visitors[name].to_numpy()[:, None] for name in ("length", "distance", "product")]
     extent = [radii[firsts], np.maximum.reduceat(radii, firsts), np.maximum.reduceat(ring["length"].to_numpy(), firsts)]
-    ceilings, floors = _ceiling(*view, *extent, np.minimum), visitors["floor"].to_numpy().copy()
+    ceilings, floors = _ceiling(*view, *extent, np.maximum), visitors["floor"].to_numpy().copy()
     own_ids, hits = visitors["query_id"].to_numpy(), np.zeros((3, 0), np.int64)
     for annulus, due in _expansion(np.searchsorted(radii[firsts[1:]], visitors["distance"].to_numpy()), len(firsts)):
         active = np.flatnonzero(due & (ceilings[:, annulus] >= floors))
