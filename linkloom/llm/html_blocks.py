@@ -6,7 +6,7 @@ from collections import Counter
 from typing import NamedTuple
 
 # What the markup around a block says about it. A form is only doubtful, because some sites wrap all in one.
-BOILERPLATE, DOUBTFUL, UNMARKED, CONTENT = range(4)
+BOILERPLATE, DOUBTFUL, UNMARKED, CONTENT, ARTICLE = range(5)
 
 # HTML's elements by what they mean for the text.
 _INLINE = set(
@@ -44,6 +44,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?comments( \(\d+\))?|\d+ replies|leave a (reply|comment)")
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -111,6 +112,10 @@ class _Reader:
             return
         raw, element = "".join(self._texts), self._open[-1]
         if text := " ".join(raw.split()):
+            if element.tag in _HEADINGS and element.tag != "h1" and _COMMENTS_HEADING.fullmatch(text):
+                # What follows such a heading within its parent is the readers' and not the author's.
+                self._open[-2:] = (enclosing._replace(region=BOILERPLATE) for enclosing in self._open[-2:])
+                element = self._open[-1]
             distance = self._last_depth + element.depth - 2 * self._least_depth
             self.blocks.append(Block(text, element, min(self._linked / len(text), 1.0), distance))
             self._last_depth = self._least_depth = element.depth
@@ -123,12 +128,12 @@ class _Reader:
             self.end_block()
         if name in _VOID or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
-        region, hidden = _read_attributes(attributes) if attributes and name not in ("html", "body") else (UNMARKED, False)
+        region, hidden = _read_attributes(name, attributes) if attributes else (UNMARKED, False)
         if name in _INLINE or name in _UNSEEN:
             if name == "a":
                 self.close(name)
             _, *place, in_link, unseen = self._open[-1]
-            hidden = hidden or unseen or name in _UNSEEN or region == BOILERPLATE
+            hidden = hidden or unseen or name in _UNSEEN or (region == BOILERPLATE and not self._open_tags["pre"])
             self._open.append(Element(name, *place, in_link or (name == "a" and "href" in attributes.lower()), hidden))
         else:
             self._open_block(name, region, hidden)
@@ -149,8 +154,8 @@ class _Reader:
             self._pop()
         parent = self._open[-1]
         region = _region(name, named, parent.region)
-        if name in _HEADINGS and parent.name == "header" and self._open[-2].region == CONTENT:
-            region = _region(name, named, CONTENT)
+        if name in _HEADINGS and parent.name == "header" and self._open[-2].region >= CONTENT:
+            region = _region(name, named, self._open[-2].region)
         self._elements += 1
         place = (name, self._elements, parent.number, parent.depth + 1, region)
         self._open.append(Element(name, *place, parent.in_link, parent.unseen or hidden))
@@ -168,20 +173,25 @@ class _Reader:
 def _region(name: str, named: int, inherited: int) -> int:
     """Boilerplate holds for all that lies within it, such as an ``article`` that is a comment, except ``main``."""
     if name == "main":
-        return CONTENT
+        return max(inherited, CONTENT)
     if name in _FRAMING or BOILERPLATE in (named, inherited):
         return BOILERPLATE
     if name == "form":
         return DOUBTFUL
-    return CONTENT if name == "article" or named == CONTENT else inherited
+    if name == "article":
+        return ARTICLE
+    return max(inherited, CONTENT) if named == CONTENT else inherited
 
 
-def _read_attributes(attributes: str) -> tuple[int, bool]:
-    """The region that an element's classes, id and role name, and whether the element is hidden."""
+def _read_attributes(tag: str, attributes: str) -> tuple[int, bool]:
+    """The region that an element's classes, id and role name, and whether the element is hidden.
+
+    The labels of a whole page say nothing about a part of it, and a heading's id only repeats its words.
+    """
     regions, hidden = set(), False
-    for name, *spellings in _ATTRIBUTE.findall(attributes):
+    for name, *spellings in _ATTRIBUTE.findall("" if tag in ("html", "body") else attributes):
         name, value = name.lower(), "".join(spellings)
-        if name in ("class", "id", "role", "itemprop"):
+        if name in ("class", "role", "itemprop") or (name == "id" and tag not in _HEADINGS):
             regions.update(map(_named_region, value.split()))
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             hidden = True

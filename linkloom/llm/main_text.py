@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.columns import map_chunks, whole_text, with_fields
-from linkloom.llm.html_blocks import BOILERPLATE, CONTENT, DOUBTFUL, UNMARKED, Block, page_blocks
+from linkloom.llm.html_blocks import ARTICLE, BOILERPLATE, CONTENT, DOUBTFUL, UNMARKED, Block, page_blocks
 from linkloom.llm.min_cut import source_side
 from linkloom.llm.training import bounded_sample, logistic_loss, minimise
 
 # All in nats. Markup outweighs the wording of a block, and the wording of a block outweighs its neighbours.
-_MARKUP_EVIDENCE = {BOILERPLATE: -9.0, DOUBTFUL: -7.0, UNMARKED: 0.0, CONTENT: 4.0}
+_MARKUP_EVIDENCE = {BOILERPLATE: -9.0, DOUBTFUL: -7.0, UNMARKED: 0.0, CONTENT: 4.0, ARTICLE: 4.0}
 _BESIDE_MARKED_CONTENT = -5.0
 _MOST_FROM_WORDING = 3.0
 _ALL_LINKS = -4.0
@@ -68,6 +68,8 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClass
 
     Also adds ``n_blocks`` and ``n_kept``. The text is empty for a null or empty page and for one without content.
     Broken markup is read leniently, pages of any length and depth are read whole, and a tie keeps the block.
+    Each row, repeated or not, gets its own result. A column named like a result is replaced, others pass through,
+    and an empty table stays empty.
     """
     extract = partial(_extract, classifier=classifier)
     return with_fields(pages, map_chunks(extract, whole_text("html"), "text string, n_blocks long, n_kept long"))
@@ -85,9 +87,9 @@ def _extract(pages: pa.Array, classifier: BlockClassifier) -> pa.Array:
 def _marked_blocks(pages: pa.Array) -> pa.Array:
     examples = [
         [
-            {"features": _features(block), "label": int(block.element.region == CONTENT)}
+            {"features": _features(block), "label": int(block.element.region >= CONTENT)}
             for block in page_blocks(page)
-            if block.element.region in (BOILERPLATE, CONTENT)
+            if block.element.region in (BOILERPLATE, CONTENT, ARTICLE)
         ]
         for page in pages.to_pylist()
     ]
@@ -100,16 +102,22 @@ def _features(block: Block) -> tuple[float, ...]:
     return 1.0, length, *map(float, marks)
 
 
-def _terminal_capacities(blocks: list[Block], classifier: BlockClassifier) -> list[int]:
-    unlinked = dict.fromkeys(_MARKUP_EVIDENCE, 0.0)
+def _markup_evidence(blocks: list[Block]) -> dict[int, float]:
+    """What each region is worth on this page, which depends on where the page keeps most of its unlinked text."""
+    held, markup = dict.fromkeys(_MARKUP_EVIDENCE, 0.0), dict(_MARKUP_EVIDENCE)
     for block in blocks:
-        unlinked[block.element.region] += len(block.text) * (1 - block.link_share)
-    markup = dict(_MARKUP_EVIDENCE)
-    if unlinked[CONTENT] > (unlinked[UNMARKED] + unlinked[DOUBTFUL]) / 10:
+        held[block.element.region] += len(block.text) * (1 - block.link_share)
+    if held[ARTICLE] > 3 * held[CONTENT]:
+        markup[CONTENT] = markup[UNMARKED]
+    if held[ARTICLE] + held[CONTENT] > (held[UNMARKED] + held[DOUBTFUL]) / 10:
         markup[UNMARKED] = _BESIDE_MARKED_CONTENT
-    elif unlinked[DOUBTFUL] > 10 * unlinked[UNMARKED]:
+    elif held[DOUBTFUL] > 10 * held[UNMARKED]:
         markup[DOUBTFUL] = markup[UNMARKED]
-    capacities = []
+    return markup
+
+
+def _terminal_capacities(blocks: list[Block], classifier: BlockClassifier) -> list[int]:
+    markup, capacities = _markup_evidence(blocks), []
     for block in blocks:
         wording = math.sumprod(classifier.weights, _features(block))
         wording = max(-_MOST_FROM_WORDING, min(wording, _MOST_FROM_WORDING))
