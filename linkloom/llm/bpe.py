@@ -83,7 +83,11 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``ids``, the tokens of the whole ``text``, however long. A null or empty text has none."""
+    """Add ``ids``, the tokens of the whole ``text``, however long. A null or empty text has none.
+
+    Of pairs that tie, the leftmost merges first. Each row, repeated or not, gets its own result. A column named
+    like a result is replaced, others pass through, and an empty table stays empty.
+    """
     return docs.withColumn("ids", _apply(docs, vocabulary, _encode, whole_text(), "array<int>"))
 
 
@@ -100,7 +104,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def encode_packed(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode and decode in one pass, to write training shards together with the proof that they lose nothing.
 
-    Adds ``n_tokens``, ``packed_ids`` (little-endian unsigned 32-bit integers) and ``decoded``.
+    Adds ``n_tokens``, ``packed_ids`` (little-endian unsigned 32-bit integers) and ``decoded``. Odd rows and columns
+    are treated as by ``encode``.
     """
     returns = "n_tokens bigint, packed_ids binary, decoded string"
     return with_fields(docs, _apply(docs, vocabulary, _encode_packed, whole_text(), returns))

@@ -36,7 +36,6 @@ from linkloom.sources.scratch import LoopState
 BROADCAST_TEXT_BYTES = 4 * 2**20
 
 _HITS = f"n_words bigint, n_hit bigint, spans {SPANS}, item_ids array<string>"
-_COMPARED_AT_ONCE = 2**14
 _FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
@@ -57,6 +56,8 @@ def find_contamination(
     Null and empty texts have no words, and texts of any length are scanned whole. An item with a null id hits
     words but is not listed. A benchmark of more than ``broadcast_text_bytes`` is broadcast in parts of about that
     size, with one scan of the documents for each.
+    Each row, repeated or not, gets its own result. A column named like a result is replaced, others pass through,
+    and an empty table stays empty.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
@@ -166,7 +167,8 @@ class _Windows:
         windows = windows.sort_by("hash")
         hashes, starts, ends = (windows[name].to_numpy() for name in ("hash", "start_min", "end_min"))
         held_by, item_ids = windows["item_distinct"].combine_chunks(), items["item_id"].combine_chunks()
-        return cls(hashes, hash_screen(hashes), np.unique(widths[item]), words.spelling, starts, ends, held_by, item_ids)
+        widths = np.unique(widths[item])
+        return cls(hashes, hash_screen(hashes), widths, words.spelling, starts, ends, held_by, item_ids)
 
     def occurrences(self, words: _Words) -> np.ndarray:
         """Four rows: the first word, the word beyond, the text and the window of every verified occurrence."""
@@ -217,6 +219,7 @@ def _scan_chunk(windows: _Windows, texts: pa.Array, spans: pa.Array, item_ids: p
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ChunkedArray:
-    some = (slice(first, first + _COMPARED_AT_ONCE) for first in range(0, len(starts), _COMPARED_AT_ONCE))
-    parts = [binaries(data[positions(starts[rows], ends[rows])], offsets_of(ends[rows] - starts[rows])) for rows in some]
+    parts = []
+    for rows in chunk_slices(offsets_of(ends - starts)):
+        parts.append(binaries(data[positions(starts[rows], ends[rows])], offsets_of(ends[rows] - starts[rows])))
     return pa.chunked_array(parts, pa.binary())

@@ -6,11 +6,13 @@ WITH texts AS MATERIALIZED (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ),
 items AS (SELECT id, words, least(len(words), 13) AS width FROM texts WHERE is_item AND len(words) > 0),
 item_windows AS (
-    SELECT id AS item_id, unnest([words[first:first + width - 1] FOR first IN range(1, len(words) - width + 2)]) AS passage
+    SELECT id AS item_id,
+        unnest([words[first:first + width - 1] FOR first IN range(1, len(words) - width + 2)]) AS passage
     FROM items
 ),
 document_windows AS (

@@ -41,6 +41,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the least id that
     links lead to. A row with a null id links like any other; a group that has no id at all gets null.
+    Null and empty texts form one group, long texts count whole, repeated rows are each returned, further columns
+    are ignored, and an empty table stays empty.
     """
     prints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     return prints.join(_leaders(prints, F.col("doc_id"), max_distance, bucket_limit), "fingerprint").select(
@@ -51,7 +53,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
-    """Keep exactly one row of each group: that with the least id, null last. Of repeated rows, one stays."""
+    """Keep exactly one row of each group: that with the least id, null last. Of repeated rows, one stays.
+
+    The row keeps all its columns, whatever their names. Groups are those of ``near_duplicate_groups``.
+    """
     prints = materialize(
         docs.select(document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint"))
     )

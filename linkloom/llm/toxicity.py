@@ -77,7 +77,7 @@ def fit_toxicity_model(
     """Learn from ``(doc_id, label)`` rows, where 1 marks a toxic document. Without any, no text is called toxic.
 
     The character model is counted over all documents. The classifier is fitted to a sample of ``max_examples``
-    labelled ones, on the ``max_cues`` cues that speak most clearly for toxicity.
+    labelled ones, on the ``max_cues`` cues that speak most clearly for toxicity. Only their counts are fetched.
     """
     characters, alphabet = fit_character_model(docs), Alphabet()
     examples, found = materialize_measuring(
@@ -108,11 +108,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1 for how likely the restored ``text`` is toxic, and ``predicted``, 1 from 0.7 on.
 
     Texts of any length are restored and scored whole. A null text is empty, and scores as one without cues.
+    Each row, repeated or not, gets its own result. A column named like a result is replaced, others pass through,
+    and an empty table stays empty.
     """
     alphabet = Alphabet()
 
     def score(texts: pa.Array) -> pa.Array:
-        lengths, text_of, cue, strength = _features(*_count_cues(texts, model.characters, alphabet, model.cues).flatten())
+        counted = _count_cues(texts, model.characters, alphabet, model.cues)
+        lengths, text_of, cue, strength = _features(*counted.flatten())
         evidence = np.bincount(text_of, model.weights[cue] * strength, len(texts))
         return structs(score=sigmoid(evidence + model.length_weight * lengths + model.bias))
 
@@ -193,7 +196,8 @@ def _fit_weights(sample: pa.Table, cues: int) -> tuple[np.ndarray, float, float]
         weights = roots**2
         log_odds = np.bincount(text_of, weights[cue] * strength, len(labels)) + length_weight * lengths + bias
         loss, slopes = logistic_loss(log_odds, labels, _TOXIC_EXAMPLE_WEIGHT**labels)
-        loss += _SPARSITY_PENALTY * weights.sum() + (_SIZE_PENALTY * (weights @ weights + bias**2) + length_weight**2) / 2
+        loss += _SPARSITY_PENALTY * weights.sum()
+        loss += (_SIZE_PENALTY * (weights @ weights + bias**2) + length_weight**2) / 2
         by_weight = np.bincount(cue, slopes[text_of] * strength, cues) + _SPARSITY_PENALTY + _SIZE_PENALTY * weights
         by_others = [slopes @ lengths + length_weight, slopes.sum() + _SIZE_PENALTY * bias]
         return loss, np.append(2 * roots * by_weight, by_others)

@@ -54,8 +54,9 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
     Host and path are empty for a null URL or one without ``://``. Of equally long rules, one that blocks wins.
     """
-    host = F.translate(F.regexp_extract(whole_text("url"), _ADDRESS, 1), string.ascii_uppercase, string.ascii_lowercase)
-    parsed = with_fields(pages, F.struct(host.alias("host"), F.regexp_extract(whole_text("url"), _ADDRESS, 2).alias("path")))
+    host, path = (F.regexp_extract(whole_text("url"), _ADDRESS, group) for group in (1, 2))
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    parsed = with_fields(pages, F.struct(host.alias("host"), path.alias("path")))
     fitting = [
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
@@ -66,12 +67,16 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return with_fields(parsed, F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>")))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], settings: UrlModelSettings = UrlModelSettings()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], settings: UrlModelSettings = UrlModelSettings()
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``ratio`` and ``allow_probability`` for each ``url``.
 
     A rule's verdict stands. Any other URL is allowed if its probability is at least 0.5. If the rules do not
     accept and reject at least one URL each, there is nothing to compare: the probability is 0.5, and the URL is
     allowed. A null URL is judged as an empty one, a long one whole, and a repeated one trains the models once.
+    Each row, repeated or not, gets its own result. A column named like a result is replaced, others pass through,
+    and an empty table stays empty.
     """
     ruled, key = apply_rules(pages, rules), F.unhex(F.md5(whole_text("url")))
     urls = materialize(ruled.select(key.alias("key"), whole_text("url").alias("url"), "verdict").distinct())
