@@ -3,14 +3,20 @@
 Each stage takes the documents that the one before it kept. All but the last return the columns that they were
 given. Null and blank texts leave at the first stage and repeated rows at the second, but every stage accepts
 them, as well as null ids, further columns and an empty table, as its operator describes.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES_DIR OUTPUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm import bpe, decontamination, personal_data, quality, simhash
 from linkloom.llm.tables import read_table, training_labels, vocabulary
-from linkloom.sources.scratch import LoopState
+from linkloom.session import build_session
+from linkloom.sources.folders import refuse_existing, write_table
+from linkloom.sources.scratch import LoopState, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +42,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``n_tokens`` and ``packed_ids``. The ``text`` that comes out is what those ids decode to."""
-    return bpe.encode_packed(docs, vocabulary()).withColumn("text", F.col("decoded")).drop("decoded")
+    encoded = bpe.encode_packed(docs.select("text", F.struct("*").alias("row")), vocabulary())
+    row = F.col("row").withField("text", F.col("decoded")).withField("n_tokens", F.col("n_tokens"))
+    return encoded.select(row.withField("packed_ids", F.col("packed_ids")).alias("row")).select("row.*")
 
 
 STAGES = [
@@ -55,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in later:
         kept.advance(stage(spark, kept.rows, sf_dir))
     return kept.rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the result, as Parquet")
+    given, spark = parser.parse_args(), build_session()
+    refuse_existing(spark, given.output_dir)
+    with scratch_scope(spark):
+        write_table(run(spark, given.tables_dir), given.output_dir)
+
+
+if __name__ == "__main__":
+    main()
