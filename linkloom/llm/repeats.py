@@ -8,7 +8,8 @@ so they meet in one suffix array if pieces are dealt to shards by anchor. The jo
 2. The counts meet by anchor. An anchor of a single document cannot lead to a match; blocks are told the others.
 3. Each block sends the pieces of those anchors to their shards, and of equal pieces only its earliest.
    Pieces of a *crowded* anchor are sent window by window, each by its own hash, so no passage fills a shard.
-4. Each shard sorts the suffixes of its pieces and reports the windows that an earlier document has too.
+4. Each shard merges equal pieces, sorts the suffixes of all that have a different piece with the same anchor,
+   and reports the windows that an earlier document has too.
 5. Each block cuts the reported spans out of its documents.
 
 Hashes only route the text. What is removed is decided by comparing bytes, so the result is exact.
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,15 +46,12 @@ from linkloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 _ROW_BYTES = 32
 _WINDOWS_PER_PIECE = 64
 _WINDOWS_PER_SCAN = 2**16
-_SUFFIX_ARRAY_BYTES = 2**20
+_SUFFIX_ARRAY_BYTES = 2**19
 _LAST_ID = 2**63 - 1
 
 _COUNTS = "bucket int, block int, mark array<int>, pieces array<int>, shared array<boolean>"
 _ANSWERS = "block int, bucket int, mark array<int>, crowded array<boolean>"
-_PIECES = (
-    "shard int, block int, route array<tinyint>, doc array<bigint>, start array<int>, size array<int>, "
-    "piece array<binary>"
-)
+_PIECES = "shard int, block int, mark array<int>, doc array<bigint>, start array<int>, size array<int>, text binary"
 _REPORTS = "block int, start array<int>, size array<int>"
 _RESULT = f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept binary"
 
@@ -166,7 +165,7 @@ def _find_shared(bucket: pa.Table, crowd: int) -> pa.Table:
 
 
 def _send_pieces(block: _Block, answers: pa.Table) -> pa.Table:
-    """The block's pieces by shard. Spans that it knows to be repeats travel along, as pieces without bytes."""
+    """The block's pieces by shard. Spans that it knows to be repeats travel along, as pieces without a mark."""
     answers = _unpack(answers)
     shared = answers["bucket"].to_numpy().astype(np.int64) << 32 | answers["mark"].to_numpy().view(np.uint32)
     starts, sizes, keys = block.pieces()
@@ -189,45 +188,52 @@ def _send_pieces(block: _Block, answers: pa.Table) -> pa.Table:
     begins, ends = runs(covered(copies[0], copies[0] + copies[1], len(block.data)), block.offsets)
     settled = np.stack(np.broadcast_arrays(begins, ends - begins, block.number << 32, 0))
     starts, sizes, keys, _ = np.hstack([pieces, settled])
+    is_settled = np.arange(len(starts)) >= pieces.shape[1]
     sent = {
-        "route": keys.astype(np.int8),
+        "mark": pa.array(keys.astype(np.int32), mask=is_settled),
         "doc": block.ids_at(starts),
         "start": starts.astype(np.int32),
         "size": sizes.astype(np.int32),
-        "piece": pa.concat_arrays([block.strings(*pieces[:2]), pa.nulls(len(begins), pa.binary())]),
+        "text": block.strings(starts, sizes * ~is_settled),
     }
-    return _pack(pa.table(sent), "shard", keys >> 32, block=block.number)
+    packed = _pack(pa.table(sent), "shard", keys >> 32, block=block.number)
+    squeeze = zstandard.ZstdCompressor(level=1).compress
+    texts = [squeeze(flatten(strings.values)[0]) for strings in packed["text"]]
+    return packed.drop_columns("text").append_column("text", pa.array(texts, pa.binary()))
 
 
 def _match_pieces(shard: pa.Table, length: int) -> pa.Table:
-    received = _unpack(shard)
-    pieces = received.filter(received["piece"].is_valid())
-    reports = [received.filter(received["piece"].is_null()).select(["block", "start", "size"])]
-    arrays = math.ceil(pieces["size"].to_numpy().sum() / _SUFFIX_ARRAY_BYTES)
-    choice = pieces["route"].to_numpy().astype(np.int64) % max(arrays, 1)
-    reports += [_repeated_spans(pieces.filter(choice == number), length) for number in np.unique(choice)]
+    """The spans to remove, by block: those settled before, later copies of a piece, and repeated windows."""
+    received, span = _unpack(shard.drop_columns("text")), ["block", "start", "size"]
+    settled, pieces = received.filter(received["mark"].is_null()), received.filter(received["mark"].is_valid())
+    data = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, shard["text"].to_pylist())), np.uint8)
+    strings, first = _earliest(binaries(data, offsets_of(pieces["size"].to_numpy())), pieces["doc"].to_numpy())
+    reports = [settled.select(span), pieces.filter(~first).select(span)]
+
+    pieces = pieces.append_column("string", strings.indices).filter(first)
+    variants = pieces.group_by("mark", use_threads=False).aggregate([("string", "count_distinct")])
+    varied = variants.filter(pc.field("string_count_distinct") > 1)["mark"]
+    pieces = pieces.filter(pc.is_in(pieces["mark"], varied.combine_chunks()))
+    choice = pieces["mark"].to_numpy() % max(math.ceil(pieces["size"].to_numpy().sum() / _SUFFIX_ARRAY_BYTES), 1)
+    reports += [_repeated_spans(pieces.filter(choice == n), strings.dictionary, length) for n in np.unique(choice)]
     spans = pa.concat_tables(reports)
     return _pack(spans.drop_columns("block"), "block", spans["block"].to_numpy())
 
 
-def _repeated_spans(pieces: pa.Table, length: int) -> pa.Table:
-    """``(block, start, size)`` of what windows of earlier documents cover in the pieces."""
-    docs = pieces["doc"].to_numpy()
-    strings, first = _earliest(pieces["piece"].combine_chunks(), docs)
-    string_of, originals = strings.indices.to_numpy()[first], pieces.filter(first)
-    data, offsets = flatten(strings.dictionary)
-    doc_of_string = np.empty(len(offsets) - 1, np.int64)
-    doc_of_string[string_of] = docs[first]
-    begins, ends = runs(_repeated_windows(data, offsets, doc_of_string, length), offsets)
+def _repeated_spans(pieces: pa.Table, strings: pa.Array, length: int) -> pa.Table:
+    """``(block, start, size)`` of what windows of earlier documents cover in pieces that name their ``string``."""
+    used, example, string_of = np.unique(pieces["string"].to_numpy(), return_index=True, return_inverse=True)
+    data, offsets = flatten(strings.take(used))
+    begins, ends = runs(_repeated_windows(data, offsets, pieces["doc"].to_numpy()[example], length), offsets)
     spans_of = np.searchsorted(begins, offsets)
     span = positions(spans_of[string_of], spans_of[string_of + 1])
     piece = owners(offsets_of(np.diff(spans_of)[string_of]))
     found = {
-        "block": originals["block"].take(piece),
-        "start": (originals["start"].to_numpy()[piece] + begins[span] - offsets[string_of[piece]]).astype(np.int32),
+        "block": pieces["block"].take(piece),
+        "start": (pieces["start"].to_numpy()[piece] + begins[span] - offsets[string_of[piece]]).astype(np.int32),
         "size": (ends - begins + length - 1)[span].astype(np.int32),
     }
-    return pa.concat_tables([pa.table(found), pieces.filter(~first).select(list(found))])
+    return pa.table(found)
 
 
 def _repeated_windows(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
