@@ -9,16 +9,14 @@ WITH texts AS MATERIALIZED (
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ),
-items AS (SELECT id, words, least(len(words), 13) AS width FROM texts WHERE is_item AND len(words) > 0),
-item_windows AS (
-    SELECT id AS item_id,
-        unnest([words[first:first + width - 1] FOR first IN range(1, len(words) - width + 2)]) AS passage
-    FROM items
+ahead AS MATERIALIZED (
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY first ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    FROM (SELECT is_item, id, row_no, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM texts)
 ),
+item_windows AS (SELECT id AS item_id, words AS passage FROM ahead WHERE is_item AND (first = 1 OR len(words) = 13)),
 document_windows AS (
-    SELECT row_no, width, unnest(range(1, len(words) - width + 2)) AS first,
-        unnest([words[first:first + width - 1] FOR first IN range(1, len(words) - width + 2)]) AS passage
-    FROM texts, (SELECT DISTINCT width FROM items)
+    SELECT row_no, width, first, words[:width] AS passage
+    FROM ahead JOIN (SELECT DISTINCT len(passage) AS width FROM item_windows) ON width <= len(words)
     WHERE NOT is_item
 ),
 hits AS (
