@@ -68,12 +68,14 @@ def spread_first(blocks: LinkBlocks, priorities: DataFrame, two_way: bool = Fals
         F.min_by("origin", "priority").alias("origin"),
         F.max("former").alias("former"),
     ]
-    state = LoopState(start, changes=F.count_if(changed))
+    is_led = F.col("origin") != F.col("id")
+    state = LoopState(start, changes=F.count_if(changed), led=F.count_if(is_led))
     while changes := state.measured["changes"]:
         news, placed = state.rows.where(changed), by_size(changes)
-        led = state.rows.where(F.col("origin") != F.col("id"))
-        followers = led.selectExpr("id AS follower", "origin AS id").join(led, "id")
-        offers = [blocks.send(news, placed).select("id", *label), followers.select("follower", *label)]
+        offers = [blocks.send(news, placed).select("id", *label)]
+        if led := state.measured["led"]:
+            followers = state.rows.where(is_led).selectExpr("id AS follower", "origin AS id")
+            offers.append(followers.join(by_size(led)(state.rows.where(is_led)), "id").select("follower", *label))
         if two_way:
             offers.append(news.where(F.col("former").isNotNull()).select("former", *label))
         held = state.rows.selectExpr("id", *label, "origin AS former")
