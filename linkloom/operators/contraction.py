@@ -40,7 +40,7 @@ def bypass_thin_pages(links: LoopState, seed: int) -> DataFrame | None:
 def without_trees(pairs: DataFrame) -> DataFrame:
     """The undirected ``(src, dst)`` pairs that remain once all trees are cut off.
 
-    Each round removes every leaf with the whole chain that it ends, which at least halves the leaves.
+    Each cut removes every leaf with the whole chain that it ends, which at least halves the leaves.
     """
     state = LoopState(pairs)
     while True:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.degrees import degrees
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.ordering import last_rows
-from linkloom.sources.scratch import LoopState, materialize
+from linkloom.sources.scratch import GrowingTable, LoopState, materialize, materialize_counting
 
 MIN_LIFT = 2.0
 MIN_PULL = 0.33
@@ -84,15 +84,19 @@ def _inside_links(links: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _support(inside_links: DataFrame) -> DataFrame:
-    """``(id, boosted, in_degree, inside, is_answered)`` once all pages that are no support are struck off."""
+    """``(id, boosted, in_degree, inside, is_answered)`` once all pages that are no support are struck off.
+
+    A target leaves the loop as soon as a pass takes no in-link from any of its supporters.
+    """
     counts = [F.count("*").alias("inside"), F.bool_or(F.col("feeder") == F.col("boosted")).alias("is_answered")]
-    state = LoopState(inside_links, left=F.count("*"))
+    state, settled, feeding = LoopState(inside_links), GrowingTable(), ["feeder", "boosted"]
     while True:
-        were_left = state.measured["left"]
         counted = state.rows.groupBy("id", "boosted", "in_degree").agg(*counts)
         support = materialize(counted.where(2 * F.col("inside") >= F.col("in_degree")))
         members = support.selectExpr("explode(array(id, boosted)) AS feeder", "boosted").distinct()
         held = state.rows.join(support, ["id", "boosted"], "left_semi")
-        state.advance(held.join(members, ["feeder", "boosted"], "left_semi"))
-        if state.measured["left"] == were_left:
-            return support
+        shaken, unsettled = materialize_counting(held.join(members, feeding, "left_anti").select("boosted").distinct())
+        settled.add(support.join(shaken, "boosted", "left_anti"))
+        if not unsettled:
+            return settled.rows
+        state.advance(held.join(shaken, "boosted", "left_semi").join(members, feeding, "left_semi"))

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators import rank, report
+from linkloom.operators import rank
 from linkloom.operators.adjacency import group_edge_list
 from linkloom.plans import results, stepwise
 from linkloom.plans.extraction import EDGES, GRAPH, dump_to_edge_list
