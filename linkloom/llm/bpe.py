@@ -17,7 +17,6 @@ from linkloom.llm.columns import map_chunks, whole_text, with_fields
 # Frequent words are merged once per chunk, so larger chunks than usual pay off.
 _CHUNK_SIZE = 2**21
 _NO_MERGE = np.iinfo(np.int32).max
-_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 # The letters and numbers that Unicode has assigned since version 16, which tokenizer files do not know as such.
 _NEWER_CHARACTERS = """
@@ -28,7 +27,10 @@ _NEWER_CHARACTERS = """
     1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
 _NEWER = regex.sub(r"\s*(\w+)\s*", lambda number: chr(int(number[1], 16)), _NEWER_CHARACTERS)
+
+# The kind of a character is the number of the group that matches it: letter, number, white space, or none.
 _KIND = regex.compile(rf"[{_NEWER}]|(\p{{L}})|(\p{{N}})|(\s)|")
+_OTHER, _SPACE = 0, 3
 _ASCII_KINDS = np.array([_KIND.match(chr(code)).lastindex or _OTHER for code in range(128)], np.uint8)
 
 # The English contractions that are words of their own after an apostrophe.
