@@ -6,6 +6,7 @@ patterns like ``call me _``. Patterns and instances then score each other over t
 that stands in a trusted pattern is an identifier. All of it is built-in Spark functions.
 """
 
+import codecs
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.columns import document_key, spare_name, whole_text
+from linkloom.operators.placement import shuffled
 from linkloom.sources.scratch import LoopState, materialize
 
 
@@ -81,44 +83,44 @@ RULES = (*SEED_RULES, CANDIDATE_RULE)
 
 # The counter-seeds: dates, ranges of years, and amounts or versions.
 _HARMLESS = (
-    r"^(\d{4}([-/.])\d\d?\2\d\d?(T\d+)?|\d\d?([-/.])\d\d?\4\d{2,4}|(19|20)\d\d[-/](19|20)?\d\d|[v+-]?\d+\.\d+(\.\d\d?)?)$"
+    r"^(\d{4}([-/.])\d\d?\2\d\d?(T\d+)?|\d\d?([-/.])\d\d?\4\d{2,4}"
+    r"|(19|20)\d\d[-/](19|20)?\d\d"
+    r"|[v+-]?\d+\.\d+(\.\d\d?)?)$"
 )
 _TOKEN = r"\p{L}+|\p{N}+|\S"
 _CONTEXT_CHARACTERS = 48
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """Add ``spans`` and ``redacted``, the ``text`` with a placeholder such as ``<EMAIL>`` for each span.
+    """Add ``spans``: the ``(kind, start, end)`` of all personal data in ``text``, in code points, ends exclusive.
 
-    A span is ``(kind, start, end)`` in code points, with the end exclusive. Spans are ordered by start, and then
-    as ``RULES`` are. Those of the seed rules may overlap, and then share the first one's placeholder; an
-    ``identifier`` overlaps none. Null and empty texts have no spans and stay as they are. Texts of any length are
-    searched whole, and null or repeated ids change nothing.
+    Spans are ordered by start, and then as ``RULES`` are. Those of the seed rules may overlap; an ``identifier``
+    overlaps none. Null and empty texts have no spans. Texts of any length are searched whole, and null or repeated
+    ids change nothing.
     """
-    mentions = find_mentions(docs)
-    trusted = trusted_patterns(mentions, bootstrap)
-    candidates = mentions.where(~F.col("is_seed")).withColumn("pattern", F.explode("patterns"))
-    found = mentions.where("is_seed").unionByName(candidates.join(trusted, "pattern", "left_semi").drop("pattern"))
-    spans = F.sort_array(F.collect_set(F.struct("start", "rule", "end", "covered")))
-    key = spare_name(docs)
-    marks, wide = f"{key}marks", f"{key}wide"
-    marked = materialize(found.groupBy("key").agg(spans.alias("spans"))).toDF(key, marks)
-    # In UTF-32 a substring is found by arithmetic, where UTF-8 would be counted through for every span.
-    in_utf32 = F.when(F.col(marks).isNotNull(), F.encode(whole_text(), "UTF-32"))
-    joined = docs.withColumn(key, document_key()).join(marked, key, "left").withColumn(wide, F.explode(F.array(in_utf32)))
+    marks = spare_name(docs)
     named = F.transform(marks, lambda span: F.struct(_kind(span).alias("kind"), span["start"], span["end"]))
-    results = {
-        "spans": F.coalesce(named, F.array()).cast("array<struct<kind: string, start: bigint, end: bigint>>"),
-        "redacted": F.when(F.col(marks).isNull(), F.col("text")).otherwise(_redacted(F.col(wide), F.col(marks))),
-    }
-    return joined.withColumns(results).drop(key, marks, wide)
+    spans = F.coalesce(named, F.array()).cast("array<struct<kind: string, start: bigint, end: bigint>>")
+    return _with_marks(docs, marks, bootstrap).withColumn("spans", spans).drop(marks)
 
 
 def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """All rows, with ``text`` replaced by what ``find_personal_data`` leaves of it."""
-    found = find_personal_data(docs.select("doc_id", "text", F.struct("*").alias("row")), bootstrap)
-    return found.select(F.col("row").withField("text", F.col("redacted")).alias("row")).select("row.*")
+    """All rows, with a placeholder such as ``<EMAIL>`` in ``text`` for each span of ``find_personal_data``.
+
+    Overlapping spans share the first one's placeholder. Texts that no rule matches, null ones too, stay as they
+    are and pass by the shuffle.
+    """
+    marks = spare_name(docs)
+    wide, is_marked = f"{marks}wide", F.col(marks).isNotNull()
+    is_suspect = F.when(_has_digit_or_at(), whole_text().rlike("|".join(rule.pattern for rule in RULES)))
+    # In UTF-32 a substring is found by arithmetic, where UTF-8 would be counted through for every span.
+    redacted = (
+        _with_marks(docs.where(is_suspect), marks, bootstrap)
+        .withColumn(wide, F.explode(F.array(F.when(is_marked, F.encode(whole_text(), "UTF-32")))))
+        .withColumn("text", F.when(is_marked, _redacted(F.col(wide), F.col(marks))).otherwise(F.col("text")))
+    )
+    return redacted.drop(marks, wide).union(docs.where(~is_suspect.eqNullSafe(True)))
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     The columns are the document's ``key``, the place of the ``rule``, ``is_seed``, ``start``, ``end``, how far
     earlier seeds have ``covered`` the text, the matched ``value`` and the ``patterns`` that it stands in.
     """
-    texts = docs.where(F.col("text").rlike("[0-9@]")).select(document_key().alias("key"), whole_text().alias("text"))
+    texts = docs.where(_has_digit_or_at()).select(document_key().alias("key"), whole_text().alias("text"))
     cut = texts.select("key", F.posexplode(F.array(*map(_cut_at_matches, RULES))).alias("rule", "cut"))
     gaps = F.col("cut.gaps")
     described = F.transform(
@@ -163,8 +165,8 @@ def trusted_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
     counter-seeds never change their score; only the candidates' links take part in the rounds.
     """
     role = F.when(F.col("is_seed"), "seed").when(F.col("value").rlike(_HARMLESS), "counter").otherwise("candidate")
-    links = mentions.select(F.explode("patterns").alias("pattern"), F.xxhash64("value").alias("instance"), role.alias("role"))
-    links = materialize(links.distinct())
+    instances = mentions.select("patterns", F.xxhash64("value").alias("instance"), role.alias("role"))
+    links = materialize(instances.select(F.explode("patterns").alias("pattern"), "instance", "role").distinct())
     tallies = (F.count_if(F.col("role") == name).alias(name) for name in ("seed", "counter", "candidate"))
     patterns = materialize(links.groupBy("pattern").agg(*tallies))
     open_links = links.where(F.col("role") == "candidate")
@@ -186,6 +188,22 @@ def trusted_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
     return state.rows
 
 
+def _with_marks(docs: DataFrame, name: str, bootstrap: Bootstrap) -> DataFrame:
+    """Add the sorted seeds and trusted candidates of each text as column ``name``; null if there are none."""
+    mentions = find_mentions(docs)
+    candidates = mentions.where(~F.col("is_seed")).withColumn("pattern", F.explode("patterns"))
+    trusted = candidates.join(trusted_patterns(mentions, bootstrap), "pattern", "left_semi").drop("pattern")
+    spans = F.sort_array(F.collect_set(F.struct("start", "rule", "end", "covered")))
+    marks = materialize(mentions.where("is_seed").unionByName(trusted).groupBy("key").agg(spans.alias("spans")))
+    key = f"{name}key"
+    return docs.withColumn(key, document_key()).join(shuffled(marks.toDF(key, name)), key, "left").drop(key)
+
+
+def _has_digit_or_at() -> Column:
+    """A quick test that every text with a match passes."""
+    return F.col("text").rlike("[0-9@]")
+
+
 def _cut_at_matches(rule: Rule) -> Column:
     """A text as the rule's matches and the gaps around them; null if there is no match."""
     text = F.col("text")
@@ -217,7 +235,8 @@ def _kind(span: Column) -> Column:
 def _redacted(in_utf32: Column, spans: Column) -> Column:
     def part(start: Column, end: Column) -> Column:
         # The decoder swallows one leading mark, which must not be one of the text's own.
-        return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substr(in_utf32, 4 * start + 1, 4 * (end - start))), "UTF-32")
+        marked = F.concat(F.lit(_BYTE_ORDER_MARK), F.substr(in_utf32, 4 * start + 1, 4 * (end - start)))
+        return F.decode(marked, "UTF-32")
 
     def done_after(span: Column) -> Column:
         return F.zeroifnull(F.greatest(span["end"], span["covered"]))
