@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.columns import document_key, spare_name, whole_text
-from linkloom.operators.placement import shuffled
-from linkloom.sources.scratch import LoopState, materialize
+from linkloom.operators.placement import by_size, shuffled
+from linkloom.sources.scratch import LoopState, materialize, materialize_counting
 
 
 @dataclass(frozen=True)
@@ -35,17 +35,17 @@ class Rule:
 class Bootstrap:
     """How patterns earn trust.
 
-    A pattern's confidence is ``good / (good + 2 * counter-seeds + unknown / 2 + 1)`` over its distinct instances.
+    A pattern's confidence is ``good / (good + 2 * counter-seeds + unknown / 5 + 1)`` over its distinct instances.
     A seed is wholly good. A candidate is good by ``decay`` times the chance that one of its trusted patterns is
     right, and unknown for the rest.
 
     Attributes:
-        rounds: how often patterns are scored at most; each round can reach one step further from the seeds.
+        iterations: how often patterns are scored at most; each can reach one step further from the seeds.
         min_confidence: from which confidence a pattern is trusted.
     """
 
-    rounds: int = 4
-    min_confidence: float = 0.75
+    iterations: int = 4
+    min_confidence: float = 0.7
     decay: float = 0.9
 
 
@@ -89,7 +89,7 @@ _HARMLESS = (
 )
 _TOKEN = r"\p{L}+|\p{N}+|\S"
 _CONTEXT_CHARACTERS = 48
-_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
+_PATTERN_BYTES = 8 * _CONTEXT_CHARACTERS
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -97,7 +97,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     Spans are ordered by start, and then as ``RULES`` are. Those of the seed rules may overlap; an ``identifier``
     overlaps none. Null and empty texts have no spans. Texts of any length are searched whole, and null or repeated
-    ids change nothing.
+    ids change nothing. Each row, repeated or not, gets its own result. A column named ``spans`` is replaced, others
+    pass through, and an empty table stays empty.
     """
     marks = spare_name(docs)
     named = F.transform(marks, lambda span: F.struct(_kind(span).alias("kind"), span["start"], span["end"]))
@@ -112,15 +113,10 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
     are and pass by the shuffle.
     """
     marks = spare_name(docs)
-    wide, is_marked = f"{marks}wide", F.col(marks).isNotNull()
     is_suspect = F.when(_has_digit_or_at(), whole_text().rlike("|".join(rule.pattern for rule in RULES)))
-    # In UTF-32 a substring is found by arithmetic, where UTF-8 would be counted through for every span.
-    redacted = (
-        _with_marks(docs.where(is_suspect), marks, bootstrap)
-        .withColumn(wide, F.explode(F.array(F.when(is_marked, F.encode(whole_text(), "UTF-32")))))
-        .withColumn("text", F.when(is_marked, _redacted(F.col(wide), F.col(marks))).otherwise(F.col("text")))
-    )
-    return redacted.drop(marks, wide).union(docs.where(~is_suspect.eqNullSafe(True)))
+    text = F.when(F.col(marks).isNull(), F.col("text")).otherwise(_redacted(whole_text(), F.col(marks)))
+    redacted = _with_marks(docs.where(is_suspect), marks, bootstrap).withColumn("text", text).drop(marks)
+    return redacted.union(docs.where(~is_suspect.eqNullSafe(True)))
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
@@ -162,7 +158,7 @@ def trusted_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
     """``(pattern, confidence)`` for the patterns that earn trust, stored.
 
     The graph has one link per distinct pattern and instance, so copies of a document vote once. Seeds and
-    counter-seeds never change their score; only the candidates' links take part in the rounds.
+    counter-seeds never change their score; only the candidates' links take part in the iterations.
     """
     role = F.when(F.col("is_seed"), "seed").when(F.col("value").rlike(_HARMLESS), "counter").otherwise("candidate")
     instances = mentions.select("patterns", F.xxhash64("value").alias("instance"), role.alias("role"))
@@ -173,15 +169,17 @@ def trusted_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
 
     def trust(scored: DataFrame, gained: Column) -> DataFrame:
         good = F.col("seed") + gained
-        confidence = F.round(good / (good + 2 * F.col("counter") + (F.col("candidate") - gained) / 2 + 1), 9)
+        confidence = F.round(good / (good + 2 * F.col("counter") + (F.col("candidate") - gained) / 5 + 1), 9)
         return scored.where(confidence >= bootstrap.min_confidence).select("pattern", confidence.alias("confidence"))
 
-    state = LoopState(trust(patterns, F.lit(0.0)), total=F.zeroifnull(F.sum("confidence")))
-    for _ in range(1, bootstrap.rounds):
-        before = state.measured["total"]
-        goodness = bootstrap.decay * -F.expm1(F.sum(F.log1p(-F.col("confidence"))))
-        instances = materialize(open_links.join(state.rows, "pattern").groupBy("instance").agg(goodness.alias("good")))
-        gains = open_links.join(instances, "instance").groupBy("pattern").agg(F.sum("good").alias("gained"))
+    goodness = bootstrap.decay * -F.expm1(F.sum(F.log1p(-F.col("confidence"))))
+    state = LoopState(trust(patterns, F.lit(0.0)), total=F.zeroifnull(F.sum("confidence")), size=F.count("*"))
+    for _ in range(1, bootstrap.iterations):
+        before, trusted = state.measured["total"], by_size(state.measured["size"], _PATTERN_BYTES)(state.rows)
+        vouched_for = open_links.join(trusted, "pattern").groupBy("instance").agg(goodness.alias("good"))
+        instances, size = materialize_counting(vouched_for)
+        gains = open_links.join(by_size(size)(instances), "instance").groupBy("pattern")
+        gains = gains.agg(F.sum("good").alias("gained"))
         state.advance(trust(patterns.join(gains, "pattern", "left"), F.zeroifnull("gained")))
         if state.measured["total"] - before < 1e-6:
             break
@@ -221,29 +219,39 @@ def _patterns(before: Column, after: Column) -> Column:
 
     left = F.slice(F.concat(F.lit(["^", "^"]), tokens(F.right(before, F.lit(_CONTEXT_CHARACTERS)))), -2, 2)
     right = F.slice(F.concat(tokens(F.left(after, F.lit(_CONTEXT_CHARACTERS))), F.lit(["$", "$"])), 1, 2)
-    patterns = F.transform(
-        F.array(F.concat(left, F.lit(["_"]), right)),
+    patterns = _once(
+        F.concat(left, F.lit(["_"]), right),
         lambda frame: F.array(*(F.array_join(F.slice(frame, first, 3), " ") for first in (1, 2, 3))),
-    )[0]
+    )
     return F.filter(patterns, lambda pattern: pattern.rlike(r"\p{L}"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value neither computed nor copied again wherever it is used."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def _kind(span: Column) -> Column:
     return F.lit([rule.kind for rule in RULES])[span["rule"]]
 
 
-def _redacted(in_utf32: Column, spans: Column) -> Column:
-    def part(start: Column, end: Column) -> Column:
-        # The decoder swallows one leading mark, which must not be one of the text's own.
-        marked = F.concat(F.lit(_BYTE_ORDER_MARK), F.substr(in_utf32, 4 * start + 1, 4 * (end - start)))
-        return F.decode(marked, "UTF-32")
+def _redacted(text: Column, spans: Column) -> Column:
+    """In UTF-32 a substring is found by arithmetic, where UTF-8 would be counted through for every span."""
 
     def done_after(span: Column) -> Column:
         return F.zeroifnull(F.greatest(span["end"], span["covered"]))
 
-    def up_to(span: Column, place: Column) -> Column:
-        done, placeholder = done_after(F.get(spans, place - 1)), F.format_string("<%S>", _kind(span))
-        return F.when(span["start"] >= done, F.concat(part(done, span["start"]), placeholder))
+    def rebuild(in_utf32: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            # The decoder swallows one leading mark, which must not be one of the text's own.
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substr(in_utf32, 4 * start + 1, 4 * (end - start)))
+            return F.decode(marked, "UTF-32")
+
+        def up_to(span: Column, place: Column) -> Column:
+            done, placeholder = done_after(F.get(spans, place - 1)), F.format_string("<%S>", _kind(span))
+            return F.when(span["start"] >= done, F.concat(part(done, span["start"]), placeholder))
+
+        rest = part(done_after(F.element_at(spans, -1)), F.shiftright(F.length(in_utf32), 2))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    rest = part(done_after(F.element_at(spans, -1)), F.shiftright(F.length(in_utf32), 2))
-    return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+    return _once(F.encode(text, "UTF-32"), rebuild)

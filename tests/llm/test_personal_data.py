@@ -21,7 +21,7 @@ def spans_of(found) -> list[list[tuple]]:
 def test_the_rules_match_brute_force(spark):
     chance = random.Random(0)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(10))) for _ in range(3000)]
-    found = spans_of(find_personal_data(documents(spark, texts), Bootstrap(rounds=1)))
+    found = spans_of(find_personal_data(documents(spark, texts), Bootstrap(iterations=1)))
     ruled = [[span for span in spans if span[0] != "identifier"] for spans in found]
     assert ruled == list(map(brute_force.ruled_spans, texts))
 
@@ -36,7 +36,12 @@ def test_seeds_teach_patterns_whose_finds_teach_further_patterns(scattered):
     docs = documents(scattered, texts + unseen)
     redacted = ["So reach me at <IDENTIFIER>!", "An account name <IDENTIFIER>", *unseen[2:]]
     assert column(redact_personal_data(docs), "text")[-4:] == redacted
-    assert column(redact_personal_data(docs, Bootstrap(rounds=1)), "text")[-4:] == [redacted[0], *unseen[1:]]
+    assert column(redact_personal_data(docs, Bootstrap(iterations=1)), "text")[-4:] == [redacted[0], *unseen[1:]]
+
+
+def test_a_pattern_may_find_more_identifiers_than_it_has_seeds(spark):
+    texts = [f"write to user{n}@example.org" for n in range(10)] + [f"write to XK-774{n}" for n in range(15)]
+    assert column(redact_personal_data(documents(spark, texts)), "text")[10:] == ["write to <IDENTIFIER>"] * 15
 
 
 def test_copies_of_one_seed_earn_a_pattern_no_trust(spark):
