@@ -31,6 +31,13 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of each span."""
+    offsets = offsets_of(ends - starts)
+    parts = [data[positions(starts[spans], ends[spans])] for spans in chunk_slices(offsets)]
+    return binaries(np.concatenate([data[:0], *parts]), offsets)
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import (
-    binaries,
     chunk_slices,
     covered,
     find_hashes,
@@ -29,6 +28,7 @@ from linkloom.llm.arrays import (
     span_hasher,
     span_lists,
     structs,
+    substrings,
 )
 from linkloom.llm.columns import SPANS, whole_text, with_fields
 from linkloom.sources.scratch import LoopState
@@ -156,7 +156,7 @@ class _Windows:
         first, item = positions(words.firsts[:-1], beyond), owners(offsets_of(beyond - words.firsts[:-1]))
         starts, ends = words.places[first], words.places[first + widths[item]]
         occurrences = {
-            "words": _strings(words.spelling, starts, ends),
+            "words": substrings(words.spelling, starts, ends),
             "hash": span_hasher(words.spelling)(starts, ends),
             "start": starts,
             "end": ends,
@@ -176,8 +176,8 @@ class _Windows:
         for width in self.widths:
             first, window = find_hashes(hasher(words.places[:-width], words.places[width:]), self.hashes, self.screen)
             text = np.searchsorted(words.firsts, first, "right") - 1
-            seen = _strings(words.spelling, words.places[first], words.places[first + width])
-            same = pc.equal(seen, _strings(self.spelling, self.starts[window], self.ends[window])).to_numpy()
+            seen = substrings(words.spelling, words.places[first], words.places[first + width])
+            same = np.asarray(pc.equal(seen, substrings(self.spelling, self.starts[window], self.ends[window])))
             inside = first + width <= words.firsts[text + 1]
             found.append(np.stack([first, first + width, text, window])[:, same & inside])
         return np.hstack(found)
@@ -216,10 +216,3 @@ def _scan_chunk(windows: _Windows, texts: pa.Array, spans: pa.Array, item_ids: p
         spans=span_lists(words.starts[firsts], words.ends[beyond - 1], offsets),
         item_ids=lists(named, offsets_of(np.bincount(text, minlength=len(texts)))),
     )
-
-
-def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ChunkedArray:
-    parts = []
-    for rows in chunk_slices(offsets_of(ends - starts)):
-        parts.append(binaries(data[positions(starts[rows], ends[rows])], offsets_of(ends[rows] - starts[rows])))
-    return pa.chunked_array(parts, pa.binary())

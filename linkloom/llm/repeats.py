@@ -1,15 +1,17 @@
 """Removing passages that an earlier document already holds, with sharded suffix arrays.
 
 A *window* is a string of ``length`` bytes inside one document, and its *anchor* is the substring of half that
-length with the least hash. Neighbouring windows with one anchor form a *piece*. Equal windows have equal anchors,
-so they meet in one suffix array if pieces are dealt to shards by anchor. The job has five steps:
+length with the least hash. Equal windows have equal anchors, so they meet in one suffix array if every anchor has
+one *route* to a shard. Neighbouring windows with one route travel as one *piece*. The job has five steps:
 
 1. Documents are dealt into blocks of even size, in a shuffle that later steps reuse. Each block counts its anchors.
-2. The counts meet by anchor. An anchor of a single document cannot lead to a match; blocks are told the others.
-3. Each block sends the pieces of those anchors to their shards, and of equal pieces only its earliest.
-   Pieces of a *crowded* anchor are sent window by window, each by its own hash, so no passage fills a shard.
-4. Each shard merges equal pieces, sorts the suffixes of all that have a different piece with the same anchor,
-   and reports the windows that an earlier document has too.
+2. The counts meet by anchor and decide its route. An anchor of a single document cannot lead to a match and gets
+   none. A rare one takes the route of a stretch of text in which it stands; its neighbours do the same, so a
+   copied passage stays in one piece. A popular one is routed by its own hash, and each window of a *crowded* one
+   by the window's hash, so that no passage, however frequent, fills a shard.
+3. Each block sends its pieces to their shards, and of equal pieces only its earliest.
+4. Each shard sorts the suffixes of its distinct pieces, and reads from their common prefixes which windows an
+   earlier document has too.
 5. Each block cuts the reported spans out of its documents.
 
 Hashes only route the text. What is removed is decided by comparing bytes, so the result is exact.
@@ -17,12 +19,12 @@ Hashes only route the text. What is removed is decided by comparing bytes, so th
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ from linkloom.llm.arrays import (
     runs,
     span_hasher,
     span_lists,
+    substrings,
 )
 from linkloom.llm.columns import SPANS
 from linkloom.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -47,10 +50,14 @@ _ROW_BYTES = 32
 _WINDOWS_PER_PIECE = 64
 _WINDOWS_PER_SCAN = 2**16
 _SUFFIX_ARRAY_BYTES = 2**19
+_STRETCH_BYTES = 2**15
+_STRETCHES_PER_BLOCK = 2**16
+_MOST_PIECES_IF_RARE = 16
+_BY_ANCHOR, _BY_WINDOW = -1, -2
 _LAST_ID = 2**63 - 1
 
-_COUNTS = "bucket int, block int, mark array<int>, pieces array<int>, shared array<boolean>"
-_ANSWERS = "block int, bucket int, mark array<int>, crowded array<boolean>"
+_COUNTS = "bucket int, block int, mark array<int>, pieces array<int>, stretch array<smallint>, shared array<boolean>"
+_ROUTES = "block int, bucket int, mark array<int>, route array<bigint>"
 _PIECES = "shard int, block int, mark array<int>, doc array<bigint>, start array<int>, size array<int>, text binary"
 _REPORTS = "block int, start array<int>, size array<int>"
 _RESULT = f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept binary"
@@ -64,6 +71,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 2**22,
 
     A null text is empty. Repeats within one document stay, rows with the same id take nothing from each other,
     and a null id comes after all others. A text of any length is handled whole, by the task of its block.
+    Further columns are ignored, and an empty table stays empty.
 
     Args:
         block_bytes: about how much text a task handles at once.
@@ -74,9 +82,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 2**22,
     parts = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")).groupBy("block")
     counts = blocks.applyInArrow(lambda block: _count_anchors(_Block.of(block, length, parts)), _COUNTS)
-    answers = counts.groupBy("bucket").applyInArrow(lambda bucket: _find_shared(bucket, crowd), _ANSWERS)
-    pieces = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, shared: _send_pieces(_Block.of(block, length, parts), shared), _PIECES
+    routes = counts.groupBy("bucket").applyInArrow(lambda bucket: _route_anchors(bucket, crowd), _ROUTES)
+    pieces = blocks.cogroup(routes.groupBy("block")).applyInArrow(
+        lambda block, known: _send_pieces(_Block.of(block, length, parts), known), _PIECES
     )
     reports = pieces.groupBy("shard").applyInArrow(lambda shard: _match_pieces(shard, length), _REPORTS)
     return blocks.cogroup(reports.groupBy("block")).applyInArrow(
@@ -84,6 +92,21 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 2**22,
     )
 
 
+class _Pieces(NamedTuple):
+    """Spans of a block. The upper half of a key names a bucket or a shard, and the lower half is a *mark* there."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    keys: np.ndarray
+
+    @classmethod
+    def joined(cls, *some: "_Pieces") -> "_Pieces":
+        return cls(*np.hstack([np.zeros((3, 0), np.int64), *some]))
+
+    def where(self, wanted: np.ndarray) -> "_Pieces":
+        return _Pieces(self.starts[wanted], self.ends[wanted], self.keys[wanted])
+
+
 @dataclass(frozen=True)
 class _Block:
     """The documents of one of ``parts`` blocks as one array of bytes, ordered alike in every step."""
@@ -104,18 +127,12 @@ class _Block:
     def ids_at(self, places: np.ndarray) -> np.ndarray:
         return self.ids.fill_null(_LAST_ID).to_numpy()[np.searchsorted(self.offsets, places, "right") - 1]
 
-    def strings(self, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        width = int(sizes.max(initial=1))
-        rows = sliding_window_view(np.pad(self.data, (0, width)), width)[starts]
-        return binaries(rows[np.arange(width) < sizes[:, None]], offsets_of(sizes))
-
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """Turn hashes into keys whose upper half names one of the parts, and whose lower half is a mark."""
         return (mix(hashes) % np.uint64(self.parts << 32)).view(np.int64)
 
-    def pieces(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, the size and the anchor's key of every piece."""
-        found = [np.zeros((3, 0), np.int64)]
+    def anchored(self) -> _Pieces:
+        """Each run of windows with one anchor, keyed by that anchor."""
+        found = []
         for first in range(0, len(self.data) - self.length + 1, _WINDOWS_PER_SCAN):
             anchors = _anchors(self.data[first : first + _WINDOWS_PER_SCAN + self.length - 1], self.length)
             bounds = self.offsets[slice(*np.searchsorted(self.offsets, [first, first + len(anchors)]))] - first
@@ -125,10 +142,28 @@ class _Block:
             grid = anchors[::_WINDOWS_PER_PIECE]
             opens[_WINDOWS_PER_PIECE::_WINDOWS_PER_PIECE] |= grid[1:] == grid[:-1]
             starts = np.flatnonzero(opens) + first
-            room = self.offsets[np.searchsorted(self.offsets, starts, "right")] - starts
-            sizes = np.minimum(np.diff(starts, append=first + len(anchors)) + self.length - 1, room)
-            found.append(np.stack([starts, sizes, self.keys(anchors[opens])])[:, sizes >= self.length])
-        return tuple(np.concatenate(found, axis=1))
+            doc_ends = self.offsets[np.searchsorted(self.offsets, starts, "right")]
+            ends = np.minimum(np.append(starts[1:], first + len(anchors)) + self.length - 1, doc_ends)
+            found.append(_Pieces(starts, ends, self.keys(anchors[opens])).where(ends - starts >= self.length))
+        return _Pieces.joined(*found)
+
+    def fused(self, pieces: _Pieces) -> _Pieces:
+        """Make one piece of neighbours whose windows follow each other in a document and whose keys agree."""
+        opens = changes(pieces.keys) | changes(np.searchsorted(self.offsets, pieces.starts, "right"))
+        opens[1:] |= pieces.starts[1:] != pieces.ends[:-1] - self.length + 1
+        return _Pieces(pieces.starts[opens], pieces.ends[np.roll(opens, -1)], pieces.keys[opens])
+
+    def windows(self, pieces: _Pieces) -> _Pieces:
+        """Every window of the pieces as a piece of its own, keyed by its bytes."""
+        starts = positions(pieces.starts, pieces.ends - self.length + 1)
+        data, offsets = flatten(substrings(self.data, pieces.starts, pieces.ends))
+        inside = positions(offsets[:-1], offsets[1:] - self.length + 1)
+        return _Pieces(starts, starts + self.length, self.keys(span_hasher(data)(inside, inside + self.length)))
+
+    def originals(self, pieces: _Pieces) -> tuple[_Pieces, _Pieces]:
+        """The pieces that no earlier document of the block has too, and the others."""
+        _, first = _earliest(substrings(self.data, pieces.starts, pieces.ends), self.ids_at(pieces.starts))
+        return pieces.where(first), pieces.where(~first)
 
 
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -143,58 +178,63 @@ def _anchors(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _count_anchors(block: _Block) -> pa.Table:
-    starts, _, keys = block.pieces()
-    order = np.argsort(keys)
-    keys, docs = keys[order], block.ids_at(starts)[order]
-    firsts = np.flatnonzero(changes(keys))
+    pieces = block.anchored()
+    starts, _, keys = pieces.where(np.argsort(pieces.keys))
+    firsts, docs = np.flatnonzero(changes(keys)), block.ids_at(starts)
     counts = {
         "mark": keys[firsts].astype(np.int32),
         "pieces": np.diff(firsts, append=len(keys)).astype(np.int32),
+        "stretch": (np.minimum.reduceat(starts, firsts) // _STRETCH_BYTES).astype(np.int16),
         "shared": np.minimum.reduceat(docs, firsts) < np.maximum.reduceat(docs, firsts),
     }
     return _pack(pa.table(counts), "bucket", keys[firsts] >> 32, block=block.number)
 
 
-def _find_shared(bucket: pa.Table, crowd: int) -> pa.Table:
+def _route_anchors(bucket: pa.Table, crowd: int) -> pa.Table:
+    """Tell each block the routes of its anchors that several documents have."""
     counts = _unpack(bucket)
     _, anchor, blocks = np.unique(counts["mark"].to_numpy(), return_inverse=True, return_counts=True)
+    pieces = np.bincount(anchor, counts["pieces"].to_numpy())
     shared = counts["shared"].to_numpy() | (blocks > 1)[anchor]
-    crowded = (np.bincount(anchor, counts["pieces"].to_numpy()) > crowd)[anchor]
-    answers = pa.table({"mark": counts["mark"], "crowded": crowded}).filter(shared)
-    return _pack(answers, "block", counts["block"].to_numpy()[shared], bucket=bucket["bucket"][0].as_py())
-
-
-def _send_pieces(block: _Block, answers: pa.Table) -> pa.Table:
+    counts, anchor = counts.filter(shared), anchor[shared]
+
+    block = counts["block"].to_numpy()
+    stretch = block.astype(np.int64) * _STRETCHES_PER_BLOCK + counts["stretch"].to_numpy().view(np.uint16)
+    lot, best_lot = mix(stretch.view(np.uint64)), np.zeros(len(pieces), np.uint64)
+    np.maximum.at(best_lot, anchor, lot)
+    route, wins = np.zeros(len(pieces), np.int64), lot == best_lot[anchor]
+    route[anchor[wins]] = stretch[wins]
+    route[pieces > _MOST_PIECES_IF_RARE], route[pieces > crowd] = _BY_ANCHOR, _BY_WINDOW
+    routes = pa.table({"mark": counts["mark"], "route": route[anchor]})
+    return _pack(routes, "block", block, bucket=bucket["bucket"][0].as_py())
+
+
+def _routed_pieces(block: _Block, routes: pa.Table) -> tuple[_Pieces, _Pieces]:
+    """The pieces to send, keyed by their routes, and those that are later copies of one of them."""
+    anchors = routes["bucket"].to_numpy().astype(np.int64) << 32 | routes["mark"].to_numpy().view(np.uint32)
+    pieces = block.anchored()
+    answer = pc.index_in(pieces.keys, value_set=pa.array(anchors))
+    pieces, route = pieces.where(np.asarray(answer.is_valid())), routes["route"].take(answer.drop_null()).to_numpy()
+    pieces = pieces._replace(keys=np.where(route < 0, pieces.keys, block.keys(route.view(np.uint64))))
+    rare, popular = block.fused(pieces.where(route >= 0)), pieces.where(route == _BY_ANCHOR)
+    plain, plain_copies = block.originals(_Pieces.joined(rare, popular))
+    crowded, crowded_copies = block.originals(pieces.where(route == _BY_WINDOW))
+    windows, window_copies = block.originals(block.windows(crowded))
+    return _Pieces.joined(plain, windows), _Pieces.joined(plain_copies, crowded_copies, window_copies)
+
+
+def _send_pieces(block: _Block, routes: pa.Table) -> pa.Table:
     """The block's pieces by shard. Spans that it knows to be repeats travel along, as pieces without a mark."""
-    answers = _unpack(answers)
-    shared = answers["bucket"].to_numpy().astype(np.int64) << 32 | answers["mark"].to_numpy().view(np.uint32)
-    starts, sizes, keys = block.pieces()
-    answer = pc.index_in(keys, value_set=pa.array(shared)).fill_null(-1).to_numpy()
-    crowded = np.append(answers["crowded"].to_numpy(), False)[answer]
-
-    def split(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first = _earliest(block.strings(*pieces[:2]), block.ids_at(pieces[0]))[1]
-        return pieces[:, first], pieces[:, ~first]
-
-    pieces, copies = split(np.stack([starts, sizes, keys, crowded])[:, answer >= 0])
-    if (crowded := pieces[3] == 1).any():
-        starts, sizes = pieces[:2, crowded]
-        windows = positions(starts, starts + sizes - block.length + 1)
-        data, offsets = flatten(block.strings(starts, sizes))
-        inside = positions(offsets[:-1], offsets[1:] - block.length + 1)
-        keys = block.keys(span_hasher(data)(inside, inside + block.length))
-        windows, repeated = split(np.stack(np.broadcast_arrays(windows, block.length, keys, 0)))
-        pieces, copies = np.hstack([pieces[:, ~crowded], windows]), np.hstack([copies, repeated])
-    begins, ends = runs(covered(copies[0], copies[0] + copies[1], len(block.data)), block.offsets)
-    settled = np.stack(np.broadcast_arrays(begins, ends - begins, block.number << 32, 0))
-    starts, sizes, keys, _ = np.hstack([pieces, settled])
-    is_settled = np.arange(len(starts)) >= pieces.shape[1]
+    pieces, copies = _routed_pieces(block, _unpack(routes))
+    starts, ends = runs(covered(copies.starts, copies.ends, len(block.data)), block.offsets)
+    starts, ends, keys = _Pieces.joined(pieces, _Pieces(starts, ends, np.full(len(starts), block.number << 32)))
+    is_settled = np.arange(len(starts)) >= len(pieces.starts)
     sent = {
         "mark": pa.array(keys.astype(np.int32), mask=is_settled),
         "doc": block.ids_at(starts),
         "start": starts.astype(np.int32),
-        "size": sizes.astype(np.int32),
-        "text": block.strings(starts, sizes * ~is_settled),
+        "size": (ends - starts).astype(np.int32),
+        "text": substrings(block.data, starts, np.where(is_settled, starts, ends)),
     }
     packed = _pack(pa.table(sent), "shard", keys >> 32, block=block.number)
     squeeze = zstandard.ZstdCompressor(level=1).compress
@@ -211,9 +251,6 @@ def _match_pieces(shard: pa.Table, length: int) -> pa.Table:
     reports = [settled.select(span), pieces.filter(~first).select(span)]
 
     pieces = pieces.append_column("string", strings.indices).filter(first)
-    variants = pieces.group_by("mark", use_threads=False).aggregate([("string", "count_distinct")])
-    varied = variants.filter(pc.field("string_count_distinct") > 1)["mark"]
-    pieces = pieces.filter(pc.is_in(pieces["mark"], varied.combine_chunks()))
     choice = pieces["mark"].to_numpy() % max(math.ceil(pieces["size"].to_numpy().sum() / _SUFFIX_ARRAY_BYTES), 1)
     reports += [_repeated_spans(pieces.filter(choice == n), strings.dictionary, length) for n in np.unique(choice)]
     spans = pa.concat_tables(reports)

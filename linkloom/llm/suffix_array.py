@@ -6,6 +6,7 @@ from linkloom.llm.arrays import offsets_of, owners, positions
 
 # The mean number of suffixes per symbol from which it pays to sweep a bucket at a time.
 _WIDE_BUCKET = 256
+_COMPARED_AT_ONCE = 2**14
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -27,9 +28,11 @@ def permuted_common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarr
     reach = np.zeros(size, np.int64)
     here, there = irreducible, before[irreducible]
     while irreducible.size:
-        reach[irreducible] = here
-        agree = np.flatnonzero(text[here] == text[there])
-        irreducible, here, there = irreducible[agree], here[agree] + 1, there[agree] + 1
+        ahead = np.arange(min(max(_COMPARED_AT_ONCE // len(here), 1), size))[:, None]
+        differs = text.take(here + ahead, mode="clip") != text.take(there + ahead, mode="clip")
+        reach[irreducible] = here + differs.argmax(axis=0)
+        agree = np.flatnonzero(~differs.any(axis=0))
+        irreducible, here, there = irreducible[agree], here[agree] + len(ahead), there[agree] + len(ahead)
     return np.maximum.accumulate(reach) - places
 
 

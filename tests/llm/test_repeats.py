@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linkloom.llm import repeats
 from linkloom.llm.repeats import remove_repeats
 from linkloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm import brute_force
@@ -65,6 +66,14 @@ def test_odd_rows_and_very_long_texts(spark):
     assert unordered(found) == unordered(brute_force.removed_repeats(docs, 50))
 
 
+def test_it_is_the_suffix_array_that_finds_a_copied_passage(spark, monkeypatch):
+    passage = prose(random.Random(3), 40)
+    docs = documents(spark, [f"First words. {passage} And the end.", f"Other words! {passage} Or another."])
+    assert [len(kept) < 30 for *_, kept in unordered(remove_repeats(docs))] == [False, True]
+    monkeypatch.setattr(repeats, "permuted_common_prefixes", lambda symbols, order: np.zeros(len(order)))
+    assert [spans for _, _, spans, _ in unordered(remove_repeats(docs))] == [[], []]
+
+
 def test_an_empty_table(spark):
     assert unordered(remove_repeats(documents(spark, []))) == []
 
