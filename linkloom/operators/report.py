@@ -35,11 +35,15 @@ def rank_report(ranks: DataFrame, n: int, by: Sequence[str] = (), factor: float
 
     The last digits of a rank depend on the order in which its votes happened to be added. Ranks are
     therefore cut to 13 significant digits, so that equal pages tie and a rerun lists them alike.
-    The result reads stored rows. A report that turns out short is not worth cutting into slices.
     """
     steady = F.format_string("%.12e", "rank").cast("double")
-    important, count = materialize_counting(rank_threshold(ranks, n, factor).withColumn("rank", steady))
+    return stored_in_order(rank_threshold(ranks, n, factor).withColumn("rank", steady), by)
+
+
+def stored_in_order(ranks: DataFrame, by: Sequence[str] = (), rank: str = "rank") -> DataFrame:
+    """Like ``rank_sort``, but from stored rows. Rows that turn out to be few are not worth cutting into slices."""
+    ranks, count = materialize_counting(ranks)
     if count > ROWS_SORTED_BY_ONE_TASK:
-        return materialize(rank_sort(important, by))
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("rank"), "title"))
-    return important.coalesce(1).withColumn("position", position.cast("long"))
+        return materialize(rank_sort(ranks, by, rank))
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(rank), "title"))
+    return ranks.coalesce(1).withColumn("position", position.cast("long"))

@@ -15,7 +15,6 @@ from linkloom.plans.extraction import GRAPH, GRAPH_TABLE, build_link_graph
 from linkloom.sources import lines
 from linkloom.sources.folders import is_finished, refuse_existing, write_lines
 from linkloom.sources.quarantine import quarantine
-from linkloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -96,8 +95,8 @@ def saved_rank_report(
     refuse_existing(spark, results.count_path(output_dir), report_path)
     n, scaled = saved.count(), F.col("scaled_rank")
     important = saved.select("title", scaled).where(report.is_important(scaled, factor=settings.factor))
-    ordered = report.rank_sort(important, rank="scaled_rank")
-    listed = materialize(ordered.select("position", "title", rank.unscale(scaled, n).alias("rank")))
+    ordered = report.stored_in_order(important, rank="scaled_rank")
+    listed = ordered.select("position", "title", rank.unscale(scaled, n).alias("rank"))
     results.write_node_count(spark, n, output_dir)
     results.write_report(listed, report_path, settings.single_file)
     return listed

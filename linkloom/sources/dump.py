@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkloom.sources.scratch import materialize, materialize_counting, materialize_measuring
+from linkloom.sources.scratch import materialize, materialize_measuring
 
 # The literal tags that enclose one page of a dump.
 START_TAG = "<page>"
@@ -28,16 +28,17 @@ def scan_records(spark: SparkSession, path: str, start_tag: str = START_TAG, end
     """
     pieces = _pieces(spark, path, start_tag, end_tag).withColumn("digest", F.xxhash64("xml", "bytes", "is_record"))
     counted, same_text = materialize(pieces.drop("xml")), ["file_path", "digest"]
-    cut_off, found = materialize_counting(_cut_off_pieces(counted, pieces.inputFiles(), path, start_tag, end_tag))
-    records = pieces.where("is_record").withColumnRenamed("xml", "page_xml")
-    if found:
-        # A file may also hold closed records with the very text of its cut-off one, and those must stay.
-        alike = counted.join(cut_off, same_text, "left_semi").groupBy(same_text).count()
-        twins, has_twins = materialize_counting(alike.where(F.col("count") > 1))
-        closed = records.join(twins, same_text).dropDuplicates(same_text)
+    cut_off = _cut_off_pieces(counted, pieces.inputFiles(), path, start_tag, end_tag)
+    cut_off, found = materialize_measuring(
+        counted.join(cut_off, same_text, "left_semi").groupBy(same_text).count(), most=F.zeroifnull(F.max("count"))
+    )
+    opened = pieces.where("is_record").withColumnRenamed("xml", "page_xml")
+    records = opened.join(cut_off, same_text, "left_anti") if found["most"] else opened
+    if found["most"] > 1:
+        # A file also holds closed records with the very text of its cut-off one, and those must stay.
+        closed = opened.join(cut_off.where(F.col("count") > 1), same_text).dropDuplicates(same_text)
         closed = closed.withColumn("copy", F.explode(F.sequence(F.lit(2), "count")))
-        records = records.join(cut_off, same_text, "left_anti")
-        records = records.unionByName(closed.select(records.columns)) if has_twins else records
+        records = records.unionByName(closed.select(records.columns))
     return records.select("file_path", "page_xml")
 
 
