@@ -40,9 +40,10 @@ def bypass_thin_pages(links: LoopState, seed: int) -> DataFrame | None:
 def without_trees(pairs: DataFrame) -> DataFrame:
     """The undirected ``(src, dst)`` pairs that remain once all trees are cut off.
 
-    Each cut removes every leaf with the whole chain that it ends, which at least halves the leaves.
+    Each cut removes every leaf with the whole chain that it ends, which at least halves the leaves. Chains that
+    one cut has traced are only joined up by the next.
     """
-    state = LoopState(pairs)
+    state, origins = LoopState(pairs), pairs.toDF("id", "origin").limit(0)
     while True:
         slim, found = materialize_measuring(
             both_ways(state.rows).groupBy(F.col("src").alias("id")).count().where(F.col("count") <= 2),
@@ -51,10 +52,9 @@ def without_trees(pairs: DataFrame) -> DataFrame:
         if not found["leaves"]:
             return state.rows
         chains = LinkBlocks.from_links(both_ways(_among(state.rows, slim, "left_semi")), longest=2)
-        # Leaves draw the negative lots, so a chain that has one takes it as its origin.
-        lot = F.shiftrightunsigned(F.xxhash64("id"), 1) + F.when(F.col("count") == 1, -(2**63)).otherwise(0)
-        origins = spread_first(chains, slim.withColumn("priority", lot), two_way=True)
-        leaves = slim.where(F.col("count") == 1).select(F.col("id").alias("origin"))
+        traced = slim.join(origins, "id", "left").withColumn("origin", F.coalesce("origin", "id"))
+        origins = spread_first(chains, traced.withColumn("priority", F.xxhash64("origin")), two_way=True)
+        leaves = materialize(slim.where(F.col("count") == 1).join(origins, "id").select("origin").distinct())
         state.advance(_among(state.rows, materialize(origins.join(leaves, "origin", "left_semi")), "left_anti"))
 
 

@@ -59,8 +59,11 @@ def spread_first(blocks: LinkBlocks, priorities: DataFrame, two_way: bool = Fals
     An id whose origin has changed tells its out-links, and every id takes over the origin of its origin. If all
     links are ``two_way``, a changed id tells its former origin as well. Whole regions then merge as soon as they
     touch, and the number of passes grows only with the logarithm of the longest path.
+
+    If ``priorities`` has a column ``origin``, each id starts from that origin, whose priority it then carries.
     """
-    start = priorities.selectExpr("id", "priority", "id AS origin", "CAST(NULL AS BIGINT) AS former")
+    origin = "origin" if "origin" in priorities.columns else "id AS origin"
+    start = priorities.selectExpr("id", "priority", origin, "CAST(NULL AS BIGINT) AS former")
     label = ["priority", "origin"]
     changed = ~F.col("origin").eqNullSafe(F.col("former"))
     best = [
