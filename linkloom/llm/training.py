@@ -37,8 +37,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
         texts.groupBy("doc_id", "label")
         .agg(F.min(whole_text()).alias("text"))
         .select(F.xxhash64("text", "label").alias("example"), "text", "label")
+        .distinct()
         .repartition(docs.sparkSession.sparkContext.defaultParallelism, "example")
-        .dropDuplicates(["example"])
     )
 
 
