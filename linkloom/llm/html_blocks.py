@@ -5,7 +5,8 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-# What the markup around a block says about it. A form is only doubtful, because some sites wrap all in one.
+# What the markup around a block says about it. Doubtful text counts only on a page that has no other: some sites
+# wrap everything in a form, and an article inside boilerplate is a comment or a teaser unless an end tag is missing.
 BOILERPLATE, DOUBTFUL, UNMARKED, CONTENT, ARTICLE = range(5)
 
 # HTML's elements by what they mean for the text.
@@ -153,7 +154,7 @@ class _Reader:
         while self._open[-1].name in _CLOSED_BY.get(name, ()):
             self._pop()
         parent = self._open[-1]
-        region = _region(name, named, parent.region)
+        region = _region(name, named, parent.region, in_form=self._open_tags["form"] > 0)
         if name in _HEADINGS and parent.name == "header" and self._open[-2].region >= CONTENT:
             region = _region(name, named, self._open[-2].region)
         self._elements += 1
@@ -170,14 +171,18 @@ class _Reader:
         return element.tag
 
 
-def _region(name: str, named: int, inherited: int) -> int:
-    """Boilerplate holds for all that lies within it, such as an ``article`` that is a comment, except ``main``."""
+def _region(name: str, named: int, inherited: int, in_form: bool = False) -> int:
+    """An element's region, from its tag, the region that its labels have ``named`` and that of its parent."""
     if name == "main":
         return max(inherited, CONTENT)
+    if name == "article" and inherited == BOILERPLATE and named != BOILERPLATE:
+        return DOUBTFUL
     if name in _FRAMING or BOILERPLATE in (named, inherited):
         return BOILERPLATE
     if name == "form":
         return DOUBTFUL
+    if inherited == DOUBTFUL and not in_form:
+        return DOUBTFUL
     if name == "article":
         return ARTICLE
     return max(inherited, CONTENT) if named == CONTENT else inherited

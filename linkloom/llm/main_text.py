@@ -109,7 +109,7 @@ def _markup_evidence(blocks: list[Block]) -> dict[int, float]:
         held[block.element.region] += len(block.text) * (1 - block.link_share)
     if held[ARTICLE] > 3 * held[CONTENT]:
         markup[CONTENT] = markup[UNMARKED]
-    if held[ARTICLE] + held[CONTENT] > (held[UNMARKED] + held[DOUBTFUL]) / 10:
+    if held[ARTICLE] + held[CONTENT] > held[UNMARKED] / 10:
         markup[UNMARKED] = _BESIDE_MARKED_CONTENT
     elif held[DOUBTFUL] > 10 * held[UNMARKED]:
         markup[DOUBTFUL] = markup[UNMARKED]

@@ -28,6 +28,8 @@ LAYOUTS = {
     "wrapped": f'<body class="sidebar"><form><div class="has-sidebar"><nav>{MENU}</nav><div>{STORY}</div></div></form>',
     "beside": f"<main><div>Home / News</div><article>{STORY}</article><div>Filed under news</div></main>",
     "unmarked comments": f"<div>{STORY}<h2>2 Comments</h2><div><p>{OTHER}</div><div><p>{OTHER}</div></div>",
+    "unclosed menu": f"<nav>{MENU}<article>{STORY}</article><footer>{OTHER}</footer>",
+    "teaser": f'<div>{STORY}</div><aside><article><div class="content"><p>{OTHER}</div></article></aside>',
     "sidebar wrapper": f'<div class="content-sidebar-wrap"><article>{STORY}</article><aside>{OTHER}</aside>',
 }
 
