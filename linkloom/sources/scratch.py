@@ -124,9 +124,12 @@ def _store(
     def write(observed: DataFrame) -> None:
         observed.write.option(MARK_SUCCESS, "false").parquet(path)
 
-    measured = measure_while(rows, measures, write) if measures else write(rows)
-    stored = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
-    return stored, (measured or measure(stored, measures)) if measures else {}
+    read = (reader or rows.sparkSession).read.schema(rows.schema).parquet
+    if not measures:
+        write(rows)
+        return read(path), {}
+    measured, stored = measure_while(rows, measures, write), read(path)
+    return stored, measured or measure(stored, measures)
 
 
 def _remove(spark: SparkSession, own_folder: str) -> None:
