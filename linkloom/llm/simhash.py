@@ -63,7 +63,9 @@ def drop_near_duplicates(
     precedence = F.struct(F.isnull("key.doc_id").alias("nameless"), "key")
     key = spare_name(docs)
     kept = _leaders(prints, precedence, max_distance, bucket_limit).select(F.col("leader.key").alias(key)).distinct()
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
+    # With the very type of the stored key, the join takes over the shuffle that merged repeated rows.
+    keyed = docs.withColumn(key, document_key().cast(kept.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
 
 
 def covering_masks(max_distance: int, fixed: int = 0) -> list[int]:
@@ -87,7 +89,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3, bucket_limit: in
 
     Fingerprints that agree under a mask share a bucket, which gives a spanning forest rather than its pairs.
     A bucket of more than ``bucket_limit`` is covered again with masks over the bits that are still free. Each
-    such round about halves those bits, so it soon leaves small buckets, and it loses no pair.
+    such step about halves those bits, so it soon leaves small buckets, and it loses no pair.
     """
     members, masks, buckets = prints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
     bucket = ["mask", "shown"]
@@ -118,11 +120,10 @@ def _leaders(prints: DataFrame, precedence: Column, max_distance: int, bucket_li
         return distinct
     linked = links.select(F.col("src").alias("id"), F.xxhash64("src").alias("priority")).distinct()
     origins = spread_first(LinkBlocks.from_links(links, longest=size), linked, two_way=True)
-    grouped = materialize(distinct.join(origins.toDF("fingerprint", "origin"), "fingerprint", "left"))
-    joined = grouped.where(F.col("origin").isNotNull())
-    leaders = materialize(joined.groupBy("origin").agg(F.min("leader").alias("leader")))
-    alone = grouped.where(F.col("origin").isNull())
-    return materialize(joined.drop("leader").join(leaders, "origin").unionByName(alone).drop("origin"))
+    origins, placed = origins.toDF("fingerprint", "origin"), by_size(size)
+    firsts = distinct.join(placed(origins), "fingerprint").groupBy("origin").agg(F.min("leader").alias("first"))
+    grouped = distinct.join(placed(origins.join(placed(materialize(firsts)), "origin")), "fingerprint", "left")
+    return materialize(grouped.select("fingerprint", F.coalesce("first", "leader").alias("leader")))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -71,3 +71,8 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
 def test_an_empty_table(spark):
     nothing = documents(spark, [])
     assert rows(simhash.near_duplicate_groups(nothing)) == rows(simhash.drop_near_duplicates(nothing)) == []
+
+
+def test_texts_are_shuffled_once_when_copies_are_dropped(scattered, capsys):
+    simhash.drop_near_duplicates(documents(scattered, ["a", "b", "a"])).explain()
+    assert capsys.readouterr().out.count("Exchange") == len(["texts", "kept keys"])
