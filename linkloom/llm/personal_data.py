@@ -1,9 +1,9 @@
 """Finding personal data by rules, and further identifiers by patterns bootstrapped from what the rules find.
 
-The rules' matches are *seeds*. Any other token that looks like an identifier is a *candidate*, unless it looks like
-a date, an amount or a version, which makes it a *counter-seed*. The words around each such *instance* give lexical
-patterns like ``call me _``. Patterns and instances then score each other over the whole corpus, and a candidate
-that stands in a trusted pattern is an identifier. All of it is built-in Spark functions.
+The rules' matches are *seeds*. Any other token that looks like an identifier is a *candidate*, unless it is a date,
+an amount, a version or a match that failed its rule's test, which makes it a *counter-seed*. The words around each
+such *instance* give lexical patterns like ``call me _``. Patterns and instances then score each other over the whole
+corpus, and a candidate that stands in a trusted pattern is an identifier. All of it is built-in Spark functions.
 """
 
 import codecs
@@ -81,7 +81,7 @@ CANDIDATE_RULE = Rule(
 )
 RULES = (*SEED_RULES, CANDIDATE_RULE)
 
-# The counter-seeds: dates, ranges of years, and amounts or versions.
+# Dates, ranges of years, and amounts or versions.
 _HARMLESS = (
     r"^(\d{4}([-/.])\d\d?\2\d\d?(T\d+)?|\d\d?([-/.])\d\d?\4\d{2,4}"
     r"|(19|20)\d\d[-/](19|20)?\d\d"
@@ -160,7 +160,7 @@ def trusted_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
     The graph has one link per distinct pattern and instance, so copies of a document vote once. Seeds and
     counter-seeds never change their score; only the candidates' links take part in the iterations.
     """
-    role = F.when(F.col("is_seed"), "seed").when(F.col("value").rlike(_HARMLESS), "counter").otherwise("candidate")
+    role = F.when(F.col("is_seed"), "seed").when(_is_counter_seed(), "counter").otherwise("candidate")
     instances = mentions.select("patterns", F.xxhash64("value").alias("instance"), role.alias("role"))
     links = materialize(instances.select(F.explode("patterns").alias("pattern"), "instance", "role").distinct())
     tallies = (F.count_if(F.col("role") == name).alias(name) for name in ("seed", "counter", "candidate"))
@@ -189,7 +189,7 @@ def trusted_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
 def _with_marks(docs: DataFrame, name: str, bootstrap: Bootstrap) -> DataFrame:
     """Add the sorted seeds and trusted candidates of each text as column ``name``; null if there are none."""
     mentions = find_mentions(docs)
-    candidates = mentions.where(~F.col("is_seed")).withColumn("pattern", F.explode("patterns"))
+    candidates = mentions.where(~F.col("is_seed") & ~_is_counter_seed()).withColumn("pattern", F.explode("patterns"))
     trusted = candidates.join(trusted_patterns(mentions, bootstrap), "pattern", "left_semi").drop("pattern")
     spans = F.sort_array(F.collect_set(F.struct("start", "rule", "end", "covered")))
     marks = materialize(mentions.where("is_seed").unionByName(trusted).groupBy("key").agg(spans.alias("spans")))
@@ -197,6 +197,12 @@ def _with_marks(docs: DataFrame, name: str, bootstrap: Bootstrap) -> DataFrame:
     return docs.withColumn(key, document_key()).join(shuffled(marks.toDF(key, name)), key, "left").drop(key)
 
 
+def _is_counter_seed() -> Column:
+    """Whether a ``value`` that is no seed is known to be harmless, or has a seed's form and so failed its test."""
+    seed_forms = "|".join(rule.pattern for rule in SEED_RULES)
+    return F.col("value").rlike(_HARMLESS) | F.col("value").rlike(f"^(?:{seed_forms})$")
+
+
 def _has_digit_or_at() -> Column:
     """A quick test that every text with a match passes."""
     return F.col("text").rlike("[0-9@]")
@@ -212,7 +218,7 @@ def _cut_at_matches(rule: Rule) -> Column:
 
 
 def _patterns(before: Column, after: Column) -> Column:
-    """The two tokens before an instance, those on either side and the two after, if a word is among them."""
+    """The one and the two tokens before an instance, those on either side and the two after, if they hold a word."""
 
     def tokens(context: Column) -> Column:
         return F.regexp_extract_all(F.regexp_replace(F.lower(context), r"\p{N}+", "0"), F.lit(_TOKEN), 0)
@@ -221,7 +227,7 @@ def _patterns(before: Column, after: Column) -> Column:
     right = F.slice(F.concat(tokens(F.left(after, F.lit(_CONTEXT_CHARACTERS))), F.lit(["$", "$"])), 1, 2)
     patterns = _once(
         F.concat(left, F.lit(["_"]), right),
-        lambda frame: F.array(*(F.array_join(F.slice(frame, first, 3), " ") for first in (1, 2, 3))),
+        lambda frame: F.array(*(F.array_join(F.slice(frame, *part), " ") for part in ((2, 2), (1, 3), (2, 3), (3, 3)))),
     )
     return F.filter(patterns, lambda pattern: pattern.rlike(r"\p{L}"))
 

@@ -44,6 +44,12 @@ def test_a_pattern_may_find_more_identifiers_than_it_has_seeds(spark):
     assert column(redact_personal_data(documents(spark, texts)), "text")[10:] == ["write to <IDENTIFIER>"] * 15
 
 
+def test_dates_and_failed_matches_stay_even_in_a_trusted_pattern(spark):
+    harmless = ["noted as 2024-03-10", "noted as 4111111111111112", "noted as 999.1.1.1"]
+    texts = ["noted as XK-77421", *harmless, *(f"noted as user{n}@example.org" for n in range(40))]
+    assert column(redact_personal_data(documents(spark, texts)), "text")[:4] == ["noted as <IDENTIFIER>", *harmless]
+
+
 def test_copies_of_one_seed_earn_a_pattern_no_trust(spark):
     docs = documents(spark, ["write to ann@example.org"] * 50 + ["write to XK-77421"])
     assert column(redact_personal_data(docs), "text")[-2:] == ["write to <EMAIL>", "write to XK-77421"]
