@@ -5,9 +5,12 @@ it may stand in for (``1d10t``), or as nothing (``i d i o t``, ``idiiiot``). An
 for that disguise plus the surprisal of its letter, and the cheapest path is the restored text.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,7 @@ from linkloom.llm.arrays import changes, flatten, offsets_of, positions, runs, s
 
 # The model's symbols: 0 for anything between words, a to z, and the other letters folded onto the rest.
 SYMBOLS = 64
+PART_SLOTS = 128
 
 # The letters that leetspeak replaces by digits and signs, and what is put between spaced-out letters.
 STAND_INS = {
@@ -34,7 +38,9 @@ _DROP_DOUBLED = 7.0
 _DROP_STRETCHED = 0.0
 
 _AS_IS, _AS_LETTER, _AS_NOTHING = 0, slice(1, 3), 3
-_LONGEST_LATTICE = 128
+_UNREACHED = (np.inf, 0)
+# Outside long runs of one character, no two slots in a row are read as nothing, so four spell a whole state.
+_SLOTS_PER_STATE = 4
 
 
 @dataclass(frozen=True)
@@ -54,44 +60,19 @@ class CharacterModel:
         probability[0, 0, 0] = 1
         return cls(-np.log(probability).reshape(-1, SYMBOLS).astype(np.float32))
 
-    def restore(self, letters: "Letters") -> tuple[np.ndarray, np.ndarray]:
-        """The code points and offsets of the likeliest plain texts."""
+    def restore(self, letters: "Letters", part_slots: int = PART_SLOTS) -> tuple[np.ndarray, np.ndarray]:
+        """The code points and offsets of the likeliest plain texts.
+
+        A long run of ambiguous characters is searched in parts of ``part_slots`` side by side. That only saves
+        time: the parts are joined exactly, so the path is the cheapest at any length.
+        """
         lattice = Lattice.of(letters)
-        codes, arcs = letters.codes.copy(), self._best_arcs(letters, lattice)
+        trellis = _Trellis(self.surprisal, letters, lattice)
+        codes, arcs = letters.codes.copy(), trellis.best_arcs(trellis.joined(trellis.parts(part_slots)))
         codes[lattice.slots] = lattice.codes[np.arange(len(arcs)), arcs]
         dropped = lattice.slots[arcs == _AS_NOTHING]
         return np.delete(codes, dropped), letters.offsets - np.searchsorted(dropped, letters.offsets)
 
-    def _best_arcs(self, letters: "Letters", lattice: "Lattice") -> np.ndarray:
-        """Run Viterbi over all open stretches in lockstep, and return the arc that it takes in each open slot."""
-        row_at = np.full(len(letters.codes), -1)
-        row_at[lattice.slots] = np.arange(len(lattice.slots))
-        costs = np.vstack([lattice.costs, [0, np.inf, np.inf, np.inf]])
-        readings = letters.alphabet.symbols[np.vstack([lattice.codes, [0, 0, 0, 0]])]
-        starts, ends, state = _open_stretches(letters, row_at >= 0)
-        stretch, cost, trail = np.arange(len(starts)), np.zeros(len(starts)), []
-        ends_text = np.isin(ends, letters.offsets)
-        for step in count():
-            if not stretch.size:
-                break
-            path, arc = np.nonzero(np.isfinite(costs[row_at[starts[stretch] + step]]))
-            stretch, before = stretch[path], state[path]
-            slot = starts[stretch] + step
-            row, silent, last = row_at[slot], arc == _AS_NOTHING, slot + 1 == ends[stretch]
-            symbol = np.where(arc == _AS_IS, letters.symbols[slot], readings[row, arc])
-            state = np.where(silent, before, (before % SYMBOLS * SYMBOLS + symbol) * (symbol > 0))
-            cost = cost[path] + costs[row, arc] + self.surprisal[before, symbol] * ~silent
-            cost += self.surprisal[state, 0] * (last & ends_text[stretch])
-            best = _cheapest(stretch * SYMBOLS**2 + state * ~last, cost)
-            trail.append((path[best], row[best], arc[best], last[best]))
-            going_on = best[~last[best]]
-            stretch, state, cost = stretch[going_on], state[going_on], cost[going_on]
-        arcs, chosen = np.zeros(len(costs), np.int64), np.zeros(0, np.int64)
-        for path, row, arc, last in reversed(trail):
-            taken = np.append(np.flatnonzero(~last)[chosen], np.flatnonzero(last))
-            arcs[row[taken]], chosen = arc[taken], path[taken]
-        return arcs[:-1]
-
 
 class Alphabet:
     """Tables by code point. They are large and quickly made, so each task makes its own when it needs them."""
@@ -212,18 +193,128 @@ class Lattice:
         return cls(slots, codes, costs)
 
 
-def _open_stretches(letters: Letters, is_open: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, the end and the first state of each stretch in which paths differ.
+class _Parts(NamedTuple):
+    """Runs of slots, each with the state that it is entered in. One that ``is_cut`` goes on in the next."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    entries: np.ndarray
+    is_cut: np.ndarray
+
 
-    All paths meet in one state after two plain characters or a plain gap, so the stretches between such points
-    are decoded apart without changing the best path. One of over ``_LONGEST_LATTICE`` slots is decoded in parts.
+class _Paths(NamedTuple):
+    """The cheapest path to each state of each part, after some step.
+
+    A path extends its ``parent``, one of the step before that was not ``finished``, by an ``arc`` of a lattice ``row``.
     """
-    undecided = letters.before(is_open | (letters.before(is_open) & (letters.symbols > 0)))
-    involved = np.flatnonzero(is_open | undecided)
-    depth = involved - np.maximum.accumulate(np.where(undecided[involved], 0, involved))
-    firsts = np.flatnonzero(depth % _LONGEST_LATTICE == 0)
-    starts = involved[firsts]
-    return starts, starts + np.diff(firsts, append=len(involved)), letters.states()[starts]
+
+    part: np.ndarray
+    state: np.ndarray
+    cost: np.ndarray
+    parent: np.ndarray
+    row: np.ndarray
+    arc: np.ndarray
+    finished: np.ndarray
+
+
+class _Trellis:
+    """A lattice under a character model. All plain characters share one further row, whose only arc is free."""
+
+    def __init__(self, surprisal: np.ndarray, letters: Letters, lattice: Lattice):
+        self._surprisal, self._letters = surprisal, letters
+        self._costs = np.vstack([lattice.costs, [0, np.inf, np.inf, np.inf]])
+        self._readings = letters.alphabet.symbols[np.vstack([lattice.codes, [0, 0, 0, 0]])]
+        self._row_at = np.full(len(letters.codes), -1)
+        self._row_at[lattice.slots] = np.arange(len(lattice.slots))
+
+    def parts(self, most: int) -> _Parts:
+        """The stretches in which paths differ, cut into parts of at ``most`` so many slots.
+
+        All paths meet in one state after two plain characters or a plain gap, so the stretches between such points
+        are decoded apart without changing the best path. The entries after a cut are yet to be ``joined``.
+        """
+        letters, is_open = self._letters, self._row_at >= 0
+        undecided = letters.before(is_open | (letters.before(is_open) & (letters.symbols > 0)))
+        involved = np.flatnonzero(is_open | undecided)
+        depth = involved - np.maximum.accumulate(np.where(undecided[involved], 0, involved))
+        firsts = np.flatnonzero(depth % most == 0)
+        starts = involved[firsts]
+        ends = starts + np.diff(firsts, append=len(involved))
+        return _Parts(starts, ends, letters.states()[starts], shifted(depth[firsts] > 0, -1))
+
+    def joined(self, parts: _Parts) -> _Parts:
+        """Enter each part after a cut as the cheapest path does, by a second Viterbi whose steps are whole parts."""
+        if not parts.is_cut.any():
+            return parts
+        entries, arrivals = parts.entries.copy(), defaultdict(dict)
+        for part, entry, state, cost in sorted(self._crossings(parts)):
+            if part and parts.is_cut[part - 1]:
+                cost += arrivals[part - 1].get(entry, _UNREACHED)[0]
+            arrivals[part][state] = min((cost, entry), arrivals[part].get(state, _UNREACHED))
+        for part, by_state in reversed(arrivals.items()):
+            _, entries[part] = by_state[entries[part + 1]] if parts.is_cut[part] else min(by_state.values())
+        return parts._replace(entries=entries)
+
+    def best_arcs(self, parts: _Parts) -> np.ndarray:
+        """The arc that the cheapest path through the joined parts takes in each open slot."""
+        exits, trail = shifted(parts.entries, -1), []
+        for paths in self._search(parts):
+            wins = paths.finished & (~parts.is_cut[paths.part] | (paths.state == exits[paths.part]))
+            trail.append((paths.parent, paths.row, paths.arc, paths.finished, wins))
+        arcs, chosen = np.zeros(len(self._costs), np.int64), np.zeros(0, np.int64)
+        for parent, row, arc, finished, wins in reversed(trail):
+            taken = np.append(np.flatnonzero(~finished)[chosen], np.flatnonzero(wins))
+            arcs[row[taken]], chosen = arc[taken], parent[taken]
+        return arcs[:-1]
+
+    def _crossings(self, parts: _Parts) -> Iterator[tuple[int, int, int, float]]:
+        """``(part, entry, exit, least cost)`` for every way through the parts on either side of a cut."""
+        after_cut, repeats = shifted(parts.is_cut, 1), self._letters.repeats
+        # A third equal character in a row leads to no state that the second does not.
+        telling = np.flatnonzero(~(repeats & shifted(repeats, 1)))
+        trials = [(part, parts.entries[part]) for part in np.flatnonzero(parts.is_cut & ~after_cut)]
+        for part in np.flatnonzero(after_cut):
+            earlier = telling[: np.searchsorted(telling, parts.starts[part])]
+            trials += [(part, state) for state in self._states_after(earlier[-_SLOTS_PER_STATE:])]
+        part, entry = np.array(trials).T
+        for paths in self._search(_Parts(parts.starts[part], parts.ends[part], entry, parts.is_cut[part])):
+            trial, state, cost = paths.part[paths.finished], paths.state[paths.finished], paths.cost[paths.finished]
+            yield from zip(part[trial].tolist(), entry[trial].tolist(), state.tolist(), cost.tolist(), strict=True)
+
+    def _states_after(self, slots: np.ndarray) -> set[int]:
+        """Every state that some path through ``slots`` ends in."""
+        states = {0}
+        for slot in slots:
+            row, before = self._row_at[slot], states if self._letters.follows[slot] else {0}
+            symbols = {int(self._letters.symbols[slot]), *filter(None, self._readings[row, _AS_LETTER].tolist())}
+            states = {_next_state(state, symbol) for state in before for symbol in symbols}
+            if np.isfinite(self._costs[row, _AS_NOTHING]):
+                states |= before
+        return states
+
+    def _search(self, parts: _Parts) -> Iterator[_Paths]:
+        """Run Viterbi over all parts in lockstep, a slot at a time. Only at a cut do several paths finish."""
+        part, state, cost = np.arange(len(parts.starts)), parts.entries, np.zeros(len(parts.starts))
+        ends_text = np.isin(parts.ends, self._letters.offsets)
+        for step in count():
+            if not part.size:
+                return
+            parent, arc = np.nonzero(np.isfinite(self._costs[self._row_at[parts.starts[part] + step]]))
+            part, before = part[parent], state[parent]
+            slot = parts.starts[part] + step
+            row, silent, finished = self._row_at[slot], arc == _AS_NOTHING, slot + 1 == parts.ends[part]
+            symbol = np.where(arc == _AS_IS, self._letters.symbols[slot], self._readings[row, arc])
+            state = np.where(silent, before, _next_state(before, symbol))
+            cost = cost[parent] + self._costs[row, arc] + self._surprisal[before, symbol] * ~silent
+            cost += self._surprisal[state, 0] * (finished & ends_text[part])
+            best = _cheapest(part * SYMBOLS**2 + state * (~finished | parts.is_cut[part]), cost)
+            yield _Paths(*(values[best] for values in (part, state, cost, parent, row, arc, finished)))
+            going_on = best[~finished[best]]
+            part, state, cost = part[going_on], state[going_on], cost[going_on]
+
+
+def _next_state(state: np.ndarray | int, symbol: np.ndarray | int) -> np.ndarray | int:
+    return (state % SYMBOLS * SYMBOLS + symbol) * (symbol > 0)
 
 
 def _cheapest(groups: np.ndarray, costs: np.ndarray) -> np.ndarray:

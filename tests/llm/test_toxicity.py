@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from linkloom.llm import toxicity
-from linkloom.llm.deobfuscation import SYMBOLS, Alphabet, Lattice
+from linkloom.llm.deobfuscation import PART_SLOTS, SYMBOLS, Alphabet, Lattice
 from tests.builders import frame, rows
 from tests.llm.builders import column, documents, documents_with_ids, prose, sentence, unordered, with_clashing_columns
 
@@ -48,10 +48,12 @@ def test_disguised_words_are_restored_and_plain_text_is_left_alone(spark, model)
     assert column(toxicity.restore_texts(documents(spark, texts), model.characters), "restored") == expected
 
 
-def test_viterbi_finds_the_cheapest_of_all_paths(model):
+@pytest.mark.parametrize("part_slots", [1, 2, 3, PART_SLOTS])
+def test_viterbi_finds_the_cheapest_of_all_paths(model, part_slots):
     chance, alphabet = random.Random(1), Alphabet()
     texts = ["".join(chance.choices("l1o0 ts5e!", k=7)) for _ in range(150)]
-    restored, offsets = model.characters.restore(alphabet.read(pa.array(texts)))
+    texts += ["l0000000s", "1 d 1 0 t", "s.t.u.p.1", "a1111155"]
+    restored, offsets = model.characters.restore(alphabet.read(pa.array(texts)), part_slots)
     for number, text in enumerate(texts):
         letters = alphabet.read(pa.array([text]))
         lattice, costs = Lattice.of(letters), {}
@@ -66,6 +68,11 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert costs[tuple(restored[offsets[number] : offsets[number + 1]])] == pytest.approx(min(costs.values()))
 
 
+def test_a_word_is_restored_however_long_its_disguise_is(spark, model):
+    texts = ["l" + "0" * length + "ser" for length in (*range(PART_SLOTS - 3, PART_SLOTS + 3), 50 * PART_SLOTS)]
+    assert set(column(toxicity.restore_texts(documents(spark, texts), model.characters), "restored")) == {"loser"}
+
+
 def test_disguises_never_seen_in_training_are_caught(spark, model):
     chance = random.Random(2)
     texts = [text_with(chance, [word] * 2) for word in [*INSULTS, *DISGUISES]]
