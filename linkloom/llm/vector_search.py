@@ -88,14 +88,15 @@ class PivotIndex:
         views = "length double, views array<struct<distance: double, product: double>>"
         placed = with_fields(queries, map_chunks(partial(_views, pivots=self.pivots), F.col("vector"), views))
         queries, count = materialize_counting(placed)
-        queries = queries.withColumn("block", F.pmod(F.xxhash64(*_QUERY), F.lit(math.ceil(count / query_block) or 1)))
-        rings, asked = by_size(self.ring_count)(self.rings), [*_QUERY, "block", "vector", "length"]
+        blocks = math.ceil(count / query_block) or 1
+        queries = queries.withColumn("block", F.pmod(F.xxhash64(*_QUERY), F.lit(blocks)).cast("int"))
+        rings, asked = self._rings_by_block(blocks), [*_QUERY, "block", "vector", "length"]
         scan = partial(self._scan, k=k, annulus_rows=annulus_rows)
 
         nearest = (F.array_position("views", F.array_min("views")) - 1).cast("int")
         near = queries.select(*asked, nearest.alias("pivot"), F.inline(F.array(F.array_min("views"))))
         gap = F.greatest(F.col("inner") - F.col("distance"), F.col("distance") - F.col("outer"))
-        homes = materialize(top_rows(near.join(rings, "pivot"), 1, [gap, "ring"], _QUERY))
+        homes = materialize(top_rows(near.join(rings, ["pivot", "block"]), 1, [gap, "ring"], _QUERY))
         first_hits = materialize(scan(homes.withColumn("floor", F.lit(-_LONG_LIMIT))))
 
         floor = F.when(F.count("*") >= k, F.min("score")).otherwise(-_LONG_LIMIT)
@@ -106,13 +107,18 @@ class PivotIndex:
             .withColumn("floor", F.coalesce("floor", F.lit(-_LONG_LIMIT)))
             .select(*asked, "home", "floor", F.posexplode("views").alias("pivot", "view"))
             .select(*asked, "home", "floor", "pivot", "view.*")
-            .join(rings, "pivot")
+            .join(rings, ["pivot", "block"])
         )
         terms = map(F.col, ("length", "distance", "product", "inner", "outer", "longest"))
         promising = (F.struct(*_RING) != F.col("home")) & (_ceiling(*terms, _greater_column) >= F.col("floor"))
         best = top_rows(first_hits.unionByName(scan(others.where(promising))), k, [F.desc("score"), "vec_id"], _QUERY)
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
+    def _rings_by_block(self, blocks: int) -> DataFrame:
+        """The rings' extents, once for each block of queries. Pivots alone are too few and uneven to join on."""
+        copies = self.rings.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return by_size(self.ring_count * blocks)(copies)
+
     def _scan(self, visits: DataFrame, k: int, annulus_rows: int) -> DataFrame:
         """The best hits of each visit of a query to a ring. A ring is copied to every block that visits it."""
         cell = [*_RING, "block"]

@@ -1,8 +1,11 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from linkloom.llm.vector_search import PivotIndex, quantise
+from linkloom.operators import placement
 from tests.builders import rows
 from tests.llm import brute_force
 from tests.llm.builders import column, with_clashing_columns
@@ -35,6 +38,21 @@ def test_the_search_is_exact(scattered, kind):
     assert max(count for *_, count in rows(index.rows.groupBy("pivot", "ring").count())) <= 32
 
 
+def test_an_index_too_large_to_broadcast_is_joined_by_pivot_and_block(scattered, monkeypatch, capsys):
+    scan, vectors = PivotIndex._scan, clustered(200)
+
+    def explaining_scan(index, asked, **options):
+        asked.explain()
+        return scan(index, asked, **options)
+
+    monkeypatch.setattr(placement, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(PivotIndex, "_scan", explaining_scan)
+    index = PivotIndex.build(table(scattered, vectors), pivots=1, ring_rows=32)
+    found = index.search(table(scattered, vectors[::7], "query_id"), k=3, query_block=8)
+    assert rows(found) == brute_force.top_products(vectors, vectors[::7], 3)
+    assert re.search(r"ShuffledHashJoin \[pivot#\d+, block#\d+\]", capsys.readouterr().out)
+
+
 def test_bounds_spare_most_rings_of_clustered_vectors(spark, monkeypatch):
     visits, scan = [], PivotIndex._scan
 
