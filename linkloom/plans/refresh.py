@@ -8,13 +8,19 @@ from linkloom.sources.folders import refuse_finished, write_table
 from linkloom.sources.scratch import materialize
 
 
-def refresh_saved_ranks(graph: LinkGraph, saved: DataFrame, state_dir: str, steps: int = WARM_STEPS) -> DataFrame:
-    """Rank from ``saved`` and store ``(title, scaled_rank, links)`` in ``state_dir`` for the next refresh.
+def refresh_saved_ranks(
+    graph: LinkGraph, saved: DataFrame, state_dir: str, steps: int = WARM_STEPS, with_links: bool = False
+) -> DataFrame:
+    """Rank from ``saved`` and store ``(title, scaled_rank)`` in ``state_dir`` for the next refresh.
 
+    A refresh takes its links from the graph. Ask for ``with_links`` only if a stepwise run is to go on from the
+    state: it adds ``links``, and so gathers each page's links into one row.
     Returns ``(title, start_rank, rank, is_new)``.
     """
     refuse_finished(saved.sparkSession, state_dir)
     ranks = materialize(warm_start_pagerank(graph, saved, steps))
-    edges = graph.with_titles(graph.links, src="src", dst="dst")
-    write_table(adjacency_lists(ranks.select("title", "scaled_rank"), edges), state_dir)
+    state = ranks.select("title", "scaled_rank")
+    if with_links:
+        state = adjacency_lists(state, graph.with_titles(graph.links, src="src", dst="dst"))
+    write_table(state, state_dir)
     return ranks.drop("scaled_rank")

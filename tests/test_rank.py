@@ -69,8 +69,10 @@ def test_convergence_is_reported_or_fails_clearly(spark):
 
 def test_two_warm_refreshes_make_one_full_run(spark, tmp_path):
     graph, state_dir = link_graph(spark, LINKS), str(tmp_path / "first")
-    refresh_saved_ranks(graph, frame(spark, [("Gone", 9.0, ["A"])], SCHEMAS["saved_ranks"]), state_dir)
+    outdated = frame(spark, [("Gone", 9.0, ["A"])], SCHEMAS["saved_ranks"])
+    refresh_saved_ranks(graph, outdated, state_dir, with_links=True)
     saved = spark.read.parquet(state_dir)
     assert dict(rows(saved.select("title", "links")))["C"] == ["A", "D"]
-    second = refresh_saved_ranks(graph, saved, str(tmp_path / "second"))
+    second = refresh_saved_ranks(graph, saved.drop("links"), str(tmp_path / "second"))
+    assert spark.read.parquet(str(tmp_path / "second")).columns == ["title", "scaled_rank"]
     assert dict(rows(second.select("title", "rank"))) == pytest.approx(Graph(ends_of(LINKS), LINKS).ranks(), rel=1e-12)
