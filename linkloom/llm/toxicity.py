@@ -29,8 +29,9 @@ from linkloom.llm.arrays import (
 from linkloom.llm.columns import map_chunks, whole_text, with_fields
 from linkloom.llm.deobfuscation import SYMBOLS, Alphabet, CharacterModel
 from linkloom.llm.training import labelled_texts, logistic_loss, minimise, sigmoid
-from linkloom.operators.placement import spread_out
-from linkloom.sources.scratch import materialize_measuring
+from linkloom.llm.votes import SIGNATURE_SIZE, shared_votes, signatures
+from linkloom.operators.placement import by_size, spread_out
+from linkloom.sources.scratch import materialize
 
 THRESHOLD = 0.7
 
@@ -71,22 +72,22 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
     return CharacterModel.from_counts(np.bincount(totals["trigram"].to_numpy(), totals["seen"].to_numpy(), SYMBOLS**3))
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 4096
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn from ``(doc_id, label)`` rows, where 1 marks a toxic document. Without any, no text is called toxic.
 
     The character model is counted over all documents. The classifier is fitted to a sample of ``max_examples``
-    labelled ones, on the ``max_cues`` cues that speak most clearly for toxicity. Only their counts are fetched.
+    labelled ones, on every cue that speaks clearly for toxicity. A group of near copies has one vote, both in the
+    choice of cues and in the fit. Only the examples' signatures and their counts of the cues are fetched.
     """
     characters, alphabet = fit_character_model(docs), Alphabet()
-    examples, found = materialize_measuring(
-        labelled_texts(docs, labels, max_examples), toxic=F.count_if(F.col("label") == 1), all=F.count("*")
-    )
-    examples = spread_out(examples, "example")
+    stored = materialize(labelled_texts(docs, labels, max_examples))
+    votes = _votes(spread_out(stored, "example"), characters, alphabet)
+    voters = docs.sparkSession.createDataFrame(votes.drop_columns("label"))
+    examples = spread_out(stored.join(by_size(len(votes))(voters), "example"), "example")
     listed = map_chunks(lambda texts: _Cues.of(texts, characters, alphabet).distinct(), F.col("text"), "array<long>")
-    prior = (found["toxic"] + 1) / (found["all"] + 2)
-    cues = _telling_cues(examples.select("label", F.explode(listed).alias("cue")), prior, max_cues)
+    vote = votes["vote"].to_numpy()
+    prior = float((vote @ votes["label"].to_numpy() + 1) / (vote.sum() + 2))
+    cues = _telling_cues(examples.select("label", "vote", F.explode(listed).alias("cue")), prior)
     count = partial(_count_cues, characters=characters, alphabet=alphabet, cues=cues)
     counted = map_chunks(count, F.col("text"), "words long, cue array<long>, times array<long>")
     sample = with_fields(examples, counted).drop("text").toArrow().sort_by("example")
@@ -125,7 +126,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Cues:
-    """The hash and the text of every occurrence of a cue, and the number of words of each text."""
+    """The hash and the text of every occurrence of a cue, whole words first, and the number of words of each text."""
 
     hashes: np.ndarray
     text_of: np.ndarray
@@ -151,6 +152,19 @@ class _Cues:
         per_text = np.bincount(pairs >> 32, minlength=len(self.words))
         return lists(cues.dictionary.take(pairs.astype(np.int32)), offsets_of(per_text))
 
+    def signed(self) -> pa.Array:
+        least = signatures(self.hashes[: self.words.sum()], offsets_of(self.words))
+        return lists(least.ravel(), np.arange(len(least) + 1) * SIGNATURE_SIZE)
+
+
+def _votes(examples: DataFrame, characters: CharacterModel, alphabet: Alphabet) -> pa.Table:
+    """``(example, label, vote)``. Texts are compared once restored, so a disguise does not make a copy new."""
+    sign = map_chunks(lambda texts: _Cues.of(texts, characters, alphabet).signed(), F.col("text"), "array<int>")
+    sample = examples.select("example", "label", sign.alias("signature")).toArrow().sort_by("example")
+    signed = flatten(sample["signature"].combine_chunks())[0].reshape(-1, SIGNATURE_SIZE)
+    votes = shared_votes(signed, sample["label"].to_numpy())
+    return sample.drop_columns("signature").append_column("vote", pa.array(votes))
+
 
 def _count_cues(texts: pa.Array, characters: CharacterModel, alphabet: Alphabet, cues: np.ndarray) -> pa.Array:
     """For each text its number of words, and which of the ``cues`` it holds how many times."""
@@ -161,17 +175,18 @@ def _count_cues(texts: pa.Array, characters: CharacterModel, alphabet: Alphabet,
     return structs(words=seen.words, cue=lists(pairs % 2**32, offsets), times=lists(times, offsets))
 
 
-def _telling_cues(held: DataFrame, prior: float, most: int) -> np.ndarray:
-    """Of ``(label, cue)`` rows, the cues that stand much more often in toxic examples, least likely by chance."""
+def _telling_cues(held: DataFrame, prior: float) -> np.ndarray:
+    """Of ``(label, vote, cue)`` rows, all cues that stand much more often in toxic examples, and hardly by chance."""
     toxic, examples = F.col("toxic"), F.col("examples")
     share = (toxic + prior) / (examples + 1)
     surprise = toxic * F.log(share / prior) + (examples - toxic) * F.log((1 - share) / (1 - prior))
+    # Rounding lets the shares of a group add up to one vote in any order.
+    toxic_votes, all_votes = F.round(F.sum(F.col("label") * F.col("vote")), 6), F.round(F.sum("vote"), 6)
     chosen = (
         held.groupBy("cue")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("examples"))
+        .agg(toxic_votes.alias("toxic"), all_votes.alias("examples"))
         .where((toxic >= _MIN_TOXIC_EXAMPLES) & (share > min(2 * prior, (1 + prior) / 2)) & (surprise > _MIN_SURPRISE))
-        .orderBy(surprise.desc(), "cue")
-        .limit(most)
+        .select("cue")
     )
     return np.sort(chosen.toArrow()["cue"].to_numpy().view(np.uint64))
 
@@ -190,12 +205,13 @@ def _fit_weights(sample: pa.Table, cues: int) -> tuple[np.ndarray, float, float]
     """
     lengths, text_of, cue, strength = _features(*(sample[name].combine_chunks() for name in ("words", "cue", "times")))
     labels = sample["label"].to_numpy()
+    importance = sample["vote"].to_numpy() * _TOXIC_EXAMPLE_WEIGHT**labels
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         roots, (length_weight, bias) = point[:cues], point[cues:]
         weights = roots**2
         log_odds = np.bincount(text_of, weights[cue] * strength, len(labels)) + length_weight * lengths + bias
-        loss, slopes = logistic_loss(log_odds, labels, _TOXIC_EXAMPLE_WEIGHT**labels)
+        loss, slopes = logistic_loss(log_odds, labels, importance)
         loss += _SPARSITY_PENALTY * weights.sum()
         loss += (_SIZE_PENALTY * (weights @ weights + bias**2) + length_weight**2) / 2
         by_weight = np.bincount(cue, slopes[text_of] * strength, cues) + _SPARSITY_PENALTY + _SIZE_PENALTY * weights

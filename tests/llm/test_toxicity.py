@@ -34,11 +34,20 @@ def text_with(chance: random.Random, words: list[str]) -> str:
     return " ".join(f"{sentence(chance)} {word}" for word in [*words, prose(chance, 2)])
 
 
+def rare_words(chance: random.Random, count: int) -> list[str]:
+    return ["".join(chance.sample("abcdefghijklmnopqrstuvwxyz", 8)) for _ in range(count)]
+
+
+def fitted_beside(spark, further_toxic: list[str]) -> toxicity.ToxicityModel:
+    chance, toxic = random.Random(0), [int(number % 4 == 0) for number in range(400)]
+    texts = [text_with(chance, chance.choices(INSULTS, k=2 * is_toxic)) for is_toxic in toxic] + further_toxic
+    toxic += [1] * len(further_toxic)
+    return toxicity.fit_toxicity_model(documents(spark, texts), labels(spark, enumerate(toxic)))
+
+
 @pytest.fixture(scope="module")
 def model(session):
-    chance, toxic = random.Random(0), [int(number % 4 == 0) for number in range(400)]
-    texts = [text_with(chance, chance.choices(INSULTS, k=2 * is_toxic)) for is_toxic in toxic]
-    return toxicity.fit_toxicity_model(documents(session, texts), labels(session, enumerate(toxic)))
+    return fitted_beside(session, [])
 
 
 def test_disguised_words_are_restored_and_plain_text_is_left_alone(spark, model):
@@ -80,6 +89,28 @@ def test_disguises_never_seen_in_training_are_caught(spark, model):
     assert column(toxicity.score_toxicity(documents(spark, texts), model), "predicted") == [1] * 13 + [0] * 39
 
 
+@pytest.mark.parametrize("edits", [1, 50])
+def test_near_copies_in_a_third_of_the_labelled_rows_vote_once(spark, model, edits):
+    chance = random.Random(4)
+    copies = [list(words) for words in [rare_words(chance, 1000)] * 200]
+    for words in copies:
+        for word in rare_words(chance, edits):
+            words[chance.randrange(len(words))] = word
+    flooded = fitted_beside(spark, [" ".join([*words, "idiot"]) for words in copies])
+    texts = [*(text_with(chance, [word] * 2) for word in INSULTS), " ".join(copies[0]), prose(chance)]
+    assert column(toxicity.score_toxicity(documents(spark, texts), flooded), "predicted") == [1, 1, 1, 1, 0, 0]
+    assert np.array_equal(flooded.cues, model.cues)
+
+
+def test_every_telling_cue_is_fitted(spark):
+    chance = random.Random(5)
+    words = rare_words(chance, 1000)
+    wide = fitted_beside(spark, [" ".join(chance.sample(words, len(words))) for _ in range(60)])
+    assert len(wide.cues) > 8 * len(words)
+    texts = [text_with(chance, [word] * 2) for word in INSULTS]
+    assert column(toxicity.score_toxicity(documents(spark, texts), wide), "predicted") == [1] * len(INSULTS)
+
+
 def test_odd_rows_and_very_long_texts(spark, model):
     long = prose(random.Random(3), 5000)
     odd = [(1, None, 0), (2, "", 0), (None, "idiot loser", 1), (3, "1d10t l0ser", 1), (3, "1d10t l0ser", 1)]
