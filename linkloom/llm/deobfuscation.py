@@ -16,30 +16,35 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linkloom.llm.arrays import changes, flatten, offsets_of, positions, runs, shifted
+from linkloom.llm.arrays import changes, flatten, offsets_of, positions, runs, shifted, span_hasher
 
 # The model's symbols: 0 for anything between words, a to z, and the other letters folded onto the rest.
 SYMBOLS = 64
 PART_SLOTS = 128
 
-# The letters that leetspeak replaces by digits and signs, and what is put between spaced-out letters.
+# The letters that leetspeak replaces by digits and signs, and what is most often put between spaced-out letters.
 STAND_INS = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e",
 }
-SEPARATORS = " .-_*"
+USUAL_SEPARATORS = " .-_*"
+# Stand-ins that also serve to space letters out.
+_BARS = "|+!"
+_APOSTROPHES = "'’"
 
 # The channel, in nats: what it costs to assume each disguise, or to deny one that is evident.
 _READ_STAND_IN = 1.0
 _READ_FINAL_SIGN = 8.0
 _KEEP_INNER_STAND_IN = 8.0
 _KEEP_SEPARATOR = 6.0
+_DROP_ODD_SEPARATOR = 1.0
+_DROP_LONE_SEPARATOR = 7.0
 _DROP_DOUBLED = 7.0
 _DROP_STRETCHED = 0.0
 
 _AS_IS, _AS_LETTER, _AS_NOTHING = 0, slice(1, 3), 3
 _UNREACHED = (np.inf, 0)
-# Outside long runs of one character, no two slots in a row are read as nothing, so four spell a whole state.
+# Outside gaps and long runs of one character, no two slots in a row are read as nothing, so four spell a whole state.
 _SLOTS_PER_STATE = 4
 
 
@@ -70,7 +75,9 @@ class CharacterModel:
         trellis = _Trellis(self.surprisal, letters, lattice)
         codes, arcs = letters.codes.copy(), trellis.best_arcs(trellis.joined(trellis.parts(part_slots)))
         codes[lattice.slots] = lattice.codes[np.arange(len(arcs)), arcs]
-        dropped = lattice.slots[arcs == _AS_NOTHING]
+        silent = np.zeros(len(codes), bool)
+        silent[lattice.slots] = arcs == _AS_NOTHING
+        dropped = np.flatnonzero(silent & ~letters.gaps.holding(~silent))
         return np.delete(codes, dropped), letters.offsets - np.searchsorted(dropped, letters.offsets)
 
 
@@ -131,6 +138,10 @@ class Letters:
     def repeats(self) -> np.ndarray:
         return self.follows & ~changes(self.codes)
 
+    @cached_property
+    def gaps(self) -> "Gaps":
+        return Gaps.of(self)
+
     def before(self, values: np.ndarray) -> np.ndarray:
         """The value of each character's predecessor; 0 at the start of a text."""
         return shifted(values, 1) * self.follows
@@ -154,6 +165,61 @@ class Letters:
         return counts
 
 
+@dataclass(frozen=True)
+class Gaps:
+    """The runs of separators, of any kind and length, between single characters in ``size`` code points.
+
+    Gaps that follow each other form a chain. The commonest gap of a chain is ``evident`` spacing, if it is repeated
+    or the chain is long. The others in that chain are ``odd``, and may well part words: ``y o u / f o o l``.
+    Any other gap between two letters is ``lone``, except for the apostrophe in a word like ``i'm``.
+    """
+
+    size: int
+    starts: np.ndarray
+    ends: np.ndarray
+    evident: np.ndarray
+    odd: np.ndarray
+    lone: np.ndarray
+
+    @classmethod
+    def of(cls, letters: Letters) -> "Gaps":
+        is_letter = letters.symbols > 0
+        in_word = is_letter | (letters.stand_ins > 0)
+        single = in_word & ~letters.before(in_word) & ~letters.after(in_word)
+        in_word[_parting_bars(letters, in_word, single)] = False
+        starts, ends = runs(~in_word, letters.offsets)
+        between = letters.before(single)[starts] & letters.after(single)[ends - 1]
+        starts, ends = starts[between], ends[between]
+
+        goes_on = shifted(ends + 1, 1) == starts
+        chain, firsts = np.cumsum(~goes_on) - 1, np.flatnonzero(~goes_on)
+        places = offsets_of(ends - starts)
+        spelling = span_hasher(letters.codes[positions(starts, ends)])(places[:-1], places[1:])
+        kind = np.unique(chain << 32 | np.unique(spelling, return_inverse=True)[1], return_inverse=True)[1]
+        alike = np.bincount(kind)[kind]
+        evident = (alike == np.maximum.reduceat(alike, firsts)[chain]) & ((alike > 1) | (np.bincount(chain)[chain] > 2))
+        # Without a letter, a chain is a list of numbers or a sum, unless it is spaced in the usual way.
+        evident &= np.logical_or.reduceat(is_letter[starts - 1] | is_letter[ends], firsts)[chain]
+        usual = (ends - starts == 1) & _among(letters.codes[starts], USUAL_SEPARATORS)
+        twice = usual & shifted(usual, 1) & goes_on
+        evident |= twice | shifted(twice, -1)
+        spaced = np.logical_or.reduceat(evident, firsts)[chain]
+        elides = (ends - starts == 1) & _among(letters.codes[starts], _APOSTROPHES)
+        lone = ~spaced & ~elides & is_letter[starts - 1] & is_letter[ends]
+        return cls(len(in_word), starts, ends, evident, spaced & ~evident, lone)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Each gap's value on all of its characters, and 0 elsewhere."""
+        spread = np.zeros(self.size, values.dtype)
+        spread[positions(self.starts, self.ends)] = np.repeat(values, self.ends - self.starts)
+        return spread
+
+    def holding(self, kept: np.ndarray) -> np.ndarray:
+        """All characters of the gaps in which one is ``kept``. Such a gap parts words, and so stays as it is."""
+        firsts = offsets_of(self.ends - self.starts)[:-1]
+        return self.spread(np.logical_or.reduceat(kept[positions(self.starts, self.ends)], firsts))
+
+
 @dataclass(frozen=True)
 class Lattice:
     """The open ``slots``, which have several readings, with the code point and the channel cost of each arc."""
@@ -164,32 +230,39 @@ class Lattice:
 
     @classmethod
     def of(cls, letters: Letters) -> "Lattice":
+        gaps = letters.gaps
         is_letter, is_sign = letters.symbols > 0, letters.stand_ins > 0
-        in_word = is_letter | is_sign
-        single = in_word & ~letters.before(in_word) & ~letters.after(in_word)
-        parts = letters.before(single) & letters.after(single)
-        parts[parts] = np.isin(letters.codes[parts], [ord(separator) for separator in SEPARATORS])
-        spacing = parts & (letters.before(letters.before(parts)) | letters.after(letters.after(parts)))
+        is_sign[positions(gaps.starts, gaps.ends)] = False
+        spacing, spaced = gaps.spread(gaps.evident), gaps.spread(gaps.evident | gaps.odd)
+        per_gap = _DROP_ODD_SEPARATOR * gaps.odd + _DROP_LONE_SEPARATOR * gaps.lone
+        closing = gaps.spread(per_gap / (gaps.ends - gaps.starts))
+
+        alone = is_letter & ~letters.before(is_letter) & ~letters.after(is_letter)
+        bars = letters.before(alone) & letters.after(alone)
+        bars[bars] = _among(letters.codes[bars], _BARS)
+        bars &= letters.before(letters.before(bars)) | letters.after(letters.after(bars))
+        separates = spacing | (closing > 0) | bars
 
         starts, ends = runs(is_sign, letters.offsets)
         inner = letters.after(is_letter | spacing)[ends - 1]
-        attached = inner | letters.before(is_letter | spacing)[starts]
+        attached = letters.after(is_letter | spaced)[ends - 1] | letters.before(is_letter | spaced)[starts]
         disguise, is_inner = np.zeros_like(is_sign), np.zeros_like(is_sign)
         disguise[positions(starts[attached], ends[attached])] = True
         is_inner[positions(starts[inner], ends[inner])] = True
         repeated = letters.repeats & (is_letter | disguise)
 
-        slots = np.flatnonzero(disguise | repeated | spacing)
+        slots = np.flatnonzero(disguise | repeated | separates)
         meanings = np.array([[ord(letter) for letter in meant.ljust(2, "\0")] for meant in ["", *STAND_INS.values()]])
         codes, costs = np.zeros((len(slots), 4), np.int64), np.full((len(slots), 4), np.inf)
-        codes[:, _AS_IS], codes[:, _AS_LETTER] = letters.codes[slots], meanings[letters.stand_ins[slots]]
+        codes[:, _AS_IS], codes[:, _AS_LETTER] = letters.codes[slots], meanings[(letters.stand_ins * is_sign)[slots]]
         # At the end of a word, an exclamation mark is nearly always just that.
         exclaims = (codes[:, _AS_IS] == ord("!")) & ~is_inner[slots]
         costs[:, _AS_IS] = _KEEP_SEPARATOR * spacing[slots] + _KEEP_INNER_STAND_IN * is_inner[slots]
         reading = np.where(exclaims, _READ_FINAL_SIGN, _READ_STAND_IN)[:, None]
         costs[:, _AS_LETTER] = np.where(codes[:, _AS_LETTER] > 0, reading, np.inf)
         dropping = np.where(letters.stretched[slots], _DROP_STRETCHED, _DROP_DOUBLED)
-        costs[:, _AS_NOTHING] = np.select([spacing[slots], repeated[slots] & ~exclaims], [0, dropping], np.inf)
+        droppable = [separates[slots], repeated[slots] & ~exclaims]
+        costs[:, _AS_NOTHING] = np.select(droppable, [closing[slots], dropping], np.inf)
         return cls(slots, codes, costs)
 
 
@@ -269,9 +342,11 @@ class _Trellis:
 
     def _crossings(self, parts: _Parts) -> Iterator[tuple[int, int, int, float]]:
         """``(part, entry, exit, least cost)`` for every way through the parts on either side of a cut."""
-        after_cut, repeats = shifted(parts.is_cut, 1), self._letters.repeats
-        # A third equal character in a row leads to no state that the second does not.
-        telling = np.flatnonzero(~(repeats & shifted(repeats, 1)))
+        after_cut, repeats, gaps = shifted(parts.is_cut, 1), self._letters.repeats, self._letters.gaps
+        # A third equal character in a row leads to no new state, and neither does a gap's second character.
+        idle = repeats & shifted(repeats, 1)
+        idle[positions(gaps.starts + 1, gaps.ends)] = True
+        telling = np.flatnonzero(~idle)
         trials = [(part, parts.entries[part]) for part in np.flatnonzero(parts.is_cut & ~after_cut)]
         for part in np.flatnonzero(after_cut):
             earlier = telling[: np.searchsorted(telling, parts.starts[part])]
@@ -313,6 +388,22 @@ class _Trellis:
             part, state, cost = part[going_on], state[going_on], cost[going_on]
 
 
+def _among(codes: np.ndarray, characters: str) -> np.ndarray:
+    return np.isin(codes, [ord(character) for character in characters])
+
+
+def _parting_bars(letters: Letters, in_word: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """The places of single bars that take turns with single letters three times or more: ``f | o | o | l``."""
+    places = np.flatnonzero(single)
+    codes, is_letter = letters.codes[places], letters.symbols[places] > 0
+    number = np.searchsorted(np.flatnonzero(in_word), places) + np.searchsorted(letters.offsets, places, "right")
+    follows = np.diff(number, prepend=-1) == 1
+    bars = _among(codes, _BARS) & follows & shifted(is_letter, 1) & shifted(follows & is_letter, -1)
+    again = bars & shifted(bars, 2) & (codes == shifted(codes, 2))
+    middle = again & shifted(again, -2)
+    return places[middle | shifted(middle, 2) | shifted(middle, -2)]
+
+
 def _next_state(state: np.ndarray | int, symbol: np.ndarray | int) -> np.ndarray | int:
     return (state % SYMBOLS * SYMBOLS + symbol) * (symbol > 0)
 

@@ -82,6 +82,32 @@ def test_a_word_is_restored_however_long_its_disguise_is(spark, model):
     assert set(column(toxicity.restore_texts(documents(spark, texts), model.characters), "restored")) == {"loser"}
 
 
+def test_letters_are_joined_across_any_run_of_separators(spark, model):
+    gaps = ["  ", ". ", "/", ", ", " - ", "\n", "\u200b", "·", "'", "|", "+", " | ", " /" * 3 * PART_SLOTS]
+    spaced = {gap.join(word): word for gap in gaps for word in INSULTS}
+    spaced |= {"1/d/1/0/t": "idiot", "s/t, u~p  i: d": "stupid", "w o r  t h l/e s s": "worthless"}
+    docs = documents(spark, [f"the {word}, he said, the {word}" for word in spaced])
+    expected = [f"the {word}, he said, the {word}" for word in spaced.values()]
+    assert column(toxicity.restore_texts(docs, model.characters), "restored") == expected
+    assert column(toxicity.score_toxicity(docs, model), "predicted") == [1] * len(spaced)
+
+
+def test_gaps_that_part_words_stay_whole(spark, model):
+    plain = ["i'm a pilot", "it's a river", "boats 1, 2, 3 and 4", "from a -> b", "on 3/4/5"]
+    texts = [*plain, "s t u p i d  l o s e r", "s/t/u/p/i/d -- l/o/s/e/r"]
+    restored = column(toxicity.restore_texts(documents(spark, texts), model.characters), "restored")
+    assert restored == [*plain, "stupid  loser", "stupid -- loser"]
+
+
+@pytest.mark.parametrize("part_slots", [1, 2, 3])
+def test_a_cut_inside_a_gap_changes_nothing(model, part_slots):
+    chance, gaps = random.Random(6), [" ", "/", ". ", "|", " -/- , - "]
+    words = chance.choices([*INSULTS, "1d10t", "l0$3r"], k=100)
+    letters = Alphabet().read(pa.array(["".join(sign + chance.choice(gaps) for sign in word) for word in words]))
+    for cut, whole in zip(*(model.characters.restore(letters, slots) for slots in (part_slots, 1000)), strict=True):
+        assert np.array_equal(cut, whole)
+
+
 def test_disguises_never_seen_in_training_are_caught(spark, model):
     chance = random.Random(2)
     texts = [text_with(chance, [word] * 2) for word in [*INSULTS, *DISGUISES]]
