@@ -8,6 +8,9 @@ from typing import NamedTuple
 # What the markup around a block says about it. Doubtful text counts only on a page that has no other: some sites
 # wrap everything in a form, and an article inside boilerplate is a comment or a teaser unless an end tag is missing.
 BOILERPLATE, DOUBTFUL, UNMARKED, CONTENT, ARTICLE = range(5)
+# A boilerplate word in a label settles no region, but adds to the suspicion of all that the element holds. It adds
+# less where another label names content, as in "post comments-open".
+CLEAR, DISPUTED, SUSPECT = range(3)
 
 # HTML's elements by what they mean for the text.
 _INLINE = set(
@@ -58,6 +61,7 @@ class Element(NamedTuple):
     parent: int
     depth: int
     region: int
+    suspicion: int
     in_link: bool
     unseen: bool
 
@@ -96,7 +100,7 @@ class _Reader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [Element("", "", 0, 0, 0, UNMARKED, False, False)], Counter()
+        self._open, self._open_tags = [Element("", "", 0, 0, 0, UNMARKED, CLEAR, False, False)], Counter()
         self._texts, self._linked = [], 0
         self._elements = self._last_depth = self._least_depth = 0
 
@@ -129,15 +133,15 @@ class _Reader:
             self.end_block()
         if name in _VOID or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
-        region, hidden = _read_attributes(name, attributes) if attributes else (UNMARKED, False)
+        region, suspicion, hidden = _read_attributes(name, attributes) if attributes else (UNMARKED, CLEAR, False)
         if name in _INLINE or name in _UNSEEN:
             if name == "a":
                 self.close(name)
             _, *place, in_link, unseen = self._open[-1]
-            hidden = hidden or unseen or name in _UNSEEN or (region == BOILERPLATE and not self._open_tags["pre"])
+            hidden = hidden or unseen or name in _UNSEEN or (suspicion == SUSPECT and not self._open_tags["pre"])
             self._open.append(Element(name, *place, in_link or (name == "a" and "href" in attributes.lower()), hidden))
         else:
-            self._open_block(name, region, hidden)
+            self._open_block(name, region, suspicion, hidden)
         self._open_tags[name] += 1
 
     def close(self, name: str) -> None:
@@ -147,7 +151,7 @@ class _Reader:
         elif name == "p":
             self.end_block()
 
-    def _open_block(self, name: str, named: int, hidden: bool) -> None:
+    def _open_block(self, name: str, named: int, suspicion: int, hidden: bool) -> None:
         if not self._open[-1].unseen:
             self.end_block()
             self.close("p")
@@ -158,7 +162,8 @@ class _Reader:
         if name in _HEADINGS and parent.name == "header" and self._open[-2].region >= CONTENT:
             region = _region(name, named, self._open[-2].region)
         self._elements += 1
-        place = (name, self._elements, parent.number, parent.depth + 1, region)
+        suspicion = CLEAR if name == "main" else parent.suspicion + suspicion
+        place = (name, self._elements, parent.number, parent.depth + 1, region, suspicion)
         self._open.append(Element(name, *place, parent.in_link, parent.unseen or hidden))
 
     def _pop(self) -> str:
@@ -175,9 +180,9 @@ def _region(name: str, named: int, inherited: int, in_form: bool = False) -> int
     """An element's region, from its tag, the region that its labels have ``named`` and that of its parent."""
     if name == "main":
         return max(inherited, CONTENT)
-    if name == "article" and inherited == BOILERPLATE and named != BOILERPLATE:
+    if name == "article" and inherited == BOILERPLATE:
         return DOUBTFUL
-    if name in _FRAMING or BOILERPLATE in (named, inherited):
+    if name in _FRAMING or inherited == BOILERPLATE:
         return BOILERPLATE
     if name == "form":
         return DOUBTFUL
@@ -188,8 +193,8 @@ def _region(name: str, named: int, inherited: int, in_form: bool = False) -> int
     return max(inherited, CONTENT) if named == CONTENT else inherited
 
 
-def _read_attributes(tag: str, attributes: str) -> tuple[int, bool]:
-    """The region that an element's classes, id and role name, and whether the element is hidden.
+def _read_attributes(tag: str, attributes: str) -> tuple[int, int, bool]:
+    """The region that an element's classes, id and role name, the suspicion they raise, and whether it is hidden.
 
     The labels of a whole page say nothing about a part of it, and a heading's id only repeats its words.
     """
@@ -200,7 +205,8 @@ def _read_attributes(tag: str, attributes: str) -> tuple[int, bool]:
             regions.update(map(_named_region, value.split()))
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             hidden = True
-    return min(regions - {UNMARKED}, default=UNMARKED), hidden
+    region, suspicion = (CONTENT, DISPUTED) if CONTENT in regions else (UNMARKED, SUSPECT)
+    return region, suspicion if BOILERPLATE in regions else CLEAR, hidden
 
 
 def _named_region(label: str) -> int:

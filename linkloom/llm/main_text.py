@@ -6,6 +6,7 @@ closer they are in the document tree. The blocks on the source's side of the min
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,20 +17,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.columns import map_chunks, whole_text, with_fields
-from linkloom.llm.html_blocks import ARTICLE, BOILERPLATE, CONTENT, DOUBTFUL, UNMARKED, Block, page_blocks
+from linkloom.llm.html_blocks import (
+    ARTICLE,
+    BOILERPLATE,
+    CLEAR,
+    CONTENT,
+    DISPUTED,
+    DOUBTFUL,
+    UNMARKED,
+    Block,
+    page_blocks,
+)
 from linkloom.llm.min_cut import source_side
 from linkloom.llm.training import bounded_sample, logistic_loss, minimise
 
-# All in nats. Markup outweighs the wording of a block, and the wording of a block outweighs its neighbours.
+# All in nats. Tags outweigh the wording of a block, and the wording of a block outweighs its neighbours.
 _MARKUP_EVIDENCE = {BOILERPLATE: -9.0, DOUBTFUL: -7.0, UNMARKED: 0.0, CONTENT: 4.0, ARTICLE: 4.0}
 _BESIDE_MARKED_CONTENT = -5.0
 _MOST_FROM_WORDING = 3.0
 _ALL_LINKS = -4.0
 _NEIGHBOUR_BOND = 1.6
 _SIBLING_BOND = 0.8
+# A class word counts only beside the page's text. Wording can overturn a disputed one, and with neighbours any other.
+_DISPUTED_CLASS_WORD = -1.0
+_CLASS_WORD = -4.0
+_BOND_ACROSS_CLASS_WORD = 0.8
 _CAPACITY_PER_NAT = 1000
 
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
+_TITLES = ("h1", "h2", "h3")
 _EXAMPLES = "array<struct<features: array<double>, label: int>>"
 
 
@@ -85,23 +101,46 @@ def _extract(pages: pa.Array, classifier: BlockClassifier) -> pa.Array:
 
 
 def _marked_blocks(pages: pa.Array) -> pa.Array:
-    examples = [
-        [
-            {"features": _features(block), "label": int(block.element.region >= CONTENT)}
-            for block in page_blocks(page)
-            if block.element.region in (BOILERPLATE, CONTENT, ARTICLE)
-        ]
-        for page in pages.to_pylist()
-    ]
+    examples = [list(_examples(page_blocks(page))) for page in pages.to_pylist()]
     return pa.array(examples, pa.list_(pa.struct({"features": pa.list_(pa.float64()), "label": pa.int32()})))
 
 
+def _examples(blocks: list[Block]) -> Iterator[dict]:
+    tolerated = _tolerated_suspicion(blocks, [_wording(block, BlockClassifier()) for block in blocks])
+    for block in blocks:
+        region = BOILERPLATE if block.element.suspicion > tolerated else block.element.region
+        if region in (BOILERPLATE, CONTENT, ARTICLE):
+            yield {"features": _features(block), "label": int(region >= CONTENT)}
+
+
 def _features(block: Block) -> tuple[float, ...]:
     length, name = round(4 * math.log(len(block.text))) / 4, block.element.name
-    marks = (block.text.endswith(_SENTENCE_ENDS), name in ("p", "blockquote", "pre"), name in ("h1", "h2", "h3"))
+    marks = (block.text.endswith(_SENTENCE_ENDS), name in ("p", "blockquote", "pre"), name in _TITLES)
     return 1.0, length, *map(float, marks)
 
 
+def _wording(block: Block, classifier: BlockClassifier) -> float:
+    return max(-_MOST_FROM_WORDING, min(math.sumprod(classifier.weights, _features(block)), _MOST_FROM_WORDING))
+
+
+def _tolerated_suspicion(blocks: list[Block], wordings: list[float]) -> int:
+    """The least suspicion under which the classifier finds the page's text: marked prose, or a tenth of all prose.
+
+    The class words up to there describe wrappers of that text, and not inserts beside it.
+    """
+    prose, marked = Counter(), set()
+    for block, wording in zip(blocks, wordings, strict=True):
+        element = block.element
+        if element.region == BOILERPLATE or element.name in _TITLES or block.link_share > 0.5:
+            continue
+        if wording > 0 or element.region == ARTICLE:
+            prose[element.suspicion] += len(block.text)
+            if element.region >= CONTENT:
+                marked.add(element.suspicion)
+    least = prose.total() / 10
+    return min((suspicion for suspicion, held in prose.items() if suspicion in marked or held > least), default=CLEAR)
+
+
 def _markup_evidence(blocks: list[Block]) -> dict[int, float]:
     """What each region is worth on this page, which depends on where the page keeps most of its unlinked text."""
     held, markup = dict.fromkeys(_MARKUP_EVIDENCE, 0.0), dict(_MARKUP_EVIDENCE)
@@ -117,11 +156,18 @@ def _markup_evidence(blocks: list[Block]) -> dict[int, float]:
 
 
 def _terminal_capacities(blocks: list[Block], classifier: BlockClassifier) -> list[int]:
-    markup, capacities = _markup_evidence(blocks), []
-    for block in blocks:
-        wording = math.sumprod(classifier.weights, _features(block))
-        wording = max(-_MOST_FROM_WORDING, min(wording, _MOST_FROM_WORDING))
-        log_odds = wording + markup[block.element.region] + _ALL_LINKS * block.link_share**2
+    wordings = [_wording(block, classifier) for block in blocks]
+    tolerated, capacities = _tolerated_suspicion(blocks, wordings), []
+    markup = _markup_evidence([block for block in blocks if block.element.suspicion <= tolerated])
+    for block, wording in zip(blocks, wordings, strict=True):
+        region, suspicion = block.element.region, block.element.suspicion
+        if suspicion <= tolerated:
+            evidence = markup[region]
+        elif suspicion == DISPUTED and region >= CONTENT:
+            evidence = _DISPUTED_CLASS_WORD
+        else:
+            evidence = min(markup[region], _CLASS_WORD)
+        log_odds = wording + evidence + _ALL_LINKS * block.link_share**2
         capacities.append(round(log_odds * _CAPACITY_PER_NAT))
     return capacities
 
@@ -129,14 +175,16 @@ def _terminal_capacities(blocks: list[Block], classifier: BlockClassifier) -> li
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     """Bind each block to the one before it, and across an insert such as an advert to its last sibling.
 
-    Markup that puts two blocks into different regions has parted them already.
+    Markup that puts two blocks into different regions has parted them already. A class word only weakens their bond.
     """
     last_child = {}
     for place, block in enumerate(blocks):
-        region = block.element.region
-        if place and blocks[place - 1].element.region == region:
-            yield place - 1, place, round(_CAPACITY_PER_NAT * _NEIGHBOUR_BOND / max(block.distance - 1, 1))
-        sibling = last_child.get((block.element.parent, region), place)
+        element, before = block.element, blocks[place - 1].element
+        if place and before.region == element.region:
+            bond = _NEIGHBOUR_BOND if before.suspicion == element.suspicion else _BOND_ACROSS_CLASS_WORD
+            yield place - 1, place, round(_CAPACITY_PER_NAT * bond / max(block.distance - 1, 1))
+        family = element.parent, element.region, element.suspicion
+        sibling = last_child.get(family, place)
         if sibling < place - 1:
             yield sibling, place, round(_CAPACITY_PER_NAT * _SIBLING_BOND)
-        last_child[block.element.parent, region] = place
+        last_child[family] = place

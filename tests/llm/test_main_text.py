@@ -75,6 +75,30 @@ def test_the_article_is_found_in_any_layout(spark, fitted):
     assert found == dict.fromkeys(LAYOUTS, f"A title\n\n{ONE}\n\nYes.\n\n{TWO}")
 
 
+@pytest.mark.parametrize("fitted", [False, True])
+def test_a_boilerplate_word_on_a_wrapper_does_not_drop_the_article(spark, fitted):
+    wrapped = [
+        f'<article class="post comments-open">{STORY}</article>',
+        f'<article class="comments-open">{STORY}<div class="share"><p>{OTHER}</div></article>',
+        f'<div class="entry social">{STORY}</div>',
+        f'<div class="sidebar-left"><article>{STORY}</article><div class="sidebar"><p>{OTHER}</div></div>',
+        f'<main><div>Home / News</div><article class="post comments-open">{STORY}</article></main>',
+    ]
+    around = f"<nav>{MENU}</nav><div id=cookieNotice><p>{OTHER}</div>{{}}<footer>{OTHER}</footer>"
+    markups = [*map(around.format, wrapped), f'<div class="menu-closed">{STORY}</div>']
+    table = pages(spark, markups)
+    extracted = extract_main_text(table, fit_block_classifier(table) if fitted else BlockClassifier())
+    assert column(extracted, "text", "page_id") == [f"A title\n\n{ONE}\n\nYes.\n\n{TWO}"] * len(markups)
+
+
+def test_wording_and_neighbours_together_overturn_a_class_word(spark):
+    long = " ".join([OTHER] * 3)
+    markups = [f'<article><p>{ONE}<p class="notice">{text}<p>{TWO}</article>' for text in (long, "Sign up")]
+    markups += [f"<article><p>{ONE}</article>" + f'<article class="comment"><p>{long}</article>' * 20]
+    expected = [f"{ONE}\n\n{long}\n\n{TWO}", f"{ONE}\n\n{TWO}", ONE]
+    assert column(extract_main_text(pages(spark, markups)), "text", "page_id") == expected
+
+
 def test_neighbours_decide_about_a_doubtful_block(spark):
     markups = [f"<p>{ONE}<p>See below<p>{TWO}", "<p><a href=a>Up</a><p>See below<p><a href=b>Down</a>"]
     assert column(extract_main_text(pages(spark, markups)), "text", "page_id") == [f"{ONE}\n\nSee below\n\n{TWO}", ""]
