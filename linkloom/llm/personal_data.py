@@ -9,6 +9,7 @@ corpus, and a candidate that stands in a trusted pattern is an identifier. All o
 import codecs
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,10 +42,11 @@ class Bootstrap:
 
     Attributes:
         iterations: how often patterns are scored at most; each can reach one step further from the seeds.
+            By default they are scored until trust stops growing, as it must: confidences only rise, and stay below 1.
         min_confidence: from which confidence a pattern is trusted.
     """
 
-    iterations: int = 4
+    iterations: int | None = None
     min_confidence: float = 0.7
     decay: float = 0.9
 
@@ -174,7 +176,7 @@ def trusted_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
 
     goodness = bootstrap.decay * -F.expm1(F.sum(F.log1p(-F.col("confidence"))))
     state = LoopState(trust(patterns, F.lit(0.0)), total=F.zeroifnull(F.sum("confidence")), size=F.count("*"))
-    for _ in range(1, bootstrap.iterations):
+    for _ in count() if bootstrap.iterations is None else range(1, bootstrap.iterations):
         before, trusted = state.measured["total"], by_size(state.measured["size"], _PATTERN_BYTES)(state.rows)
         vouched_for = open_links.join(trusted, "pattern").groupBy("instance").agg(goodness.alias("good"))
         instances, size = materialize_counting(vouched_for)

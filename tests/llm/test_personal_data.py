@@ -39,6 +39,16 @@ def test_seeds_teach_patterns_whose_finds_teach_further_patterns(scattered):
     assert column(redact_personal_data(docs, Bootstrap(iterations=1)), "text")[-4:] == [redacted[0], *unseen[1:]]
 
 
+def test_trust_spreads_any_number_of_steps_from_the_seeds(spark):
+    cues = ["contact", "account", "handle", "login", "member", "badge", "ticket"]
+    texts = [f"contact user{n}@example.org" for n in range(40)]
+    for step in range(len(cues) - 1):
+        texts += [f"{cue} XK-{step}-77{n}" for cue in cues[step : step + 2] for n in range(60 - 8 * step)]
+    docs = documents(spark, [*texts, *(f"{cue} ZZ-9000{n}" for n, cue in enumerate(cues)), "model ZZ-12345"])
+    expected = [*(f"{cue} <IDENTIFIER>" for cue in cues), "model ZZ-12345"]
+    assert column(redact_personal_data(docs), "text")[len(texts) :] == expected
+
+
 def test_a_pattern_may_find_more_identifiers_than_it_has_seeds(spark):
     texts = [f"write to user{n}@example.org" for n in range(10)] + [f"write to XK-774{n}" for n in range(15)]
     assert column(redact_personal_data(documents(spark, texts)), "text")[10:] == ["write to <IDENTIFIER>"] * 15
