@@ -4,7 +4,9 @@ Every page keeps a HyperLogLog sketch of the pages that reach it within k links.
 the union of its own with those of its in-links (HyperBall; Boldi and Vigna, 2013).
 """
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -12,12 +14,16 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.placement import by_size
-from linkloom.sources.scratch import LoopState
+from linkloom.sources.scratch import LoopState, shuffles_freed
 
 # Sketches of 2^10 and 2^11 registers, which have standard errors of 3.3% and 2.3%.
 CENTRALITY_SKETCH_BITS = 10
 PROFILE_SKETCH_BITS = 11
 
+WAVE_BYTES_PER_CORE = 2**28
+# Every wave reads all senders, so a pass that would need more waves than this makes them larger instead.
+MOST_WAVES = 16
+
 
 def harmonic_centrality(graph: LinkGraph, sketch_bits: int = CENTRALITY_SKETCH_BITS) -> DataFrame:
     """Each page's exact ``in_degree`` and its estimated sum of 1 / distance from all other pages."""
@@ -38,7 +44,9 @@ def distance_profile(graph: LinkGraph, max_hops: int = 10, sketch_bits: int = PR
 def _grow_balls(graph: LinkGraph, sketch_bits: int) -> Iterator[tuple[DataFrame, int]]:
     """Yield the pages' state and the total of ``others`` that reach them, for 1, 2, ... links.
 
-    The first count is exact. Only sketches that grew are sent on, and the search ends when none did.
+    The first count is exact. Only sketches that grew are sent on, and the search ends when none did. A sketch
+    per link is far larger than the graph, so a busy pass serves the receivers in waves, and only one wave's
+    sketches are on disk at a time.
     """
     tokens = graph.pages.select("id", F.xxhash64("title").alias("token"))
     blocks = graph.forward_blocks()
@@ -67,11 +75,31 @@ def _grow_balls(graph: LinkGraph, sketch_bits: int) -> Iterator[tuple[DataFrame,
         "grew": F.col("fresh") != F.col("estimate"),
     }
     merged = [F.hll_union_agg("sketch").alias("sketch"), *(F.max(name).alias(name) for name in carried)]
+    spark, links = graph.pages.sparkSession, graph.links.count()
+    cores = spark.sparkContext.defaultParallelism
+
+    def grown(balls: DataFrame, senders: DataFrame, wave: int, waves: int) -> DataFrame:
+        arriving = senders.select(F.explode("targets").alias("id"), "sketch")
+        served = balls.unionByName(arriving, allowMissingColumns=True).where(F.col("id") % waves == wave)
+        united = served.groupBy("id").agg(*merged)
+        return united.withColumn("fresh", F.hll_sketch_estimate("sketch")).withColumns(update).drop("fresh")
+
     state = LoopState(first, growing=F.count_if("grew"), pairs=F.sum("others"))
     yield state.rows, state.measured["pairs"] or 0
     while growing := state.measured["growing"]:
         placed = by_size(growing, row_bytes=2**sketch_bits)
-        arriving = blocks.send(state.rows.where("grew").select("id", "sketch"), placed)
-        balls = state.rows.unionByName(arriving, allowMissingColumns=True).groupBy("id").agg(*merged)
-        state.advance(balls.withColumn("fresh", F.hll_sketch_estimate("sketch")).withColumns(update).drop("fresh"))
+        senders = blocks.attach(state.rows.where("grew").select("id", "sketch"), placed=placed)
+        loads = math.ceil(links * growing / graph.size * 2**sketch_bits / WAVE_BYTES_PER_CORE)
+        waves = min(math.ceil(loads / cores), MOST_WAVES)
+        with shuffles_freed(spark):
+            if waves == 1:
+                state.advance(grown(state.rows, senders, 0, 1))
+            else:
+                stored = LoopState(senders.select("targets", "sketch"))
+                # The fewer tasks send, the more sketches for the same page are united before the shuffle.
+                senders = stored.rows.coalesce(max(cores, math.ceil(loads / waves)))
+                parts = [LoopState(grown(state.rows, senders, wave, waves)) for wave in range(waves)]
+                state.advance(reduce(DataFrame.union, (part.rows for part in parts)))
+                for table in (stored, *parts):
+                    table.free()
         yield state.rows, state.measured["pairs"]
