@@ -1,11 +1,12 @@
 """What the heavy graph jobs store and shuffle on the way to their results."""
 
+from itertools import combinations
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from linkloom.operators import reach
+from linkloom.operators import reach, walks
 from linkloom.sources import scratch
 from tests.builders import link_graph, rows
 from tests.test_graph_algorithms import chain
@@ -37,3 +38,11 @@ def test_the_distance_profile_does_not_keep_the_shuffles_of_its_passes(spark):
     assert rows(reach.distance_profile(graph)) == [(hops, sum(range(12 - hops, 12))) for hops in range(1, 11)]
     assert len(shuffles_on_disk(spark) - earlier) < 8
     assert spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_related_pages_are_the_same_in_batches_whose_visits_are_freed(spark, monkeypatch):
+    graph = link_graph(spark, list(combinations("ABCDEF", 2)))
+    whole = rows(walks.related_pages(graph))
+    assert not list(Path(scratch.scratch_folder(spark, "unused")).parent.glob("**/part-*/"))
+    monkeypatch.setattr(walks, "WALKERS_PER_BATCH", 2 * 128)
+    assert rows(walks.related_pages(graph)) == [(*pair, pytest.approx(score)) for *pair, score in whole] != []
