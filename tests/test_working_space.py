@@ -6,10 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from linkloom.operators import reach, walks
+from linkloom.operators import betweenness, reach, walks
 from linkloom.sources import scratch
 from tests.builders import link_graph, rows
-from tests.test_graph_algorithms import chain
+from tests.test_graph_algorithms import chain, random_links, truth, with_hub_and_list
 
 
 @pytest.fixture
@@ -46,3 +46,10 @@ def test_related_pages_are_the_same_in_batches_whose_visits_are_freed(spark, mon
     assert not list(Path(scratch.scratch_folder(spark, "unused")).parent.glob("**/part-*/"))
     monkeypatch.setattr(walks, "WALKERS_PER_BATCH", 2 * 128)
     assert rows(walks.related_pages(graph)) == [(*pair, pytest.approx(score)) for *pair, score in whole] != []
+
+
+def test_all_searches_for_betweenness_share_a_row_per_page_and_direction(spark, written):
+    links = with_hub_and_list(random_links(11, 60, 120))
+    found = betweenness.approx_betweenness(link_graph(spark, links), error=0)
+    assert dict(rows(found)) == pytest.approx(truth(links).betweenness())
+    assert max(table.rows for table in written) <= 2 * len(links)
