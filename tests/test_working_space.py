@@ -8,6 +8,7 @@ import pytest
 
 from linkloom.operators import betweenness, reach, walks
 from linkloom.sources import scratch
+from tests.brute_force import distances
 from tests.builders import link_graph, rows
 from tests.test_graph_algorithms import chain, random_links, truth, with_hub_and_list
 
@@ -53,3 +54,15 @@ def test_all_searches_for_betweenness_share_a_row_per_page_and_direction(spark,
     found = betweenness.approx_betweenness(link_graph(spark, links), error=0)
     assert dict(rows(found)) == pytest.approx(truth(links).betweenness())
     assert max(table.rows for table in written) <= 2 * len(links)
+
+
+def test_harmonic_centrality_is_right_when_sketches_travel_in_waves(spark, monkeypatch, written):
+    monkeypatch.setattr(reach, "WAVE_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(reach, "MOST_WAVES", 3)
+    links = with_hub_and_list(random_links(12, 20, 30))
+    graph, into = link_graph(spark, links), truth(links).into
+    assert rows(reach.harmonic_centrality(graph)) == [
+        (page, len(into[page]), pytest.approx(sum(1 / hops for hops in distances(page, into).values() if hops)))
+        for page in sorted(into)
+    ]
+    assert min(table.rows for table in written if "centrality" in table.types) <= graph.size / 3
