@@ -7,9 +7,12 @@ from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.contraction import bypass_thin_pages
 from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
 from linkloom.operators.layers import BACKWARD, EITHER_WAY, FORWARD, directed_layers, in_layer, layer_of, page_of
+from linkloom.operators.placement import by_size
 from linkloom.operators.rank import pagerank
 from linkloom.operators.traversal import breadth_first, spread_first
-from linkloom.sources.scratch import GrowingTable, LoopState, materialize, materialize_measuring
+from linkloom.sources.scratch import GrowingTable, LoopState, materialize, materialize_counting, materialize_measuring
+
+CENTRE_HOPS = 10
 
 _FIRST_PRIORITY = -(2**63)
 
@@ -23,13 +26,15 @@ def weak_components(graph: LinkGraph) -> DataFrame:
 def strong_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
     """``(id, group)`` for every page, stored. Pages that reach each other share a member's id as group.
 
+    The centre of the graph is merged into one page first, so that the passes that follow carry only the other links.
     Thin pages are bypassed for as long as there are any, which dissolves chains and trees in a logarithmic number
     of passes. A search then finds for every page the first page that reaches it and the first that it reaches. If
     these are the same, that page's component is complete. The others fall into pieces that agree on both, and as
     no component spans two pieces, only the links within them stay. The best connected page always goes first: it
     is likely in the giant component. At the end the bypassed pages return, the last first.
     """
-    remaining, found, bypassed = LoopState(links.select("src", "dst"), links=F.count("*")), GrowingTable(), []
+    centre, outer_links = _merge_centre(links.select("src", "dst"))
+    remaining, found, bypassed = LoopState(outer_links, links=F.count("*")), GrowingTable(), []
     found.add(pages.selectExpr("id", "id AS group").limit(0))
     while size := remaining.measured["links"]:
         if (removed := bypass_thin_pages(remaining, seed=len(bypassed))) is not None:
@@ -46,7 +51,9 @@ def strong_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
         neighbours = _with_groups(removed, "other", found.rows).groupBy("id", "group")
         between = neighbours.agg((F.bool_or("outward") & ~F.bool_and("outward")).alias("is_between"))
         found.add(between.where("is_between").drop("is_between"))
-    return materialize(_with_groups(pages.select("id"), "id", found.rows))
+    hub_group = _with_groups(centre.where("id = hub").select("hub"), "hub", found.rows)
+    merged = centre.where("id <> hub").join(F.broadcast(hub_group), "hub").select("id", "group")
+    return materialize(_with_groups(pages.select("id"), "id", found.rows.union(merged)))
 
 
 def strong_components(graph: LinkGraph) -> DataFrame:
@@ -104,6 +111,28 @@ def _with_groups(rows: DataFrame, page: str, groups: DataFrame) -> DataFrame:
     return rows.join(groups.toDF(page, "group"), page, "left").withColumn("group", F.coalesce("group", page))
 
 
+def _merge_centre(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(id, hub)`` for the centre of the graph, and the distinct links once the hub stands for all of it.
+
+    The hub is the best connected page, and the centre is what lies within ``CENTRE_HOPS`` of it both ways. These pages
+    all reach each other, so merging them changes for no page whom it reaches, however much of their component lies
+    farther out.
+    """
+    blocks = LinkBlocks.from_links(directed_layers(links))
+    ways = (F.sum(F.when(layer_of("id") == layer, F.size("targets")).otherwise(0)) for layer in (FORWARD, BACKWARD))
+    connected = blocks.rows.groupBy(page_of("id").alias("hub")).agg(F.least(*ways).alias("connections"))
+    hub = materialize(connected.orderBy(F.desc("connections"), "hub").limit(1).select("hub"))
+    starts = hub.select(F.explode(F.array(in_layer("hub", FORWARD), in_layer("hub", BACKWARD))).alias("id"))
+    reached = breadth_first(blocks, starts, max_hops=CENTRE_HOPS).rows.groupBy(page_of("id").alias("page")).count()
+    centre, size = materialize_counting(
+        reached.where(F.col("count") == 2).crossJoin(F.broadcast(hub)).selectExpr("page AS id", "hub")
+    )
+    for end in ("src", "dst"):
+        links = links.join(by_size(size)(centre.toDF(end, "hub")), end, "left")
+        links = links.withColumn(end, F.coalesce("hub", end)).select("src", "dst")
+    return centre, links.where("src <> dst").distinct()
+
+
 def _reach_both_ways(links: DataFrame, seed: int) -> DataFrame:
     """``(id, piece)`` for the linked pages: the first page ``upstream`` and the first ``downstream``."""
     is_source = F.col("end") == 0

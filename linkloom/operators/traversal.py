@@ -28,8 +28,10 @@ class Search:
     rows: DataFrame
 
 
-def breadth_first(blocks: LinkBlocks, starts: DataFrame, by: Sequence[str] = (), **arrivals: Column) -> Search:
-    """Search from ``starts``, separately for each value of ``by``, until nothing new is reached.
+def breadth_first(
+    blocks: LinkBlocks, starts: DataFrame, by: Sequence[str] = (), max_hops: int | None = None, **arrivals: Column
+) -> Search:
+    """Search from ``starts``, separately for each value of ``by``, until nothing is new or up to ``max_hops``.
 
     Rows are ``(*by, id, hops, *arrivals)``. ``arrivals`` are aggregates over the links by which a page is
     first reached, where ``src`` is the page one hop nearer; ``starts`` holds their first values. Only the
@@ -42,6 +44,8 @@ def breadth_first(blocks: LinkBlocks, starts: DataFrame, by: Sequence[str] = (),
     level, found = seen.add(starts.select(*key, F.lit(0).alias("hops"), *arrivals))
     while found:
         levels.append(level)
+        if max_hops is not None and len(levels) > max_hops:
+            break
         offers, known = blocks.send(level, by_size(found)), seen.rows.select(key)
         if seen.count > LARGE_SEARCH and found < THIN_LEVEL_SHARE * seen.count:
             # In the long tail of a large search, scan what was seen instead of shuffling it at every level.

@@ -1,12 +1,12 @@
 """What the heavy graph jobs store and shuffle on the way to their results."""
 
-from itertools import combinations
+from itertools import combinations, permutations
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from linkloom.operators import betweenness, reach, walks
+from linkloom.operators import betweenness, components, reach, walks
 from linkloom.sources import scratch
 from tests.brute_force import distances
 from tests.builders import link_graph, rows
@@ -66,3 +66,13 @@ def test_harmonic_centrality_is_right_when_sketches_travel_in_waves(spark, monke
         for page in sorted(into)
     ]
     assert min(table.rows for table in written if "centrality" in table.types) <= graph.size / 3
+
+
+def dense_centre() -> list[tuple[str, str]]:
+    return list(permutations([f"P{page}" for page in range(60)], 2))
+
+
+def test_traps_are_found_without_storing_the_centre_again(spark, written):
+    links = [*dense_centre(), ("P0", "Way"), ("Way", "A"), ("A", "B"), ("B", "A")]
+    assert rows(components.rank_traps(link_graph(spark, links)).drop("total_rank")) == [("A", 2, 1)]
+    assert sum(table.rows for table in written) < 1.5 * len(links)
