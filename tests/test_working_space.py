@@ -76,3 +76,10 @@ def test_traps_are_found_without_storing_the_centre_again(spark, written):
     links = [*dense_centre(), ("P0", "Way"), ("Way", "A"), ("A", "B"), ("B", "A")]
     assert rows(components.rank_traps(link_graph(spark, links)).drop("total_rank")) == [("A", 2, 1)]
     assert sum(table.rows for table in written) < 1.5 * len(links)
+
+
+def test_a_strong_component_that_reaches_beyond_the_centre_is_found_whole(spark, monkeypatch, written):
+    monkeypatch.setattr(components, "CENTRE_HOPS", 2)
+    links = [*dense_centre(), ("P0", "Loop0"), *chain("Loop", 6), ("Loop5", "P1"), ("Loop3", "Sink")]
+    assert rows(components.strong_components(link_graph(spark, links))) == truth(links).component_rows(strong=True)
+    assert sum(table.rows for table in written) < 1.5 * len(links)
