@@ -83,3 +83,9 @@ def test_a_strong_component_that_reaches_beyond_the_centre_is_found_whole(spark,
     links = [*dense_centre(), ("P0", "Loop0"), *chain("Loop", 6), ("Loop5", "P1"), ("Loop3", "Sink")]
     assert rows(components.strong_components(link_graph(spark, links))) == truth(links).component_rows(strong=True)
     assert sum(table.rows for table in written) < 1.5 * len(links)
+
+
+def test_the_bow_tie_is_found_without_storing_the_centre_again(spark, written):
+    links = [*dense_centre(), ("In", "P0"), ("P1", "Out"), ("In", "Attached"), ("Far", "Off")]
+    assert rows(components.bow_tie_regions(link_graph(spark, links))) == truth(links).bow_tie()
+    assert sum(table.rows for table in written) < 1.5 * len(links)
