@@ -1,11 +1,13 @@
 """What the heavy graph jobs store and shuffle on the way to their results."""
 
+import re
 from itertools import combinations, permutations
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from linkloom.learning import link_prediction
 from linkloom.operators import betweenness, components, reach, walks
 from linkloom.sources import scratch
 from tests.brute_force import distances
@@ -89,3 +91,12 @@ def test_the_bow_tie_is_found_without_storing_the_centre_again(spark, written):
     links = [*dense_centre(), ("In", "P0"), ("P1", "Out"), ("In", "Attached"), ("Far", "Off")]
     assert rows(components.bow_tie_regions(link_graph(spark, links))) == truth(links).bow_tie()
     assert sum(table.rows for table in written) < 1.5 * len(links)
+
+
+def test_clues_for_missing_links_are_dealt_out_by_their_number(spark, monkeypatch, written, tmp_path):
+    monkeypatch.setattr(link_prediction, "CLUES_PER_TASK", 100)
+    graph = link_graph(spark, chain("P", 30))
+    assert link_prediction.suggest_links(graph, str(tmp_path)).count() == 29 * 5
+    plan = next(table.plan for table in written if "is_hidden" in table.types)
+    dealt = re.search(r"Exchange hashpartitioning\(src#\w+, dst#\w+, (\d+)\).*\n.*Union", plan)
+    assert int(dealt[1]) * 100 >= 2 * graph.size / link_prediction.WALK_GRAIN
