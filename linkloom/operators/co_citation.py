@@ -26,9 +26,9 @@ def co_cited_pages(graph: LinkGraph, per_page: int = 5, long_list: int = LONG_LI
     if (measured["longest"] or 0) > long_list:
         links = materialize(graph.links.join(pages.selectExpr("id AS src", "out_degree"), "src"))
         is_long = F.col("out_degree") > long_list
-        counts = _add_long_lists(_co_citations(links.where(~is_long)), links.where(is_long), pages, per_page)
+        counts = _add_long_lists(links.where(~is_long), links.where(is_long), pages, per_page)
     else:
-        counts = _mirrored(_co_citations(graph.links))
+        counts = _mirrored(_co_citations(graph.links.withColumn("signature", F.lit(0))))
     best = (
         _best_partners(counts, pages, per_page)
         .join(graph.links.toDF("a", "b", "mentions"), ["a", "b"], "left")
@@ -52,19 +52,26 @@ def _mirrored(counts: DataFrame) -> DataFrame:
 
 
 def _co_citations(links: DataFrame) -> DataFrame:
-    """``(a, b, shared)`` with ``a < b``, from sources whose lists are known to be short."""
+    """``(a, b, shared)`` with ``a < b``, from sources whose lists are known to be short.
+
+    Most pairs share a single list. They go at once, unless the ``signature`` of both targets allows a long one too.
+    """
     return (
-        spread_out(links.select("src", "dst"), "src")
+        spread_out(links.select("src", "dst", "signature"), "src")
         .groupBy("src")
-        .agg(F.sort_array(F.collect_list("dst")).alias("targets"))
-        .select("targets", F.posexplode("targets").alias("index", "a"))
-        .select("a", F.explode(F.slice("targets", F.col("index") + 2, F.size("targets"))).alias("b"))
-        .groupBy("a", "b")
+        .agg(F.sort_array(F.collect_list(F.struct("dst", "signature"))).alias("listed"))
+        .selectExpr("listed.dst AS targets", "listed.signature AS signatures")
+        .select("*", F.posexplode("targets").alias("index", "a"))
+        .select("*", F.posexplode(F.slice("targets", F.col("index") + 2, F.size("targets"))).alias("gap", "b"))
+        .selectExpr("a", "b", "(signatures[index] & signatures[index + gap + 1]) <> 0 AS may_gain")
+        .groupBy("a", "b", "may_gain")
         .agg(F.count("*").alias("shared"))
+        .where((F.col("shared") >= MIN_CO_CITATIONS) | F.col("may_gain"))
+        .drop("may_gain")
     )
 
 
-def _add_long_lists(short_counts: DataFrame, long_links: DataFrame, pages: DataFrame, per_page: int) -> DataFrame:
+def _add_long_lists(short_links: DataFrame, long_links: DataFrame, pages: DataFrame, per_page: int) -> DataFrame:
     """``(a, b, shared)`` over all lists, for every ``b`` that can be among the best partners of ``a``.
 
     Pages that stand on the same long lists form a class. Of a class, only its *leaders*, the pages with the fewest
@@ -91,6 +98,8 @@ def _add_long_lists(short_counts: DataFrame, long_links: DataFrame, pages: DataF
     seekers = members.where(F.col("size") >= MIN_CO_CITATIONS)
     leaders = top_rows(seekers, per_page + 1, ["in_degree", "id"], by=["model"]).drop("position")
     leaders = materialize(with_position(leaders, ["signature", "model", "in_degree", "id"]))
+    signed = short_links.join(members.selectExpr("id AS dst", "signature"), "dst", "left")
+    short_counts = _co_citations(signed.withColumn("signature", F.zeroifnull("signature")))
     first = _mirrored(short_counts).union(_nearby_leaders(seekers, leaders, 2 * per_page))
     known = materialize(best_of(first.groupBy("a", "b").agg(F.max("shared").alias("shared"))))
     floors = known.where(F.col("position") == per_page).selectExpr("a AS id", "score AS floor", "b AS last")

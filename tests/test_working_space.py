@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from linkloom.learning import link_prediction
-from linkloom.operators import betweenness, components, reach, walks
+from linkloom.operators import betweenness, co_citation, components, reach, walks
 from linkloom.sources import scratch
 from tests.brute_force import distances
 from tests.builders import link_graph, rows
@@ -100,3 +100,10 @@ def test_clues_for_missing_links_are_dealt_out_by_their_number(spark, monkeypatc
     plan = next(table.plan for table in written if "is_hidden" in table.types)
     dealt = re.search(r"Exchange hashpartitioning\(src#\w+, dst#\w+, (\d+)\).*\n.*Union", plan)
     assert int(dealt[1]) * 100 >= 2 * graph.size / link_prediction.WALK_GRAIN
+
+
+def test_pairs_that_can_share_only_one_list_are_never_stored(spark, written):
+    links = [(f"Short{n}", f"P{18 * n + page}") for n in range(20) for page in range(20)]
+    links += [("Long", f"P{page}") for page in range(0, 360, 9)]
+    assert rows(co_citation.co_cited_pages(link_graph(spark, links), long_list=30)) == truth(links).co_cited(5)
+    assert max(table.rows for table in written) <= len(links)
