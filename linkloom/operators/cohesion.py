@@ -1,19 +1,16 @@
 """How tightly pages are knit together. Direction is ignored here, and a mutual link counts once."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.blocks import BLOCK_SIZE, LinkBlocks
 from linkloom.operators.contraction import without_trees
+from linkloom.operators.core_bounds import settled_bounds
 from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
-from linkloom.operators.placement import by_size, shuffled
-from linkloom.sources.scratch import LoopState, materialize
+from linkloom.operators.placement import shuffled
+from linkloom.sources.scratch import materialize
 
 VOTES_PER_PLAN = 5
-# Settled pages are written apart once they are this share of those in the loop.
-SETTLED_SHARE = 0.2
 
 
 def triangle_clustering(graph: LinkGraph) -> DataFrame:
@@ -56,45 +53,12 @@ def core_numbers(graph: LinkGraph, block_size: int = BLOCK_SIZE) -> DataFrame:
 
     Pages in trees have the number 1 and are cut off first. Starting from the degrees in what remains, each page
     lowers its bound to the h-index of its neighbours' bounds until none changes (Montresor, De Pellegrini and
-    Miorandi, 2013). A page remembers its neighbours as a tally per bound, of which there are at most 2 sqrt(E), so
-    a pass sends only the bounds that have changed.
-
-    No later change can go below the lowest bound that a pass has set. Pages and tally entries at or below that
-    floor are settled. They leave the loop, which leaves little to carry through the passes near the densest cores.
+    Miorandi, 2013).
     """
     pairs = materialize(neighbour_pairs(graph.links).select("src", "dst"))
     blocks = LinkBlocks.from_links(both_ways(without_trees(pairs)), longest=graph.size, block_size=block_size)
-    degree = F.sum(F.size("targets"))
-    start = blocks.rows.groupBy("id").agg(
-        degree.alias("neighbours"),
-        degree.alias("bound"),
-        F.lit(0).cast("long").alias("previous"),
-        F.create_map().cast("map<bigint, bigint>").alias("tally"),
-    )
-    bound, floor = F.col("bound"), F.col("floor")
-    changed, touched = bound != F.col("previous"), F.col("moves").isNotNull() & (bound > floor)
-    entries = F.inline(F.array(_tally_entry("bound", 1), _tally_entry("previous", -1)))
-    as_map = F.map_from_entries(F.collect_list(F.struct("level", "pages"))).alias("moves")
-    merged = F.map_zip_with("tally", "moves", lambda _, held, moved: F.zeroifnull(held) + F.zeroifnull(moved))
-    pruned = F.map_filter(merged, lambda level, pages: (level > floor) & (pages > 0))
-    retallied = {"tally": F.when(touched, pruned).when(bound > floor, F.col("tally"))}
-    lowered = {"bound": F.when(touched, _h_index(F.col("tally"), floor)).otherwise(bound), "previous": bound}
-
-    is_settled, settled = F.col("tally").isNull(), []
-    sizes = {"changes": F.count_if(changed), "settled": F.count_if(is_settled), "pages": F.count("*")}
-    state = LoopState(start, floor=F.min(F.when(changed, bound)), **sizes)
-    while changes := state.measured["changes"]:
-        news, pages = state.rows.where(changed).select("id", "bound", "previous"), state.rows
-        if state.measured["settled"] >= state.measured["pages"] * SETTLED_SHARE:
-            settled.append(materialize(pages.where(is_settled).select("id", "bound")))
-            pages = pages.where(~is_settled)
-        arrived = _by_receiver(blocks.send(news, by_size(changes)), blocks).select("id", entries)
-        moves = arrived.groupBy("id", "level").agg(F.sum("pages").alias("pages")).groupBy("id").agg(as_map)
-        pages = pages.withColumn("floor", F.lit(state.measured["floor"])).join(shuffled(moves), "id", "left")
-        state.advance(pages.withColumns(retallied).withColumns(lowered).drop("moves", "floor"))
-    cores = reduce(DataFrame.union, settled, state.rows.select("id", "bound"))
-    linked = _neighbour_counts(pairs).join(cores, "id", "left")
-    numbers = linked.select("id", "neighbours", F.coalesce(bound, F.lit(1)).cast("int").alias("core_number"))
+    linked = _neighbour_counts(pairs).join(settled_bounds(blocks, graph.size), "id", "left")
+    numbers = linked.select("id", "neighbours", F.coalesce("bound", F.lit(1)).cast("int").alias("core_number"))
     return graph.pages.join(numbers, "id", "left").fillna(0, ["neighbours", "core_number"])
 
 
@@ -129,18 +93,3 @@ def _by_receiver(messages: DataFrame, blocks: LinkBlocks) -> DataFrame:
 
 def _neighbour_counts(pairs: DataFrame) -> DataFrame:
     return both_ways(pairs).groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
-
-
-def _tally_entry(level: str, pages: int) -> Column:
-    return F.struct(F.col(level).alias("level"), F.lit(pages).alias("pages"))
-
-
-def _h_index(tally: Column, floor: Column) -> Column:
-    """The greatest k for which the tally holds at least k pages at level k or above; at least ``floor``."""
-
-    def take(so_far: Column, entry: Column) -> Column:
-        pages = so_far["pages"] + entry["value"]
-        return F.struct(pages.alias("pages"), F.greatest(so_far["best"], F.least(entry["key"], pages)).alias("best"))
-
-    nothing = F.struct(F.lit(0).cast("long").alias("pages"), floor.cast("long").alias("best"))
-    return F.aggregate(F.sort_array(F.map_entries(tally), asc=False), nothing, take)["best"]

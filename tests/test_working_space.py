@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from linkloom.learning import link_prediction
-from linkloom.operators import betweenness, co_citation, components, reach, walks
+from linkloom.operators import betweenness, co_citation, cohesion, components, reach, walks
 from linkloom.sources import scratch
 from tests.brute_force import distances
 from tests.builders import link_graph, rows
@@ -107,3 +107,10 @@ def test_pairs_that_can_share_only_one_list_are_never_stored(spark, written):
     links += [("Long", f"P{page}") for page in range(0, 360, 9)]
     assert rows(co_citation.co_cited_pages(link_graph(spark, links), long_list=30)) == truth(links).co_cited(5)
     assert max(table.rows for table in written) <= len(links)
+
+
+def test_a_pass_for_core_numbers_stores_no_row_for_an_unchanged_page(spark, written):
+    strip = [(f"S{page}", f"S{page + step}") for page in range(8) for step in (1, 2)]
+    links = [*strip, *((f"Hub{hub}", f"P{page}") for hub in range(5) for page in range(300))]
+    assert rows(cohesion.core_numbers(link_graph(spark, links)).drop("id")) == truth(links).core_numbers()
+    assert written[-1].rows <= spark.sparkContext.defaultParallelism
