@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import LinkGraph
+from linkloom.operators.placement import by_size, tasks_for
 from linkloom.sources.scratch import materialize
 
+SUMS_PER_TASK = 2**24
+
 
 def page_embeddings(graph: LinkGraph, dimensions: int = 32, steps: int = 3, seed: int = 0) -> DataFrame:
     """``(title, vector)``, of length 1, for every page that has a link in either direction.
@@ -13,6 +16,9 @@ def page_embeddings(graph: LinkGraph, dimensions: int = 32, steps: int = 3, seed
     Pages start at random points and repeatedly move to the weighted sum of their neighbours, hubs weighing
     less (FastRP; Chen and others, 2019). A page's vector is the sum of its last two positions: two linked
     pages swap places from step to step, so only the sum brings them together.
+
+    Pages are dealt into groups, and a point travels once to each group in which its page has neighbours. The random
+    points follow from the titles, so the first step sends only those.
     """
     if steps < 1:
         raise ValueError("at least one step is needed")
@@ -20,14 +26,35 @@ def page_embeddings(graph: LinkGraph, dimensions: int = 32, steps: int = 3, seed
     sums = [F.expr(f"sum({axis} * weight) AS {axis}") for axis in axes]
 
     def unit(points: DataFrame) -> DataFrame:
+        kept = [name for name in points.columns if name not in axes]
         measured = points.withColumn("length", F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"))
-        return measured.selectExpr("id", *(f"{axis} / length AS {axis}" for axis in axes))
+        return measured.selectExpr(*kept, *(f"{axis} / length AS {axis}" for axis in axes))
+
+    def at_random(titled: DataFrame) -> DataFrame:
+        random_axes = (f"CAST(xxhash64({seed}, '{axis}', title) AS DOUBLE) AS {axis}" for axis in axes)
+        return unit(titled.selectExpr("*", *random_axes).drop("title"))
 
+    groups = tasks_for(graph.pages, graph.size * dimensions, SUMS_PER_TASK)
     blocks = graph.neighbour_blocks()
-    random_axes = (f"CAST(xxhash64({seed}, '{axis}', title) AS DOUBLE) AS {axis}" for axis in axes)
-    previous = points = unit(graph.pages.join(blocks.rows, "id", "left_semi").selectExpr("id", *random_axes))
-    for _ in range(steps):
-        pulled = blocks.send(points).withColumn("weight", F.sqrt("share"))
-        previous, points = points, materialize(unit(pulled.groupBy("id").agg(*sums)))
-    final = unit(previous.union(points).withColumn("weight", F.lit(1.0)).groupBy("id").agg(*sums))
+    pieces = F.transform(
+        F.array_distinct(F.transform("targets", lambda target: (target % groups).cast("int"))),
+        lambda group: F.struct(group, F.filter("targets", lambda target: target % groups == group)),
+    )
+
+    def delivered(values: DataFrame) -> DataFrame:
+        carried = [name for name in values.columns if name != "id"]
+        held = blocks.attach(values, placed=by_size(graph.size, 8 * dimensions))
+        sent = held.select(F.inline(pieces).alias("group", "targets"), "share", *carried)
+        return sent.repartitionById(groups, "group")
+
+    def moved(arrived: DataFrame) -> DataFrame:
+        pulled = arrived.select("group", F.explode("targets").alias("id"), F.sqrt("share").alias("weight"), *axes)
+        return materialize(unit(pulled.groupBy("group", "id").agg(*sums).drop("group")))
+
+    titles = graph.pages.select("id", "title")
+    previous, points = at_random(titles.join(blocks.rows, "id", "left_semi")), moved(at_random(delivered(titles)))
+    for _ in range(steps - 1):
+        previous, points = points, moved(delivered(points))
+    both = previous.union(points).withColumn("weight", F.lit(1.0)).repartition(groups, "id")
+    final = unit(both.groupBy("id").agg(*sums))
     return graph.with_titles(final.select("id", F.array(*axes).alias("vector")), title="id")

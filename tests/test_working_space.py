@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from linkloom.learning import link_prediction
+from linkloom.learning import embeddings, link_prediction
 from linkloom.operators import betweenness, co_citation, cohesion, components, reach, walks
 from linkloom.sources import scratch
 from tests.brute_force import distances
@@ -114,3 +114,12 @@ def test_a_pass_for_core_numbers_stores_no_row_for_an_unchanged_page(spark, writ
     links = [*strip, *((f"Hub{hub}", f"P{page}") for hub in range(5) for page in range(300))]
     assert rows(cohesion.core_numbers(link_graph(spark, links)).drop("id")) == truth(links).core_numbers()
     assert written[-1].rows <= spark.sparkContext.defaultParallelism
+
+
+def test_points_are_summed_where_they_arrive_however_pages_are_grouped(spark, monkeypatch, written):
+    graph = link_graph(spark, random_links(13, 30, 90))
+    few = rows(embeddings.page_embeddings(graph, dimensions=4))
+    assert not any(re.search(r"Exchange .*\n.*partial_sum\(\(x0", table.plan) for table in written)
+    monkeypatch.setattr(embeddings, "SUMS_PER_TASK", 7)
+    many = rows(embeddings.page_embeddings(graph, dimensions=4))
+    assert many == [(title, pytest.approx(vector)) for title, vector in few]
