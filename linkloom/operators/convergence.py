@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from linkloom.errors import NotConvergedError
 from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.graph import LinkGraph
-from linkloom.operators.placement import shuffled
+from linkloom.operators.placement import shuffled, tasks_for
 from linkloom.operators.rank import STEPS_PER_PLAN
 from linkloom.sources.scratch import LoopState
 
+VOTES_PER_TASK = 2**23
+
 log = logging.getLogger(__name__)
 
 
@@ -37,7 +39,7 @@ def converged_pagerank(
     """The stationary ranks, each with a relative error of at most ``tolerance``."""
     # The scaling to 1 can err as much as each page's own value does.
     allowed_change = tolerance / (2 + tolerance)
-    blocks = graph.forward_blocks()
+    blocks, tasks = graph.forward_blocks(), tasks_for(graph.links, graph.links.count(), VOTES_PER_TASK)
     state = LoopState(
         graph.pages.selectExpr("id", "0d AS received", "1d AS change", "0d AS received_trend", "0d AS change_trend"),
         change=F.zeroifnull(F.max(F.abs("change"))),
@@ -49,7 +51,10 @@ def converged_pagerank(
         if steps >= max_steps:
             raise NotConvergedError(f"ranks still change by {change:.3g} after {steps} steps; wanted {tolerance}")
         more = min(STEPS_PER_PLAN, max_steps - steps)
-        state.advance(_with_trends(_take_steps(_leap(state, damping), blocks, damping, more), state.rows))
+        before = votes = _leap(state, damping)
+        for _ in range(more):
+            before, votes = votes, _take_step(votes, blocks, damping, tasks)
+        state.advance(_with_trends(votes, before, state.rows))
         steps += more
     log.info("ranks converged after %d steps; the last change was %.3g", steps, change)
     rank = (1 + F.col("received")) / max(graph.size + state.measured["received"], 1.0)
@@ -64,35 +69,33 @@ def _leap(state: LoopState, damping: float) -> DataFrame:
     shrinkage = damping**STEPS_PER_PLAN
     limit = 0.7 * (1 - shrinkage) / (1 + shrinkage)
     leap = max(0.0, min(limit, state.measured["best_leap"]))
-    return state.rows.select(
-        "id", *((F.col(name) + leap * F.col(f"{name}_trend")).alias(name) for name in ("received", "change"))
-    )
+    return state.rows.select("id", (F.col("received") + leap * F.col("received_trend")).alias("received"))
 
 
-def _take_steps(votes: DataFrame, blocks: LinkBlocks, damping: float, steps: int) -> DataFrame:
-    """Advance ``received``, which is ``x - 1``, and its last ``change``. Pages without in-links drop out."""
-    passed_on = [
-        F.sum(damping * F.col("share") * (1 + F.zeroifnull("received"))).alias("received"),
-        F.sum(damping * F.col("share") * F.zeroifnull("change")).alias("change"),
-    ]
-    for _ in range(steps):
-        holders = blocks.attach(votes, "left", placed=shuffled)
-        sent = holders.selectExpr("explode(targets) AS id", "share", "received", "change")
-        votes = sent.groupBy("id").agg(*passed_on)
-    return votes
+def _take_step(votes: DataFrame, blocks: LinkBlocks, damping: float, tasks: int) -> DataFrame:
+    """Advance ``received``, which is ``x - 1``. Pages without in-links drop out.
+
+    Each of the ``tasks`` shuffles one sum for every page that it votes for, so they are kept few.
+    """
+    holders = blocks.attach(votes, "left", placed=shuffled).coalesce(tasks)
+    vote = damping * F.col("share") * (1 + F.zeroifnull("received"))
+    sent = holders.select(F.explode("targets").alias("id"), vote.alias("vote"))
+    return sent.groupBy("id").agg(F.sum("vote").alias("received"))
 
 
-def _with_trends(votes: DataFrame, earlier: DataFrame) -> DataFrame:
-    """All pages with their new values, and how far these lie from those of the ``earlier`` state."""
+def _with_trends(votes: DataFrame, before: DataFrame, earlier: DataFrame) -> DataFrame:
+    """All pages with their new values, their ``change`` since the step ``before``, and trends since ``earlier``."""
     return (
-        earlier.selectExpr("id", "received AS received_before", "change AS change_before")
+        earlier.selectExpr("id", "received AS received_earlier", "change AS change_earlier")
         .join(shuffled(votes), "id", "left")
-        .fillna(0.0)
+        .join(shuffled(before.toDF("id", "received_before")), "id", "left")
+        .fillna(0.0, ["received", "received_before"])
+        .withColumn("change", F.col("received") - F.col("received_before"))
         .selectExpr(
             "id",
             "received",
             "change",
-            "received - received_before AS received_trend",
-            "change - change_before AS change_trend",
+            "received - received_earlier AS received_trend",
+            "change - change_earlier AS change_trend",
         )
     )

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from linkloom.learning import embeddings, link_prediction
-from linkloom.operators import betweenness, co_citation, cohesion, components, reach, walks
+from linkloom.operators import betweenness, co_citation, cohesion, components, convergence, reach, walks
 from linkloom.sources import scratch
 from tests.brute_force import distances
 from tests.builders import link_graph, rows
@@ -123,3 +123,9 @@ def test_points_are_summed_where_they_arrive_however_pages_are_grouped(spark, mo
     monkeypatch.setattr(embeddings, "SUMS_PER_TASK", 7)
     many = rows(embeddings.page_embeddings(graph, dimensions=4))
     assert many == [(title, pytest.approx(vector)) for title, vector in few]
+
+
+def test_a_step_towards_convergence_shuffles_one_number_per_page_and_task(spark, written):
+    run = convergence.converged_pagerank(link_graph(spark, chain("P", 3)))
+    assert dict(rows(run.ranks)) == pytest.approx({"P0": 1 / 5.4225, "P1": 1.85 / 5.4225, "P2": 2.5725 / 5.4225})
+    assert max(line.count("partial_sum") for line in written[-1].plan.splitlines()) == 1
