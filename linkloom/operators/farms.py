@@ -1,16 +1,20 @@
 """Link farms: pages that get their links from one another, and pass their rank on to one page."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.degrees import degrees
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.ordering import last_rows
+from linkloom.operators.placement import tasks_for
 from linkloom.sources.scratch import GrowingTable, LoopState, materialize, materialize_counting
 
 MIN_LIFT = 2.0
 MIN_PULL = 0.33
 MIN_DENSITY = 0.5
+SIGNATURE_WORDS = 4
+LONG_LIST = 256
+LINKS_PER_TASK = 2**19
 
 
 def link_farm_groups(graph: LinkGraph, min_supporters: int = 3) -> DataFrame:
@@ -62,27 +66,48 @@ def link_farm_groups(graph: LinkGraph, min_supporters: int = 3) -> DataFrame:
 def _inside_links(links: DataFrame, pages: DataFrame) -> DataFrame:
     """``(feeder, id, in_degree, boosted)``: the links into a page from each of its targets or from a fellow linker.
 
-    Of a link's two ends, the targets of that with fewer are looked up among the other's, so a long list is never
-    copied to its links.
+    Only links that make up at least half of the page's in-links are kept. A feeder offers a page its own targets, less
+    those that the page's signature, with a bit for each target, rules out. If the feeder's list is long and the page's
+    shorter, the page's targets are looked up among the feeder's instead, so the longer list is never copied.
     """
-    is_shorter = F.col("out_degree") <= F.col("feeder_degree")
-    ends = {
-        "shorter": F.when(is_shorter, F.col("id")).otherwise(F.col("feeder")),
-        "longer": F.when(is_shorter, F.col("feeder")).otherwise(F.col("id")),
-    }
-    targets = links.select("src", "dst").union(pages.select("id", "id"))
+    targets, words = links.select("src", "dst").union(pages.select("id", "id")), range(SIGNATURE_WORDS)
+    bits = (F.bit_or(F.when(_word("dst") == word, _bit("dst")).otherwise(0)).alias(f"word{word}") for word in words)
+    signed = materialize(pages.join(links.groupBy(F.col("src").alias("id")).agg(*bits), "id"))
+    long_lists = materialize(pages.where(F.col("out_degree") > LONG_LIST).select("id", "out_degree"))
+    fed = links.selectExpr("src AS feeder", "dst AS id").join(long_lists.toDF("feeder", "length"), "feeder", "left")
+    fed, is_shorter = fed.join(signed, "id"), F.col("out_degree") < F.col("length")
+
+    word = F.coalesce(*(F.when(_word("boosted") == word, F.col(f"word{word}")) for word in words))
+    offered = (
+        fed.where(F.col("length").isNull() | ~is_shorter)
+        .join(targets.toDF("feeder", "boosted"), "feeder")
+        .where(word.bitwiseAND(_bit("boosted")) != 0)
+    )
+    own = links.selectExpr("src AS id", "dst AS boosted")
+    listed = targets.toDF("feeder", "boosted").join(long_lists.toDF("feeder", "length"), "feeder", "left_semi")
+    looked_up = fed.where(is_shorter).join(own, "id").join(listed, ["feeder", "boosted"], "left_semi")
+
+    columns, pair = ["feeder", "id", "in_degree", "boosted"], ["id", "boosted"]
     return (
-        links.selectExpr("src AS feeder", "dst AS id")
-        .join(pages.selectExpr("id AS feeder", "out_degree AS feeder_degree"), "feeder")
-        .join(pages, "id")
-        .withColumns(ends)
-        .join(targets.toDF("shorter", "boosted"), "shorter")
+        offered.select(columns)
+        .union(looked_up.select(columns))
         .where(F.col("boosted") != F.col("id"))
-        .join(targets.toDF("longer", "boosted"), ["longer", "boosted"], "left_semi")
-        .select("feeder", "id", "in_degree", "boosted")
+        .repartition(tasks_for(links, links.count(), LINKS_PER_TASK), *pair)
+        .join(own, pair, "left_semi")
+        .withColumn("inside", F.count("*").over(Window.partitionBy(pair)))
+        .where(2 * F.col("inside") >= F.col("in_degree"))
+        .select(columns)
     )
 
 
+def _word(page: str) -> Column:
+    return F.pmod(F.shiftright(F.hash(page), 6), F.lit(SIGNATURE_WORDS))
+
+
+def _bit(page: str) -> Column:
+    return F.expr(f"shiftleft(1L, hash({page}) & 63)")
+
+
 def _support(inside_links: DataFrame) -> DataFrame:
     """``(id, boosted, in_degree, inside, is_answered)`` once all pages that are no support are struck off.
 

@@ -1,14 +1,14 @@
 """What the heavy graph jobs store and shuffle on the way to their results."""
 
 import re
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from linkloom.learning import embeddings, link_prediction
-from linkloom.operators import betweenness, co_citation, cohesion, components, convergence, reach, walks
+from linkloom.operators import betweenness, co_citation, cohesion, components, convergence, farms, reach, walks
 from linkloom.sources import scratch
 from tests.brute_force import distances
 from tests.builders import link_graph, rows
@@ -129,3 +129,13 @@ def test_a_step_towards_convergence_shuffles_one_number_per_page_and_task(spark,
     run = convergence.converged_pagerank(link_graph(spark, chain("P", 3)))
     assert dict(rows(run.ranks)) == pytest.approx({"P0": 1 / 5.4225, "P1": 1.85 / 5.4225, "P2": 2.5725 / 5.4225})
     assert max(line.count("partial_sum") for line in written[-1].plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("long_list", [1, 256])
+def test_the_triangles_of_an_honest_cluster_are_not_stored_in_search_of_farms(spark, monkeypatch, written, long_list):
+    monkeypatch.setattr(farms, "LONG_LIST", long_list)
+    shills = [f"Shill{page}" for page in range(6)]
+    links = [*random_links(14, 150, 3500), *((shill, "Boosted") for shill in shills), *pairwise(["Boosted", *shills])]
+    found = farms.link_farm_groups(link_graph(spark, [*links, ("Shill2", "P1")]))
+    assert rows(found.select("boosted_page", "title")) == [("Boosted", page) for page in ["Boosted", *shills]]
+    assert max(table.rows for table in written) <= len(links)
