@@ -4,16 +4,18 @@ from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.times import utc_month
 from linkloom.operators import graph, rank
 from linkloom.operators.edits import last_edits, parse_edits
-from linkloom.operators.extract import page_outlinks
+from linkloom.operators.extract import candidate_links, page_outlinks
+from linkloom.operators.ordering import number_rows
+from linkloom.operators.placement import by_size
 from linkloom.operators.report import is_important
 from linkloom.sources.folders import list_names
-from linkloom.sources.scratch import materialize, materialize_measuring, scratch_scope
+from linkloom.sources.scratch import materialize, materialize_counting, materialize_measuring, scratch_scope
 from linkloom.sources.versioned import VersionedTable
 
 REPORT_SCHEMA = "month_start date, title string, rank double, n bigint"
@@ -55,13 +57,43 @@ def _month_table(spark: SparkSession, table_dir: str, month: str) -> VersionedTa
     return VersionedTable(spark, f"{table_dir}/{month}", REPORT_SCHEMA)
 
 
-def _monthly_reports(outlinks: DataFrame, edits: DataFrame, months: list[date]) -> DataFrame:
-    each_month = F.explode(F.lit(months)).alias("month_start")
+def _monthly_graphs(outlinks: DataFrame, edits: DataFrame, months: list[date]) -> graph.LinkGraph:
+    """The graphs of all ``months`` side by side, over pages ``(month_start, title, id)``.
+
+    Most pages stay as they are, so each version of a page is resolved to numbers once, with a bit for every month
+    in which it ``stands``. Only numbered links are copied for each month.
+    """
+    each_month = F.posexplode(F.lit(months)).alias("place", "month_start")
+    bit, stands = F.expr("shiftleft(1L, place)"), F.col("stands")
     so_far = edits.select("*", each_month).where(F.col("month") <= F.col("month_start"))
-    edited = materialize(last_edits(so_far, "month_start").select("month_start", "title", "targets", "deleted"))
-    unedited = outlinks.select(each_month, "title", "targets").join(edited, ["month_start", "title"], "left_anti")
-    pages = materialize(unedited.unionByName(edited.where(~F.col("deleted")).drop("deleted")))
-    graphs = graph.LinkGraph.from_outlinks(pages, by=["month_start"])
+    edited = materialize(last_edits(so_far, "month_start").select("title", "targets", "deleted", bit.alias("stands")))
+    replaced = edited.groupBy("title").agg(F.bit_or(stands).alias("replaced"))
+    untouched = F.lit(2 ** len(months) - 1) - F.zeroifnull("replaced")
+    dumped = outlinks.join(replaced, "title", "left").select("title", "targets", untouched.alias("stands"))
+    versions = materialize(dumped.where(stands != 0).unionByName(edited.where(~F.col("deleted")).drop("deleted")))
+
+    titles, count = number_rows(versions.dropna(subset="title").groupBy("title").agg(F.bit_or(stands).alias("lives")))
+    placed = by_size(count, graph.PAGE_BYTES)
+    sourced = versions.join(placed(titles.select("title", "id")), "title")
+    numbered = (
+        graph.drop_self_links(candidate_links(sourced, "id", "stands"))
+        .join(placed(titles.toDF("dst", "lives", "dst_id")), "dst")
+        .groupBy("id", "dst_id")
+        .agg(F.array(*(F.count_if(F.expr(f"getbit(stands & lives, {at}) = 1")) for at in range(len(months)))))
+        .toDF("src", "dst", "by_month")
+    )
+
+    def in_month(page: str) -> Column:
+        return (F.col("place").cast("long") * count + F.col(page)).alias(page)
+
+    links = numbered.select("*", F.posexplode("by_month").alias("place", "mentions")).where(F.col("mentions") > 0)
+    living = titles.select("*", each_month).where(F.col("lives").bitwiseAND(bit) != 0)
+    pages, size = materialize_counting(living.select("month_start", "title", in_month("id")))
+    return graph.LinkGraph(pages, materialize(links.select(in_month("src"), in_month("dst"), "mentions")), size)
+
+
+def _monthly_reports(outlinks: DataFrame, edits: DataFrame, months: list[date]) -> DataFrame:
+    graphs = _monthly_graphs(outlinks, edits, months)
     sizes = materialize(graphs.pages.groupBy("month_start").agg(F.count("*").alias("n")))
     important = rank.pagerank(graphs).where(is_important(F.col("scaled_rank"))).join(sizes, "month_start")
     return important.select("month_start", "title", (F.col("scaled_rank") / F.col("n")).alias("rank"), "n")

@@ -1,6 +1,7 @@
 """What the heavy graph jobs store and shuffle on the way to their results."""
 
 import re
+from datetime import date
 from itertools import combinations, pairwise, permutations
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,9 +10,10 @@ import pytest
 
 from linkloom.learning import embeddings, link_prediction
 from linkloom.operators import betweenness, co_citation, cohesion, components, convergence, farms, reach, walks
+from linkloom.plans import rank_history
 from linkloom.sources import scratch
 from tests.brute_force import distances
-from tests.builders import link_graph, rows
+from tests.builders import frame, link_graph, rows
 from tests.test_graph_algorithms import chain, random_links, truth, with_hub_and_list
 
 
@@ -139,3 +141,19 @@ def test_the_triangles_of_an_honest_cluster_are_not_stored_in_search_of_farms(sp
     found = farms.link_farm_groups(link_graph(spark, [*links, ("Shill2", "P1")]))
     assert rows(found.select("boosted_page", "title")) == [("Boosted", page) for page in ["Boosted", *shills]]
     assert max(table.rows for table in written) <= len(links)
+
+
+def test_an_unedited_page_is_stored_once_for_all_months(spark, written):
+    months = [date(2024, month, 1) for month in (7, 8, 9)]
+    listed = [("Hub", []), *((f"P{page}", ["Hub", "Hub", "Missing"]) for page in range(60))]
+    edits = spark.range(2).selectExpr(
+        "id AS edit_id",
+        "timestamp_seconds(id) AS edited_at",
+        "make_date(2024, int(8 + id), 1) AS month",
+        "'Hub' AS title",
+        "array('Missing') AS targets",
+        "id = 0 AS deleted",
+    )
+    reports = rank_history._monthly_reports(frame(spark, listed, "title string, targets array<string>"), edits, months)
+    assert rows(reports) == [(month, "Hub", pytest.approx(7.8 / 61), 61) for month in (months[0], months[2])]
+    assert sum(table.rows for table in written if table.types.get("targets") == "array<string>") < 70
