@@ -2,38 +2,48 @@
 
 Every page keeps a HyperLogLog sketch of the pages that reach it within k links. The sketch for k + 1 is
 the union of its own with those of its in-links (HyperBall; Boldi and Vigna, 2013).
+
+A sketch per link would be far larger than the graph. But registers do not depend on each other, so a pass is laid out
+like a product of block matrices: sketches are stored by stripe of registers, links by group of receivers, and a task
+joins one stripe to one group. A pass then writes each sketch once and shuffles none, however many links they follow.
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
-from itertools import islice
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.errors import LinkloomError
 from linkloom.operators.graph import LinkGraph
-from linkloom.operators.placement import by_size
-from linkloom.sources.scratch import LoopState, shuffles_freed
+from linkloom.operators.placement import spread_out
+from linkloom.operators.stripes import SKETCH_COLUMNS, STRIPES, Layout, ball_sums, first_sketches, grow, link_tile
+from linkloom.sources.scratch import GrowingTable, LoopState, materialize, materialize_measuring, shuffles_freed
 
 # Sketches of 2^10 and 2^11 registers, which have standard errors of 3.3% and 2.3%.
 CENTRALITY_SKETCH_BITS = 10
 PROFILE_SKETCH_BITS = 11
 
+REGISTERS_PER_TASK = 2**27
+LINKS_PER_TASK = 2**24
+BLOCKS_PER_TASK = 32
+
+REGISTERS_PER_STORED_BYTE = 2
 WAVE_BYTES_PER_CORE = 2**28
-# Every wave reads all senders, so a pass that would need more waves than this makes them larger instead.
+# Every wave makes all the passes, so a graph that would need more waves than this makes them larger instead.
 MOST_WAVES = 16
 
 
 def harmonic_centrality(graph: LinkGraph, sketch_bits: int = CENTRALITY_SKETCH_BITS) -> DataFrame:
     """Each page's exact ``in_degree`` and its estimated sum of 1 / distance from all other pages."""
-    *_, (balls, _) = _grow_balls(graph, sketch_bits)
+    balls = _grow_balls(graph, sketch_bits).select(F.inline(F.arrays_zip("id", "in_degree", "centrality")))
     return graph.pages.join(balls, "id").select("title", "in_degree", "centrality")
 
 
 def distance_profile(graph: LinkGraph, max_hops: int = 10, sketch_bits: int = PROFILE_SKETCH_BITS) -> DataFrame:
     """For 1 to ``max_hops`` links, the estimated number of ordered ``pairs`` of pages that near."""
-    pairs = [total for _, total in islice(_grow_balls(graph, sketch_bits), max_hops)]
+    by_block = _grow_balls(graph, sketch_bits, max_hops).select(F.posexplode("pairs").alias("place", "pairs"))
+    pairs = [total for _, total in sorted(by_block.groupBy("place").sum("pairs").collect())] or [0]
     pairs += pairs[-1:] * (max_hops - len(pairs))
     hops = F.col("id").cast("int")
     return graph.pages.sparkSession.range(1, max_hops + 1, numPartitions=1).select(
@@ -41,65 +51,82 @@ def distance_profile(graph: LinkGraph, max_hops: int = 10, sketch_bits: int = PR
     )
 
 
-def _grow_balls(graph: LinkGraph, sketch_bits: int) -> Iterator[tuple[DataFrame, int]]:
-    """Yield the pages' state and the total of ``others`` that reach them, for 1, 2, ... links.
+def _grow_balls(graph: LinkGraph, sketch_bits: int, max_hops: float = math.inf) -> DataFrame:
+    """A row of arrays per block: its pages' ``id``, ``in_degree`` and ``centrality``, and its ``pairs`` by distance.
 
-    The first count is exact. Only sketches that grew are sent on, and the search ends when none did. A sketch
-    per link is far larger than the graph, so a busy pass serves the receivers in waves, and only one wave's
-    sketches are on disk at a time.
+    The count for one link is exact. A large graph takes its stripes in waves, and only one wave's sketches are on disk
+    at a time.
     """
-    tokens = graph.pages.select("id", F.xxhash64("title").alias("token"))
-    blocks = graph.forward_blocks()
-    first = (
-        blocks.send(tokens)
-        .select("id", "token")
-        .unionByName(tokens)
-        .groupBy("id")
-        .agg(F.hll_sketch_agg("token", sketch_bits).alias("sketch"), (F.count("*") - 1).alias("in_degree"))
-        .select(
-            "*",
-            F.col("in_degree").alias("others"),
-            F.col("in_degree").cast("double").alias("centrality"),
-            F.hll_sketch_estimate("sketch").alias("estimate"),
-            F.lit(1).alias("hops"),
-            (F.col("in_degree") > 0).alias("grew"),
-        )
-    )
-    carried = ["in_degree", "others", "centrality", "estimate", "hops"]
-    others = F.greatest("others", F.col("fresh") - 1)
-    update = {
-        "others": others,
-        "centrality": F.col("centrality") + (others - F.col("others")) / (F.col("hops") + 1),
-        "estimate": F.col("fresh"),
-        "hops": F.col("hops") + 1,
-        "grew": F.col("fresh") != F.col("estimate"),
-    }
-    merged = [F.hll_union_agg("sketch").alias("sketch"), *(F.max(name).alias(name) for name in carried)]
-    spark, links = graph.pages.sparkSession, graph.links.count()
+    spark = graph.pages.sparkSession
     cores = spark.sparkContext.defaultParallelism
+    with shuffles_freed(spark):
+        seeds, measured = materialize_measuring(_seeds(graph, sketch_bits), links=F.zeroifnull(F.sum("in_degree")))
+    layout = _layout(graph.size, measured["links"], 2**sketch_bits // STRIPES, cores)
+    blocks = spread_out(seeds.withColumn("block", F.col("id") % layout.blocks), "block").groupBy("block")
+    sketch_bytes = graph.size * 2**sketch_bits // REGISTERS_PER_STORED_BYTE
+    waves = min(sketch_bytes // (WAVE_BYTES_PER_CORE * cores) + 1, MOST_WAVES, STRIPES)
+    tiles, tallies = _link_tiles(graph, layout).persist(), GrowingTable()
+
+    def search(stripes: range) -> int:
+        """Grow the ``stripes`` until none does, adding to the tallies. Returns the number of passes."""
+        first = blocks.applyInArrow(lambda pages: first_sketches(layout, stripes, pages), SKETCH_COLUMNS)
+        state, hops = LoopState(first, ["stripe"], growing=F.sum("growing"), rows=F.count("*")), 0
+        while True:
+            tallies.add(state.rows.where("growing > 0").select("stripe", "block", "tally", F.lit(hops).alias("hops")))
+            if not state.measured["growing"] or hops >= max_hops:
+                state.free()
+                return hops
+            state.advance(_meet(state.rows, stripes, tiles).mapInArrow(partial(grow, layout), SKETCH_COLUMNS))
+            if state.measured["rows"] > len(stripes) * layout.blocks:
+                raise LinkloomError("a stripe of sketches met a group of links in more than one task")
+            hops += 1
 
-    def grown(balls: DataFrame, senders: DataFrame, wave: int, waves: int) -> DataFrame:
-        arriving = senders.select(F.explode("targets").alias("id"), "sketch")
-        served = balls.unionByName(arriving, allowMissingColumns=True).where(F.col("id") % waves == wave)
-        united = served.groupBy("id").agg(*merged)
-        return united.withColumn("fresh", F.hll_sketch_estimate("sketch")).withColumns(update).drop("fresh")
-
-    state = LoopState(first, growing=F.count_if("grew"), pairs=F.sum("others"))
-    yield state.rows, state.measured["pairs"] or 0
-    while growing := state.measured["growing"]:
-        placed = by_size(growing, row_bytes=2**sketch_bits)
-        senders = blocks.attach(state.rows.where("grew").select("id", "sketch"), placed=placed)
-        loads = math.ceil(links * growing / graph.size * 2**sketch_bits / WAVE_BYTES_PER_CORE)
-        waves = min(math.ceil(loads / cores), MOST_WAVES)
+    try:
+        tiles.count()
         with shuffles_freed(spark):
-            if waves == 1:
-                state.advance(grown(state.rows, senders, 0, 1))
-            else:
-                stored = LoopState(senders.select("targets", "sketch"))
-                # The fewer tasks send, the more sketches for the same page are united before the shuffle.
-                senders = stored.rows.coalesce(max(cores, math.ceil(loads / waves)))
-                parts = [LoopState(grown(state.rows, senders, wave, waves)) for wave in range(waves)]
-                state.advance(reduce(DataFrame.union, (part.rows for part in parts)))
-                for table in (stored, *parts):
-                    table.free()
-        yield state.rows, state.measured["pairs"]
+            passes = max(1, *(search(range(wave, STRIPES, waves)) for wave in range(waves)))
+            sums = blocks.cogroup(tallies.rows.groupBy("block")).applyInArrow(
+                lambda pages, tallied: ball_sums(layout, passes, pages, tallied),
+                "id array<long>, in_degree array<long>, centrality array<double>, pairs array<long>",
+            )
+            return materialize(sums)
+    finally:
+        tiles.unpersist()
+
+
+def _meet(sketches: DataFrame, stripes: range, tiles: DataFrame) -> DataFrame:
+    """Each block's sketches beside its links, with a partition for every pair of a stripe and a group."""
+    sketches, tiles = sketches.select("stripe", "block", "sketches"), tiles.hint("shuffle_replicate_nl")
+    apart = (sketches.where(f"stripe = {stripe}").coalesce(1).hint("shuffle_replicate_nl") for stripe in stripes)
+    return reduce(DataFrame.union, (stripe.join(tiles, "block") for stripe in apart))
+
+
+def _layout(pages: int, links: int, width: int, cores: int) -> Layout:
+    """Enough groups to keep every core busy, and to give no task all the links or more than it should hold."""
+    load = max(pages * width / REGISTERS_PER_TASK, links / LINKS_PER_TASK)
+    groups = max(2, math.ceil(cores / STRIPES), math.ceil(load))
+    blocks = groups * max(1, math.ceil(load / groups * BLOCKS_PER_TASK))
+    return Layout(groups, blocks, math.ceil(pages / blocks), width)
+
+
+def _seeds(graph: LinkGraph, sketch_bits: int) -> DataFrame:
+    """``(id, coupon, in_degree)``. The coupon names the register that a page sets, and its value.
+
+    In the DataSketches format, a sketch of one item is a header of eight bytes and then that item's coupon.
+    """
+    coupon = F.substring(F.hll_sketch_agg(F.xxhash64("title"), sketch_bits), 9, 4)
+    degrees = graph.links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("in_degree"))
+    return graph.pages.groupBy("id").agg(coupon.alias("coupon")).join(degrees, "id", "left").fillna({"in_degree": 0})
+
+
+def _link_tiles(graph: LinkGraph, layout: Layout) -> DataFrame:
+    """``(group, block, links)``, with a partition per group. A loop in each block brings it to its own group."""
+    loops = graph.pages.where(F.col("id") < layout.blocks).selectExpr("id AS src", "id AS dst")
+    return (
+        graph.links.select("src", "dst")
+        .union(loops)
+        .withColumns({"group": (F.col("dst") % layout.groups).cast("int"), "block": F.col("src") % layout.blocks})
+        .groupBy("group", "block")
+        .applyInArrow(lambda links: link_tile(layout, links), "group int, block long, links binary")
+        .repartitionById(layout.groups, "group")
+    )
