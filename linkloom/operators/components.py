@@ -7,10 +7,10 @@ from linkloom.operators.blocks import LinkBlocks
 from linkloom.operators.contraction import bypass_thin_pages
 from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
 from linkloom.operators.layers import BACKWARD, EITHER_WAY, FORWARD, directed_layers, in_layer, layer_of, page_of
-from linkloom.operators.placement import by_size
+from linkloom.operators.page_sets import PageSet, near_both_ways
 from linkloom.operators.rank import pagerank
 from linkloom.operators.traversal import breadth_first, spread_first
-from linkloom.sources.scratch import GrowingTable, LoopState, materialize, materialize_counting, materialize_measuring
+from linkloom.sources.scratch import GrowingTable, LoopState, materialize, materialize_measuring, measure
 
 CENTRE_HOPS = 10
 
@@ -33,7 +33,7 @@ def strong_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
     no component spans two pieces, only the links within them stay. The best connected page always goes first: it
     is likely in the giant component. At the end the bypassed pages return, the last first.
     """
-    centre, outer_links = _merge_centre(links.select("src", "dst"))
+    hub, centre, outer_links = _merge_centre(links.select("src", "dst"))
     remaining, found, bypassed = LoopState(outer_links, links=F.count("*")), GrowingTable(), []
     found.add(pages.selectExpr("id", "id AS group").limit(0))
     while size := remaining.measured["links"]:
@@ -51,9 +51,10 @@ def strong_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
         neighbours = _with_groups(removed, "other", found.rows).groupBy("id", "group")
         between = neighbours.agg((F.bool_or("outward") & ~F.bool_and("outward")).alias("is_between"))
         found.add(between.where("is_between").drop("is_between"))
-    hub_group = _with_groups(centre.where("id = hub").select("hub"), "hub", found.rows)
-    merged = centre.where("id <> hub").join(F.broadcast(hub_group), "hub").select("id", "group")
-    return materialize(_with_groups(pages.select("id"), "id", found.rows.union(merged)))
+    hub_group = found.rows.where(F.col("id") == hub).agg(F.coalesce(F.min("group"), F.lit(hub)).alias("hub_group"))
+    groups = centre.flag(_with_groups(pages.select("id"), "id", found.rows), "id", "is_central")
+    groups = groups.crossJoin(F.broadcast(hub_group))
+    return materialize(groups.selectExpr("id", "if(is_central, hub_group, group) AS group"))
 
 
 def strong_components(graph: LinkGraph) -> DataFrame:
@@ -111,35 +112,33 @@ def _with_groups(rows: DataFrame, page: str, groups: DataFrame) -> DataFrame:
     return rows.join(groups.toDF(page, "group"), page, "left").withColumn("group", F.coalesce("group", page))
 
 
-def _merge_centre(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(id, hub)`` for the centre of the graph, and the distinct links once the hub stands for all of it.
+def _merge_centre(links: DataFrame) -> tuple[int, PageSet, DataFrame]:
+    """The hub, the centre of the graph, and the distinct links once the hub stands for all of the centre.
 
     The hub is the best connected page, and the centre is what lies within ``CENTRE_HOPS`` of it both ways. These pages
     all reach each other, so merging them changes for no page whom it reaches, however much of their component lies
     farther out.
     """
-    blocks = LinkBlocks.from_links(directed_layers(links))
-    ways = (F.sum(F.when(layer_of("id") == layer, F.size("targets")).otherwise(0)) for layer in (FORWARD, BACKWARD))
-    connected = blocks.rows.groupBy(page_of("id").alias("hub")).agg(F.least(*ways).alias("connections"))
-    hub = materialize(connected.orderBy(F.desc("connections"), "hub").limit(1).select("hub"))
-    starts = hub.select(F.explode(F.array(in_layer("hub", FORWARD), in_layer("hub", BACKWARD))).alias("id"))
-    reached = breadth_first(blocks, starts, max_hops=CENTRE_HOPS).rows.groupBy(page_of("id").alias("page")).count()
-    centre, size = materialize_counting(
-        reached.where(F.col("count") == 2).crossJoin(F.broadcast(hub)).selectExpr("page AS id", "hub")
-    )
+    best = F.max_by("page", F.struct("connections", -F.col("page")))
+    hub = measure(_connections(links), {"hub": F.zeroifnull(best)})["hub"]
+    centre = near_both_ways(links, hub, CENTRE_HOPS)
     for end in ("src", "dst"):
-        links = links.join(by_size(size)(centre.toDF(end, "hub")), end, "left")
-        links = links.withColumn(end, F.coalesce("hub", end)).select("src", "dst")
-    return centre, links.where("src <> dst").distinct()
+        merged = F.when(F.col("is_central"), hub).otherwise(F.col(end))
+        links = centre.flag(links, end, "is_central").withColumn(end, merged).select("src", "dst")
+    return hub, centre, links.where("src <> dst").distinct()
+
+
+def _connections(links: DataFrame) -> DataFrame:
+    """``(page, connections)`` for the linked pages: the lesser of their numbers of links in and out."""
+    is_source = F.col("end") == 0
+    ends = links.select(F.posexplode(F.array("src", "dst")).alias("end", "page"))
+    return ends.groupBy("page").agg(F.least(F.count_if(is_source), F.count_if(~is_source)).alias("connections"))
 
 
 def _reach_both_ways(links: DataFrame, seed: int) -> DataFrame:
     """``(id, piece)`` for the linked pages: the first page ``upstream`` and the first ``downstream``."""
-    is_source = F.col("end") == 0
     linked, measured = materialize_measuring(
-        links.select(F.posexplode(F.array("src", "dst")).alias("end", "page"))
-        .groupBy("page")
-        .agg(F.least(F.count_if(is_source), F.count_if(~is_source)).alias("connections")),
+        _connections(links),
         pivot=F.max_by("page", F.struct("connections", F.xxhash64("page"))),
         pages=F.count("*"),
     )

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from contextlib import nullcontext
+from itertools import permutations
 from pathlib import Path
 
 import pytest
 
-from linkloom.operators import reach
+from linkloom.operators import components, reach
 from tests.brute_force import distances
 from tests.builders import link_graph, rows
 from tests.test_graph_algorithms import random_links, truth, with_hub_and_list
@@ -47,3 +48,18 @@ def test_harmonic_centrality_is_the_same_however_pages_are_grouped(spark, monkey
     monkeypatch.setattr(reach, "BLOCKS_PER_TASK", 4)
     assert rows(reach.harmonic_centrality(graph)) == few
     assert few[0] == ("Alone", 0, 0)
+
+
+def large_centre() -> list[tuple[str, str]]:
+    """Pages that all link to each other, and a few around them."""
+    around = [("In", "P0"), ("In", "Attached"), ("P1", "Trap"), ("P2", "Trap"), *permutations(["Trap", "Trapped"])]
+    return [*permutations([f"P{page}" for page in range(200)], 2), *around, ("Far", "Off")]
+
+
+def test_strong_components_do_not_shuffle_the_links_within_the_centre(scattered):
+    links = large_centre()
+    graph = link_graph(scattered, links)
+    shuffled = shuffle_meter(scattered)
+    found = rows(components.strong_components(graph))
+    assert shuffled() < 3 * len(links)
+    assert found == truth(links).component_rows(strong=True)
