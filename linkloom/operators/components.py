@@ -33,8 +33,12 @@ def strong_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
     no component spans two pieces, only the links within them stay. The best connected page always goes first: it
     is likely in the giant component. At the end the bypassed pages return, the last first.
     """
-    hub, centre, outer_links = _merge_centre(links.select("src", "dst"))
-    remaining, found, bypassed = LoopState(outer_links, links=F.count("*")), GrowingTable(), []
+    return _groups_around(pages, *_merge_centre(links))
+
+
+def _groups_around(pages: DataFrame, hub: int, centre: PageSet, outer_links: DataFrame) -> DataFrame:
+    """The ``strong_groups`` of a graph whose centre has been merged."""
+    remaining, found, bypassed = LoopState(outer_links.select("src", "dst"), links=F.count("*")), GrowingTable(), []
     found.add(pages.selectExpr("id", "id AS group").limit(0))
     while size := remaining.measured["links"]:
         if (removed := bypass_thin_pages(remaining, seed=len(bypassed))) is not None:
@@ -62,23 +66,36 @@ def strong_components(graph: LinkGraph) -> DataFrame:
     return _named(graph, strong_groups(graph.pages, graph.links))
 
 
-def links_between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(src, dst, links)``: how many links lead from one group of ``(id, group)`` to another."""
+def links_between_groups(links: DataFrame, groups: DataFrame, weight: str | None = None) -> DataFrame:
+    """``(src, dst, links)``: how many links lead from one group of ``(id, group)`` to another.
+
+    A row stands for one link, or for as many as its column ``weight`` says.
+    """
     return (
         links.join(groups.select(F.col("id").alias("src"), F.col("group").alias("from_group")), "src")
         .join(groups.select(F.col("id").alias("dst"), F.col("group").alias("to_group")), "dst")
         .where(F.col("from_group") != F.col("to_group"))
         .groupBy(F.col("from_group").alias("src"), F.col("to_group").alias("dst"))
-        .agg(F.count("*").alias("links"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("links"))
     )
 
 
+def condense(graph: LinkGraph) -> tuple[DataFrame, DataFrame]:
+    """The ``strong_groups`` and the links between them, both stored.
+
+    A link within the centre stays within its group, so only the others are joined to the groups.
+    """
+    hub, centre, outer_links = _merge_centre(graph.links)
+    outer_links = materialize(outer_links)
+    groups = _groups_around(graph.pages, hub, centre, outer_links)
+    return groups, materialize(links_between_groups(outer_links, groups, weight="links"))
+
+
 def bow_tie_regions(graph: LinkGraph) -> DataFrame:
     """Each page's place relative to the largest strong component: core, in, out, attached or apart."""
-    groups = strong_groups(graph.pages, graph.links)
+    groups, condensed = condense(graph)
     core = _group_sizes(groups).orderBy(F.desc("pages"), "first").limit(1)
     starts = core.select(F.explode(F.sequence(in_layer("group", FORWARD), in_layer("group", EITHER_WAY))).alias("id"))
-    condensed = materialize(links_between_groups(graph.links, groups))
     undirected = both_ways(neighbour_pairs(condensed)).select(in_layer("src", EITHER_WAY), in_layer("dst", EITHER_WAY))
     blocks = LinkBlocks.from_links(directed_layers(condensed).union(undirected), longest=graph.size)
     from_core, to_core = (F.bool_or(layer_of("id") == layer) for layer in (FORWARD, BACKWARD))
@@ -91,8 +108,7 @@ def bow_tie_regions(graph: LinkGraph) -> DataFrame:
 
 def rank_traps(graph: LinkGraph) -> DataFrame:
     """The strong components of several pages that no link leaves, with the rank that they gather."""
-    groups = strong_groups(graph.pages, graph.links)
-    condensed = materialize(links_between_groups(graph.links, groups))
+    groups, condensed = condense(graph)
     entering = condensed.groupBy(F.col("dst").alias("group")).agg(F.sum("links").alias("in_links"))
     traps = (
         pagerank(graph)
@@ -113,19 +129,20 @@ def _with_groups(rows: DataFrame, page: str, groups: DataFrame) -> DataFrame:
 
 
 def _merge_centre(links: DataFrame) -> tuple[int, PageSet, DataFrame]:
-    """The hub, the centre of the graph, and the distinct links once the hub stands for all of the centre.
+    """The hub, the centre of the graph, and the counted ``(src, dst, links)`` once the hub stands for the centre.
 
     The hub is the best connected page, and the centre is what lies within ``CENTRE_HOPS`` of it both ways. These pages
     all reach each other, so merging them changes for no page whom it reaches, however much of their component lies
     farther out.
     """
+    links = links.select("src", "dst")
     best = F.max_by("page", F.struct("connections", -F.col("page")))
     hub = measure(_connections(links), {"hub": F.zeroifnull(best)})["hub"]
     centre = near_both_ways(links, hub, CENTRE_HOPS)
     for end in ("src", "dst"):
         merged = F.when(F.col("is_central"), hub).otherwise(F.col(end))
         links = centre.flag(links, end, "is_central").withColumn(end, merged).select("src", "dst")
-    return hub, centre, links.where("src <> dst").distinct()
+    return hub, centre, links.where("src <> dst").groupBy("src", "dst").agg(F.count("*").alias("links"))
 
 
 def _connections(links: DataFrame) -> DataFrame:

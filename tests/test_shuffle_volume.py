@@ -63,3 +63,12 @@ def test_strong_components_do_not_shuffle_the_links_within_the_centre(scattered)
     found = rows(components.strong_components(graph))
     assert shuffled() < 3 * len(links)
     assert found == truth(links).component_rows(strong=True)
+
+
+def test_the_bow_tie_does_not_shuffle_the_links_within_the_centre(scattered):
+    links = large_centre()
+    graph = link_graph(scattered, links)
+    shuffled = shuffle_meter(scattered)
+    found = rows(components.bow_tie_regions(graph))
+    assert shuffled() < 3 * len(links)
+    assert found == truth(links).bow_tie()
