@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 
 from linkloom.operators import components, reach
+from linkloom.sources import scratch
 from tests.brute_force import distances
 from tests.builders import link_graph, rows
 from tests.test_graph_algorithms import random_links, truth, with_hub_and_list
 
 
-def shuffle_meter(spark) -> Callable[[], int]:
-    """A function that gives the bytes in the shuffle files written from now on."""
+def shuffle_meter(spark, monkeypatch) -> Callable[[], int]:
+    """A function that gives the bytes in the shuffle files written from now on, noted before Spark frees them."""
     folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
 
     def files() -> set[Path]:
@@ -26,15 +27,20 @@ def shuffle_meter(spark) -> Callable[[], int]:
         except FileNotFoundError:
             return 0
 
-    earlier = files()
-    return lambda: sum(map(size, files() - earlier))
+    def total() -> int:
+        sizes.update({file: size(file) for file in files() - earlier - sizes.keys()})
+        return sum(sizes.values())
+
+    earlier, sizes, store = files(), {}, scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda *arguments: (store(*arguments), total())[0])
+    return total
 
 
 def test_all_passes_for_harmonic_centrality_shuffle_less_than_one_sketch_per_page(spark, monkeypatch):
     monkeypatch.setattr(reach, "shuffles_freed", nullcontext)
     links = random_links(15, 600, 7000)
     graph, into = link_graph(spark, links), truth(links).into
-    shuffled = shuffle_meter(spark)
+    shuffled = shuffle_meter(spark, monkeypatch)
     found = rows(reach.harmonic_centrality(graph))
     assert shuffled() < graph.size * 2**reach.CENTRALITY_SKETCH_BITS
     exact = {page: sum(1 / hops for hops in distances(page, into).values() if hops) for page in sorted(into)}
@@ -56,19 +62,19 @@ def large_centre() -> list[tuple[str, str]]:
     return [*permutations([f"P{page}" for page in range(200)], 2), *around, ("Far", "Off")]
 
 
-def test_strong_components_do_not_shuffle_the_links_within_the_centre(scattered):
+def test_strong_components_do_not_shuffle_the_links_within_the_centre(scattered, monkeypatch):
     links = large_centre()
     graph = link_graph(scattered, links)
-    shuffled = shuffle_meter(scattered)
+    shuffled = shuffle_meter(scattered, monkeypatch)
     found = rows(components.strong_components(graph))
     assert shuffled() < 3 * len(links)
     assert found == truth(links).component_rows(strong=True)
 
 
-def test_the_bow_tie_does_not_shuffle_the_links_within_the_centre(scattered):
+def test_the_bow_tie_does_not_shuffle_the_links_within_the_centre(scattered, monkeypatch):
     links = large_centre()
     graph = link_graph(scattered, links)
-    shuffled = shuffle_meter(scattered)
+    shuffled = shuffle_meter(scattered, monkeypatch)
     found = rows(components.bow_tie_regions(graph))
     assert shuffled() < 3 * len(links)
     assert found == truth(links).bow_tie()
