@@ -7,11 +7,13 @@ from linkloom.operators.degrees import degrees
 from linkloom.operators.graph import LinkGraph, both_ways
 from linkloom.operators.ordering import number_rows, top_rows, with_position
 from linkloom.operators.overlaps import count_shared, equal_sets, meet_across
-from linkloom.operators.placement import spread_out
+from linkloom.operators.placement import spread_out, tasks_for
 from linkloom.sources.scratch import materialize, materialize_measuring
 
 LONG_LIST = 512
 MIN_CO_CITATIONS = 2
+PAIRS_PER_TASK = 500_000
+LISTS_PER_PART = 4096
 
 
 def co_cited_pages(graph: LinkGraph, per_page: int = 5, long_list: int = LONG_LIST) -> DataFrame:
@@ -20,59 +22,93 @@ def co_cited_pages(graph: LinkGraph, per_page: int = 5, long_list: int = LONG_LI
     Partners share at least two linking pages, and the result is exact. A page of up to ``long_list`` links adds
     a bounded number of counts per link. Longer lists count in full too, but only for pairs that can make the cut.
     """
+    length = F.col("out_degree")
+    is_long = length > long_list
     pages, measured = materialize_measuring(
-        degrees(graph.pages.select("id"), graph.links, key="id"), longest=F.max("out_degree")
+        degrees(graph.pages.select("id"), graph.links, key="id"),
+        longest=F.max(length),
+        pairs=F.sum(F.when(~is_long, length * (length - 1) / 2)),
     )
+    tasks = tasks_for(pages, measured["pairs"] or 0, PAIRS_PER_TASK)
     if (measured["longest"] or 0) > long_list:
         links = materialize(graph.links.join(pages.selectExpr("id AS src", "out_degree"), "src"))
-        is_long = F.col("out_degree") > long_list
-        counts = _add_long_lists(links.where(~is_long), links.where(is_long), pages, per_page)
+        partners = _add_long_lists(links.where(~is_long), links.where(is_long), pages, per_page, tasks)
     else:
-        counts = _mirrored(_co_citations(graph.links.withColumn("signature", F.lit(0))))
+        settled, unsettled = _co_citations(graph.links, pages.withColumn("signature", F.lit(0)), tasks)
+        partners = _mirrored(_scored(settled.union(unsettled), pages))
     best = (
-        _best_partners(counts, pages, per_page)
+        _best_partners(partners, per_page)
         .join(graph.links.toDF("a", "b", "mentions"), ["a", "b"], "left")
         .select("a", "position", "b", "shared", "score", F.col("mentions").isNotNull().alias("linked"))
     )
     return graph.with_titles(best, title="a", other="b")
 
 
-def _best_partners(counts: DataFrame, pages: DataFrame, per_page: int) -> DataFrame:
-    scored = (
+def _scored(counts: DataFrame, pages: DataFrame) -> DataFrame:
+    return (
         counts.where(F.col("shared") >= MIN_CO_CITATIONS)
         .join(pages.selectExpr("id AS a", "in_degree AS in_a"), "a")
         .join(pages.selectExpr("id AS b", "in_degree AS in_b"), "b")
         .selectExpr("a", "b", "shared", "shared / (in_a + in_b - shared) AS score")
     )
+
+
+def _best_partners(scored: DataFrame, per_page: int) -> DataFrame:
     return top_rows(scored, per_page, [F.desc("score"), "b"], by=["a"])
 
 
-def _mirrored(counts: DataFrame) -> DataFrame:
-    return both_ways(counts, "shared", ends=("a", "b"))
+def _mirrored(pairs: DataFrame) -> DataFrame:
+    return both_ways(pairs, *pairs.drop("a", "b").columns, ends=("a", "b"))
 
 
-def _co_citations(links: DataFrame) -> DataFrame:
-    """``(a, b, shared)`` with ``a < b``, from sources whose lists are known to be short.
+def _co_citations(links: DataFrame, pages: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """``(a, b, shared)``, each pair once, from short lists: the pairs that no long list can add to, and the others.
 
-    Most pairs share a single list. They go at once, unless the ``signature`` of both targets allows a long one too.
+    Pairs are formed in the task that counts them. Most share a single list and go at once, unless they may gain
+    from a long list, going by the ``signature`` of both pages, or from the other parts of a hub.
     """
-    return (
-        spread_out(links.select("src", "dst", "signature"), "src")
-        .groupBy("src")
-        .agg(F.sort_array(F.collect_list(F.struct("dst", "signature"))).alias("listed"))
-        .selectExpr("listed.dst AS targets", "listed.signature AS signatures")
-        .select("*", F.posexplode("targets").alias("index", "a"))
-        .select("*", F.posexplode(F.slice("targets", F.col("index") + 2, F.size("targets"))).alias("gap", "b"))
-        .selectExpr("a", "b", "(signatures[index] & signatures[index + gap + 1]) <> 0 AS may_gain")
-        .groupBy("a", "b", "may_gain")
+    counts = materialize(
+        _list_tails(links, pages)
+        .repartition(tasks, "a", "part")
+        .select("*", F.posexplode("targets").alias("index", "b"))
+        .selectExpr("a", "part", "b", "part IS NOT NULL OR (signature & signatures[index]) <> 0 AS may_gain")
+        .groupBy("a", "part", "b", "may_gain")
         .agg(F.count("*").alias("shared"))
         .where((F.col("shared") >= MIN_CO_CITATIONS) | F.col("may_gain"))
-        .drop("may_gain")
+        .drop("part")
+    )
+    unsettled = counts.where("may_gain").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    return counts.where("NOT may_gain").drop("may_gain"), unsettled
+
+
+def _list_tails(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """For each page ``a`` on each list, the ``targets`` that follow it, with its ``signature`` and their own.
+
+    Lists run from the least to the most linked page, so a page that stands on many has few others after it.
+    A hub's lists are also dealt into numbered parts; ``part`` is null for any other page.
+    """
+    listed = links.join(pages.withColumnRenamed("id", "dst"), "dst").select("src", "in_degree", "dst", "signature")
+    parts = F.ceil(F.col("page.in_degree") / LISTS_PER_PART)
+    return (
+        spread_out(listed, "src")
+        .groupBy("src")
+        .agg(F.sort_array(F.collect_list(F.struct("in_degree", "dst", "signature"))).alias("listed"))
+        .selectExpr("*", "listed.dst AS targets", "listed.signature AS signatures")
+        .select("*", F.posexplode("listed").alias("index", "page"))
+        .where(F.col("index") + 1 < F.size("targets"))
+        .select(
+            F.col("page.dst").alias("a"),
+            F.when(parts > 1, F.pmod(F.hash("src"), parts)).alias("part"),
+            "page.signature",
+            *(F.slice(name, F.col("index") + 2, F.size(name)).alias(name) for name in ("targets", "signatures")),
+        )
     )
 
 
-def _add_long_lists(short_links: DataFrame, long_links: DataFrame, pages: DataFrame, per_page: int) -> DataFrame:
-    """``(a, b, shared)`` over all lists, for every ``b`` that can be among the best partners of ``a``.
+def _add_long_lists(
+    short_links: DataFrame, long_links: DataFrame, pages: DataFrame, per_page: int, tasks: int
+) -> DataFrame:
+    """``(a, b, shared, score)`` over all lists, for every ``b`` that can be among the best partners of ``a``.
 
     Pages that stand on the same long lists form a class. Of a class, only its *leaders*, the pages with the fewest
     in-links, can be the best partners of a page with which they share no short list. Each page first gets a floor
@@ -92,19 +128,21 @@ def _add_long_lists(short_links: DataFrame, long_links: DataFrame, pages: DataFr
         .join(materialize(signatures.toDF("model", "signature")), "model")
     )
 
-    def best_of(pairs: DataFrame) -> DataFrame:
-        return _best_partners(_with_long_counts(pairs, classes, entries.drop("position")), pages, per_page)
+    def scored_in_full(pairs: DataFrame) -> DataFrame:
+        return _scored(_with_long_counts(pairs, classes, entries.drop("position")), pages)
 
     seekers = members.where(F.col("size") >= MIN_CO_CITATIONS)
     leaders = top_rows(seekers, per_page + 1, ["in_degree", "id"], by=["model"]).drop("position")
     leaders = materialize(with_position(leaders, ["signature", "model", "in_degree", "id"]))
-    signed = short_links.join(members.selectExpr("id AS dst", "signature"), "dst", "left")
-    short_counts = _co_citations(signed.withColumn("signature", F.zeroifnull("signature")))
-    first = _mirrored(short_counts).union(_nearby_leaders(seekers, leaders, 2 * per_page))
-    known = materialize(best_of(first.groupBy("a", "b").agg(F.max("shared").alias("shared"))))
+    signed = materialize(pages.join(members.select("id", "signature"), "id", "left").fillna(0, ["signature"]))
+    settled, unsettled = _co_citations(short_links, signed, tasks)
+    first = _mirrored(unsettled).union(_nearby_leaders(seekers, leaders, 2 * per_page))
+    first = scored_in_full(first.groupBy("a", "b").agg(F.max("shared").alias("shared")))
+    known = materialize(_best_partners(_mirrored(_scored(settled, pages)).union(first), per_page))
     floors = known.where(F.col("position") == per_page).selectExpr("a AS id", "score AS floor", "b AS last")
-    others = best_of(_rivals(seekers.join(floors, "id", "left").fillna(0, ["floor"]), leaders, entries))
-    return known.unionByName(others).groupBy("a", "b").agg(F.max("shared").alias("shared"))
+    rivals = _rivals(seekers.join(floors, "id", "left").fillna(0, ["floor"]), leaders, entries)
+    found = known.unionByName(_best_partners(scored_in_full(rivals), per_page))
+    return found.groupBy("a", "b").agg(F.max("shared").alias("shared"), F.max("score").alias("score"))
 
 
 def _with_long_counts(pairs: DataFrame, classes: DataFrame, entries: DataFrame) -> DataFrame:
