@@ -1,18 +1,19 @@
 """Co-citation: pages that are linked from the same pages are likely to be related."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.degrees import degrees
 from linkloom.operators.graph import LinkGraph, both_ways
 from linkloom.operators.ordering import number_rows, top_rows, with_position
 from linkloom.operators.overlaps import count_shared, equal_sets, meet_across
-from linkloom.operators.placement import spread_out, tasks_for
+from linkloom.operators.placement import spread_out, task_count, tasks_for
 from linkloom.sources.scratch import materialize, materialize_measuring
 
 LONG_LIST = 512
 MIN_CO_CITATIONS = 2
 PAIRS_PER_TASK = 500_000
+COUNTING_TASKS_PER_WRITER = 8
 LISTS_PER_PART = 4096
 
 
@@ -64,14 +65,19 @@ def _mirrored(pairs: DataFrame) -> DataFrame:
 def _co_citations(links: DataFrame, pages: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
     """``(a, b, shared)``, each pair once, from short lists: the pairs that no long list can add to, and the others.
 
-    Pairs are formed in the task that counts them. Most share a single list and go at once, unless they may gain
-    from a long list, going by the ``signature`` of both pages, or from the other parts of a hub.
+    Pairs are formed in the task that counts them. Most share a single list, and unless they may gain they go before
+    they take up room in the table of counts: sorting the pages that ``a`` meets shows which it meets only once.
     """
+
+    def is_wanted(b: Column, index: Column) -> Column:
+        return F.col("may_gain") | (b == F.get("met", index - 1)) | (b == F.get("met", index + 1))
+
     counts = materialize(
-        _list_tails(links, pages)
+        _split_by_gain(_list_tails(links, pages, writers=tasks // COUNTING_TASKS_PER_WRITER))
         .repartition(tasks, "a", "part")
-        .select("*", F.posexplode("targets").alias("index", "b"))
-        .selectExpr("a", "part", "b", "part IS NOT NULL OR (signature & signatures[index]) <> 0 AS may_gain")
+        .groupBy("a", "part", "may_gain")
+        .agg(F.sort_array(F.flatten(F.collect_list("targets"))).alias("met"))
+        .select("a", "part", "may_gain", F.explode(F.filter("met", is_wanted)).alias("b"))
         .groupBy("a", "part", "b", "may_gain")
         .agg(F.count("*").alias("shared"))
         .where((F.col("shared") >= MIN_CO_CITATIONS) | F.col("may_gain"))
@@ -81,17 +87,18 @@ def _co_citations(links: DataFrame, pages: DataFrame, tasks: int) -> tuple[DataF
     return counts.where("NOT may_gain").drop("may_gain"), unsettled
 
 
-def _list_tails(links: DataFrame, pages: DataFrame) -> DataFrame:
+def _list_tails(links: DataFrame, pages: DataFrame, writers: int) -> DataFrame:
     """For each page ``a`` on each list, the ``targets`` that follow it, with its ``signature`` and their own.
 
     Lists run from the least to the most linked page, so a page that stands on many has few others after it.
     A hub's lists are also dealt into numbered parts; ``part`` is null for any other page.
+    Tails are far larger than links and a task buffers all that it shuffles, so at least ``writers`` tasks make them.
     """
     listed = links.join(pages.withColumnRenamed("id", "dst"), "dst").select("src", "in_degree", "dst", "signature")
     parts = F.ceil(F.col("page.in_degree") / LISTS_PER_PART)
+    dealt = listed.repartition(writers, "src") if writers > task_count(listed) else spread_out(listed, "src")
     return (
-        spread_out(listed, "src")
-        .groupBy("src")
+        dealt.groupBy("src")
         .agg(F.sort_array(F.collect_list(F.struct("in_degree", "dst", "signature"))).alias("listed"))
         .selectExpr("*", "listed.dst AS targets", "listed.signature AS signatures")
         .select("*", F.posexplode("listed").alias("index", "page"))
@@ -105,6 +112,22 @@ def _list_tails(links: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def _split_by_gain(tails: DataFrame) -> DataFrame:
+    """``(a, part, may_gain, targets)``: each tail in up to two rows, which need no signatures any more.
+
+    A pair may gain from a long list, going by the ``signature`` of both pages, or from the other parts of a hub.
+    """
+    signature = F.col("signature")
+    alike = F.filter("targets", lambda _, index: signature.bitwiseAND(F.get("signatures", index)) != 0)
+    gaining = F.when(F.col("part").isNotNull(), F.col("targets")).when(signature != 0, alike).otherwise(F.array())
+    halves = F.stack(F.lit(2), F.lit(True), "gaining", F.lit(False), F.array_except("targets", "gaining"))
+    return (
+        tails.withColumn("gaining", gaining)
+        .select("a", "part", halves.alias("may_gain", "targets"))
+        .where(F.size("targets") > 0)
+    )
+
+
 def _add_long_lists(
     short_links: DataFrame, long_links: DataFrame, pages: DataFrame, per_page: int, tasks: int
 ) -> DataFrame:

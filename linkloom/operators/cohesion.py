@@ -7,42 +7,55 @@ from linkloom.operators.blocks import BLOCK_SIZE, LinkBlocks
 from linkloom.operators.contraction import without_trees
 from linkloom.operators.core_bounds import settled_bounds
 from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
+from linkloom.operators.ordering import number_rows
 from linkloom.operators.placement import shuffled
-from linkloom.sources.scratch import materialize
+from linkloom.sources.scratch import materialize, materialize_measuring
 
 VOTES_PER_PLAN = 5
+# At most so many pages are ordered by degree. Their numbers take some 16 MB to broadcast, in a graph of any size.
+MOST_HUBS = 2**18
 
 
 def triangle_clustering(graph: LinkGraph) -> DataFrame:
     """The graph's pages with their ``neighbours``, ``triangles`` and local ``clustering`` coefficient.
 
-    Each page lists only its neighbours of higher degree, which makes every list shorter than sqrt(2E)
-    however large the hubs are. A triangle then shows once, as a common entry of two lists that a link joins.
+    Pages are numbered so that hubs come last, and each lists only its neighbours with higher numbers. No list is then
+    longer than sqrt(2E) or 2E / MOST_HUBS, whichever is more, however large the hubs are. A triangle shows once: its
+    top follows its middle on the list of its lowest page, and stands on the middle's own list too.
     """
-    pairs = materialize(neighbour_pairs(graph.links).select("src", "dst"))
-    degree = materialize(_neighbour_counts(pairs))
-    sized = pairs.join(degree.toDF("src", "src_degree"), "src").join(degree.toDF("dst", "dst_degree"), "dst")
-    rising = F.col("src_degree") <= F.col("dst_degree")
-    low = F.when(rising, F.col("src")).otherwise(F.col("dst"))
-    high = F.when(rising, F.col("dst")).otherwise(F.col("src"))
-    lists = materialize(sized.groupBy(low.alias("low")).agg(F.collect_list(high).alias("above_low")))
-
-    closed = (
-        lists.withColumn("middle", F.explode("above_low"))
-        .join(lists.toDF("middle", "above_middle"), "middle")
-        .select("low", "middle", F.array_intersect("above_low", "above_middle").alias("tops"))
+    hubs = _hub_numbers(graph)
+    number_type = "int" if graph.size + MOST_HUBS < 2**31 else "bigint"
+
+    def renumbered(rows: DataFrame, column: str) -> DataFrame:
+        looked_up = rows.join(F.broadcast(hubs), F.col(column) == F.col("hub"), "left")
+        return looked_up.withColumn(column, F.coalesce("hub_number", column).cast(number_type)).select(rows.columns)
+
+    # One shuffle by the lower end serves both to merge mutual links and to gather the lists.
+    links = renumbered(renumbered(graph.links, "src"), "dst")
+    pairs = neighbour_pairs(links.repartition(F.least("src", "dst")))
+    lists = materialize(pairs.groupBy(F.col("src").alias("low")).agg(F.sort_array(F.collect_set("dst")).alias("above")))
+
+    tails = lists.select("*", F.posexplode("above").alias("index", "middle")).select(
+        "low", "middle", F.slice("above", F.col("index") + 2, F.size("above")).alias("tail")
+    )
+    closed = tails.join(lists.toDF("middle", "above"), "middle", "left").select(
+        "low", "middle", F.coalesce(F.array_intersect("tail", "above"), F.array()).alias("tops")
     )
     corners = closed.select(
-        F.size("tops").alias("found"), F.posexplode(F.concat(F.array("low", "middle"), "tops")).alias("corner", "id")
+        F.size("tops").alias("found"),
+        F.posexplode(F.concat(F.array("low", "middle"), "tops")).alias("corner", "number"),
     )
-    triangles = corners.groupBy("id").agg(
-        F.sum(F.when(F.col("corner") < 2, F.col("found")).otherwise(1)).alias("triangles")
+    is_link_end = F.col("corner") < 2
+    counted = corners.groupBy("number").agg(
+        F.count_if(is_link_end).alias("neighbours"),
+        F.sum(F.when(is_link_end, F.col("found")).otherwise(1)).alias("triangles"),
     )
     neighbours = F.col("neighbours").cast("double")
     clustering = F.when(neighbours < 2, 0.0).otherwise(2 * F.col("triangles") / (neighbours * (neighbours - 1)))
     return (
-        graph.pages.join(degree, "id", "left")
-        .join(triangles, "id", "left")
+        renumbered(graph.pages.withColumn("number", F.col("id")), "number")
+        .join(counted, "number", "left")
+        .select("id", *graph.pages.drop("id").columns, "neighbours", "triangles")
         .fillna(0, ["neighbours", "triangles"])
         .withColumn("clustering", clustering)
     )
@@ -91,5 +104,19 @@ def _by_receiver(messages: DataFrame, blocks: LinkBlocks) -> DataFrame:
     return messages.repartition("id") if blocks.wide_pages is None else messages
 
 
+def _hub_numbers(graph: LinkGraph) -> DataFrame:
+    """``(hub, hub_number)`` for up to ``MOST_HUBS`` pages with the most links.
+
+    The numbers exceed all ids and rise with the degree. A mutual link counts twice, which is near enough for an order.
+    """
+    ordinary_share = 1 - MOST_HUBS / max(graph.size, MOST_HUBS)
+    degree, measured = materialize_measuring(
+        _neighbour_counts(graph.links), ordinary=F.percentile("neighbours", ordinary_share)
+    )
+    hubs = degree.where(F.col("neighbours") > (measured["ordinary"] or 0))
+    numbered, _ = number_rows(hubs.select("neighbours", F.col("id").alias("hub")))
+    return numbered.select("hub", (F.col("id") + graph.size).alias("hub_number"))
+
+
 def _neighbour_counts(pairs: DataFrame) -> DataFrame:
     return both_ways(pairs).groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
