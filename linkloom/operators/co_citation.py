co_cited_pages: rank partners in tasks of bounded size

Symptom: The tasks that pick each page's best partners held more the larger the graph was, which leads to spill.
Evidence: Pairs were sorted where their more linked page was looked up, so one task held all partners of a hub, once for the join and twice more for the ranking: 152 MB on 1.65M links, against at most 67 MB in any other stage.
Fix: Look up the more linked page first, without a sort, then deal the pairs by their less linked page to a number of tasks that grows with the pairs. Pairs on long lists go the same way, scored once instead of once per direction.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1388 -> 1057 s, shuffle 7.03 -> 6.24 GB, spill 1.79 -> 0.00 GB, read 2.08 -> 1.81 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 1107 -> 369 MB; at 6 GB of input CPU 7089 -> 4493 s, shuffle 57.15 -> 41.90 GB, spill 15.27 -> 0.02 GB, read 11.24 -> 9.30 GB, longest task 70 -> 12 s, peak JVM execution memory of a task 1409 -> 1057 MB; with hot keys, at 1 GB of input CPU 1030 -> 958 s, shuffle 6.38 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.60 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 738 -> 268 MB.

@@ -7,8 +7,8 @@ from linkloom.operators.degrees import degrees
 from linkloom.operators.graph import LinkGraph, both_ways
 from linkloom.operators.ordering import number_rows, top_rows, with_position
 from linkloom.operators.overlaps import count_shared, equal_sets, meet_across
-from linkloom.operators.placement import spread_out, task_count, tasks_for
-from linkloom.sources.scratch import materialize, materialize_measuring
+from linkloom.operators.placement import Placement, by_size, spread_out, task_count, tasks_for
+from linkloom.sources.scratch import materialize, materialize_counting, materialize_measuring
 
 LONG_LIST = 512
 MIN_CO_CITATIONS = 2
@@ -30,13 +30,13 @@ def co_cited_pages(graph: LinkGraph, per_page: int = 5, long_list: int = LONG_LI
         longest=F.max(length),
         pairs=F.sum(F.when(~is_long, length * (length - 1) / 2)),
     )
-    tasks = tasks_for(pages, measured["pairs"] or 0, PAIRS_PER_TASK)
+    tasks, place = tasks_for(pages, measured["pairs"] or 0, PAIRS_PER_TASK), by_size(graph.size)
     if (measured["longest"] or 0) > long_list:
         links = materialize(graph.links.join(pages.selectExpr("id AS src", "out_degree"), "src"))
-        partners = _add_long_lists(links.where(~is_long), links.where(is_long), pages, per_page, tasks)
+        partners = _add_long_lists(links.where(~is_long), links.where(is_long), pages, per_page, tasks, place)
     else:
         settled, unsettled = _co_citations(graph.links, pages.withColumn("signature", F.lit(0)), tasks)
-        partners = _mirrored(_scored(settled.union(unsettled), pages))
+        partners = _mirrored(_scored(settled.union(unsettled), place(pages), tasks))
     best = (
         _best_partners(partners, per_page)
         .join(graph.links.toDF("a", "b", "mentions"), ["a", "b"], "left")
@@ -45,13 +45,17 @@ def co_cited_pages(graph: LinkGraph, per_page: int = 5, long_list: int = LONG_LI
     return graph.with_titles(best, title="a", other="b")
 
 
-def _scored(counts: DataFrame, pages: DataFrame) -> DataFrame:
-    return (
-        counts.where(F.col("shared") >= MIN_CO_CITATIONS)
-        .join(pages.selectExpr("id AS a", "in_degree AS in_a"), "a")
-        .join(pages.selectExpr("id AS b", "in_degree AS in_b"), "b")
-        .selectExpr("a", "b", "shared", "shared / (in_a + in_b - shared) AS score")
-    )
+def _scored(counts: DataFrame, pages: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The pairs that share enough lists, with their ``score``. Given ``tasks``, they are dealt out to so many by ``a``.
+
+    Picking the best partners sorts all that a task holds. A hub is ``b`` to nearly all its partners, so ``b`` is
+    looked up first, and the pairs end up with ``a``, which has few.
+    """
+    pairs = counts.where(F.col("shared") >= MIN_CO_CITATIONS)
+    pairs = pairs.join(pages.selectExpr("id AS b", "in_degree AS in_b"), "b")
+    pairs = pairs.repartition(tasks, "a") if tasks else pairs
+    pairs = pairs.join(pages.selectExpr("id AS a", "in_degree AS in_a"), "a")
+    return pairs.selectExpr("a", "b", "shared", "shared / (in_a + in_b - shared) AS score")
 
 
 def _best_partners(scored: DataFrame, per_page: int) -> DataFrame:
@@ -62,6 +66,14 @@ def _mirrored(pairs: DataFrame) -> DataFrame:
     return both_ways(pairs, *pairs.drop("a", "b").columns, ends=("a", "b"))
 
 
+def _once_each(pairs: DataFrame) -> DataFrame:
+    """Of the rows that name the same two pages, either way round, the one with the most ``shared`` lists."""
+    merged = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(
+        F.max_by("a", "shared").alias("a"), F.max("shared").alias("shared")
+    )
+    return merged.selectExpr("a", "if(a = low, high, low) AS b", "shared")
+
+
 def _co_citations(links: DataFrame, pages: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
     """``(a, b, shared)``, each pair once, from short lists: the pairs that no long list can add to, and the others.
 
@@ -129,7 +141,7 @@ def _split_by_gain(tails: DataFrame) -> DataFrame:
 
 
 def _add_long_lists(
-    short_links: DataFrame, long_links: DataFrame, pages: DataFrame, per_page: int, tasks: int
+    short_links: DataFrame, long_links: DataFrame, pages: DataFrame, per_page: int, tasks: int, place: Placement
 ) -> DataFrame:
     """``(a, b, shared, score)`` over all lists, for every ``b`` that can be among the best partners of ``a``.
 
@@ -145,26 +157,27 @@ def _add_long_lists(
     models = classes.where(F.col("owner") == F.col("model"))
     entries = materialize(with_position(sets.join(models, "owner", "left_semi"), ["member"], by=["owner"]))
     signatures = entries.groupBy("owner").agg(F.expr("bit_or(shiftleft(1L, int(member % 64)))"))
-    members = materialize(
+    members, member_count = materialize_counting(
         classes.withColumnRenamed("owner", "id")
         .join(pages.select("id", "in_degree"), "id")
         .join(materialize(signatures.toDF("model", "signature")), "model")
     )
 
-    def scored_in_full(pairs: DataFrame) -> DataFrame:
-        return _scored(_with_long_counts(pairs, classes, entries.drop("position")), pages)
+    def counted_in_full(pairs: DataFrame) -> DataFrame:
+        return _with_long_counts(pairs, classes, entries.drop("position"))
 
     seekers = members.where(F.col("size") >= MIN_CO_CITATIONS)
     leaders = top_rows(seekers, per_page + 1, ["in_degree", "id"], by=["model"]).drop("position")
     leaders = materialize(with_position(leaders, ["signature", "model", "in_degree", "id"]))
     signed = materialize(pages.join(members.select("id", "signature"), "id", "left").fillna(0, ["signature"]))
     settled, unsettled = _co_citations(short_links, signed, tasks)
-    first = _mirrored(unsettled).union(_nearby_leaders(seekers, leaders, 2 * per_page))
-    first = scored_in_full(first.groupBy("a", "b").agg(F.max("shared").alias("shared")))
-    known = materialize(_best_partners(_mirrored(_scored(settled, pages)).union(first), per_page))
+    reach = 2 * per_page
+    first = counted_in_full(_once_each(unsettled.union(_nearby_leaders(seekers, leaders, reach))))
+    ranking_tasks = max(tasks, tasks_for(members, member_count * (2 * reach + 1), PAIRS_PER_TASK))
+    known = materialize(_best_partners(_mirrored(_scored(settled.union(first), place(pages), ranking_tasks)), per_page))
     floors = known.where(F.col("position") == per_page).selectExpr("a AS id", "score AS floor", "b AS last")
     rivals = _rivals(seekers.join(floors, "id", "left").fillna(0, ["floor"]), leaders, entries)
-    found = known.unionByName(_best_partners(scored_in_full(rivals), per_page))
+    found = known.unionByName(_best_partners(_scored(counted_in_full(rivals), pages), per_page))
     return found.groupBy("a", "b").agg(F.max("shared").alias("shared"), F.max("score").alias("score"))
 
 

@@ -3,12 +3,15 @@
 import re
 from itertools import combinations
 
+import pytest
+from pyspark.sql import functions as F
+
 from linkloom.operators import co_citation
 from linkloom.operators.graph import LinkGraph
 from linkloom.sources import scratch
 from tests.brute_force import Graph
 from tests.builders import ends_of, frame, link_graph, rows
-from tests.test_graph_algorithms import random_links, with_hub_and_list
+from tests.test_graph_algorithms import random_links, truth, with_hub_and_list
 
 
 def operators_of(plan) -> list:
@@ -54,3 +57,25 @@ def test_hubs_in_parts_and_long_lists_count_in_full_among_odd_rows(spark, monkey
     links += [*links[:20], ("P1", "P1"), ("P1", None), (None, "P2"), ("P1", "Missing"), ("P1", ""), ("P2", "")]
     graph = LinkGraph.build(frame(spark, zip(titles), "title string"), frame(spark, links, "src string, dst string"))
     assert rows(co_citation.co_cited_pages(graph, long_list=7)) == Graph(titles, links).co_cited(5)
+
+
+@pytest.mark.parametrize("long_list", [10, 1000])
+def test_no_task_sorts_all_the_partners_of_a_hub(scattered, monkeypatch, long_list):
+    pages, fullest, best_partners = [f"P{page}" for page in range(400)], [], co_citation._best_partners
+    links = [(f"{side}_{page}", target) for page in pages for side in "AB" for target in (page, "Hub")]
+    links += [(f"Long{n}", target) for n in range(2) for target in [*pages[n::3], *pages[:20], "Hub"]]
+
+    def watched(scored, per_page):
+        fullest.append(scored.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return best_partners(scored, per_page)
+
+    monkeypatch.setattr(co_citation, "_best_partners", watched)
+    monkeypatch.setattr(co_citation, "PAIRS_PER_TASK", 300)
+    found = co_citation.co_cited_pages(link_graph(scattered, links), long_list=long_list)
+    assert rows(found) == truth(links).co_cited(5)
+    assert fullest[0] < len(pages)
+
+
+def test_a_pair_named_both_ways_round_keeps_its_most_shared_lists(spark):
+    pairs = frame(spark, [(2, 1, 3), (1, 2, 0), (4, 5, 0), (4, 5, 0), (7, 6, 0)], "a bigint, b bigint, shared bigint")
+    assert rows(co_citation._once_each(pairs)) == [(2, 1, 3), (4, 5, 0), (7, 6, 0)]
