@@ -1,6 +1,6 @@
 """How tightly pages are knit together. Direction is ignored here, and a mutual link counts once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.blocks import BLOCK_SIZE, LinkBlocks
@@ -8,12 +8,15 @@ from linkloom.operators.contraction import without_trees
 from linkloom.operators.core_bounds import settled_bounds
 from linkloom.operators.graph import LinkGraph, both_ways, neighbour_pairs
 from linkloom.operators.ordering import number_rows
-from linkloom.operators.placement import shuffled
+from linkloom.operators.placement import shuffled, tasks_for
 from linkloom.sources.scratch import materialize, materialize_measuring
 
 VOTES_PER_PLAN = 5
 # At most so many pages are ordered by degree. Their numbers take some 16 MB to broadcast, in a graph of any size.
 MOST_HUBS = 2**18
+# So many of the last hubs have their lists broadcast. They list only each other: 8 MB at most, in a graph of any size.
+TOP_HUBS = 2**11
+LISTED_PER_TASK = 1_000_000
 
 
 def triangle_clustering(graph: LinkGraph) -> DataFrame:
@@ -33,22 +36,25 @@ def triangle_clustering(graph: LinkGraph) -> DataFrame:
     # One shuffle by the lower end serves both to merge mutual links and to gather the lists.
     links = renumbered(renumbered(graph.links, "src"), "dst")
     pairs = neighbour_pairs(links.repartition(F.least("src", "dst")))
-    lists = materialize(pairs.groupBy(F.col("src").alias("low")).agg(F.sort_array(F.collect_set("dst")).alias("above")))
-
-    tails = lists.select("*", F.posexplode("above").alias("index", "middle")).select(
-        "low", "middle", F.slice("above", F.col("index") + 2, F.size("above")).alias("tail")
-    )
-    closed = tails.join(lists.toDF("middle", "above"), "middle", "left").select(
-        "low", "middle", F.coalesce(F.array_intersect("tail", "above"), F.array()).alias("tops")
+    lists, measured = materialize_measuring(
+        pairs.groupBy(F.col("src").alias("low")).agg(F.sort_array(F.collect_set("dst")).alias("above")),
+        listed=F.sum(F.size("above")),
     )
+
+    first_top_hub = graph.size + max(hubs.count() - TOP_HUBS, 0)
+    closed = _closed_links(lists, first_top_hub, tasks_for(lists, measured["listed"] or 0, LISTED_PER_TASK))
     corners = closed.select(
         F.size("tops").alias("found"),
         F.posexplode(F.concat(F.array("low", "middle"), "tops")).alias("corner", "number"),
     )
-    is_link_end = F.col("corner") < 2
-    counted = corners.groupBy("number").agg(
-        F.count_if(is_link_end).alias("neighbours"),
-        F.sum(F.when(is_link_end, F.col("found")).otherwise(1)).alias("triangles"),
+    # The lower ends of links are counted from their lists, so they travel again only if they have triangles.
+    shares = corners.where("corner > 0 OR found > 0").selectExpr(
+        "number", "int(corner = 1) AS neighbours", "if(corner < 2, found, 1) AS triangles"
+    )
+    counted = (
+        shares.union(lists.select("low", F.size("above"), F.lit(0)))
+        .groupBy("number")
+        .agg(F.sum("neighbours").alias("neighbours"), F.sum("triangles").alias("triangles"))
     )
     neighbours = F.col("neighbours").cast("double")
     clustering = F.when(neighbours < 2, 0.0).otherwise(2 * F.col("triangles") / (neighbours * (neighbours - 1)))
@@ -104,6 +110,36 @@ def _by_receiver(messages: DataFrame, blocks: LinkBlocks) -> DataFrame:
     return messages.repartition("id") if blocks.wide_pages is None else messages
 
 
+def _closed_links(lists: DataFrame, first_top_hub: int, tasks: int) -> DataFrame:
+    """``(low, middle, tops)`` for every page ``middle`` on a list: the pages after it that its own list holds too.
+
+    The lists are dealt out to ``tasks`` tasks. Each is also sent to the tasks that hold the lists of its pages, once
+    per task rather than once per page. Top hubs are looked up where a list is stored, so no task gets all their links.
+    """
+
+    def task_of(number: Column) -> Column:
+        return F.when(number < first_top_hub, F.pmod(F.hash(number), F.lit(tasks)))
+
+    def tails(rows: DataFrame) -> DataFrame:
+        listed = rows.select("*", F.posexplode("above").alias("index", "middle"))
+        return listed.withColumn("tail", F.slice("above", F.col("index") + 2, F.size("above"))).drop("index", "above")
+
+    task, middle = F.col("task"), F.col("middle")
+    sent = (
+        lists.withColumn("tasks", F.transform("above", task_of))
+        .withColumn("task", F.explode(F.array_distinct(F.array_compact("tasks"))))
+        .select("task", "low", F.slice("above", F.array_position("tasks", task), F.size("above")).alias("above"))
+        .repartitionById(tasks, task)
+    )
+    middles = lists.toDF("middle", "above")
+    held = middles.where(middle < first_top_hub).withColumn("task", task_of(middle)).repartitionById(tasks, task)
+    top_lists = F.broadcast(middles.where(middle >= first_top_hub))
+    ordinary = tails(sent).where(task_of(middle) == task).join(held.hint("shuffle_hash"), ["task", "middle"], "left")
+    at_top = tails(lists).where(middle >= first_top_hub).join(top_lists, "middle", "left")
+    tops = F.coalesce(F.array_intersect("tail", "above"), F.array()).alias("tops")
+    return ordinary.select("low", "middle", tops).union(at_top.select("low", "middle", tops))
+
+
 def _hub_numbers(graph: LinkGraph) -> DataFrame:
     """``(hub, hub_number)`` for up to ``MOST_HUBS`` pages with the most links.
 

@@ -3,6 +3,7 @@
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom.operators import cohesion
 from linkloom.operators.graph import LinkGraph
@@ -45,3 +46,32 @@ def test_links_are_shuffled_once_into_lists_and_once_with_their_tails(scattered,
     found = rows(cohesion.triangle_clustering(graph).drop("id"))
     assert shuffled() < 65 * len(links)
     assert found == clustering_rows(truth(links))
+
+
+@pytest.mark.parametrize("top_hubs", [0, 3])
+def test_triangles_among_odd_rows_are_the_same_whichever_lists_are_broadcast(scattered, monkeypatch, top_hubs):
+    monkeypatch.setattr(cohesion, "TOP_HUBS", top_hubs)
+    monkeypatch.setattr(cohesion, "LISTED_PER_TASK", 10)
+    links = [*with_hub_and_list(random_links(24, 30, 120)), *permutations(["P1", "P2", ""], 2)]
+    titles = [*ends_of(links), "P1", "Alone", None]
+    links += [*links[:20], ("P1", "P1"), ("P1", None), (None, "P2"), ("P1", "Missing")]
+    candidates = frame(scattered, links, "src string, dst string")
+    graph = LinkGraph.build(frame(scattered, zip(titles), "title string"), candidates)
+    assert rows(cohesion.triangle_clustering(graph).drop("id")) == clustering_rows(Graph(titles, links))
+
+
+def test_a_list_is_shuffled_once_per_task_rather_than_once_per_page_on_it(scattered, monkeypatch):
+    monkeypatch.setattr(cohesion, "TOP_HUBS", 4, raising=False)
+    monkeypatch.setattr(cohesion, "tasks_for", lambda *_: 3, raising=False)
+    links = with_hub_and_list(random_links(25, 1000, 20_000))
+    graph = link_graph(scattered, links)
+    shuffled = shuffle_meter(scattered, monkeypatch)
+    found = rows(cohesion.triangle_clustering(graph).drop("id"))
+    assert shuffled() < 32 * len(links)
+    assert found == clustering_rows(truth(links))
+
+
+def test_the_links_of_a_top_hub_stay_in_the_tasks_that_read_them(scattered):
+    lists = scattered.range(0, 400, numPartitions=4).selectExpr("id AS low", "array(1000L) AS above")
+    closed = cohesion._closed_links(lists, first_top_hub=1000, tasks=3)
+    assert [count for _, count in rows(closed.groupBy(F.spark_partition_id()).count())] == [100] * 4
